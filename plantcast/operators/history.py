@@ -83,8 +83,12 @@ def _window_features(df: DataFrame, part: list[str], p: HistoryParams, has_categ
 
 
 def prepare(events: DataFrame, p: HistoryParams) -> DataFrame:
-    return (events.withColumn("start_us", F.unix_micros("start_ts"))
-            .withColumn("is_critical", (F.coalesce(F.col("duration_min"), F.lit(0.0)) >= p.threshold).cast("int")))
+    """Add ``start_us`` and, unless the caller supplies a per-row
+    ``is_critical`` (e.g. from a per-client threshold), the critical flag."""
+    out = events.withColumn("start_us", F.unix_micros("start_ts"))
+    if "is_critical" in events.columns:
+        return out.withColumn("is_critical", F.coalesce(F.col("is_critical"), F.lit(0)).cast("int"))
+    return out.withColumn("is_critical", (F.coalesce(F.col("duration_min"), F.lit(0.0)) >= p.threshold).cast("int"))
 
 
 def component_history(events: DataFrame, params: HistoryParams | None = None, mode: str = "sliced",
