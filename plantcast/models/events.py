@@ -353,3 +353,41 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
                             F.when(F.col("_b"), "SUCCESS").otherwise("ERROR").alias("status"),
                             F.when(F.col("_b"), F.lit(None)).otherwise(F.lit(BundleNotFound.code)).alias("code"))
     return EventRunResult(ranking, spark.createDataFrame([], "client_id string"), status, store, run_id)
+
+
+def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, catalog: DataFrame, store: str,
+           run_id: str, cfg: EventModelConfig = EventModelConfig()) -> EventRunResult:
+    """Refit local models from a new batch, upsert them, keep the global
+    models, and re-rank with the bundle.
+
+    History features of batch events look back into ``history_raw`` (which
+    includes the batch), so windows are complete; only components with at
+    least ``min_local_rows`` batch rows and both outcomes are refitted.
+    """
+    meta_path = os.path.join(store, "metadata.json")
+    if not os.path.exists(meta_path):
+        raise BundleNotFound(f"no model bundle under {store}")
+    with open(meta_path) as fh:
+        meta = json.load(fh)
+    thr = spark.read.parquet(os.path.join(store, "thresholds"))
+    cur = current_events(history_raw)
+    kept = kept_events(cur).join(thr.select("client_id"), "client_id", "left_semi")
+    valid = valid_events(cur).join(thr.select("client_id"), "client_id", "left_semi")
+    h = history_features(valid, catalog, thr, cfg)
+    feats = encode(h, spark.read.parquet(os.path.join(store, "category_vocabulary")),
+                   spark.read.parquet(os.path.join(store, "known_categories")),
+                   spark.read.parquet(os.path.join(store, "panel_vocabulary")))
+    path = os.path.join(store, "_runs", run_id, "features")
+    feats.write.mode("overwrite").parquet(path)
+    feats = spark.read.parquet(path)
+    batch_ids = current_events(batch_raw).select("event_id")
+    batch_rows = feats.join(batch_ids, "event_id", "left_semi")
+    local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg), os.path.join(store, "local_models"))
+    pri = spark.read.parquet(os.path.join(store, "priors"))
+    ranking = rank_components(spark, kept, feats, meta["global_models"], local_table, pri, cfg)
+    ranking = ranking.withColumn("run_id", F.lit(run_id))
+    out = os.path.join(store, "_runs", run_id, "ranking")
+    ranking.write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
+    ranking = spark.read.parquet(out).select(*RANKING_COLUMNS)
+    status = job_status(spark, kept, run_id, meta["global_models"])
+    return EventRunResult(ranking, spark.createDataFrame([], "client_id string"), status, store, run_id)

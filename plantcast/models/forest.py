@@ -91,7 +91,7 @@ def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = Boos
     gbt = GBTRegressor(
         featuresCol=FEATURES_VEC, labelCol=label, maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
         subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset,
-        minInstancesPerNode=p.min_instances_per_node, seed=p.seed, cacheNodeIds=True, checkpointInterval=10)
+        minInstancesPerNode=p.min_instances_per_node, seed=p.seed)
     return gbt.fit(data.select(FEATURES_VEC, label))
 
 
