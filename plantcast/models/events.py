@@ -94,13 +94,13 @@ def priors(train: DataFrame) -> DataFrame:
     return by_cat.unionByName(by_panel).select("client_id", "dim", "value", "prior", "n")
 
 
-def prior_score(rows: DataFrame, pri: DataFrame) -> DataFrame:
+def prior_score(rows: DataFrame, pri: DataFrame, panel_col: str = "panel") -> DataFrame:
     """``_mean``: half the category prior plus half the panel prior (0.3 if unseen)."""
     cat_p = pri.where(F.col("dim") == "category").select("client_id", F.col("value").alias("category"),
                                                          F.col("prior").alias("_pc"))
-    pan_p = pri.where(F.col("dim") == "panel").select("client_id", F.col("value").alias("panel"),
+    pan_p = pri.where(F.col("dim") == "panel").select("client_id", F.col("value").alias(panel_col),
                                                       F.col("prior").alias("_pp"))
-    out = join_small(join_small(rows, cat_p, ["client_id", "category"], "left"), pan_p, ["client_id", "panel"], "left")
+    out = join_small(join_small(rows, cat_p, ["client_id", "category"], "left"), pan_p, ["client_id", panel_col], "left")
     prob = 0.5 * F.coalesce(F.col("_pc"), F.lit(DEFAULT_PRIOR)) + 0.5 * F.coalesce(F.col("_pp"), F.lit(DEFAULT_PRIOR))
     return out.withColumn("_mean", prob).withColumn("_std", F.lit(0.5)).drop("_pc", "_pp")
 
@@ -190,12 +190,13 @@ def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, glob
     comps = kept.groupBy(*GROUP).agg(F.max_by(F.struct("panel", "log_text"), F.struct(F.unix_micros("start_ts"), "event_id")).alias("k"))
     all_comps = comps.join(latest, GROUP, "left").select(
         *GROUP, F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
-        F.when(F.col("event_id").isNotNull(), F.col("panel")).otherwise(F.col("k.panel")).alias("panel"),
+        F.col("k.panel").alias("panel"),
+        F.when(F.col("event_id").isNotNull(), F.col("panel")).otherwise(F.col("k.panel")).alias("_score_panel"),
         F.coalesce("category", F.lit(dims.DEFAULT_CATEGORY)).alias("category"), "event_id",
         *[c for c in FEATURES])
     few = all_comps.where(F.col("n_events") < cfg.heuristic_below)
     enough = all_comps.where(F.col("n_events") >= cfg.heuristic_below)
-    parts = [prior_score(few, pri).withColumn("model_tier", F.lit("HEURISTIC"))]
+    parts = [prior_score(few, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC"))]
     if local_models is not None:
         with_local = enough.join(local_models.select(*GROUP, "model"), GROUP, "left")
         loc = with_local.where(F.col("model").isNotNull())
@@ -211,7 +212,7 @@ def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, glob
     clients_with_model = list(global_paths)
     # components of clients without a global model fall back to the priors
     no_model = enough.where(~F.col("client_id").isin(clients_with_model)) if clients_with_model else enough
-    parts.append(prior_score(no_model, pri).withColumn("model_tier", F.lit("HEURISTIC")))
+    parts.append(prior_score(no_model, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC")))
     cols = [*GROUP, "panel", "n_events", "_mean", "_std", "model_tier"]
     ranked = parts[0].select(cols)
     for p in parts[1:]:

@@ -40,7 +40,7 @@ class EventTable:
         os.makedirs(self.root, exist_ok=True)
         n = len([d for d in os.listdir(self.root) if d.startswith("snapshot=")])
         name = f"snapshot={n:06d}"
-        merged.repartition(64, "event_id").write.mode("errorifexists").parquet(os.path.join(self.root, name))
+        merged.repartition("event_id").write.mode("errorifexists").parquet(os.path.join(self.root, name))
         tmp = self._pointer() + ".tmp"
         with open(tmp, "w") as fh:
             fh.write(name)
