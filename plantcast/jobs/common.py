@@ -28,16 +28,22 @@ def catalog(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "fault_catalog")
 
 
-def current(spark: SparkSession, base: str) -> DataFrame:
-    return current_events(raw_events(spark, base))
+# Columns the event jobs need most: enough for history, encoders and rankings.
+CORE = ["client_id", "component_id", "panel", "start_ts", "duration_min", "log_text"]
 
 
-def kept(spark: SparkSession, base: str) -> DataFrame:
-    return kept_events(current(spark, base))
+def current(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return current_events(raw_events(spark, base), columns)
 
 
-def valid(spark: SparkSession, base: str) -> DataFrame:
-    return valid_events(current(spark, base))
+def kept(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    need = None if columns is None else sorted(set(columns) | {"component_id", "start_ts"})
+    return kept_events(current(spark, base, need))
+
+
+def valid(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    need = None if columns is None else sorted(set(columns) | {"component_id", "start_ts", "duration_min"})
+    return valid_events(current(spark, base, need))
 
 
 # DuckDB building blocks of the reference SQL (tables registered as views).

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import calendar_columns, risk_level
 from plantcast.functions.text import legacy_normalize_text, normalize_text
-from plantcast.jobs.common import (SQL_CATALOG, SQL_CURRENT, SQL_CUTOFF, SQL_KEPT, SQL_VALID, catalog, current,
+from plantcast.jobs.common import (CORE, SQL_CATALOG, SQL_CURRENT, SQL_CUTOFF, SQL_KEPT, SQL_VALID, catalog, current,
                                    cutoff_lit, kept, raw_events, valid, with_sql)
 from plantcast.operators import dims, ranking
 from plantcast.operators.current import current_events, kept_events
@@ -29,7 +29,7 @@ GROUP = ["client_id", "component_id"]
 
 def history_table(spark: SparkSession, base: str, params: HistoryParams | None = None,
                   with_category: bool = True) -> DataFrame:
-    ev = valid(spark, base)
+    ev = valid(spark, base, CORE if with_category else ["client_id", "component_id", "panel", "start_ts", "duration_min"])
     if with_category:
         ev = dims.attach_category(ev, catalog(spark, base))
     return component_history(ev, params)
@@ -64,7 +64,7 @@ EVENT_PROFILE_SQL = ("SELECT client_id, n_rows, n_dropped, n_components, n_days,
 
 def event_run_plan(spark: SparkSession, base: str) -> DataFrame:
     """Per-client quality tier, strategy, tuning flag and critical threshold."""
-    return event_plan.event_run_plan(kept(spark, base))
+    return event_plan.event_run_plan(kept(spark, base, ["client_id", "duration_min"]))
 
 
 EVENT_RUN_PLAN_SQL = with_sql(SQL_CURRENT, SQL_KEPT, """
@@ -92,7 +92,7 @@ FROM q
 
 def critical_gap_calibration(spark: SparkSession, base: str) -> DataFrame:
     """Per-client history window from the spacing of critical faults."""
-    return event_plan.critical_gap_calibration(kept(spark, base))
+    return event_plan.critical_gap_calibration(kept(spark, base, ["client_id", "duration_min"]))
 
 
 CRITICAL_GAP_CALIBRATION_SQL = with_sql(SQL_CURRENT, SQL_KEPT, """
@@ -111,13 +111,13 @@ FROM (SELECT DISTINCT client_id FROM kept) c LEFT JOIN cl USING (client_id)
 def approx_threshold_calibration(spark: SparkSession, base: str) -> DataFrame:
     """Critical threshold from an approximate 70th percentile (rank error
     1e-4 * n), for logs too large for an exact quantile."""
-    return event_plan.calibrated_threshold(kept(spark, base), ["client_id"], exact=False)
+    return event_plan.calibrated_threshold(kept(spark, base, ["client_id", "duration_min"]), ["client_id"], exact=False)
 
 
 def approx_component_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per client and month: exact event count, approximate distinct
     components (HyperLogLog++, 2 % relative standard deviation)."""
-    ev = kept(spark, base)
+    ev = kept(spark, base, ["client_id"])
     month = F.to_date(F.date_trunc("month", F.col("start_ts")))
     return (ev.groupBy("client_id", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("component_id", 0.02).alias("n_components")))
@@ -139,7 +139,7 @@ def legacy_normalize_log_text(spark: SparkSession, base: str) -> DataFrame:
 
 def category_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Fault category of every current event from the user's catalog."""
-    ev = dims.attach_category(current(spark, base), catalog(spark, base))
+    ev = dims.attach_category(current(spark, base, ["log_text"]), catalog(spark, base))
     return ev.select("event_id", "log_text", "category")
 
 
@@ -151,7 +151,7 @@ FROM cur LEFT JOIN cat ON cur.log_text = cat.log_text
 
 def safe_encode(spark: SparkSession, base: str) -> DataFrame:
     """Category and panel codes from each client's training vocabulary."""
-    ev = dims.attach_category(valid(spark, base), catalog(spark, base))
+    ev = dims.attach_category(valid(spark, base, CORE), catalog(spark, base))
     train = ev.where(F.col("start_ts") < cutoff_lit())
     out = dims.safe_encode(ev, train, catalog(spark, base), ["client_id"])
     return out.select("event_id", "client_id", "category", "panel", "category_code", "panel_code")
@@ -179,7 +179,7 @@ LEFT JOIN pv ON ev.client_id = pv.client_id AND ev.panel = pv.panel
 
 def label_encode(spark: SparkSession, base: str) -> DataFrame:
     """Legacy category codes rebuilt from the data being encoded."""
-    ev = dims.attach_category(kept(spark, base), catalog(spark, base))
+    ev = dims.attach_category(kept(spark, base, ["client_id", "log_text"]), catalog(spark, base))
     return dims.label_encode(ev, ["client_id"]).select("event_id", "client_id", "category", "category_code")
 
 
@@ -193,7 +193,7 @@ FROM ev
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:
     """Hour, Monday-based weekday, weekend flag, month and shift of each event."""
-    ev = current(spark, base).where(F.col("start_ts").isNotNull())
+    ev = current(spark, base, ["start_ts"]).where(F.col("start_ts").isNotNull())
     return ev.select("event_id", "start_ts", *[c.alias(n) for n, c in calendar_columns(F.col("start_ts")).items()])
 
 
@@ -322,7 +322,7 @@ FROM val a
 
 def latest_per_component(spark: SparkSession, base: str) -> DataFrame:
     """The latest valid fault of each component and its valid-event count."""
-    ev = valid(spark, base)
+    ev = valid(spark, base, CORE)
     key = F.struct(F.unix_micros("start_ts"), F.col("event_id"))
     payload = F.struct("event_id", "start_ts", "duration_min", "log_text", "panel")
     agg = ev.groupBy(*GROUP).agg(F.max_by(payload, key).alias("l"), F.count(F.lit(1)).alias("n_events"))
@@ -353,7 +353,7 @@ def build_feature_table(spark: SparkSession, base: str, params: HistoryParams |
                         events: DataFrame | None = None, cutoff=None) -> DataFrame:
     """Valid events with calendar, history, codes and target columns."""
     cat = catalog(spark, base)
-    ev = events if events is not None else valid(spark, base)
+    ev = events if events is not None else valid(spark, base, CORE)
     ev = dims.attach_category(ev, cat)
     h = component_history(ev, params)
     h = h.withColumns(calendar_columns(F.col("start_ts")))
@@ -434,7 +434,7 @@ FROM s
 
 def heuristic_event_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Relative event count of each component as its failure score."""
-    return ranking.heuristic_ranking(kept(spark, base))
+    return ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"]))
 
 
 SQL_HEURISTIC = """
@@ -451,7 +451,7 @@ HEURISTIC_EVENT_RANKING_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_HEURISTIC) + "
 
 def panel_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per client and panel: ranked components, mean score, high-risk count."""
-    return ranking.panel_summary(ranking.heuristic_ranking(kept(spark, base)))
+    return ranking.panel_summary(ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"])))
 
 
 PANEL_SUMMARY_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_HEURISTIC) + """
@@ -462,7 +462,7 @@ SELECT client_id, panel, count(*) AS n_components, avg(failure_prob) AS mean_pro
 
 def top_n_ranking(spark: SparkSession, base: str) -> DataFrame:
     """The report's top-20 risk table per client."""
-    return ranking.top_n(ranking.heuristic_ranking(kept(spark, base)), 20)
+    return ranking.top_n(ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"])), 20)
 
 
 TOP_N_RANKING_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_HEURISTIC) + """
@@ -479,7 +479,7 @@ def _ranking_before(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_rankings(spark: SparkSession, base: str) -> DataFrame:
     """Ranking before the cut-off (A) against the ranking on all rows (B)."""
-    return ranking.compare_rankings(_ranking_before(spark, base), ranking.heuristic_ranking(kept(spark, base)))
+    return ranking.compare_rankings(_ranking_before(spark, base), ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"])))
 
 
 SQL_COMPARE = with_sql(
@@ -500,7 +500,7 @@ SELECT client_id, rank, component_id, prob_a, risk_a, prob_b, risk_b FROM (
 
 def compare_summary(spark: SparkSession, base: str) -> DataFrame:
     """Alert volume of the two rankings per client, with a verdict."""
-    return ranking.compare_summary(_ranking_before(spark, base), ranking.heuristic_ranking(kept(spark, base)))
+    return ranking.compare_summary(_ranking_before(spark, base), ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"])))
 
 
 COMPARE_SUMMARY_SQL = SQL_COMPARE + """
@@ -517,7 +517,7 @@ FROM ca FULL OUTER JOIN cb ON ca.client_id = cb.client_id
 
 def time_split(spark: SparkSession, base: str) -> DataFrame:
     """Chronological 80/20 split of each client's valid events."""
-    return split_by_time(valid(spark, base)).select("event_id", "client_id", "position", "split", "cutoff_ts")
+    return split_by_time(valid(spark, base, ["client_id"])).select("event_id", "client_id", "position", "split", "cutoff_ts")
 
 
 SQL_TIME_SPLIT = """
@@ -534,7 +534,7 @@ SELECT event_id, client_id, position, split,
 
 def entity_split(spark: SparkSession, base: str) -> DataFrame:
     """80/20 split of the component-ordered event list of each client."""
-    return split_by_entity(valid(spark, base)).select("event_id", "client_id", "position", "split")
+    return split_by_entity(valid(spark, base, ["client_id"])).select("event_id", "client_id", "position", "split")
 
 
 ENTITY_SPLIT_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID) + """
@@ -546,7 +546,7 @@ SELECT event_id, client_id, position, CASE WHEN position <= floor(0.8 * n) THEN
 
 def baseline_metrics_frame(spark: SparkSession, base: str) -> DataFrame:
     h = history_table(spark, base, with_category=False)
-    split = split_by_time(valid(spark, base)).select("event_id", "split")
+    split = split_by_time(valid(spark, base, ["client_id"])).select("event_id", "split")
     test = h.join(split, "event_id").where(F.col("split") == "test")
     scored = test.select("client_id", F.col("rate_crit_prev_n").alias("score"), F.col("target").alias("label"))
     return binary_metrics(scored, ["client_id"])
@@ -576,7 +576,7 @@ HEURISTIC_BASELINE_METRICS_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID, SQL_
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per client risk-level counts and the model's AUC band."""
-    r = ranking.heuristic_ranking(kept(spark, base))
+    r = ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"]))
     counts = r.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_components"),
         F.count_if(F.col("risk_level") == "HIGH").alias("n_high"),
@@ -602,7 +602,7 @@ FROM (SELECT client_id, count(*) AS n_components, count(*) FILTER (WHERE risk_le
 def recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Per client: five most urgent high-risk components, low-confidence count,
     weak-model flag."""
-    r = ranking.heuristic_ranking(kept(spark, base))
+    r = ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"]))
     high = r.where(F.col("risk_level") == "HIGH")
     top = top_k_per_group(high, ["client_id"], [F.col("failure_prob").desc(), F.col("component_id")], 5,
                           salt_col="component_id")

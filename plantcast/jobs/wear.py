@@ -160,7 +160,7 @@ q AS (SELECT feature, quantile_cont(value, 0.5) AS q50,
   quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
   FROM l, t WHERE t.e IS NULL OR l.experiment <> t.e GROUP BY feature)
 SELECT experiment, cut, feature, (value - q50) / CASE WHEN iqr = 0 THEN 1.0 ELSE iqr END AS scaled
-FROM l JOIN q USING (feature)
+FROM l LEFT JOIN q USING (feature)
 """
 
 

@@ -266,14 +266,29 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
     pri = priors(train)
     save_bundle(spark, store, thr, cat_vocab, all_cats, panel_vocab, pri, paths, cfg)
 
+    run_dir = os.path.join(store, "_runs", run_id)
     metrics = evaluate(spark, test, paths)
+    metrics.write.mode("overwrite").parquet(os.path.join(run_dir, "metrics"))
+    drop_counts(raw).write.mode("overwrite").parquet(os.path.join(run_dir, "dropped"))
     ranking = rank_components(spark, kept, feats, paths, local_table, pri, cfg)
     ranking = ranking.withColumn("run_id", F.lit(run_id))
-    out = os.path.join(store, "_runs", run_id, "ranking")
+    out = os.path.join(run_dir, "ranking")
     ranking.write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
     ranking = spark.read.parquet(out).select(*RANKING_COLUMNS)
     status = job_status(spark, kept, run_id, paths)
-    return EventRunResult(ranking, metrics, status, store, run_id)
+    status.write.mode("overwrite").parquet(os.path.join(run_dir, "job_status"))
+    return EventRunResult(ranking, spark.read.parquet(os.path.join(run_dir, "metrics")), status, store, run_id)
+
+
+def drop_counts(raw: DataFrame) -> DataFrame:
+    """Per client: current events, rows dropped for a missing component or
+    start, and rows dropped for a non-positive or missing duration."""
+    cur = current_events(raw, ["client_id", "component_id", "start_ts", "duration_min"])
+    placed = F.col("component_id").isNotNull() & F.col("start_ts").isNotNull()
+    return cur.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_current"),
+        F.count_if(~placed).alias("n_dropped_unplaced"),
+        F.count_if(placed & ~F.coalesce(F.col("duration_min") > 0, F.lit(False))).alias("n_dropped_duration"))
 
 
 def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str]) -> DataFrame:

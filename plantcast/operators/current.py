@@ -17,9 +17,14 @@ EVENT_COLUMNS = ["event_id", "client_id", "component_id", "panel", "start_ts", "
                  "duration_min", "log_text", "ingest_ts"]
 
 
-def current_events(raw: DataFrame) -> DataFrame:
-    """One row per event_id: its latest delivered version, values unchanged."""
-    payload = [c for c in raw.columns if c != "event_id"]
+def current_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id: its latest delivered version, values unchanged.
+
+    ``columns`` limits the carried columns to what the caller needs, so the
+    Parquet scan reads only those (the aggregate's struct argument would
+    otherwise keep every column alive, long texts included)."""
+    keep = raw.columns if columns is None else [c for c in raw.columns if c in set(columns) | {"ingest_ts"}]
+    payload = [c for c in keep if c != "event_id"]
     latest = F.max_by(F.struct(*payload), F.col("ingest_ts")).alias("v")
     return raw.groupBy("event_id").agg(latest).select("event_id", "v.*")
 

@@ -163,7 +163,7 @@ def _canonical(rows: DataFrame) -> DataFrame:
     start = parse_timestamp(txt("start"))
     end = parse_timestamp(txt("end"))
     dur_text = F.regexp_replace(txt("duration"), ",", ".")
-    by_column = F.coalesce(F.expr("try_cast(_dur_text AS DOUBLE)"), F.lit(0.0))
+    by_column = F.coalesce(F.col("_dur_text").try_cast("double"), F.lit(0.0))
     by_times = (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
     out = rows.withColumn("_dur_text", dur_text).select(
         "export_id", F.col("line_no").cast("int").alias("line_no"), txt("component").alias("component_id"),

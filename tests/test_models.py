@@ -26,7 +26,7 @@ def test_tree_spread_matches_forest_probability(spark, tmp_path):
     model.write().overwrite().save(path)
     model = RandomForestClassificationModel.load(path)
     scored = score_with_spread(model, path, df, ["a", "b", "c"], True, spark)
-    ref = model.transform(forest.assemble(df, ["a", "b", "c"]).withColumnRenamed("_features", "features"))
+    ref = model.transform(forest.assemble(df, ["a", "b", "c"]))
     ref = ref.select("id", vector_to_array("probability")[1].alias("p"))
     j = scored.join(ref, "id").select(F.max(F.abs(F.col("_mean") - F.col("p"))).alias("d"),
                                       F.max("_std").alias("s"), F.min("_std").alias("s0")).collect()[0]
@@ -48,4 +48,4 @@ def test_local_forest_constant_features():
     X = np.zeros((40, 3))
     y = np.array([0.0, 1.0] * 20)
     scores = local.tree_scores(local.fit_forest(X, y, local.LocalForestParams(num_trees=5)), X)
-    assert np.allclose(scores, scores[0, 0]) and 0 <= scores[0, 0] <= 1
+    assert np.allclose(scores, scores[0:1, :]) and scores.min() >= 0 and scores.max() <= 1
