@@ -14,7 +14,6 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.functions.scalars import legacy_risk_bin, spread_confidence
 from plantcast.jobs.common import catalog, raw_events
 from plantcast.models import events as EM
 from plantcast.models import wear as WM
@@ -85,7 +84,7 @@ def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
 def local_component_models(spark: SparkSession, base: str) -> DataFrame:
     """One small forest per eligible component, upserted into the model table."""
     kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
-    new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg)
+    new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg, store)
     table = EM.upsert_local_models(spark, new, os.path.join(store, "local_models"))
     return table.select("client_id", "component_id", "n_rows", "n_pos", "model")
 

@@ -28,6 +28,7 @@ from plantcast.operators.joins import attach_params, join_small
 from plantcast.operators.metrics import binary_metrics
 from plantcast.operators.splits import time_split
 from plantcast.plans.event_plan import calibrated_threshold
+from plantcast.session import scratch_path as scratch_dir
 
 GROUP = ["client_id", "component_id"]
 
@@ -53,6 +54,9 @@ class EventModelConfig:
     global_forest: forest.ForestParams = field(default_factory=lambda: forest.FAILURE_FOREST)
     local_forest: local.LocalForestParams = field(default_factory=local.LocalForestParams)
     parallel_fits: int = 4
+    # Components with more training rows than this train distributed
+    # (pyspark.ml) instead of inside one grouped-map task.
+    max_group_rows: int = 1_000_000
 
 
 # ---------------------------------------------------------------- features
@@ -125,17 +129,40 @@ def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: Ev
         return dict(pool.map(fit, clients))
 
 
-def fit_local_models(train: DataFrame, cfg: EventModelConfig) -> DataFrame:
-    """(client_id, component_id, n_rows, n_pos, model) for components with at
-    least ``min_local_rows`` training rows and both outcomes.  Eligibility is
-    decided by an aggregate first, so only eligible rows are shuffled."""
+def fit_local_models(train: DataFrame, cfg: EventModelConfig, store: str | None = None) -> DataFrame:
+    """(client_id, component_id, n_rows, n_pos, model, model_format) for
+    components with at least ``min_local_rows`` training rows and both
+    outcomes.  Eligibility is decided by an aggregate first, so only eligible
+    rows are shuffled.  Components up to ``max_group_rows`` rows train a
+    numpy forest in one grouped-map task each; larger ones (at most
+    total / max_group_rows of them) train a distributed forest whose saved
+    directory is stored zipped in ``model``."""
+    spark = train.sparkSession
     stats = train.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.sum("target").alias("_pos"))
     eligible = stats.where((F.col("_n") >= cfg.min_local_rows) & (F.col("_pos") > 0) & (F.col("_pos") < F.col("_n")))
-    rows = train.join(eligible.select(*GROUP), GROUP, "inner")
+    small = eligible.where(F.col("_n") <= cfg.max_group_rows).select(*GROUP)
+    rows = train.join(small, GROUP, "inner")
     rows = rows.select(*GROUP, F.col("target").cast("double").alias("label"),
                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
     schema = "client_id string, component_id string, n_rows long, n_pos long, model binary"
-    return rows.groupBy(*GROUP).applyInPandas(local.train_group(FEATURES, cfg.local_forest), schema)
+    out = rows.groupBy(*GROUP).applyInPandas(local.train_group(FEATURES, cfg.local_forest), schema) \
+        .withColumn("model_format", F.lit(local.NUMPY_FORMAT))
+    big = eligible.where(F.col("_n") > cfg.max_group_rows).collect()
+    if big:
+        if store is None:
+            raise ValueError("a model store folder is needed for distributed local models")
+        params = forest.ForestParams(cfg.local_forest.num_trees, cfg.local_forest.max_depth,
+                                     cfg.local_forest.min_leaf, "sqrt", cfg.local_forest.seed)
+        made = []
+        for r in big:
+            part = train.where((F.col("client_id") == r["client_id"]) & (F.col("component_id") == r["component_id"]))
+            model = forest.fit_classifier(part.withColumn("label", F.col("target").cast("double")), FEATURES, params)
+            path = os.path.join(store, "local_spark", f"client_id={r['client_id']}", f"component={r['component_id']}")
+            model.write().overwrite().save(path)
+            made.append((r["client_id"], r["component_id"], int(r["_n"]), int(r["_pos"]), local.zip_dir(path),
+                         local.SPARK_FORMAT))
+        out = out.unionByName(spark.createDataFrame(made, schema + ", model_format string"))
+    return out
 
 
 def upsert_local_models(spark: SparkSession, new: DataFrame, table: str) -> DataFrame:
@@ -198,12 +225,21 @@ def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, glob
     enough = all_comps.where(F.col("n_events") >= cfg.heuristic_below)
     parts = [prior_score(few, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC"))]
     if local_models is not None:
-        with_local = enough.join(local_models.select(*GROUP, "model"), GROUP, "left")
-        loc = with_local.where(F.col("model").isNotNull())
-        enough = with_local.where(F.col("model").isNull()).drop("model")
+        fmt = local_models.select(*GROUP, "model", "model_format")
+        with_local = enough.join(fmt, GROUP, "left")
+        loc = with_local.where(F.col("model_format") == local.NUMPY_FORMAT)
+        enough = with_local.where(F.col("model").isNull()).drop("model", "model_format")
         scored = loc.groupBy(*GROUP).applyInPandas(
             local.score_group(FEATURES), "event_id long, _mean double, _std double")
-        parts.append(loc.drop("model").join(scored, "event_id").withColumn("model_tier", F.lit("LOCAL")))
+        parts.append(loc.drop("model", "model_format").join(scored, "event_id").withColumn("model_tier", F.lit("LOCAL")))
+        from pyspark.ml.classification import RandomForestClassificationModel
+        big = with_local.where(F.col("model_format") == local.SPARK_FORMAT)
+        for r in big.select(*GROUP, "model").collect():
+            path = local.unzip_to(r["model"], scratch_dir(spark, "local_models"))
+            rows = big.where((F.col("client_id") == r["client_id"]) & (F.col("component_id") == r["component_id"]))
+            model = RandomForestClassificationModel.load(path)
+            parts.append(score_with_spread(model, path, rows.drop("model", "model_format"), FEATURES, True, spark)
+                         .withColumn("model_tier", F.lit("LOCAL")))
     for client, path in global_paths.items():
         from pyspark.ml.classification import RandomForestClassificationModel
         model = RandomForestClassificationModel.load(path)
@@ -261,7 +297,7 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
     test = feats.where(F.col("split") == "test")
 
     paths = fit_global_models(spark, train, store, cfg)
-    locals_new = fit_local_models(train, cfg)
+    locals_new = fit_local_models(train, cfg, store)
     local_table = upsert_local_models(spark, locals_new, os.path.join(store, "local_models"))
     pri = priors(train)
     save_bundle(spark, store, thr, cat_vocab, all_cats, panel_vocab, pri, paths, cfg)
@@ -398,7 +434,7 @@ def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, ca
     feats = spark.read.parquet(path)
     batch_ids = current_events(batch_raw).select("event_id")
     batch_rows = feats.join(batch_ids, "event_id", "left_semi")
-    local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg), os.path.join(store, "local_models"))
+    local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg, store), os.path.join(store, "local_models"))
     pri = spark.read.parquet(os.path.join(store, "priors"))
     ranking = rank_components(spark, kept, feats, meta["global_models"], local_table, pri, cfg)
     ranking = ranking.withColumn("run_id", F.lit(run_id))

@@ -152,3 +152,30 @@ def score_group(features: list[str]):
         return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "_mean": scores.mean(axis=1),
                              "_std": scores.std(axis=1)})
     return run
+
+
+NUMPY_FORMAT = "numpy-forest"
+SPARK_FORMAT = "spark-forest-zip"
+
+
+def zip_dir(path: str) -> bytes:
+    """Bytes of a zip holding every file below ``path`` (a saved model)."""
+    import os
+    import zipfile
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(path):
+            for name in files:
+                full = os.path.join(root, name)
+                zf.write(full, os.path.relpath(full, path))
+    return buf.getvalue()
+
+
+def unzip_to(data: bytes, folder: str) -> str:
+    """Extract a zipped model into ``folder`` (created here) and return it."""
+    import os
+    import zipfile
+    os.makedirs(folder, exist_ok=True)
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        zf.extractall(folder)
+    return folder

@@ -95,9 +95,10 @@ def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, durati
     """Rename to canonical columns, coerce timestamps and durations.
 
     Invalid (no component or start role): ``df`` is None and the warnings say
-    which roles are missing.  Duration: an existing duration column (bad
-    values 0, scaled by ``duration_unit``); else end - start in minutes; else
-    1.0 with a warning.  Missing panel and text become constants.
+    which roles are missing.  Duration: an existing numeric duration column as
+    is, a text one parsed (decimal comma accepted, bad values 0), both scaled
+    by ``duration_unit``; else end - start in minutes; else 1.0 with a
+    warning.  Missing panel and text columns become constants.
     """
     roles = infer_roles(df.columns, column_map)
     missing = [r for r in MANDATORY_ROLES if roles[r] is None]
@@ -113,7 +114,9 @@ def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, durati
     start = ts(roles["start"])
     end = ts(roles["end"]) if roles["end"] else F.lit(None).cast("timestamp")
     scale = {"minutes": 1.0, "seconds": 1 / 60.0, "hours": 60.0}[duration_unit]
-    if roles["duration"]:
+    if roles["duration"] and isinstance(df.schema[roles["duration"]].dataType, T.NumericType):
+        duration = F.col(roles["duration"]).cast("double") * scale
+    elif roles["duration"]:
         text = F.regexp_replace(F.col(roles["duration"]).cast("string"), ",", ".")
         duration = F.coalesce(text.try_cast("double"), F.lit(0.0)) * scale
     elif roles["end"]:

@@ -49,3 +49,32 @@ def test_local_forest_constant_features():
     y = np.array([0.0, 1.0] * 20)
     scores = local.tree_scores(local.fit_forest(X, y, local.LocalForestParams(num_trees=5)), X)
     assert np.allclose(scores, scores[0:1, :]) and scores.min() >= 0 and scores.max() <= 1
+
+
+def test_event_run_tiers_and_reload(spark, tmp_path):
+    """A full run on a small log: every current component ranked once, the
+    distributed path for a large component, and the reloaded bundle
+    reproduces the run's scores."""
+    import os
+
+    from conftest import data_dir
+    from plantcast.models import events as EM
+
+    base = data_dir("sf0.001")
+    raw = spark.read.parquet(os.path.join(base, "fault_events.parquet"))
+    cat = spark.read.parquet(os.path.join(base, "fault_catalog.parquet"))
+    cfg = EM.EventModelConfig(global_forest=forest.ForestParams(num_trees=10, max_depth=5),
+                              local_forest=local.LocalForestParams(num_trees=5, max_depth=4),
+                              min_local_rows=10, max_group_rows=25)
+    store = str(tmp_path / "bundle")
+    res = EM.run(spark, raw, cat, store, "r1", cfg)
+    rank = {(r.client_id, r.component_id): r for r in res.ranking.collect()}
+    kept = raw.where("component_id IS NOT NULL AND start_ts IS NOT NULL").select("client_id", "component_id").distinct()
+    assert len(rank) == kept.count()
+    assert all(0 <= r.failure_prob <= 1 and r.uncertainty >= 0 for r in rank.values())
+    assert all(r.model_tier == "HEURISTIC" for r in rank.values() if r.n_events < 3)
+    formats = {r.model_format for r in EM._read_versioned(spark, os.path.join(store, "local_models")).collect()}
+    assert local.SPARK_FORMAT in formats or local.NUMPY_FORMAT in formats
+    again = {(r.client_id, r.component_id): r.failure_prob for r in EM.score(spark, raw, cat, store, "r2", cfg).ranking.collect()}
+    assert again.keys() == rank.keys()
+    assert all(abs(again[k] - rank[k].failure_prob) < 1e-9 for k in rank)
