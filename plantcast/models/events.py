@@ -115,12 +115,13 @@ def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: Ev
     """Fit one forest per client with two target classes; returns
     {client_id: saved model path}.  Fits of different clients run as
     concurrent Spark jobs."""
-    classes = train.groupBy("client_id").agg(F.count_distinct("target").alias("k")).collect()
-    clients = sorted(r["client_id"] for r in classes if r["k"] >= 2)
+    classes = train.groupBy("client_id").agg(F.count_distinct("target").alias("k"), F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["client_id"]: r["n"] for r in classes if r["k"] >= 2}
+    clients = sorted(sizes)
 
     def fit(client: str) -> tuple[str, str]:
         rows = train.where(F.col("client_id") == client).withColumn("label", F.col("target").cast("double"))
-        model = forest.fit_classifier(rows, FEATURES, cfg.global_forest)
+        model = forest.fit_classifier(rows, FEATURES, cfg.global_forest, n_rows=sizes[client])
         path = os.path.join(store, f"client_id={client}", "global_model")
         model.write().overwrite().save(path)
         return client, path
@@ -156,7 +157,8 @@ def fit_local_models(train: DataFrame, cfg: EventModelConfig, store: str | None
         made = []
         for r in big:
             part = train.where((F.col("client_id") == r["client_id"]) & (F.col("component_id") == r["component_id"]))
-            model = forest.fit_classifier(part.withColumn("label", F.col("target").cast("double")), FEATURES, params)
+            model = forest.fit_classifier(part.withColumn("label", F.col("target").cast("double")), FEATURES, params,
+                                          n_rows=int(r["_n"]))
             path = os.path.join(store, "local_spark", f"client_id={r['client_id']}", f"component={r['component_id']}")
             model.write().overwrite().save(path)
             made.append((r["client_id"], r["component_id"], int(r["_n"]), int(r["_pos"]), local.zip_dir(path),

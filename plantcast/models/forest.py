@@ -48,6 +48,19 @@ class BoostingParams:
     seed: int = 42
 
 
+# Training rows per partition: tree learners run several jobs per tree level,
+# so small inputs train fastest on few partitions; large ones spread out.
+ROWS_PER_TRAIN_PARTITION = 200_000
+
+
+def training_input(data: DataFrame, n_rows: int | None) -> DataFrame:
+    """Repartition training rows to ceil(n / ROWS_PER_TRAIN_PARTITION)
+    partitions when the row count is known."""
+    if n_rows is None:
+        return data
+    return data.repartition(max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION)))
+
+
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
     """Feature vector from numeric columns (nulls as 0)."""
     filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
@@ -63,7 +76,7 @@ def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, features: list[str], p: ForestParams = FAILURE_FOREST,
-                   label: str = "label", weighted: bool = True) -> RandomForestClassificationModel:
+                   label: str = "label", weighted: bool = True, n_rows: int | None = None) -> RandomForestClassificationModel:
     data = assemble(train, features)
     if weighted:
         data = balanced_weights(data, label)
@@ -73,26 +86,27 @@ def fit_classifier(train: DataFrame, features: list[str], p: ForestParams = FAIL
         maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
     if weighted:
         rf = rf.setWeightCol("_weight")
-    return rf.fit(data.select(FEATURES_VEC, label, *(["_weight"] if weighted else [])))
+    return rf.fit(training_input(data.select(FEATURES_VEC, label, *(["_weight"] if weighted else [])), n_rows))
 
 
 def fit_regressor(train: DataFrame, features: list[str], p: ForestParams = WEAR_FOREST,
-                  label: str = "vb") -> RandomForestRegressionModel:
+                  label: str = "vb", n_rows: int | None = None) -> RandomForestRegressionModel:
     data = assemble(train, features)
     rf = RandomForestRegressor(
         featuresCol=FEATURES_VEC, labelCol=label, numTrees=p.num_trees, maxDepth=p.max_depth,
         minInstancesPerNode=p.min_instances_per_node, featureSubsetStrategy=p.feature_subset, seed=p.seed,
         maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10)
-    return rf.fit(data.select(FEATURES_VEC, label))
+    return rf.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
 
 
-def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = BoostingParams(), label: str = "vb"):
+def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = BoostingParams(), label: str = "vb",
+                 n_rows: int | None = None):
     data = assemble(train, features)
     gbt = GBTRegressor(
         featuresCol=FEATURES_VEC, labelCol=label, maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
         subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset,
-        minInstancesPerNode=p.min_instances_per_node, seed=p.seed)
-    return gbt.fit(data.select(FEATURES_VEC, label))
+        minInstancesPerNode=p.min_instances_per_node, seed=p.seed, checkpointInterval=50)
+    return gbt.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
 
 
 def with_tree_scores(model, df: DataFrame, classifier: bool, out: str = "_tree_scores") -> DataFrame:

@@ -80,13 +80,13 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     q.write.mode("overwrite").parquet(os.path.join(store, "scaler"))
     q = spark.read.parquet(os.path.join(store, "scaler"))
     train_s = W.scale_wide(train, q, features)
-    rf = forest.fit_regressor(train_s, features, cfg.forest_params)
+    n_train = train.count()
+    rf = forest.fit_regressor(train_s, features, cfg.forest_params, n_rows=n_train)
     rf_path = os.path.join(store, "forest")
     rf.write().overwrite().save(rf_path)
     gbt = None
-    n_train = train.count()
     if cfg.use_boosting and n_train >= cfg.min_boost_rows:
-        gbt = forest.fit_boosting(train_s, features, cfg.boosting_params)
+        gbt = forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train)
         gbt.write().overwrite().save(os.path.join(store, "booster"))
     models = WearModels(features, q, rf, rf_path, gbt, cfg.threshold)
     meta = {"feature_cols": features, "vb_threshold": cfg.threshold, "n_train": n_train,
