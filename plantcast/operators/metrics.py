@@ -3,32 +3,39 @@
 ROC-AUC uses the rank-sum form with ties counting one half; average precision
 sums (recall step) x precision over distinct score values in descending
 order.  Both first collapse rows to one row per (group, distinct score) with
-positive/negative counts (map-side combined), then run short windows over that
-collapsed table.
+positive/negative counts (map-side combined), then take running totals over
+that collapsed table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.operators.slicing import SliceSpec, running_totals
 
-def binary_metrics(scored: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
+
+def binary_metrics(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
+                   spec: SliceSpec | None = None) -> DataFrame:
     """Per group: n_test, positive_rate, roc_auc (null with one class) and
-    average_precision (null without positives)."""
+    average_precision (null without positives).
+
+    Running totals over distinct scores come from :func:`running_totals`, so
+    a group with many distinct scores is split by score range instead of
+    being sorted in one task."""
     grouped = scored.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("long").alias("_pos"),
         F.sum(1 - F.col(label)).cast("long").alias("_neg"))
-    asc = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    desc = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    grouped = (grouped
-               .withColumn("_neg_below", F.coalesce(F.sum("_neg").over(asc), F.lit(0)))
-               .withColumn("_pos_at_or_above", F.sum("_pos").over(desc))
-               .withColumn("_all_at_or_above", F.sum(F.col("_pos") + F.col("_neg")).over(desc)))
-    agg = grouped.groupBy(*by).agg(
-        F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"),
-        F.sum(F.col("_pos") * F.col("_neg_below") + 0.5 * F.col("_pos") * F.col("_neg")).alias("_auc_num"),
-        F.sum(F.col("_pos") * F.col("_pos_at_or_above") / F.col("_all_at_or_above")).alias("_ap_num"))
+    grouped = running_totals(grouped, by, score, ["_pos", "_neg"], spec)
+    totals = grouped.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    g = grouped.join(totals, by, "left")
+    neg_below = F.col("_cum__neg") - F.col("_neg")
+    pos_above = F.col("_P") - (F.col("_cum__pos") - F.col("_pos"))
+    all_above = (F.col("_P") + F.col("_N")) - (F.col("_cum__pos") + F.col("_cum__neg") - F.col("_pos") - F.col("_neg"))
+    agg = g.groupBy(*by).agg(
+        F.first("_P").alias("_P"), F.first("_N").alias("_N"),
+        F.sum(F.col("_pos") * neg_below + 0.5 * F.col("_pos") * F.col("_neg")).alias("_auc_num"),
+        F.sum(F.col("_pos") * pos_above / all_above).alias("_ap_num"))
     n = F.col("_P") + F.col("_N")
     return agg.select(
         *by,

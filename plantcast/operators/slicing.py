@@ -58,9 +58,8 @@ def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: s
     stats = (df.groupBy(*group)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_t0"), F.max(order_col).alias("_t1"))
              .where(F.col("_n") > spec.hot_rows))
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    width = F.greatest(F.lit(spec.min_width_us).cast("long"),
-                       F.ceil(span.cast("double") * spec.rows_per_slice / F.col("_n")).cast("long"))
+    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
+    width = F.greatest(F.lit(float(spec.min_width_us)), span * spec.rows_per_slice / F.col("_n"))
     hot = stats.select(*group, "_t0", width.alias("_width"))
     # At most total_rows / hot_rows groups can be hot: a bounded broadcast.
     out = df.join(F.broadcast(hot), group, "left")
@@ -138,3 +137,21 @@ def ordered_positions(df: DataFrame, group: list[str], order_cols: list[str], sp
     out = sliced.join(slices, [*group, SLICE], "left")
     return (out.withColumn(name, (F.col(PREV_ROWS) + F.row_number().over(w)).cast("long"))
             .drop(SLICE, PREV_ROWS, "_is_hot"))
+
+
+def running_totals(df: DataFrame, group: list[str], order_col: str, cols: list[str],
+                   spec: SliceSpec | None = None) -> DataFrame:
+    """Add ``_cum_<c>``: the sum of ``c`` over rows of the group up to and
+    including this one in ``order_col`` order (unique within a group).
+    Hot groups are cut into slices of the order key; each row adds the totals
+    of earlier slices to its running sum inside the slice."""
+    spec = spec or SliceSpec()
+    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, 0, 0)
+    sliced = assign_slices(df, group, spec, order_col)
+    tab = sliced.groupBy(*group, SLICE).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
+    w = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    tab = tab.select(*group, SLICE, *[F.coalesce(F.sum(f"_s_{c}").over(w), F.lit(0)).alias(f"_p_{c}") for c in cols])
+    out = sliced.join(tab, [*group, SLICE], "left")
+    wi = Window.partitionBy(*group, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumns({f"_cum_{c}": F.col(f"_p_{c}") + F.sum(c).over(wi) for c in cols})
+    return out.drop(SLICE, "_is_hot", *[f"_p_{c}" for c in cols])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import wear_status
 from plantcast.operators.joins import attach_params, join_small
+from plantcast.operators.quantiles import exact_percentiles
 
 CHANNELS = ["fx", "fy", "fz", "vx", "vy", "vz", "ae"]
 STATS = ["mean", "std", "rms", "peak", "p2p", "crest", "kurtosis", "skewness", "shape", "impulse",
@@ -122,21 +123,31 @@ def long_features(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 def quartiles(train: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 100_000) -> DataFrame:
     """(feature, n, q25, q50, q75, iqr) from the training rows; nulls as 0.
 
-    One aggregate computes all columns' quartiles; with ``exact`` Spark's
-    ``percentile`` interpolates linearly between order statistics."""
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in cols:
-        x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        aggs.append((F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)).alias(c))
-    wide = train.agg(*aggs)
-    long = wide.select("n", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("q"))
-                                                 for c in cols])).alias("f"))
-    iqr = F.col("f.q")[2] - F.col("f.q")[0]
-    return long.select(F.col("f.feature").alias("feature"), F.col("n").cast("long").alias("n"),
-                       F.col("f.q")[0].cast("double").alias("q25"), F.col("f.q")[1].cast("double").alias("q50"),
-                       F.col("f.q")[2].cast("double").alias("q75"),
-                       F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).cast("double").alias("iqr"))
+    Exact quartiles interpolate linearly between order statistics; they are
+    computed per feature on the long (feature, value) form, so no task holds
+    a whole column.  The approximate form uses one quantile sketch per column.
+    """
+    n = train.agg(F.count(F.lit(1)).cast("long").alias("n"))
+    if exact:
+        long = long_features(train, [], cols)
+        q = exact_percentiles(long, ["feature"], "value", [0.25, 0.5, 0.75])
+        q = q.select("feature", F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75"))
+        names = train.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+        q = attach_params(names.join(q, "feature", "left"), n)
+    else:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for c in cols:
+            aggs.append(F.percentile_approx(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), probs, accuracy).alias(c))
+        wide = train.agg(*aggs)
+        long = wide.select("n", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("q"))
+                                                     for c in cols])).alias("f"))
+        q = long.select(F.col("f.feature").alias("feature"), F.col("n").cast("long").alias("n"),
+                        F.col("f.q")[0].cast("double").alias("q25"), F.col("f.q")[1].cast("double").alias("q50"),
+                        F.col("f.q")[2].cast("double").alias("q75"))
+    iqr = F.col("q75") - F.col("q25")
+    return q.select("feature", F.col("n").cast("long").alias("n"), "q25", "q50", "q75",
+                    F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).cast("double").alias("iqr"))
 
 
 def robust_scale_long(df: DataFrame, train: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -74,7 +74,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="plantcast-pyfiles-")
+    try:
+        out_dir = scratch_path(spark, "pyfiles")
+        os.makedirs(out_dir, exist_ok=True)
+    except RuntimeError:
+        # no shared folder configured: a single-machine session
+        out_dir = tempfile.mkdtemp(prefix="plantcast-pyfiles-")
     zpath = os.path.join(out_dir, "plantcast.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):

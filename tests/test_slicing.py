@@ -60,3 +60,42 @@ def test_random_split_exact_and_stable(spark):
     b = random_split(df.repartition(5).orderBy(F.rand(3))).collect()
     assert sum(r.split == "train" for r in a) == int(0.8 * len(rows))
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from plantcast.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(7)
+    rows = [("big", float(v)) for v in rng.integers(0, 50, 3000)]          # many ties
+    rows += [("one", 4.0), ("two", 1.0), ("two", 3.0)]
+    rows += [("cont", float(v)) for v in rng.normal(size=501)]
+    df = spark.createDataFrame(rows + [("big", None)], "g string, v double")
+    qs = [0.25, 0.5, 0.7, 0.75]
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=200).collect()}
+    for g in ["big", "one", "two", "cont"]:
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g].n == len(vals)
+        for i, q in enumerate(qs):
+            assert abs(got[g][f"p{i}"] - np.percentile(vals, q * 100)) < 1e-9
+
+
+def test_binary_metrics_sliced_match_brute_force(spark):
+    import numpy as np
+
+    from plantcast.operators.metrics import binary_metrics
+    rng = np.random.default_rng(11)
+    score = np.round(rng.random(400), 2)
+    label = (rng.random(400) < score).astype(int)
+    df = spark.createDataFrame([("c", float(s), int(y)) for s, y in zip(score, label)], "g string, score double, label int")
+    r = binary_metrics(df, ["g"], spec=SliceSpec(hot_rows=5, rows_per_slice=3)).collect()[0]
+    pos, neg = score[label == 1], score[label == 0]
+    auc = np.mean([(p > n) + 0.5 * (p == n) for p in pos for n in neg])
+    ap = 0.0
+    prev = 0.0
+    for v in sorted(set(score), reverse=True):
+        sel = score >= v
+        rec = label[sel].sum() / label.sum()
+        ap += (rec - prev) * label[sel].mean()
+        prev = rec
+    assert abs(r.roc_auc - auc) < 1e-9 and abs(r.average_precision - ap) < 1e-9 and r.n_test == 400
