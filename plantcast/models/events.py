@@ -53,7 +53,7 @@ class EventModelConfig:
     heuristic_below: int = 3
     global_forest: forest.ForestParams = field(default_factory=lambda: forest.FAILURE_FOREST)
     local_forest: local.LocalForestParams = field(default_factory=local.LocalForestParams)
-    parallel_fits: int = 4
+    parallel_fits: int = 8
     # Components with more training rows than this train distributed
     # (pyspark.ml) instead of inside one grouped-map task.
     max_group_rows: int = 1_000_000

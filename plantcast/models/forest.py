@@ -83,7 +83,7 @@ def fit_classifier(train: DataFrame, features: list[str], p: ForestParams = FAIL
     rf = RandomForestClassifier(
         featuresCol=FEATURES_VEC, labelCol=label, numTrees=p.num_trees, maxDepth=p.max_depth,
         minInstancesPerNode=p.min_instances_per_node, featureSubsetStrategy=p.feature_subset, seed=p.seed,
-        maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
+        maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
     if weighted:
         rf = rf.setWeightCol("_weight")
     return rf.fit(training_input(data.select(FEATURES_VEC, label, *(["_weight"] if weighted else [])), n_rows))
