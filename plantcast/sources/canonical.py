@@ -131,7 +131,8 @@ def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, durati
         "panel": F.col(roles["panel"]).cast("string") if roles["panel"] else F.lit(DEFAULT_PANEL),
         "start_ts": start, "end_ts": end, "duration_min": duration.cast("double"),
         "log_text": F.col(roles["text"]).cast("string") if roles["text"] else F.lit(DEFAULT_TEXT),
-        "ingest_ts": F.col("ingest_ts") if "ingest_ts" in df.columns else F.lit(None).cast("timestamp"),
+        # without arrival times every row is its only version
+        "ingest_ts": F.col("ingest_ts") if "ingest_ts" in df.columns else F.lit("1970-01-01 00:00:00").cast("timestamp"),
     }
     out = df.select(*[c.alias(n) for n, c in cols.items()])
     return Canonical(out, roles, warnings)
