@@ -115,3 +115,19 @@ def test_merge_idempotent_and_order_free(spark, tmp_path):
     t2.merge(b)
     r2 = sorted(t2.merge(a).collect())
     assert r1 == r2 and len(r1) == 60
+
+
+def test_compaction_keeps_current_state(spark, tmp_path):
+    src = _stage(spark, _work(tmp_path, "src"), _rows())
+    schema = spark.createDataFrame([], SCHEMA).schema
+    plain, packed = _work(tmp_path, "plain"), _work(tmp_path, "packed")
+    S.ingest(spark, S.stream_source(spark, src, schema), os.path.join(plain, "store"), os.path.join(plain, "ck"),
+             compact_every=0)
+    S.ingest(spark, S.stream_source(spark, src, schema), os.path.join(packed, "store"), os.path.join(packed, "ck"),
+             max_batches=3, compact_every=2)
+    S.ingest(spark, S.stream_source(spark, src, schema), os.path.join(packed, "store"), os.path.join(packed, "ck"),
+             compact_every=2)
+    assert os.listdir(os.path.join(packed, "store", "snapshots"))
+    a = S.current_tables(spark, os.path.join(plain, "store"))
+    b = S.current_tables(spark, os.path.join(packed, "store"))
+    assert sorted(a[0].collect()) == sorted(b[0].collect()) and sorted(a[1].collect()) == sorted(b[1].collect())
