@@ -97,19 +97,31 @@ def component_history(events: DataFrame, params: HistoryParams | None = None, mo
 
     ``events`` needs event_id, client_id, component_id, start_ts, duration_min
     and optionally ``category``; all other columns are carried through.
+
+    In sliced mode hot components are cut into slices of about
+    ``spec.rows_per_slice`` rows.  ROWS frames read a halo of earlier slices;
+    the look-ahead label adds the first critical start of later slices; the
+    trailing 7-day count is count(start <= t) - count(start <= t - 7 days),
+    where the second term is looked up with one marker row per event placed
+    in the slice holding t - 7 days (a second, narrow window over hot rows
+    only).  No task holds more than a slice plus its halo.
     """
     p = params or HistoryParams()
     spec = spec or SliceSpec()
-    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, MAX_LOOKBACK_ROWS,
-                     max(spec.min_width_us, p.horizon_days * US_PER_DAY, p.trailing_days * US_PER_DAY))
+    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, MAX_LOOKBACK_ROWS, spec.min_width_us)
     has_category = "category" in events.columns
     base = prepare(events, p)
     horizon_us = p.horizon_days * US_PER_DAY
+    trailing_us = p.trailing_days * US_PER_DAY
     if mode == "plain":
-        framed = slicing.plain_frame(base).withColumn("_fwd_after", F.lit(None).cast("long"))
+        framed = (slicing.plain_frame(base).withColumn("_fwd_after", F.lit(None).cast("long"))
+                  .withColumn("_is_hot", F.lit(False)))
+        sliced = None
     elif mode == "sliced":
         base = base.withColumn("_crit_us", F.when(F.col("is_critical") == 1, F.col("start_us")))
-        framed = slicing.with_halo(base, GROUP, spec, forward_col="_crit_us").drop("_crit_us")
+        sliced = slicing.assign_slices(base, GROUP, spec, keep_params=True)
+        framed = slicing.with_halo(base, GROUP, spec, forward_col="_crit_us",
+                                   sliced=sliced.drop("_t0", "_width"), time_adjacent=False).drop("_crit_us")
     else:
         raise ValueError(f"unknown mode {mode!r}")
     out = _window_features(framed, [*GROUP, SLICE], p, has_category)
@@ -118,4 +130,29 @@ def component_history(events: DataFrame, params: HistoryParams | None = None, mo
            .withColumn("fault_ordinal", (F.col(PREV_ROWS) - F.col(HALO_ROWS) + F.col("_rn") - 1).cast("long"))
            .withColumn("target", F.when((F.coalesce(F.col("_crit_ahead"), F.lit(0)) == 1)
                                         | F.coalesce(ahead_later, F.lit(False)), 1).otherwise(0).cast("int")))
-    return out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_crit_ahead", "_rn")
+    out = out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_crit_ahead", "_rn")
+    if sliced is None:
+        return out.drop("_is_hot")
+    cold = out.where(~F.col("_is_hot"))
+    hot = out.where(F.col("_is_hot")).drop("n_faults_7d")
+    counts = _trailing_counts(sliced, trailing_us)
+    return cold.unionByName(hot.join(counts, "event_id", "left"), allowMissingColumns=False).drop("_is_hot")
+
+
+def _trailing_counts(sliced: DataFrame, trailing_us: int) -> DataFrame:
+    """(event_id, n_faults_7d) for rows of hot groups: events of the same
+    component in (t - trailing, t], self excluded, from two as-of counts."""
+    rows = sliced.where("_is_hot").select(*GROUP, SLICE, "_t0", "_width", "event_id", "start_us")
+    u = F.col("start_us") - F.lit(trailing_us)
+    markers = (rows.withColumn("_u", u).where(F.col("_u") >= F.col("_t0"))
+               .select(*GROUP, F.floor((F.col("_u") - F.col("_t0")) / F.col("_width")).cast("long").alias(SLICE),
+                       F.col("_u").alias("start_us"), "event_id", F.lit(True).alias("_marker")))
+    real = rows.select(*GROUP, SLICE, "start_us", "event_id", F.lit(False).alias("_marker"))
+    both = real.unionByName(markers).join(slicing.dense_prev_rows(sliced, GROUP), [*GROUP, SLICE], "left")
+    w = Window.partitionBy(*GROUP, SLICE).orderBy("start_us").rangeBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_le", F.col(PREV_ROWS) + F.sum((~F.col("_marker")).cast("long")).over(w))
+    le_t = both.where(~F.col("_marker")).select("event_id", F.col("_le").alias("_le_t"))
+    le_u = both.where(F.col("_marker")).select("event_id", F.col("_le").alias("_le_u"))
+    counts = le_t.join(le_u, "event_id", "left")
+    return counts.select("event_id", (F.col("_le_t") - F.coalesce(F.col("_le_u"), F.lit(0)) - 1)
+                         .cast("long").alias("n_faults_7d"))

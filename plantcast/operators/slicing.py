@@ -14,8 +14,8 @@ third of the table alone.  This module splits only the *hot* groups:
 3. Per-slice counts (again an aggregate) give every slice the number of rows
    before it (exact positions) and, for look-back windows, the list of earlier
    slices whose rows it needs: enough whole slices to hold ``lookback_rows``
-   rows, and always the time-adjacent slice so that a trailing RANGE frame up
-   to ``min_width_us`` is complete.
+   rows and, for callers with trailing RANGE frames no longer than
+   ``min_width_us``, the time-adjacent slice.
 4. Those earlier rows are copied into the slice as *halo* rows.  The caller
    runs its window functions ``PARTITION BY group, _slice`` and drops the halo.
 
@@ -43,18 +43,20 @@ class SliceSpec:
     hot_rows: a group with more rows than this is split.
     rows_per_slice: target rows per slice of a hot group.
     lookback_rows: rows before a slice that its windows may read (ROWS frames).
-    min_width_us: smallest slice width; trailing RANGE frames and forward
-        look-ahead frames must not be longer.
+    min_width_us: smallest slice width (order-key units); callers that read
+        trailing RANGE frames through the halo need it at least that long.
     """
 
     hot_rows: int = 2_000_000
     rows_per_slice: int = 500_000
     lookback_rows: int = 30
-    min_width_us: int = 7 * 86_400_000_000
+    min_width_us: int = 0
 
 
-def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us") -> DataFrame:
-    """Add ``_slice``: 0 for cold groups, time slice index for hot ones."""
+def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us",
+                  keep_params: bool = False) -> DataFrame:
+    """Add ``_slice``: 0 for cold groups, time slice index for hot ones
+    (with ``keep_params`` also the hot group's ``_t0`` and ``_width``)."""
     stats = (df.groupBy(*group)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_t0"), F.max(order_col).alias("_t1"))
              .where(F.col("_n") > spec.hot_rows))
@@ -64,7 +66,8 @@ def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: s
     # At most total_rows / hot_rows groups can be hot: a bounded broadcast.
     out = df.join(F.broadcast(hot), group, "left")
     slice_ix = F.coalesce(F.floor((F.col(order_col) - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")
-    return out.withColumn(SLICE, slice_ix).withColumn("_is_hot", F.col("_t0").isNotNull()).drop("_t0", "_width")
+    out = out.withColumn(SLICE, slice_ix).withColumn("_is_hot", F.col("_t0").isNotNull())
+    return out if keep_params else out.drop("_t0", "_width")
 
 
 def slice_table(sliced: DataFrame, group: list[str], spec: SliceSpec,
@@ -84,34 +87,40 @@ def slice_table(sliced: DataFrame, group: list[str], spec: SliceSpec,
     return out
 
 
-def halo_pairs(slices: DataFrame, group: list[str], spec: SliceSpec) -> DataFrame:
-    """(group, dst slice, src slice) for every earlier slice a slice must see."""
+def halo_pairs(slices: DataFrame, group: list[str], spec: SliceSpec, time_adjacent: bool = True) -> DataFrame:
+    """(group, dst slice, src slice) for every earlier slice a slice must see:
+    enough slices to hold ``lookback_rows`` rows and, with
+    ``time_adjacent``, the slice just before (for RANGE frames)."""
     w = Window.partitionBy(*group).orderBy(SLICE)
     incl = F.col(PREV_ROWS) + F.col("_n_s")
     prev = F.collect_list(F.struct(F.col(SLICE).alias("s"), incl.alias("p"), F.col("_n_s").alias("n"))) \
         .over(w.rowsBetween(-max(spec.lookback_rows, 1), -1))
     cand = (slices.select(*group, F.col(SLICE).alias("_dst"), F.col(PREV_ROWS).alias("_dst_prev"), prev.alias("_prev"))
             .select(*group, "_dst", "_dst_prev", F.explode("_prev").alias("_src")))
-    needed = ((F.col("_dst_prev") - F.col("_src.p") < spec.lookback_rows)
-              | (F.col("_src.s") == F.col("_dst") - 1))
+    needed = F.col("_dst_prev") - F.col("_src.p") < spec.lookback_rows
+    if time_adjacent:
+        needed = needed | (F.col("_src.s") == F.col("_dst") - 1)
     return cand.where(needed).select(*group, "_dst", F.col("_src.s").alias("_src_slice"), F.col("_src.n").alias("_src_n"))
 
 
 def with_halo(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us",
-              forward_col: str | None = None) -> DataFrame:
+              forward_col: str | None = None, sliced: DataFrame | None = None,
+              time_adjacent: bool = True) -> DataFrame:
     """Rows of ``df`` plus halo copies, each with ``_slice``, ``_halo``,
     ``_prev_rows`` (rows of the group before the slice), ``_halo_rows`` and,
-    when asked, ``_fwd_after``.  Window over ``group + [_slice]``."""
-    sliced = assign_slices(df, group, spec, order_col)
+    when asked, ``_fwd_after``.  Window over ``group + [_slice]``.  ``sliced``
+    passes rows that already carry ``_slice`` and ``_is_hot``."""
+    if sliced is None:
+        sliced = assign_slices(df, group, spec, order_col)
     slices = slice_table(sliced, group, spec, forward_col)
-    pairs = halo_pairs(slices, group, spec)
+    pairs = halo_pairs(slices, group, spec, time_adjacent)
     halo_counts = pairs.groupBy(*group, F.col("_dst").alias(SLICE)).agg(F.sum("_src_n").cast("long").alias(HALO_ROWS))
     halo = (sliced.where("_is_hot")
             .join(pairs.withColumnRenamed("_src_slice", SLICE), [*group, SLICE], "inner")
             .withColumn(SLICE, F.col("_dst")).drop("_dst", "_src_n")
             .withColumn(HALO, F.lit(True)))
     rows = sliced.withColumn(HALO, F.lit(False))
-    both = rows.unionByName(halo).drop("_is_hot")
+    both = rows.unionByName(halo)
     attrs = slices.join(halo_counts, [*group, SLICE], "left") \
         .withColumn(HALO_ROWS, F.coalesce(F.col(HALO_ROWS), F.lit(0)).cast("long")).drop("_n_s")
     return both.join(attrs, [*group, SLICE], "left")
@@ -155,3 +164,15 @@ def running_totals(df: DataFrame, group: list[str], order_col: str, cols: list[s
     wi = Window.partitionBy(*group, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     out = out.withColumns({f"_cum_{c}": F.col(f"_p_{c}") + F.sum(c).over(wi) for c in cols})
     return out.drop(SLICE, "_is_hot", *[f"_p_{c}" for c in cols])
+
+
+def dense_prev_rows(sliced: DataFrame, group: list[str]) -> DataFrame:
+    """(group, _slice, _prev_rows) for every slice index of every hot group,
+    empty slices included: the number of the group's rows in earlier slices.
+    At most total_rows / rows_per_slice entries per hot group."""
+    counts = sliced.where("_is_hot").groupBy(*group, SLICE).agg(F.count(F.lit(1)).alias("_n_s"))
+    top = counts.groupBy(*group).agg(F.max(SLICE).alias("_max"))
+    dense = top.select(*group, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max") + 1)).alias(SLICE))
+    full = dense.join(counts, [*group, SLICE], "left").fillna(0, subset=["_n_s"])
+    w = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return full.select(*group, SLICE, F.coalesce(F.sum("_n_s").over(w), F.lit(0)).cast("long").alias(PREV_ROWS))
