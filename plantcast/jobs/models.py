@@ -14,7 +14,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.jobs.common import catalog, raw_events
+from plantcast.jobs.common import catalog, event_slicing, raw_events
 from plantcast.models import events as EM
 from plantcast.models import wear as WM
 from plantcast.models.scoring import score_with_spread
@@ -24,12 +24,16 @@ from plantcast.session import scratch_path, ship_package
 from plantcast.sources.tables import read_table
 
 
+def _config(spark: SparkSession, base: str, **changes) -> EM.EventModelConfig:
+    return EM.EventModelConfig(slicing=event_slicing(spark, base), **changes)
+
+
 def _prepared(spark: SparkSession, base: str, cfg: EM.EventModelConfig, threshold_fixed: int | None = 30):
     """Feature rows with split, fixed threshold 30 unless told otherwise."""
     ship_package(spark)
-    cfg2 = EM.EventModelConfig(threshold=threshold_fixed) if threshold_fixed is not None else cfg
+    cfg2 = _config(spark, base, threshold=threshold_fixed) if threshold_fixed is not None else cfg
     kept, valid, thr, h = EM.feature_table(spark, raw_events(spark, base), catalog(spark, base), cfg2)
-    split = time_split(valid).select("event_id", "split")
+    split = time_split(valid, spec=cfg2.slicing).select("event_id", "split")
     h = h.join(split, "event_id", "left")
     cat_vocab, all_cats, panel_vocab = EM.encoders(h.where(F.col("split") == "train"), catalog(spark, base))
     feats = EM.encode(h, cat_vocab, all_cats, panel_vocab)
@@ -93,7 +97,8 @@ def event_failure_run(spark: SparkSession, base: str) -> DataFrame:
     """Train per-client models and rank every component (calibrated threshold)."""
     ship_package(spark)
     store = scratch_path(spark, "event_bundles")
-    res = EM.run(spark, raw_events(spark, base), catalog(spark, base), store, uuid.uuid4().hex[:12])
+    res = EM.run(spark, raw_events(spark, base), catalog(spark, base), store, uuid.uuid4().hex[:12],
+                 _config(spark, base))
     return res.ranking
 
 
@@ -101,7 +106,8 @@ def legacy_event_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Older single global model per client, chronological split, binned risk."""
     from plantcast.models.legacy import legacy_ranking
     ship_package(spark)
-    return legacy_ranking(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "legacy"))
+    return legacy_ranking(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "legacy"),
+                          spec=event_slicing(spark, base))
 
 
 def hyperparameter_search(spark: SparkSession, base: str) -> DataFrame:

@@ -26,6 +26,7 @@ from plantcast.operators.current import current_events, kept_events, valid_event
 from plantcast.operators.history import HistoryParams, component_history
 from plantcast.operators.joins import attach_params, join_small
 from plantcast.operators.metrics import binary_metrics
+from plantcast.operators.slicing import SliceSpec
 from plantcast.operators.splits import time_split
 from plantcast.plans.event_plan import calibrated_threshold
 from plantcast.session import scratch_path as scratch_dir
@@ -57,6 +58,8 @@ class EventModelConfig:
     # Components with more training rows than this train distributed
     # (pyspark.ml) instead of inside one grouped-map task.
     max_group_rows: int = 1_000_000
+    # How hot components are split for windows (see operators.slicing).
+    slicing: SliceSpec | None = None
 
 
 # ---------------------------------------------------------------- features
@@ -65,14 +68,16 @@ def thresholds(valid: DataFrame, cfg: EventModelConfig) -> DataFrame:
     """(client_id, threshold) from each client's valid durations, or fixed."""
     if cfg.threshold is not None:
         return valid.select("client_id").distinct().withColumn("threshold", F.lit(int(cfg.threshold)))
-    return calibrated_threshold(valid, ["client_id"]).select("client_id", "threshold")
+    bound = cfg.slicing.row_bound if cfg.slicing is not None else None
+    return calibrated_threshold(valid, ["client_id"], row_bound=bound).select("client_id", "threshold")
 
 
 def history_features(valid: DataFrame, catalog: DataFrame, thr: DataFrame, cfg: EventModelConfig) -> DataFrame:
     ev = dims.attach_category(valid, catalog)
     ev = join_small(ev, thr, ["client_id"], "left")
     ev = ev.withColumn("is_critical", (F.col("duration_min") >= F.col("threshold")).cast("int"))
-    h = component_history(ev, HistoryParams(threshold=0.0, horizon_days=cfg.horizon_days, n_window=cfg.n_window))
+    h = component_history(ev, HistoryParams(threshold=0.0, horizon_days=cfg.horizon_days, n_window=cfg.n_window),
+                          spec=cfg.slicing)
     return h.withColumns(calendar_columns(F.col("start_ts")))
 
 
@@ -287,7 +292,7 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
         cfg: EventModelConfig = EventModelConfig()) -> EventRunResult:
     """Train per-client models on the fault log and rank every component."""
     kept, valid, thr, h = feature_table(spark, raw, catalog, cfg)
-    split = time_split(valid, cfg.train_share).select("event_id", "split")
+    split = time_split(valid, cfg.train_share, spec=cfg.slicing).select("event_id", "split")
     h = h.join(split, "event_id", "left")
     train = h.where(F.col("split") == "train")
     cat_vocab, all_cats, panel_vocab = encoders(train, catalog)
@@ -305,7 +310,7 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
     save_bundle(spark, store, thr, cat_vocab, all_cats, panel_vocab, pri, paths, cfg)
 
     run_dir = os.path.join(store, "_runs", run_id)
-    metrics = evaluate(spark, test, paths)
+    metrics = evaluate(spark, test, paths, cfg)
     metrics.write.mode("overwrite").parquet(os.path.join(run_dir, "metrics"))
     drop_counts(raw).write.mode("overwrite").parquet(os.path.join(run_dir, "dropped"))
     ranking = rank_components(spark, kept, feats, paths, local_table, pri, cfg)
@@ -329,7 +334,8 @@ def drop_counts(raw: DataFrame) -> DataFrame:
         F.count_if(placed & ~F.coalesce(F.col("duration_min") > 0, F.lit(False))).alias("n_dropped_duration"))
 
 
-def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str]) -> DataFrame:
+def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str],
+             cfg: EventModelConfig = EventModelConfig()) -> DataFrame:
     """Held-out ROC-AUC, average precision, n_test and positive rate per client."""
     from pyspark.ml.classification import RandomForestClassificationModel
     parts = []
@@ -343,7 +349,7 @@ def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str]) -> Dat
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return binary_metrics(scored, ["client_id"])
+    return binary_metrics(scored, ["client_id"], spec=cfg.slicing)
 
 
 def job_status(spark: SparkSession, kept: DataFrame, run_id: str, paths: dict[str, str]) -> DataFrame:

@@ -17,6 +17,7 @@ from plantcast.models.scoring import score_with_spread
 from plantcast.operators import dims
 from plantcast.operators.current import current_events
 from plantcast.operators.history import HistoryParams, component_history
+from plantcast.operators.slicing import SliceSpec
 from plantcast.operators.splits import time_split
 
 GROUP = ["client_id", "component_id"]
@@ -36,12 +37,12 @@ def legacy_events(raw: DataFrame) -> DataFrame:
 
 
 def legacy_ranking(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str,
-                   threshold: float = 30.0, horizon_days: int = 7) -> DataFrame:
+                   threshold: float = 30.0, horizon_days: int = 7, spec: SliceSpec | None = None) -> DataFrame:
     ev = dims.attach_category(legacy_events(raw), catalog)
-    h = component_history(ev, HistoryParams(threshold=threshold, horizon_days=horizon_days))
+    h = component_history(ev, HistoryParams(threshold=threshold, horizon_days=horizon_days), spec=spec)
     h = h.withColumns(calendar_columns(F.col("start_ts")))
     h = dims.label_encode(h, ["client_id"]).withColumn("category_code", F.col("category_code").cast("double"))
-    split = time_split(ev).select("event_id", "split")
+    split = time_split(ev, spec=spec).select("event_id", "split")
     feats = h.join(split, "event_id", "left")
     path = os.path.join(store, "features")
     feats.write.mode("overwrite").parquet(path)

@@ -17,6 +17,7 @@ from plantcast.models.scoring import score_with_spread
 from plantcast.operators import wear as W
 from plantcast.operators.joins import attach_params
 from plantcast.operators.metrics import regression_metrics
+from plantcast.operators.slicing import SliceSpec
 from plantcast.operators.splits import random_split
 
 RESULT_COLUMNS = ["experiment", "cut", "vb_pred", "uncertainty", "model_tier", "vb", "wear_status", "confidence",
@@ -38,14 +39,15 @@ class CannotTrain(Exception):
     code = "INSUFFICIENT_DATA"
 
 
-def split_rows(labelled: DataFrame, test_experiment: str | None = None, seed: int = 42) -> DataFrame:
+def split_rows(labelled: DataFrame, test_experiment: str | None = None, seed: int = 42,
+               n_rows: int | None = None) -> DataFrame:
     """``split`` column: leave-one-experiment-out when two or more experiments
     are labelled (held out: the given or the greatest), else a seeded 80/20."""
     exps = sorted(r[0] for r in labelled.select("experiment").distinct().collect())
     if len(exps) >= 2:
         held = test_experiment if test_experiment in exps else exps[-1]
         return labelled.withColumn("split", F.when(F.col("experiment") == held, "test").otherwise("train"))
-    return random_split(labelled, seed)
+    return random_split(labelled, seed, spec=SliceSpec(row_bound=n_rows))
 
 
 @dataclass
@@ -70,13 +72,13 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     n_lab = labelled.count()
     if n_lab < cfg.min_train:
         raise CannotTrain(f"{n_lab} labelled passes, at least {cfg.min_train} needed")
-    split = split_rows(labelled, test_experiment, cfg.seed)
+    split = split_rows(labelled, test_experiment, cfg.seed, n_lab)
     split_path = os.path.join(store, "split")
     split.write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    q = W.quartiles(train, features)
+    q = W.quartiles(train, features, row_bound=n_lab)
     q.write.mode("overwrite").parquet(os.path.join(store, "scaler"))
     q = spark.read.parquet(os.path.join(store, "scaler"))
     train_s = W.scale_wide(train, q, features)

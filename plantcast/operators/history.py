@@ -107,8 +107,9 @@ def component_history(events: DataFrame, params: HistoryParams | None = None, mo
     only).  No task holds more than a slice plus its halo.
     """
     p = params or HistoryParams()
-    spec = spec or SliceSpec()
-    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, MAX_LOOKBACK_ROWS, spec.min_width_us)
+    spec = (spec or SliceSpec()).derive(lookback_rows=MAX_LOOKBACK_ROWS)
+    if spec.no_hot_groups:
+        mode = "plain"
     has_category = "category" in events.columns
     base = prepare(events, p)
     horizon_us = p.horizon_days * US_PER_DAY
@@ -124,19 +125,25 @@ def component_history(events: DataFrame, params: HistoryParams | None = None, mo
                                    sliced=sliced.drop("_t0", "_width"), time_adjacent=False).drop("_crit_us")
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    if sliced is None:
+        return _finish(framed, p, has_category, horizon_us).drop("_is_hot")
+    # Cold and hot rows go through separate (disjoint) window stages, so no
+    # row is windowed twice; only hot rows need the as-of trailing count.
+    cold = _finish(framed.where(~F.col("_is_hot")), p, has_category, horizon_us)
+    hot = _finish(framed.where(F.col("_is_hot")), p, has_category, horizon_us).drop("n_faults_7d")
+    counts = _trailing_counts(sliced, trailing_us)
+    return cold.unionByName(hot.join(counts, "event_id", "left")).drop("_is_hot")
+
+
+def _finish(framed: DataFrame, p: HistoryParams, has_category: bool, horizon_us: int) -> DataFrame:
+    """Window features of framed rows, halo dropped, positions and label set."""
     out = _window_features(framed, [*GROUP, SLICE], p, has_category)
     ahead_later = (F.col("_fwd_after") - F.col("start_us")) <= horizon_us
     out = (out.where(~F.col(HALO))
            .withColumn("fault_ordinal", (F.col(PREV_ROWS) - F.col(HALO_ROWS) + F.col("_rn") - 1).cast("long"))
            .withColumn("target", F.when((F.coalesce(F.col("_crit_ahead"), F.lit(0)) == 1)
                                         | F.coalesce(ahead_later, F.lit(False)), 1).otherwise(0).cast("int")))
-    out = out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_crit_ahead", "_rn")
-    if sliced is None:
-        return out.drop("_is_hot")
-    cold = out.where(~F.col("_is_hot"))
-    hot = out.where(F.col("_is_hot")).drop("n_faults_7d")
-    counts = _trailing_counts(sliced, trailing_us)
-    return cold.unionByName(hot.join(counts, "event_id", "left"), allowMissingColumns=False).drop("_is_hot")
+    return out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_crit_ahead", "_rn")
 
 
 def _trailing_counts(sliced: DataFrame, trailing_us: int) -> DataFrame:

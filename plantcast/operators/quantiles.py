@@ -22,12 +22,22 @@ def _join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     return left.join(right, by) if by else attach_params(left, right, "inner")
 
 
+# Inputs proven to hold at most this many rows use Spark's one-aggregate
+# ``percentile`` (its buffer then holds at most this many values).
+DIRECT_MAX_ROWS = 2_000_000
+
+
 def exact_percentiles(df: DataFrame, by: list[str], value: str, qs: list[float],
-                      accuracy: int = 100_000, prefix: str = "p") -> DataFrame:
+                      accuracy: int = 100_000, prefix: str = "p", row_bound: int | None = None) -> DataFrame:
     """(by..., n, p0, p1, ...): exact interpolated quantiles of non-null
-    ``value`` per group, for each q in ``qs``."""
+    ``value`` per group, for each q in ``qs``.  ``row_bound`` is an upper
+    bound on the input rows when the caller knows one."""
     x = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     k = len(qs)
+    if row_bound is not None and row_bound <= DIRECT_MAX_ROWS:
+        agg = x.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("n"),
+                                 F.percentile("_x", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
+        return agg.select(*by, "n", *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(k)])
     eps = 3.0 / accuracy
     bounds = []
     for q in qs:

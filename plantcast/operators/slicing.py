@@ -51,6 +51,18 @@ class SliceSpec:
     rows_per_slice: int = 500_000
     lookback_rows: int = 30
     min_width_us: int = 0
+    # An upper bound on the input's total rows, when the caller knows one
+    # (e.g. a Parquet row count from file footers).  At or below hot_rows no
+    # group can be hot, and the single-window plan is used.
+    row_bound: int | None = None
+
+    @property
+    def no_hot_groups(self) -> bool:
+        return self.row_bound is not None and self.row_bound <= self.hot_rows
+
+    def derive(self, **changes) -> "SliceSpec":
+        from dataclasses import replace
+        return replace(self, **changes)
 
 
 def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us",
@@ -110,6 +122,9 @@ def with_halo(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str =
     ``_prev_rows`` (rows of the group before the slice), ``_halo_rows`` and,
     when asked, ``_fwd_after``.  Window over ``group + [_slice]``.  ``sliced``
     passes rows that already carry ``_slice`` and ``_is_hot``."""
+    if spec.no_hot_groups:
+        out = plain_frame(df).withColumn("_is_hot", F.lit(False))
+        return out.withColumn("_fwd_after", F.lit(None).cast("long")) if forward_col else out
     if sliced is None:
         sliced = assign_slices(df, group, spec, order_col)
     slices = slice_table(sliced, group, spec, forward_col)
@@ -139,7 +154,10 @@ def ordered_positions(df: DataFrame, group: list[str], order_cols: list[str], sp
     (the first of which must be ``order_col``), without a single-task window
     on hot groups.  No halo is needed: only the counts of earlier slices."""
     spec = spec or SliceSpec()
-    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, 0, 1)
+    if spec.no_hot_groups:
+        w = Window.partitionBy(*group).orderBy(*order_cols)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
+    spec = spec.derive(lookback_rows=0, min_width_us=1)
     sliced = assign_slices(df, group, spec, order_col)
     slices = slice_table(sliced, group, spec).drop("_n_s")
     w = Window.partitionBy(*group, SLICE).orderBy(*order_cols)
@@ -155,7 +173,10 @@ def running_totals(df: DataFrame, group: list[str], order_col: str, cols: list[s
     Hot groups are cut into slices of the order key; each row adds the totals
     of earlier slices to its running sum inside the slice."""
     spec = spec or SliceSpec()
-    spec = SliceSpec(spec.hot_rows, spec.rows_per_slice, 0, 0)
+    if spec.no_hot_groups:
+        w = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({f"_cum_{c}": F.sum(c).over(w) for c in cols})
+    spec = spec.derive(lookback_rows=0, min_width_us=0)
     sliced = assign_slices(df, group, spec, order_col)
     tab = sliced.groupBy(*group, SLICE).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
     w = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

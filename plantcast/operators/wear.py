@@ -120,7 +120,8 @@ def long_features(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
         .unpivot(keys, cols, "feature", "value")
 
 
-def quartiles(train: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 100_000) -> DataFrame:
+def quartiles(train: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 100_000,
+              row_bound: int | None = None) -> DataFrame:
     """(feature, n, q25, q50, q75, iqr) from the training rows; nulls as 0.
 
     Exact quartiles interpolate linearly between order statistics; they are
@@ -130,7 +131,8 @@ def quartiles(train: DataFrame, cols: list[str], exact: bool = True, accuracy: i
     n = train.agg(F.count(F.lit(1)).cast("long").alias("n"))
     if exact:
         long = long_features(train, [], cols)
-        q = exact_percentiles(long, ["feature"], "value", [0.25, 0.5, 0.75])
+        bound = None if row_bound is None else row_bound * len(cols)
+        q = exact_percentiles(long, ["feature"], "value", [0.25, 0.5, 0.75], row_bound=bound)
         q = q.select("feature", F.col("p0").alias("q25"), F.col("p1").alias("q50"), F.col("p2").alias("q75"))
         names = train.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
         q = attach_params(names.join(q, "feature", "left"), n)
@@ -150,9 +152,10 @@ def quartiles(train: DataFrame, cols: list[str], exact: bool = True, accuracy: i
                     F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).cast("double").alias("iqr"))
 
 
-def robust_scale_long(df: DataFrame, train: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+def robust_scale_long(df: DataFrame, train: DataFrame, keys: list[str], cols: list[str],
+                      row_bound: int | None = None) -> DataFrame:
     """(keys..., feature, scaled) with scaled = (x - median) / IQR of training."""
-    q = quartiles(train, cols)
+    q = quartiles(train, cols, row_bound=row_bound)
     long = long_features(df, keys, cols)
     out = long.join(F.broadcast(q.select("feature", "q50", "iqr")), "feature", "left")
     return out.select(*keys, "feature", ((F.col("value") - F.col("q50")) / F.col("iqr")).alias("scaled"))
