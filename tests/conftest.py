@@ -19,7 +19,7 @@ def spark():
     from plantcast.session import build_session
     ckpt = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = build_session("local[4]", "plantcast-tests", {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.checkpoint.dir": ckpt})
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "10g", "spark.checkpoint.dir": ckpt})
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(ckpt)
     yield s
