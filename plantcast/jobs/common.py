@@ -62,7 +62,7 @@ def valid(spark: SparkSession, base: str, columns: list[str] | None = None) -> D
     return valid_events(current(spark, base, need))
 
 
-# DuckDB building blocks of the reference SQL (tables registered as views).
+# DuckDB building blocks of the SQL statements that restate the jobs (tables registered as views).
 SQL_CURRENT = """cur AS (
   SELECT event_id, client_id, component_id, panel, start_ts, end_ts, duration_min, log_text, ingest_ts
   FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts DESC) AS rn_ FROM fault_events)

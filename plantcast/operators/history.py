@@ -8,7 +8,7 @@ all of them.
 
 ``mode="sliced"`` (default) runs the windows per time slice of hot components
 with a halo (see :mod:`plantcast.operators.slicing`); ``mode="plain"`` runs
-one window partition per component and is kept as the reference definition.
+one window partition per component and is kept as the defining form.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what the SQL
+"""Every job with an equivalent SQL statement returns exactly what the SQL
 returns in DuckDB, on the regular tables and on the table copy with nulls,
 repeated rows and repeated keys."""
 
