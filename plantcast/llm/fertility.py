@@ -71,7 +71,7 @@ def measure(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = vocabulary(tokenizer)
-        for batch in batches:
+        for batch in (whole[i : i + 500] for whole in batches for i in range(0, len(whole), 500)):  # words take much more room than texts
             texts = [t or "" for t in batch["text"]]
             split = [words(t) for t in texts]
             pieces.prepare(split)
