@@ -16,16 +16,28 @@ from plantcast.llm import decontaminate, language, line_dedup, packing, simhash
 from plantcast.llm.storage import shared_path
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _aside(docs: DataFrame) -> DataFrame:
+    """Documents with any further columns under names that no operator uses."""
+    return docs.withColumnsRenamed({c: f"{c} (aside)" for c in docs.columns if c not in COLUMNS})
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c if c in COLUMNS else f"`{c} (aside)`").alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that is known and certain."""
-    return language.identify(docs, F.col("text"), F.col("lang"), F.col("source")).filter("accepted").select(*docs.columns)
+    return _back(language.identify(_aside(docs), F.col("text"), F.col("lang"), F.col("source")).filter("accepted"), docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of lines that ten or more documents share, only the first one stays, so
     a text with many copies is still there once."""
-    done = line_dedup.drop_common_lines(docs, min_docs=10, keep_first=True)
-    return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    done = line_dedup.drop_common_lines(_aside(docs), min_docs=10, keep_first=True)
+    return _back(done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -124,9 +124,10 @@ def is_contaminated(min_share: int = 20) -> Column:
 
 def remove_documents(docs: DataFrame, grams: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """Documents that are not contaminated, with their own columns."""
-    found = find_grams(docs, grams, text_col, **options).withColumn("_row", F.monotonically_increasing_id())
+    rows = docs.select(F.struct(*docs.columns).alias("_own"), F.col(text_col).alias("_text"))
+    found = find_grams(rows, grams, "_text", **options).withColumn("_row", F.monotonically_increasing_id())
     # reading the row number keeps the filter above the windows, which would else be hashed again for it
-    return found.filter(~is_contaminated() & (F.col("_row") >= 0)).select(*docs.columns)
+    return found.filter(~is_contaminated() & (F.col("_row") >= 0)).select("_own.*")
 
 
 def remove_spans(docs: DataFrame, grams: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -134,12 +135,13 @@ def remove_spans(docs: DataFrame, grams: DataFrame, text_col: str = "text", **op
 
     The separators before a removed word go with it.  Texts without hits,
     null ones included, stay as they are."""
-    found = find_grams(docs, grams, text_col, **options)
-    pieces = F.regexp_extract_all(text_col, F.lit(PIECE), F.lit(0))
+    found = find_grams(docs.select(F.struct(*docs.columns).alias("_own"), F.col(text_col).alias("_text")), grams, "_text", **options)
+    pieces = F.regexp_extract_all("_text", F.lit(PIECE), F.lit(0))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h.pos, h.pos + h.len - 1))))
-    found = found.withColumns({"_pieces": pieces, "_tail": F.regexp_extract(text_col, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0), "_covered": covered})
+    found = found.withColumns({"_pieces": pieces, "_tail": F.regexp_extract("_text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0), "_covered": covered})
     left = F.array_join(F.transform(F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), "_covered")), lambda i: F.get("_pieces", i)), "")
-    return found.withColumn(text_col, F.when(F.size("hits") > 0, F.concat(left, "_tail")).otherwise(F.col(text_col))).select(*docs.columns)
+    text = F.when(F.size("hits") > 0, F.concat(left, "_tail")).otherwise(F.col("_text"))
+    return found.select(*[text.alias(c) if c == text_col else F.col("_own")[c].alias(c) for c in docs.columns])
 
 
 def document_hits(docs: DataFrame, benchmark: DataFrame, n: int = 13, **options) -> DataFrame:

@@ -205,15 +205,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def squeeze(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield batch[["id", "doc"]].assign(data=[pack.compress(t.encode("utf-8", "surrogatepass")) for t in batch["text"]])
+            yield batch.drop(columns="text").assign(data=[pack.compress(t.encode("utf-8", "surrogatepass")) for t in batch["text"]])
 
-    packed = numbered.mapInPandas(squeeze, f"id {id_type}, doc long, data binary")
+    packed = numbered.select("id", "doc", "text").mapInPandas(squeeze, f"id {id_type}, doc long, data binary")
     path = shared_path(spark, "repeats")
     _first_digit(single, length).write.parquet(path)
     ranges = spark.read.parquet(path)
     start = F.shiftright("span", 10)
     settled = ranges.filter("NOT check").select("doc", start.alias("start"), (start + F.col("span").bitwiseAND(F.lit(1023))).alias("end"))
-    repeated = _windows(packed, ranges.filter("check").select("doc", "span", "gram"), length, group_size)
+    repeated = _windows(single.mapInPandas(squeeze, "doc long, data binary"), ranges.filter("check").select("doc", "span", "gram"), length, group_size)
     removed = settled.unionByName(repeated).groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
