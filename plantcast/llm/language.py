@@ -65,9 +65,11 @@ def host_priors(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, strengt
     n = [F.count_if(F.col("declared") == x).cast("double") for x in languages]
     hosts = docs.groupBy("host").agg(F.array(*n).alias("own"))
     labels = F.split("host", r"\.")
-    levels = {"domain": F.concat_ws(".", F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2)), "suffix": F.element_at(labels, -1), "all": F.lit(0)}
-    table = hosts.withColumns(levels).withColumn("prior", F.array(*[F.lit(1.0 / len(languages))] * len(languages)))
-    for level in ("all", "suffix", "domain", "host"):
+    levels = {"domain": F.concat_ws(".", F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2)), "suffix": F.element_at(labels, -1)}
+    whole = hosts.agg(*[F.coalesce(F.sum(F.col("own")[i]), F.lit(0.0)) for i in range(len(languages))]).first()
+    shares = [(k + strength / len(languages)) / (sum(whole) + strength) for k in whole]
+    table = hosts.withColumns(levels).withColumn("prior", F.array(*map(F.lit, shares)))
+    for level in ("suffix", "domain", "host"):
         sums = table.groupBy(level).agg(F.array(*[F.sum(F.col("own")[i]) for i in range(len(languages))]).alias("sums"))
         total = F.aggregate("sums", F.lit(0.0), lambda a, x: a + x)
         smoothed = F.zip_with("sums", "prior", lambda k, p: (k + strength * p) / (total + strength))
@@ -97,10 +99,13 @@ def identify(
     models = text_models(evidence, languages)
     priors = host_priors(evidence.drop("text"), languages)
 
+    def likelihoods(text: str | None) -> list[float] | None:
+        counts = trigram_counts(text)
+        return (counts @ models).tolist() if counts.any() else None
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [trigram_counts(t) for t in batch.pop("_text")]
-            yield batch.assign(_scores=[(c @ models).tolist() if c.any() else None for c in counts])
+            yield batch.assign(_scores=[*map(likelihoods, batch.pop("_text"))])
 
     carried = rows.select(*kept, "_declared", "_host", "_text")
     schema = ", ".join(f"`{c}` {t}" for c, t in carried.dtypes if c != "_text")
