@@ -50,12 +50,13 @@ def keep_bitmaps(
     common = (
         firsts.groupBy("_k1", "_k2")
         .agg(F.count("*").alias("n"), F.min(F.struct("_id", "_d1", "_d2", "_pos")).alias("_first"))
-        .filter(F.col("n") >= min_docs)
+        .filter(F.col("n") >= min_docs).drop("n")
+        .checkpoint()  # a table of its own, so that the join below may split the lines of a very common key
     )
     is_first = F.struct("_id", "_d1", "_d2", "_pos").eqNullSafe(F.col("_first")) if keep_first else F.lit(False)
     bit = F.when(F.col("_first").isNull() | is_first, F.expr("shiftleft(1L, _pos % 64)")).otherwise(F.lit(0).cast("long"))
     return (
-        each.join(common.drop("n"), ["_k1", "_k2"], "left")
+        each.join(common, ["_k1", "_k2"], "left")
         .groupBy("_d1", "_d2", F.expr("_pos DIV 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
         .groupBy("_d1", "_d2").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("words"))
         .select("_d1", "_d2", F.transform("words", lambda w: w.bits).alias("keep"))
