@@ -10,6 +10,7 @@ give a plain verdict before that.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = {"chars_per_token": 0.1, "fallback_share": 0.02, "entropy": 0.05}
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# with the scripts there are fewer than 20,000 kinds of text, so tables by kind can be broadcast
+LANGUAGE = re.compile("[a-z]{2,3}")
 
 
 def words(text: str) -> list[str]:
@@ -64,7 +67,8 @@ def script(text: str) -> str:
 
 def measure(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per document: COUNTS, ``n_tokens``, MEASURES and ``kind``, its language
-    or script.  Null texts are empty; a text without tokens has null measures."""
+    code of two or three letters, or else its script.  Null texts are empty; a
+    text without tokens has null measures."""
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     names = [*COUNTS, "n_tokens", *MEASURES, "kind"]
@@ -81,7 +85,7 @@ def measure(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
                 n, chars = len(ids), sum(map(len, own))
                 share = np.unique(ids, return_counts=True)[1] / max(n, 1)
                 measures = (chars / n, pieces.is_byte[ids].mean(), -(share * np.log2(share)).sum() / max(np.log2(n), 1)) if n else (None,) * 3
-                rows.append((len(own), chars, sum(map(text.count, SYMBOLS)), duplicate_lines(text), repeated_words(own), n, *measures, lang or script(text)))
+                rows.append((len(own), chars, sum(map(text.count, SYMBOLS)), duplicate_lines(text), repeated_words(own), n, *measures, lang if lang and LANGUAGE.fullmatch(lang) else script(text)))
             yield pd.DataFrame(rows, columns=names).assign(id=batch["id"].to_numpy())[["id", *names]]
 
     schema = f"id {id_type}, {', '.join(f'{c} long' for c in [*COUNTS, 'n_tokens'])}, {', '.join(f'{c} double' for c in MEASURES)}, kind string"
@@ -100,7 +104,7 @@ def bands(measured: DataFrame, width: float = 3.0) -> DataFrame:
         *[F.avg(m).alias(f"{m}_mean") for m in MEASURES],
         F.avg(F.when(F.col("n_tokens") > 0, size)).alias("size_mean"), F.expr("percentile_approx(n_tokens, 0.5)").alias("usual_tokens"),
     )
-    apart = measured.join(lines, "kind")
+    apart = measured.join(F.broadcast(lines), "kind")
     spread = apart.groupBy("kind").agg(*[F.percentile_approx(_distance(m), [0.25, 0.5, 0.75], 10000).alias(m) for m in MEASURES])
     return lines.join(spread.select(
         "kind", *[F.col(m)[1].alias(f"{m}_middle") for m in MEASURES],
@@ -123,5 +127,5 @@ def judge(docs: DataFrame, tokenizer: str, width: float = 3.0, min_words: int =
     for m in MEASURES:
         inside &= F.abs(_distance(m) - F.col(f"{m}_middle")) <= F.col(f"{m}_width") * stretch
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    done = measured.join(bands(measured, width), "kind", "left")
+    done = measured.join(F.broadcast(bands(measured, width)), "kind", "left")
     return done.select(*measured.columns, failed.alias("base_failed"), (~failed & F.coalesce(inside, F.lit(False))).alias("kept"))
