@@ -30,7 +30,7 @@ def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that is known and certain."""
-    return _back(language.identify(_aside(docs), F.col("text"), F.col("lang"), F.col("source")).filter("accepted"), docs.columns)
+    return language.keep_accepted(docs, F.col("text"), F.col("lang"), F.col("source"))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.llm.text import wide_hash
 from plantcast.session import ship_package
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -97,7 +98,7 @@ def identify(
     rows = docs.withColumns({"_text": text, "_declared": F.when(tag.isin(*languages), tag), "_host": host_of(address)})
     evidence = rows.select(F.col("_text").alias("text"), F.col("_declared").alias("declared"), F.col("_host").alias("host"))
     models = text_models(evidence, languages)
-    priors = host_priors(evidence.drop("text"), languages)
+    priors = host_priors(evidence.drop("text"), languages).checkpoint()  # a table of its own, so that the join below may split a very common host
 
     def likelihoods(text: str | None) -> list[float] | None:
         counts = trigram_counts(text)
@@ -125,6 +126,17 @@ def identify(
     return done.withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("confidence") >= min_confidence))
 
 
+def keep_accepted(docs: DataFrame, text: Column, declared: Column, address: Column, **options) -> DataFrame:
+    """Documents in an accepted language, with their own columns.
+
+    Verdicts are made without moving texts by host, and rows meet their
+    verdict by a hash of what it depends on."""
+    k1, k2 = wide_hash(text, declared, address)
+    keyed = docs.withColumns({"_k1": k1, "_k2": k2})
+    judged = identify(keyed, text, declared, address, drop=tuple(docs.columns), **options)
+    return keyed.join(judged.filter("accepted").select("_k1", "_k2").distinct(), ["_k1", "_k2"], "left_semi").select(*docs.columns)
+
+
 def markup_language(html: Column) -> Column:
     """Language that a page's ``html`` element declares; empty if none."""
     return F.regexp_extract(html, r"(?i)<html[^>]*\slang\s*=\s*[\"']?([A-Za-z-]+)", 1)
