@@ -46,11 +46,10 @@ HISTORY_COLUMNS = [
 
 def _window_features(df: DataFrame, part: list[str], p: HistoryParams, has_category: bool) -> DataFrame:
     w = Window.partitionBy(*part).orderBy("start_us", "event_id")
-    wr = Window.partitionBy(*part).orderBy("start_us")
+    later = Window.partitionBy(*part).orderBy(F.col("start_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
     d = F.col("duration_min")
     crit = F.col("is_critical")
-    horizon_us = p.horizon_days * US_PER_DAY
-    trailing_us = p.trailing_days * US_PER_DAY
+    df = _with_open_events(df, part, p.trailing_days * US_PER_DAY)
 
     def prev(fn, lo):
         return fn.over(w.rowsBetween(lo, -1))
@@ -71,15 +70,32 @@ def _window_features(df: DataFrame, part: list[str], p: HistoryParams, has_categ
             F.least(F.greatest(prev(F.avg(d), -7) / (prev(F.avg(d), -30) + 1e-6), F.lit(0.0)), F.lit(10.0)),
             F.lit(0.0)),
         "gap_median_10": F.coalesce(F.percentile("_gap", 0.5).over(w.rowsBetween(-9, 0)), F.lit(0.0)),
-        # Events in (t - trailing, t], self excluded; peers at t count.
-        "n_faults_7d": (F.count(F.lit(1)).over(wr.rangeBetween(-(trailing_us - 1), 0)) - 1).cast("long"),
-        # Any critical event in (t, t + horizon] inside this partition.
-        "_crit_ahead": F.max(crit).over(wr.rangeBetween(1, horizon_us)),
+        # Self excluded; peers at t count.
+        "n_faults_7d": (F.col("_open") - 1).cast("long"),
+        # Start of the next critical event inside this partition: a growing
+        # frame in reverse order, so its cost does not depend on density.
+        "_next_crit": F.min(F.when(crit == 1, F.col("start_us"))).over(later),
     }
     if has_category:
         cols["same_category_as_prev"] = F.coalesce(
             (F.col("category") == F.lag("category", 1).over(w)).cast("int"), F.lit(0))
-    return df.withColumns(cols).drop("_gap")
+    return df.withColumns(cols).drop("_gap", "_open")
+
+
+def _with_open_events(df: DataFrame, part: list[str], trailing_us: int) -> DataFrame:
+    """Add ``_open``: events of the partition that started in (t - trailing, t].
+
+    Every event enters at its start and leaves ``trailing_us`` later, so the
+    count is a running sum of entries and exits; a sliding frame would be
+    summed up again for each row."""
+    own = [c for c in df.columns if c not in part]
+    row = F.struct(*own)
+    enter = F.struct(F.col("start_us").alias("_at"), F.lit(1).alias("_step"), row.alias("_row"))
+    leave = F.struct((F.col("start_us") + trailing_us).alias("_at"), F.lit(-1).alias("_step"), F.when(F.lit(False), row).alias("_row"))
+    moves = df.select(*part, F.inline(F.array(enter, leave)))
+    upto = Window.partitionBy(*part).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    return (moves.withColumn("_open", F.sum("_step").over(upto)).where(F.col("_step") == 1)
+            .select(*part, *[F.col("_row")[c].alias(c) for c in own], "_open"))
 
 
 def prepare(events: DataFrame, p: HistoryParams) -> DataFrame:
@@ -141,9 +157,9 @@ def _finish(framed: DataFrame, p: HistoryParams, has_category: bool, horizon_us:
     ahead_later = (F.col("_fwd_after") - F.col("start_us")) <= horizon_us
     out = (out.where(~F.col(HALO))
            .withColumn("fault_ordinal", (F.col(PREV_ROWS) - F.col(HALO_ROWS) + F.col("_rn") - 1).cast("long"))
-           .withColumn("target", F.when((F.coalesce(F.col("_crit_ahead"), F.lit(0)) == 1)
+           .withColumn("target", F.when(F.coalesce(F.col("_next_crit") - F.col("start_us") <= horizon_us, F.lit(False))
                                         | F.coalesce(ahead_later, F.lit(False)), 1).otherwise(0).cast("int")))
-    return out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_crit_ahead", "_rn")
+    return out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_next_crit", "_rn")
 
 
 def _trailing_counts(sliced: DataFrame, trailing_us: int) -> DataFrame:

@@ -76,7 +76,8 @@ def random_split(labelled: DataFrame, seed: int = 42, share: float = TRAIN_SHARE
     Rows are ordered by a hash of (experiment, cut, seed), which depends on
     neither row order nor partitioning; the first floor(share*n) train.
     """
-    keyed = labelled.withColumn("_h", F.xxhash64(F.col("experiment"), F.col("cut"), F.lit(seed)))
+    # two bits shorter, so that the span of all hashes still is a 64-bit number
+    keyed = labelled.withColumn("_h", F.shiftright(F.xxhash64(F.col("experiment"), F.col("cut"), F.lit(seed)), 2))
     keyed = keyed.withColumn("_all", F.lit(1))
     pos = ordered_positions(keyed, ["_all"], ["_h", "experiment", "cut"], spec, order_col="_h", name="_pos")
     pos = _with_cut(pos, ["_all"], share)

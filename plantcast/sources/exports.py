@@ -83,8 +83,9 @@ def _split_quoted(line: Column, delim: str) -> Column:
     hold the delimiter.  Lines without quotes take a plain split; others are
     tokenized by a linear (possessive) pattern, never a backtracking one."""
     esc = "\\" + delim if delim == "|" else delim
-    token = f'(?:^|{esc})("(?:[^"]|"")*+"|[^{esc}"]*+)'
-    quoted = F.regexp_extract_all(line, F.lit(token), 1)
+    # every field, an empty first one too, follows a delimiter once one is put before the line
+    token = f'{esc}("(?:[^"]|"")*+"|[^{esc}"]*+)'
+    quoted = F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(token), 1)
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, esc, -1))
 
 
