@@ -68,7 +68,7 @@ def log_ratios(urls: DataFrame, strength: float = 4.0) -> DataFrame:
     Each probability is (count + strength * P of the shorter context) /
     (context count + strength); the shortest one is uniform."""
     n = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("n")).otherwise(0)).cast("double")
-    counts = _trigrams(urls).groupBy("gram").agg(n("allow").alias("a3"), n("block").alias("r3"))
+    counts = _trigrams(urls).groupBy("gram").agg(n("allow").alias("a3"), n("block").alias("r3")).checkpoint()  # read once for each context length
     table = counts.select("*", F.substring("gram", 1, 2).alias("c3"), F.substring("gram", 2, 2).alias("g2"), F.substring("gram", 2, 1).alias("c2"), F.substring("gram", 3, 1).alias("g1"))
     for key, order in (("c3", "c3"), ("g2", "2"), ("c2", "c2"), ("g1", "1")):
         sums = table.groupBy(key).agg(F.sum("a3").alias(f"a{order}"), F.sum("r3").alias(f"r{order}"))
@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], miss: float = 0.02, strength
     df = df.withColumn("_rule", matching_rule(rules))
     urls = df.groupBy("url", F.col("_rule.verdict").alias("verdict")).agg(F.count("*").alias("n"))
     ratios = log_ratios(urls, strength)  # at most len(SYMBOLS) ** 3 rows
-    scores = _trigrams(urls).join(F.broadcast(ratios), "gram").groupBy("url", "verdict", "n").agg(F.avg("ratio").alias("score"))
+    scores = _trigrams(urls).join(F.broadcast(ratios), "gram").groupBy("url", "verdict", "n").agg(F.avg("ratio").alias("score")).checkpoint()
     learned = scores.agg(
         F.expr(f"percentile_approx(score, {miss}, 10000) FILTER (WHERE verdict = 'allow')").alias("threshold"),
         F.expr("count_if(verdict = 'block')").alias("blocked"),
