@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.session import ship_package
@@ -113,8 +113,10 @@ def render(turns: list[tuple[str, str]]) -> str:
 
 
 def fit_roles(labelled: DataFrame, sample: int = 2000) -> RoleModel:
-    """A model from at most ``sample`` rows of ``text`` and ``roles``, picked by hash."""
-    picked = labelled.filter("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(sample)
+    """A model from about ``sample`` rows of ``text`` and ``roles`` and never more, picked by hash."""
+    known = labelled.filter("text IS NOT NULL")
+    share = sample / max(sample, known.count())
+    picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= share * (1 << 20)).limit(sample)
     return RoleModel((r.text, r.roles) for r in picked.select("text", "roles").collect())
 
 
