@@ -118,11 +118,11 @@ def approx_threshold_calibration(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_component_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per client and month: exact event count, approximate distinct
-    components (HyperLogLog++, 2 % relative standard deviation)."""
+    components (HyperLogLog++, 1 % relative standard deviation)."""
     ev = kept(spark, base, ["client_id"])
     month = F.to_date(F.date_trunc("month", F.col("start_ts")))
     return (ev.groupBy("client_id", month.alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("component_id", 0.02).alias("n_components")))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("component_id", 0.01).alias("n_components")))
 
 
 # ---------------------------------------------------------------- text & dims

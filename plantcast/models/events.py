@@ -365,15 +365,25 @@ def job_status(spark: SparkSession, kept: DataFrame, run_id: str, paths: dict[st
 def save_bundle(spark: SparkSession, store: str, thr: DataFrame, cat_vocab: DataFrame, all_cats: DataFrame,
                 panel_vocab: DataFrame, pri: DataFrame, paths: dict[str, str], cfg: EventModelConfig) -> None:
     """Bundle tables under ``store``: thresholds, encoders and priors
-    (partitioned by client), plus metadata listing the global models."""
-    thr.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(store, "thresholds"))
-    cat_vocab.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(store, "category_vocabulary"))
+    (partitioned by client), plus metadata listing the global models.
+
+    Clients that an earlier run stored there and this one does not train keep theirs."""
+    def put(table: DataFrame, name: str) -> None:
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("client_id").parquet(os.path.join(store, name)))
+
+    path = os.path.join(store, "metadata.json")
+    if os.path.exists(path):
+        with open(path) as fh:
+            paths = {**json.load(fh)["global_models"], **paths}
+    put(thr, "thresholds")
+    put(cat_vocab, "category_vocabulary")
     all_cats.write.mode("overwrite").parquet(os.path.join(store, "known_categories"))
-    panel_vocab.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(store, "panel_vocabulary"))
-    pri.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(store, "priors"))
+    put(panel_vocab, "panel_vocabulary")
+    put(pri, "priors")
     meta = {"features": FEATURES, "global_models": paths, "horizon_days": cfg.horizon_days,
             "n_window": cfg.n_window, "min_local_rows": cfg.min_local_rows}
-    with open(os.path.join(store, "metadata.json"), "w") as fh:
+    with open(path, "w") as fh:
         json.dump(meta, fh, indent=1)
 
 

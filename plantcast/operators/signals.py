@@ -116,11 +116,10 @@ def freq_features(signals: DataFrame, max_samples: int = MAX_SAMPLES, fs: float
     return out.select(*PASS_KEYS, "channel", "f.*")
 
 
-def limit_arrow_batch(spark, max_records: int = 16) -> None:
-    """Cap Arrow batches at ``max_records`` rows when rows carry whole signals."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > max_records:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(max_records))
+def limit_arrow_batch(spark, max_bytes: int = 64 << 20) -> None:
+    """Cap Arrow batches by size, for rows that carry whole signals; batches
+    of small rows stay as they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
 
 def one_file_per_pass(df: DataFrame) -> DataFrame:
