@@ -10,14 +10,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.jobs.common import catalog, event_slicing, raw_events
 from plantcast.models import events as EM
 from plantcast.models import wear as WM
-from plantcast.models.scoring import score_with_spread
 from plantcast.operators import wear as W
 from plantcast.operators.splits import time_split
 from plantcast.session import scratch_path, ship_package
@@ -48,11 +46,11 @@ def global_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
     kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
-    paths = EM.fit_global_models(spark, train, store, cfg)
+    forests = EM.fit_global_models(spark, train, store, cfg)
+    EM.evaluate(spark, test, forests, cfg).write.parquet(os.path.join(store, "metrics"))
     parts = []
-    for client, path in sorted(paths.items()):
-        model = RandomForestClassificationModel.load(path)
-        rows = score_with_spread(model, path, test.where(F.col("client_id") == client), EM.FEATURES, True, spark)
+    for client, scorer in forests.items():
+        rows = scorer.score(test.where(F.col("client_id") == client), EM.FEATURES)
         parts.append(rows.select("event_id", "client_id", "target", F.col("_mean").alias("failure_prob"),
                                  F.col("_std").alias("uncertainty")))
     if not parts:
@@ -68,12 +66,11 @@ def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
     """Per component: mean and spread of the global forest's per-tree scores
     on its latest valid event."""
     kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
-    paths = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
+    forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
     latest = EM.latest_rows(feats)
     parts = []
-    for client, path in sorted(paths.items()):
-        model = RandomForestClassificationModel.load(path)
-        rows = score_with_spread(model, path, latest.where(F.col("client_id") == client), EM.FEATURES, True, spark)
+    for client, scorer in forests.items():
+        rows = scorer.score(latest.where(F.col("client_id") == client), EM.FEATURES)
         parts.append(rows.select("client_id", "component_id", F.col("_mean").alias("failure_prob"),
                                  F.col("_std").alias("uncertainty")))
     if not parts:
@@ -88,7 +85,7 @@ def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
 def local_component_models(spark: SparkSession, base: str) -> DataFrame:
     """One small forest per eligible component, upserted into the model table."""
     kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
-    new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg, store)
+    new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg)
     table = EM.upsert_local_models(spark, new, os.path.join(store, "local_models"))
     return table.select("client_id", "component_id", "n_rows", "n_pos", "model")
 

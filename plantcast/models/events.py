@@ -1,11 +1,13 @@
 """Failure models over the event log: features, training, tiers, bundle.
 
-Per client: a class-balanced global forest (``pyspark.ml``, distributed),
-per-component local forests for components with enough two-class history
-(grouped ``applyInPandas``), and category/panel priors for components with too
-few events.  The ranking scores the latest valid event of every component
-with its tier's model.  A bundle (threshold, encoders, priors, models) is
-written per client so new data can be ranked without training.
+A plan gives every client its strategy.  Clients with too little data are ranked
+by event counts.  For the others there is a class-balanced global forest
+(``pyspark.ml``, distributed), per-component local forests where the strategy
+asks for them and a component has enough two-class history (grouped
+``applyInPandas``), and category/panel priors for components with too few
+events.  The ranking scores the latest valid event of every component with its
+tier's model.  A bundle (plan, encoders, priors, models) is written per client
+so new data can be ranked without training.
 """
 
 from __future__ import annotations
@@ -20,16 +22,16 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import calendar_columns, event_confidence, risk_level
 from plantcast.models import forest, local
-from plantcast.models.scoring import score_with_spread
+from plantcast.models.scoring import ForestScorer
 from plantcast.operators import dims
 from plantcast.operators.current import current_events, kept_events, valid_events
 from plantcast.operators.history import HistoryParams, component_history
 from plantcast.operators.joins import attach_params, join_small
 from plantcast.operators.metrics import binary_metrics
+from plantcast.operators.ranking import heuristic_ranking
 from plantcast.operators.slicing import SliceSpec
 from plantcast.operators.splits import time_split
-from plantcast.plans.event_plan import calibrated_threshold
-from plantcast.session import scratch_path as scratch_dir
+from plantcast.plans.event_plan import calibrated_threshold, event_run_plan
 
 GROUP = ["client_id", "component_id"]
 
@@ -42,6 +44,8 @@ FEATURES = [
 RANKING_COLUMNS = ["client_id", "component_id", "panel", "failure_prob", "uncertainty", "risk_level",
                    "confidence", "model_tier", "n_events"]
 DEFAULT_PRIOR = 0.3
+# Strategies under which components get forests of their own.
+LOCAL_STRATEGIES = ["LOCAL", "HYBRID"]
 
 
 @dataclass(frozen=True)
@@ -55,21 +59,27 @@ class EventModelConfig:
     global_forest: forest.ForestParams = field(default_factory=lambda: forest.FAILURE_FOREST)
     local_forest: local.LocalForestParams = field(default_factory=local.LocalForestParams)
     parallel_fits: int = 8
-    # Components with more training rows than this train distributed
-    # (pyspark.ml) instead of inside one grouped-map task.
-    max_group_rows: int = 1_000_000
+    # A component's forest is fitted on at most about this many of its rows.
+    max_local_rows: int = 100_000
     # How hot components are split for windows (see operators.slicing).
     slicing: SliceSpec | None = None
 
 
 # ---------------------------------------------------------------- features
 
-def thresholds(valid: DataFrame, cfg: EventModelConfig) -> DataFrame:
-    """(client_id, threshold) from each client's valid durations, or fixed."""
+def thresholds(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
+    """(client_id, threshold) from each client's durations, or fixed."""
     if cfg.threshold is not None:
-        return valid.select("client_id").distinct().withColumn("threshold", F.lit(int(cfg.threshold)))
+        return kept.select("client_id").distinct().withColumn("threshold", F.lit(int(cfg.threshold)))
     bound = cfg.slicing.row_bound if cfg.slicing is not None else None
-    return calibrated_threshold(valid, ["client_id"], row_bound=bound).select("client_id", "threshold")
+    return calibrated_threshold(kept, ["client_id"], row_bound=bound).select("client_id", "threshold")
+
+
+def client_plan(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
+    """(client_id, strategy, threshold): how each client is trained."""
+    bound = cfg.slicing.row_bound if cfg.slicing is not None else None
+    plan = event_run_plan(kept, row_bound=bound).select("client_id", "strategy", "threshold")
+    return plan if cfg.threshold is None else plan.withColumn("threshold", F.lit(int(cfg.threshold)))
 
 
 def history_features(valid: DataFrame, catalog: DataFrame, thr: DataFrame, cfg: EventModelConfig) -> DataFrame:
@@ -116,60 +126,55 @@ def prior_score(rows: DataFrame, pri: DataFrame, panel_col: str = "panel") -> Da
 
 # ---------------------------------------------------------------- training
 
-def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig) -> dict[str, str]:
-    """Fit one forest per client with two target classes; returns
-    {client_id: saved model path}.  Fits of different clients run as
-    concurrent Spark jobs."""
+def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig) -> dict[str, ForestScorer]:
+    """Fit and save one forest per client with two target classes.  Fits of
+    different clients run as concurrent Spark jobs."""
     classes = train.groupBy("client_id").agg(F.count_distinct("target").alias("k"), F.count(F.lit(1)).alias("n")).collect()
     sizes = {r["client_id"]: r["n"] for r in classes if r["k"] >= 2}
     clients = sorted(sizes)
 
-    def fit(client: str) -> tuple[str, str]:
+    def fit(client: str) -> tuple[str, ForestScorer]:
         rows = train.where(F.col("client_id") == client).withColumn("label", F.col("target").cast("double"))
         model = forest.fit_classifier(rows, FEATURES, cfg.global_forest, n_rows=sizes[client])
         path = os.path.join(store, f"client_id={client}", "global_model")
         model.write().overwrite().save(path)
-        return client, path
+        return client, ForestScorer(spark, path, True, model)
 
     with ThreadPoolExecutor(max_workers=max(1, cfg.parallel_fits)) as pool:
         return dict(pool.map(fit, clients))
 
 
-def fit_local_models(train: DataFrame, cfg: EventModelConfig, store: str | None = None) -> DataFrame:
-    """(client_id, component_id, n_rows, n_pos, model, model_format) for
-    components with at least ``min_local_rows`` training rows and both
-    outcomes.  Eligibility is decided by an aggregate first, so only eligible
-    rows are shuffled.  Components up to ``max_group_rows`` rows train a
-    numpy forest in one grouped-map task each; larger ones (at most
-    total / max_group_rows of them) train a distributed forest whose saved
-    directory is stored zipped in ``model``."""
-    spark = train.sparkSession
-    stats = train.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.sum("target").alias("_pos"))
-    eligible = stats.where((F.col("_n") >= cfg.min_local_rows) & (F.col("_pos") > 0) & (F.col("_pos") < F.col("_n")))
-    small = eligible.where(F.col("_n") <= cfg.max_group_rows).select(*GROUP)
-    rows = train.join(small, GROUP, "inner")
-    rows = rows.select(*GROUP, F.col("target").cast("double").alias("label"),
+def load_global_models(spark: SparkSession, paths: dict[str, str], cfg: EventModelConfig) -> dict[str, ForestScorer]:
+    with ThreadPoolExecutor(max_workers=max(1, cfg.parallel_fits)) as pool:
+        return dict(zip(paths, pool.map(lambda path: ForestScorer(spark, path, True), paths.values())))
+
+
+def single_outcomes(train: DataFrame) -> DataFrame:
+    """(client_id, only_outcome) of clients whose training labels are all equal."""
+    both = train.groupBy("client_id").agg(F.min("target").alias("lo"), F.max("target").alias("hi"))
+    return both.where(F.col("lo") == F.col("hi")).select("client_id", F.col("lo").cast("double").alias("only_outcome"))
+
+
+def fit_local_models(train: DataFrame, cfg: EventModelConfig) -> DataFrame:
+    """(client_id, component_id, n_rows, n_pos, model) for components with at
+    least ``min_local_rows`` training rows and both outcomes; ``n_rows`` and
+    ``n_pos`` count all of them.
+
+    Eligibility is decided by an aggregate first, so only eligible rows are
+    shuffled.  A component with over ``max_local_rows`` rows is fitted on about
+    that many, chosen by a hash of the event id, the rarer outcome first: the
+    classes weigh the same in the fit, whatever their shares."""
+    n_rows, n_pos = F.col("n_rows"), F.col("n_pos")
+    stats = train.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("target").cast("long").alias("n_pos"))
+    eligible = stats.where((n_rows >= cfg.min_local_rows) & (n_pos > 0) & (n_pos < n_rows))
+    same = F.when(F.col("target") == 1, n_pos).otherwise(n_rows - n_pos)
+    wanted = F.greatest(F.lit(cfg.max_local_rows) - (n_rows - same), F.lit(cfg.max_local_rows / 2))
+    buckets = 1 << 30
+    rows = train.join(eligible, GROUP).where(F.pmod(F.xxhash64("event_id"), F.lit(buckets)) < wanted / same * buckets)
+    rows = rows.select(*GROUP, "event_id", "n_rows", "n_pos", F.col("target").cast("double").alias("label"),
                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
     schema = "client_id string, component_id string, n_rows long, n_pos long, model binary"
-    out = rows.groupBy(*GROUP).applyInPandas(local.train_group(FEATURES, cfg.local_forest), schema) \
-        .withColumn("model_format", F.lit(local.NUMPY_FORMAT))
-    big = eligible.where(F.col("_n") > cfg.max_group_rows).collect()
-    if big:
-        if store is None:
-            raise ValueError("a model store folder is needed for distributed local models")
-        params = forest.ForestParams(cfg.local_forest.num_trees, cfg.local_forest.max_depth,
-                                     cfg.local_forest.min_leaf, "sqrt", cfg.local_forest.seed)
-        made = []
-        for r in big:
-            part = train.where((F.col("client_id") == r["client_id"]) & (F.col("component_id") == r["component_id"]))
-            model = forest.fit_classifier(part.withColumn("label", F.col("target").cast("double")), FEATURES, params,
-                                          n_rows=int(r["_n"]))
-            path = os.path.join(store, "local_spark", f"client_id={r['client_id']}", f"component={r['component_id']}")
-            model.write().overwrite().save(path)
-            made.append((r["client_id"], r["component_id"], int(r["_n"]), int(r["_pos"]), local.zip_dir(path),
-                         local.SPARK_FORMAT))
-        out = out.unionByName(spark.createDataFrame(made, schema + ", model_format string"))
-    return out
+    return rows.groupBy(*GROUP).applyInPandas(local.train_group(FEATURES, cfg.local_forest), schema)
 
 
 def upsert_local_models(spark: SparkSession, new: DataFrame, table: str) -> DataFrame:
@@ -217,54 +222,46 @@ def latest_rows(feats: DataFrame) -> DataFrame:
     return agg.select(*GROUP, "n_events", *[F.col(f"l.{c}").alias(c) for c in cols])
 
 
-def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, global_paths: dict[str, str],
-                    local_models: DataFrame | None, pri: DataFrame, cfg: EventModelConfig) -> DataFrame:
-    """One ranked row per component of the current events."""
-    latest = latest_rows(feats)
-    comps = kept.groupBy(*GROUP).agg(F.max_by(F.struct("panel", "log_text"), F.struct(F.unix_micros("start_ts"), "event_id")).alias("k"))
-    all_comps = comps.join(latest, GROUP, "left").select(
-        *GROUP, F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
+def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, forests: dict[str, ForestScorer],
+                    plan: DataFrame, local_models: DataFrame | None, pri: DataFrame, cfg: EventModelConfig) -> DataFrame:
+    """One ranked row per component of the current events of planned clients."""
+    kept = join_small(kept, plan.select("client_id", "strategy", "only_outcome"), ["client_id"], "inner")
+    by_counts = F.col("strategy") == "HEURISTIC"
+    order = F.struct(F.unix_micros("start_ts"), "event_id")
+    comps = kept.where(~by_counts).groupBy(*GROUP, "strategy", "only_outcome").agg(
+        F.max_by(F.struct("panel"), order).alias("k"))
+    comps = comps.join(latest_rows(feats).withColumnRenamed("panel", "_valid_panel"), GROUP, "left").select(
+        *GROUP, "strategy", "only_outcome", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         F.col("k.panel").alias("panel"),
-        F.when(F.col("event_id").isNotNull(), F.col("panel")).otherwise(F.col("k.panel")).alias("_score_panel"),
-        F.coalesce("category", F.lit(dims.DEFAULT_CATEGORY)).alias("category"), "event_id",
-        *[c for c in FEATURES])
-    few = all_comps.where(F.col("n_events") < cfg.heuristic_below)
-    enough = all_comps.where(F.col("n_events") >= cfg.heuristic_below)
-    parts = [prior_score(few, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC"))]
+        F.when(F.col("event_id").isNotNull(), F.col("_valid_panel")).otherwise(F.col("k.panel")).alias("_score_panel"),
+        F.coalesce("category", F.lit(dims.DEFAULT_CATEGORY)).alias("category"), "event_id", *FEATURES)
+    few = F.col("n_events") < cfg.heuristic_below
+    enough = comps.where(~few)
+    parts = [prior_score(comps.where(few), pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC"))]
     if local_models is not None:
-        fmt = local_models.select(*GROUP, "model", "model_format")
-        with_local = enough.join(fmt, GROUP, "left")
-        loc = with_local.where(F.col("model_format") == local.NUMPY_FORMAT)
-        enough = with_local.where(F.col("model").isNull()).drop("model", "model_format")
-        scored = loc.groupBy(*GROUP).applyInPandas(
+        enough = enough.join(local_models.select(*GROUP, "model"), GROUP, "left")
+        is_local = F.col("model").isNotNull() & F.col("strategy").isin(LOCAL_STRATEGIES)
+        scored = enough.where(is_local).groupBy(*GROUP).applyInPandas(
             local.score_group(FEATURES), "event_id long, _mean double, _std double")
-        parts.append(loc.drop("model", "model_format").join(scored, "event_id").withColumn("model_tier", F.lit("LOCAL")))
-        from pyspark.ml.classification import RandomForestClassificationModel
-        big = with_local.where(F.col("model_format") == local.SPARK_FORMAT)
-        for r in big.select(*GROUP, "model").collect():
-            path = local.unzip_to(r["model"], scratch_dir(spark, "local_models"))
-            rows = big.where((F.col("client_id") == r["client_id"]) & (F.col("component_id") == r["component_id"]))
-            model = RandomForestClassificationModel.load(path)
-            parts.append(score_with_spread(model, path, rows.drop("model", "model_format"), FEATURES, True, spark)
-                         .withColumn("model_tier", F.lit("LOCAL")))
-    for client, path in global_paths.items():
-        from pyspark.ml.classification import RandomForestClassificationModel
-        model = RandomForestClassificationModel.load(path)
-        rows = enough.where(F.col("client_id") == client)
-        parts.append(score_with_spread(model, path, rows, FEATURES, True, spark).withColumn("model_tier", F.lit("GLOBAL")))
-    clients_with_model = list(global_paths)
-    # components of clients without a global model fall back to the priors
-    no_model = enough.where(~F.col("client_id").isin(clients_with_model)) if clients_with_model else enough
-    parts.append(prior_score(no_model, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC")))
+        parts.append(enough.where(is_local).drop("model").join(scored, "event_id").withColumn("model_tier", F.lit("LOCAL")))
+        enough = enough.where(~is_local).drop("model")
+    one = F.col("only_outcome").isNotNull()
+    parts.append(enough.where(one).withColumns({"_mean": F.col("only_outcome"), "_std": F.lit(0.0), "model_tier": F.lit("GLOBAL")}))
+    for client, scorer in forests.items():
+        rows = enough.where(~one & (F.col("client_id") == client))
+        parts.append(scorer.score(rows, FEATURES).withColumn("model_tier", F.lit("GLOBAL")))
+    # a client that had no training rows has no model: priors rank it
+    rest = enough.where(~one & ~F.col("client_id").isin(list(forests)))
+    parts.append(prior_score(rest, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC")))
     cols = [*GROUP, "panel", "n_events", "_mean", "_std", "model_tier"]
     ranked = parts[0].select(cols)
     for p in parts[1:]:
         ranked = ranked.unionByName(p.select(cols))
     prob = F.least(F.greatest(F.col("_mean"), F.lit(0.0)), F.lit(1.0))
-    return ranked.select(*GROUP, "panel", prob.alias("failure_prob"), F.col("_std").alias("uncertainty"),
-                         risk_level(prob).alias("risk_level"),
-                         event_confidence(F.col("_std"), F.col("n_events")).alias("confidence"),
-                         "model_tier", "n_events")
+    ranked = ranked.select(*GROUP, "panel", prob.alias("failure_prob"), F.col("_std").alias("uncertainty"),
+                           risk_level(prob).alias("risk_level"),
+                           event_confidence(F.col("_std"), F.col("n_events")).alias("confidence"), "model_tier", "n_events")
+    return ranked.unionByName(heuristic_ranking(kept.where(by_counts)))
 
 
 # ---------------------------------------------------------------- run & score
@@ -283,7 +280,7 @@ def feature_table(spark: SparkSession, raw: DataFrame, catalog: DataFrame, cfg:
     cur = current_events(raw)
     kept = kept_events(cur)
     valid = valid_events(cur)
-    thr = thr if thr is not None else thresholds(valid, cfg)
+    thr = thr if thr is not None else thresholds(kept, cfg)
     h = history_features(valid, catalog, thr, cfg)
     return kept, valid, thr, h
 
@@ -291,36 +288,41 @@ def feature_table(spark: SparkSession, raw: DataFrame, catalog: DataFrame, cfg:
 def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run_id: str,
         cfg: EventModelConfig = EventModelConfig()) -> EventRunResult:
     """Train per-client models on the fault log and rank every component."""
-    kept, valid, thr, h = feature_table(spark, raw, catalog, cfg)
+    run_dir = os.path.join(store, "_runs", run_id)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(os.path.join(run_dir, name))
+        return spark.read.parquet(os.path.join(run_dir, name))
+
+    strategies = stored(client_plan(kept_events(current_events(raw)), cfg), "strategies")
+    kept, valid, thr, h = feature_table(spark, raw, catalog, cfg, strategies.select("client_id", "threshold"))
     split = time_split(valid, cfg.train_share, spec=cfg.slicing).select("event_id", "split")
-    h = h.join(split, "event_id", "left")
-    train = h.where(F.col("split") == "train")
-    cat_vocab, all_cats, panel_vocab = encoders(train, catalog)
-    feats = encode(h, cat_vocab, all_cats, panel_vocab)
-    feats_path = os.path.join(store, "_runs", run_id, "features")
-    feats.write.mode("overwrite").parquet(feats_path)
-    feats = spark.read.parquet(feats_path)
-    train = feats.where(F.col("split") == "train")
-    test = feats.where(F.col("split") == "test")
-
-    paths = fit_global_models(spark, train, store, cfg)
-    locals_new = fit_local_models(train, cfg, store)
-    local_table = upsert_local_models(spark, locals_new, os.path.join(store, "local_models"))
+    h = join_small(h.join(split, "event_id", "left"), strategies.select("client_id", "strategy"), ["client_id"])
+    cat_vocab, all_cats, panel_vocab = encoders(h.where(F.col("split") == "train"), catalog)
+    feats = stored(encode(h, cat_vocab, all_cats, panel_vocab), "features")
+    train = feats.where((F.col("split") == "train") & (F.col("strategy") != "HEURISTIC"))
+    plan = stored(strategies.join(single_outcomes(train), "client_id", "left"), "plan")
+
+    # component forests use the cores that the per-client fits leave idle
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        fitting = pool.submit(lambda: upsert_local_models(
+            spark, fit_local_models(train.where(F.col("strategy").isin(LOCAL_STRATEGIES)), cfg),
+            os.path.join(store, "local_models")))
+        forests = fit_global_models(spark, train, store, cfg)
+        local_table = fitting.result()
     pri = priors(train)
-    save_bundle(spark, store, thr, cat_vocab, all_cats, panel_vocab, pri, paths, cfg)
+    save_bundle(spark, store, plan, cat_vocab, all_cats, panel_vocab, pri, {c: m.path for c, m in forests.items()}, cfg)
 
-    run_dir = os.path.join(store, "_runs", run_id)
-    metrics = evaluate(spark, test, paths, cfg)
-    metrics.write.mode("overwrite").parquet(os.path.join(run_dir, "metrics"))
-    drop_counts(raw).write.mode("overwrite").parquet(os.path.join(run_dir, "dropped"))
-    ranking = rank_components(spark, kept, feats, paths, local_table, pri, cfg)
-    ranking = ranking.withColumn("run_id", F.lit(run_id))
-    out = os.path.join(run_dir, "ranking")
-    ranking.write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
-    ranking = spark.read.parquet(out).select(*RANKING_COLUMNS)
-    status = job_status(spark, kept, run_id, paths)
-    status.write.mode("overwrite").parquet(os.path.join(run_dir, "job_status"))
-    return EventRunResult(ranking, spark.read.parquet(os.path.join(run_dir, "metrics")), status, store, run_id)
+    metrics = stored(evaluate(spark, feats.where(F.col("split") == "test"), forests, cfg), "metrics")
+    stored(drop_counts(raw), "dropped")
+    ranking = write_ranking(rank_components(spark, kept, feats, forests, plan, local_table, pri, cfg), store, run_id)
+    return EventRunResult(ranking, metrics, stored(job_status(raw, run_id, plan), "job_status"), store, run_id)
+
+
+def write_ranking(ranking: DataFrame, store: str, run_id: str) -> DataFrame:
+    out = os.path.join(store, "_runs", run_id, "ranking")
+    ranking.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
+    return ranking.sparkSession.read.schema(ranking.schema).parquet(out).select(*RANKING_COLUMNS)
 
 
 def drop_counts(raw: DataFrame) -> DataFrame:
@@ -334,15 +336,12 @@ def drop_counts(raw: DataFrame) -> DataFrame:
         F.count_if(placed & ~F.coalesce(F.col("duration_min") > 0, F.lit(False))).alias("n_dropped_duration"))
 
 
-def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str],
+def evaluate(spark: SparkSession, test: DataFrame, forests: dict[str, ForestScorer],
              cfg: EventModelConfig = EventModelConfig()) -> DataFrame:
     """Held-out ROC-AUC, average precision, n_test and positive rate per client."""
-    from pyspark.ml.classification import RandomForestClassificationModel
-    parts = []
-    for client, path in paths.items():
-        model = RandomForestClassificationModel.load(path)
-        rows = score_with_spread(model, path, test.where(F.col("client_id") == client), FEATURES, True, spark)
-        parts.append(rows.select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label")))
+    parts = [scorer.score(test.where(F.col("client_id") == client), FEATURES)
+             .select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
+             for client, scorer in forests.items()]
     if not parts:
         return spark.createDataFrame([], "client_id string, n_test long, positive_rate double, roc_auc double, "
                                          "average_precision double")
@@ -352,19 +351,21 @@ def evaluate(spark: SparkSession, test: DataFrame, paths: dict[str, str],
     return binary_metrics(scored, ["client_id"], spec=cfg.slicing)
 
 
-def job_status(spark: SparkSession, kept: DataFrame, run_id: str, paths: dict[str, str]) -> DataFrame:
-    clients = kept.select("client_id").distinct()
-    trained = F.col("client_id").isin(list(paths)) if paths else F.lit(False)
-    return clients.select(F.lit(run_id).alias("run_id"), "client_id",
-                          F.when(trained, "SUCCESS").otherwise("WARNING").alias("status"),
-                          F.when(trained, F.lit(None)).otherwise(F.lit("SINGLE_CLASS")).alias("code"))
+def job_status(raw: DataFrame, run_id: str, plan: DataFrame) -> DataFrame:
+    """One row per client of the log, those without any usable event included."""
+    clients = join_small(raw.select("client_id").distinct(), plan, ["client_id"])
+    strategy = F.col("strategy")
+    code = (F.when(strategy.isNull(), "SCHEMA_INVALID").when(strategy == "HEURISTIC", "INSUFFICIENT_DATA")
+            .when(F.col("only_outcome").isNotNull(), "SINGLE_CLASS"))
+    status = F.when(strategy.isNull(), "ERROR").when(code.isNull(), "SUCCESS").otherwise("WARNING")
+    return clients.select(F.lit(run_id).alias("run_id"), "client_id", status.alias("status"), code.alias("code"))
 
 
 # ---------------------------------------------------------------- bundle
 
-def save_bundle(spark: SparkSession, store: str, thr: DataFrame, cat_vocab: DataFrame, all_cats: DataFrame,
+def save_bundle(spark: SparkSession, store: str, plan: DataFrame, cat_vocab: DataFrame, all_cats: DataFrame,
                 panel_vocab: DataFrame, pri: DataFrame, paths: dict[str, str], cfg: EventModelConfig) -> None:
-    """Bundle tables under ``store``: thresholds, encoders and priors
+    """Bundle tables under ``store``: plan, encoders and priors
     (partitioned by client), plus metadata listing the global models.
 
     Clients that an earlier run stored there and this one does not train keep theirs."""
@@ -376,7 +377,7 @@ def save_bundle(spark: SparkSession, store: str, thr: DataFrame, cat_vocab: Data
     if os.path.exists(path):
         with open(path) as fh:
             paths = {**json.load(fh)["global_models"], **paths}
-    put(thr, "thresholds")
+    put(plan, "plan")
     put(cat_vocab, "category_vocabulary")
     all_cats.write.mode("overwrite").parquet(os.path.join(store, "known_categories"))
     put(panel_vocab, "panel_vocabulary")
@@ -395,34 +396,36 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
           cfg: EventModelConfig = EventModelConfig()) -> EventRunResult:
     """Rank new fault data with the saved bundles, without training.
     Clients without a bundle get an ERROR status and no ranking rows."""
-    meta_path = os.path.join(store, "metadata.json")
-    if not os.path.exists(meta_path):
-        raise BundleNotFound(f"no model bundle under {store}")
-    with open(meta_path) as fh:
-        meta = json.load(fh)
-    thr = spark.read.parquet(os.path.join(store, "thresholds"))
-    cur = current_events(raw)
-    kept = kept_events(cur)
-    have = thr.select("client_id").distinct()
-    kept_b = kept.join(have, "client_id", "inner")
-    valid = valid_events(cur).join(have, "client_id", "inner")
-    h = history_features(valid, catalog, thr, cfg)
-    cat_vocab = spark.read.parquet(os.path.join(store, "category_vocabulary"))
-    all_cats = spark.read.parquet(os.path.join(store, "known_categories"))
-    panel_vocab = spark.read.parquet(os.path.join(store, "panel_vocabulary"))
-    pri = spark.read.parquet(os.path.join(store, "priors"))
-    feats = encode(h, cat_vocab, all_cats, panel_vocab)
+    meta = _metadata(store)
+    plan = spark.read.parquet(os.path.join(store, "plan"))
+    kept, feats = _encoded(spark, raw, catalog, store, plan, cfg)
     local_table = _read_versioned(spark, os.path.join(store, "local_models"))
-    ranking = rank_components(spark, kept_b, feats, meta["global_models"], local_table, pri, cfg)
-    ranking = ranking.withColumn("run_id", F.lit(run_id))
-    out = os.path.join(store, "_runs", run_id, "ranking")
-    ranking.write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
-    ranking = spark.read.parquet(out).select(*RANKING_COLUMNS)
-    clients = kept.select("client_id").distinct().join(have.withColumn("_b", F.lit(True)), "client_id", "left")
+    ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
+                              local_table, spark.read.parquet(os.path.join(store, "priors")), cfg)
+    clients = join_small(raw.select("client_id").distinct(), plan.select("client_id", F.lit(True).alias("_b")), ["client_id"])
     status = clients.select(F.lit(run_id).alias("run_id"), "client_id",
                             F.when(F.col("_b"), "SUCCESS").otherwise("ERROR").alias("status"),
                             F.when(F.col("_b"), F.lit(None)).otherwise(F.lit(BundleNotFound.code)).alias("code"))
-    return EventRunResult(ranking, spark.createDataFrame([], "client_id string"), status, store, run_id)
+    return EventRunResult(write_ranking(ranking, store, run_id), spark.createDataFrame([], "client_id string"), status,
+                          store, run_id)
+
+
+def _metadata(store: str) -> dict:
+    path = os.path.join(store, "metadata.json")
+    if not os.path.exists(path):
+        raise BundleNotFound(f"no model bundle under {store}")
+    with open(path) as fh:
+        return json.load(fh)
+
+
+def _encoded(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, plan: DataFrame,
+             cfg: EventModelConfig) -> tuple[DataFrame, DataFrame]:
+    """(kept events, features of valid events) of the clients with a bundle,
+    encoded with it."""
+    cur = join_small(current_events(raw), plan.select("client_id"), ["client_id"], "left_semi")
+    h = history_features(valid_events(cur), catalog, plan.select("client_id", "threshold"), cfg)
+    saved = [spark.read.parquet(os.path.join(store, t)) for t in ("category_vocabulary", "known_categories", "panel_vocabulary")]
+    return kept_events(cur), encode(h, *saved)
 
 
 def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, catalog: DataFrame, store: str,
@@ -434,30 +437,17 @@ def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, ca
     includes the batch), so windows are complete; only components with at
     least ``min_local_rows`` batch rows and both outcomes are refitted.
     """
-    meta_path = os.path.join(store, "metadata.json")
-    if not os.path.exists(meta_path):
-        raise BundleNotFound(f"no model bundle under {store}")
-    with open(meta_path) as fh:
-        meta = json.load(fh)
-    thr = spark.read.parquet(os.path.join(store, "thresholds"))
-    cur = current_events(history_raw)
-    kept = kept_events(cur).join(thr.select("client_id"), "client_id", "left_semi")
-    valid = valid_events(cur).join(thr.select("client_id"), "client_id", "left_semi")
-    h = history_features(valid, catalog, thr, cfg)
-    feats = encode(h, spark.read.parquet(os.path.join(store, "category_vocabulary")),
-                   spark.read.parquet(os.path.join(store, "known_categories")),
-                   spark.read.parquet(os.path.join(store, "panel_vocabulary")))
+    meta = _metadata(store)
+    plan = spark.read.parquet(os.path.join(store, "plan"))
+    kept, feats = _encoded(spark, history_raw, catalog, store, plan, cfg)
     path = os.path.join(store, "_runs", run_id, "features")
     feats.write.mode("overwrite").parquet(path)
     feats = spark.read.parquet(path)
-    batch_ids = current_events(batch_raw).select("event_id")
-    batch_rows = feats.join(batch_ids, "event_id", "left_semi")
-    local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg, store), os.path.join(store, "local_models"))
-    pri = spark.read.parquet(os.path.join(store, "priors"))
-    ranking = rank_components(spark, kept, feats, meta["global_models"], local_table, pri, cfg)
-    ranking = ranking.withColumn("run_id", F.lit(run_id))
-    out = os.path.join(store, "_runs", run_id, "ranking")
-    ranking.write.mode("overwrite").partitionBy("client_id", "run_id").parquet(out)
-    ranking = spark.read.parquet(out).select(*RANKING_COLUMNS)
-    status = job_status(spark, kept, run_id, meta["global_models"])
-    return EventRunResult(ranking, spark.createDataFrame([], "client_id string"), status, store, run_id)
+    batch_rows = feats.join(current_events(batch_raw).select("event_id"), "event_id", "left_semi")
+    batch_rows = join_small(batch_rows, plan.where(F.col("strategy").isin(LOCAL_STRATEGIES)).select("client_id"),
+                            ["client_id"], "left_semi")
+    local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg), os.path.join(store, "local_models"))
+    ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
+                              local_table, spark.read.parquet(os.path.join(store, "priors")), cfg)
+    return EventRunResult(write_ranking(ranking, store, run_id), spark.createDataFrame([], "client_id string"),
+                          job_status(history_raw, run_id, plan), store, run_id)

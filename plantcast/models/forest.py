@@ -1,22 +1,19 @@
-"""Distributed forests (``pyspark.ml``) and their per-tree spread.
-
-The spread of the per-tree scores is the uncertainty attached to every
-prediction.  ``pyspark.ml`` exposes only the ensemble mean, so each tree of
-the fitted ensemble is applied as its own model inside one projection and the
-per-tree scores are reduced with array functions on the executors.
-"""
+"""Distributed forests (``pyspark.ml``) and the boosted wear regressor."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.models import trees
 from plantcast.operators.joins import attach_params
 
 FEATURES_VEC = "_features"
@@ -43,9 +40,11 @@ class BoostingParams:
     max_depth: int = 6
     step_size: float = 0.04
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
+    feature_share: float = 0.8
     min_instances_per_node: int = 3
     seed: int = 42
+    # A fit takes at most about this many rows.
+    max_fit_rows: int = 50_000
 
 
 # Training rows per partition: tree learners run several jobs per tree level,
@@ -99,44 +98,40 @@ def fit_regressor(train: DataFrame, features: list[str], p: ForestParams = WEAR_
     return rf.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
 
 
+def feature_array(features: list[str]) -> Column:
+    """Numeric columns as one array (nulls as 0)."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+
+
 def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = BoostingParams(), label: str = "vb",
-                 n_rows: int | None = None):
-    data = assemble(train, features)
-    gbt = GBTRegressor(
-        featuresCol=FEATURES_VEC, labelCol=label, maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size,
-        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset,
-        minInstancesPerNode=p.min_instances_per_node, seed=p.seed, checkpointInterval=50)
-    return gbt.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
-
-
-def with_tree_scores(model, df: DataFrame, classifier: bool, out: str = "_tree_scores") -> DataFrame:
-    """Append an array column with each tree's score for the row: class-1
-    probability for classifiers, prediction for regressors."""
-    cols = []
-    cur = df
-    for t, tree in enumerate(model.trees):
-        name = f"_t{t}"
-        tree = tree.copy()
-        if classifier:
-            tree.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
-        else:
-            tree.setPredictionCol(name)
-        tree.setFeaturesCol(FEATURES_VEC)
-        cur = tree.transform(cur)
-        cols.append(name)
-    if classifier:
-        arr = F.array(*[vector_to_array(F.col(c))[1] for c in cols])
-    else:
-        arr = F.array(*[F.col(c) for c in cols])
-    return cur.withColumn(out, arr).drop(*cols)
-
-
-def spread_columns(scores: Column) -> dict[str, Column]:
-    """Mean and population standard deviation of an array of tree scores."""
-    n = F.size(scores)
-    mean = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x) / n
-    var = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x * x) / n - mean * mean
-    return {"_mean": mean, "_std": F.sqrt(F.greatest(var, F.lit(0.0)))}
+                 n_rows: int | None = None) -> DataFrame:
+    """One row ``(model binary)``: a boosted ensemble fitted in one task.
+
+    Boosting is sequential and a round on measured passes takes milliseconds,
+    far less than a Spark job.  At most about ``p.max_fit_rows`` rows go into the
+    fit, chosen by a hash of their features."""
+    n_rows = train.count() if n_rows is None else n_rows
+    rows = train.select(feature_array(features).alias("x"), F.col(label).cast("double").alias("y"))
+    buckets = 1 << 30
+    rows = rows.where(F.pmod(F.xxhash64("x"), F.lit(buckets)) < F.lit(buckets * p.max_fit_rows / max(n_rows, 1)))
+    growth = trees.Growth(p.max_depth, p.min_instances_per_node, max(1, int(p.feature_share * len(features))))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches))
+        model = trees.fit_boosting(np.stack(pdf["x"]), pdf["y"].to_numpy(), p.max_iter, p.step_size, p.subsampling_rate,
+                                   growth, seed=p.seed)
+        yield pd.DataFrame({"model": [model.to_bytes()]})
+
+    return rows.repartition(1).sortWithinPartitions("x", "y").mapInPandas(fit, "model binary")
+
+
+def boosted(model: bytes, features: list[str]) -> Column:
+    """Prediction of a boosted ensemble."""
+    @F.pandas_udf("double")
+    def predict(x: pd.Series) -> pd.Series:
+        return pd.Series(trees.Trees.from_bytes(model).scores(np.stack(x)).sum(axis=1))
+
+    return predict(feature_array(features))
 
 
 def importances(model, features: list[str], name: str) -> list[tuple[str, str, float]]:

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import calendar_columns, legacy_risk_bin, spread_confidence
 from plantcast.models import forest
-from plantcast.models.scoring import score_with_spread
+from plantcast.models.scoring import ForestScorer
 from plantcast.operators import dims
 from plantcast.operators.current import current_events
 from plantcast.operators.history import HistoryParams, component_history
@@ -65,8 +64,7 @@ def legacy_ranking(spark: SparkSession, raw: DataFrame, catalog: DataFrame, stor
         model = forest.fit_classifier(train.where(F.col("client_id") == client), LEGACY_FEATURES, weighted=False)
         mpath = os.path.join(store, f"client_id={client}", "model")
         model.write().overwrite().save(mpath)
-        model = RandomForestClassificationModel.load(mpath)
-        parts.append(score_with_spread(model, mpath, rows, LEGACY_FEATURES, True, spark))
+        parts.append(ForestScorer(spark, mpath, True, model).score(rows, LEGACY_FEATURES))
     cols = [*GROUP, "_last", "panel", "_mean", "_std"]
     if not parts:
         return spark.createDataFrame([], "client_id string, component_id string, last_event date, "

@@ -3,18 +3,18 @@
 ``pyspark.ml`` fits one distributed model per call, which would mean one job
 per component.  Components are many and each history is small, so every
 eligible component's training rows go to one ``applyInPandas`` group and a
-compact numpy random forest (CART, Gini, bootstrap, random feature subsets)
-is trained there.  The fitted forest travels as bytes in a model table.
+random forest is trained there.  It travels as bytes in a model table.
 """
 
 from __future__ import annotations
 
-import io
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
+from plantcast.models import trees
+
 
 @dataclass(frozen=True)
 class LocalForestParams:
@@ -24,123 +24,26 @@ class LocalForestParams:
     seed: int = 42
 
 
-def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray, min_leaf: int):
-    """Best Gini split of one feature: (gain, threshold) or None."""
-    order = np.argsort(x, kind="mergesort")
-    xs, ys, ws = x[order], y[order], w[order]
-    n = len(xs)
-    cw = np.cumsum(ws)
-    cy = np.cumsum(ws * ys)
-    tot_w, tot_y = cw[-1], cy[-1]
-    # split after position i (left = 0..i)
-    i = np.arange(min_leaf - 1, n - min_leaf)
-    if len(i) == 0:
-        return None
-    valid = xs[i] < xs[i + 1]
-    i = i[valid]
-    if len(i) == 0:
-        return None
-    lw, ly = cw[i], cy[i]
-    rw, ry = tot_w - lw, tot_y - ly
-    pl, pr = ly / lw, ry / rw
-    impurity = lw * 2 * pl * (1 - pl) + rw * 2 * pr * (1 - pr)
-    k = int(np.argmin(impurity))
-    parent = tot_w * 2 * (tot_y / tot_w) * (1 - tot_y / tot_w)
-    gain = parent - impurity[k]
-    if gain <= 1e-12:
-        return None
-    j = i[k]
-    return gain, (xs[j] + xs[j + 1]) / 2.0
-
-
-def fit_tree(X: np.ndarray, y: np.ndarray, w: np.ndarray, p: LocalForestParams, rng: np.random.Generator):
-    """Arrays (feature, threshold, left, right, value) of one CART tree."""
-    n_feat = X.shape[1]
-    m = max(1, int(np.sqrt(n_feat)))
-    feature, threshold, left, right, value = [], [], [], [], []
-
-    def new_node():
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(0.0)
-        return len(feature) - 1
-
-    root = new_node()
-    stack = [(root, np.arange(len(y)), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        yw = w[idx]
-        value[node] = float((yw * y[idx]).sum() / yw.sum()) if yw.sum() > 0 else 0.0
-        if depth >= p.max_depth or len(idx) < 2 * p.min_leaf or value[node] in (0.0, 1.0):
-            continue
-        best = None
-        for f in rng.choice(n_feat, size=m, replace=False):
-            s = _best_split(X[idx, f], y[idx], w[idx], p.min_leaf)
-            if s is not None and (best is None or s[0] > best[0]):
-                best = (s[0], f, s[1])
-        if best is None:
-            continue
-        _, f, thr = best
-        go_left = X[idx, f] <= thr
-        feature[node], threshold[node] = int(f), float(thr)
-        lnode, rnode = new_node(), new_node()
-        left[node], right[node] = lnode, rnode
-        stack.append((lnode, idx[go_left], depth + 1))
-        stack.append((rnode, idx[~go_left], depth + 1))
-    return (np.array(feature, np.int32), np.array(threshold), np.array(left, np.int32),
-            np.array(right, np.int32), np.array(value))
-
-
 def fit_forest(X: np.ndarray, y: np.ndarray, p: LocalForestParams = LocalForestParams()) -> bytes:
     """Bootstrap forest with balanced class weights, serialized to bytes."""
-    rng = np.random.default_rng(p.seed)
-    n = len(y)
-    pos = y.sum()
-    w_class = np.where(y == 1, n / (2.0 * max(pos, 1)), n / (2.0 * max(n - pos, 1)))
-    trees = []
-    for _ in range(p.num_trees):
-        boot = rng.integers(0, n, n)
-        trees.append(fit_tree(X[boot], y[boot], w_class[boot], p, rng))
-    buf = io.BytesIO()
-    arrays = {}
-    for t, (f, thr, lft, rgt, val) in enumerate(trees):
-        arrays.update({f"f{t}": f, f"t{t}": thr, f"l{t}": lft, f"r{t}": rgt, f"v{t}": val})
-    np.savez_compressed(buf, n_trees=np.array(len(trees)), **arrays)
-    return buf.getvalue()
+    n, pos = len(y), y.sum()
+    weight = np.where(y == 1, n / (2.0 * max(pos, 1)), n / (2.0 * max(n - pos, 1)))
+    growth = trees.Growth(p.max_depth, p.min_leaf, max(1, int(np.sqrt(X.shape[1]))))
+    return trees.fit_forest(X, y, weight, p.num_trees, growth, seed=p.seed).to_bytes()
 
 
 def tree_scores(model: bytes, X: np.ndarray) -> np.ndarray:
     """(rows, trees) matrix of per-tree class-1 probabilities."""
-    data = np.load(io.BytesIO(model))
-    n_trees = int(data["n_trees"])
-    out = np.empty((X.shape[0], n_trees))
-    rows = np.arange(X.shape[0])
-    for t in range(n_trees):
-        f, thr, lft, rgt, val = (data[f"f{t}"], data[f"t{t}"], data[f"l{t}"], data[f"r{t}"], data[f"v{t}"])
-        node = np.zeros(X.shape[0], dtype=np.int64)
-        while True:
-            internal = lft[node] >= 0
-            if not internal.any():
-                break
-            r = rows[internal]
-            nd = node[internal]
-            go_left = X[r, f[nd]] <= thr[nd]
-            node[internal] = np.where(go_left, lft[nd], rgt[nd])
-        out[:, t] = val[node]
-    return out
+    return trees.Trees.from_bytes(model).scores(X)
 
 
 def train_group(features: list[str], p: LocalForestParams = LocalForestParams()):
     """``applyInPandas`` function: one component's training rows -> one model row."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("event_id")
         X = pdf[features].to_numpy(dtype=np.float64, na_value=0.0)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        model = fit_forest(X, y, p)
-        return pd.DataFrame({
-            "client_id": [pdf["client_id"].iloc[0]], "component_id": [pdf["component_id"].iloc[0]],
-            "n_rows": [len(pdf)], "n_pos": [int(y.sum())], "model": [model]})
+        model = fit_forest(X, pdf["label"].to_numpy(dtype=np.float64), p)
+        return pdf[["client_id", "component_id", "n_rows", "n_pos"]].head(1).assign(model=[model])
     return run
 
 
@@ -152,30 +55,3 @@ def score_group(features: list[str]):
         return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "_mean": scores.mean(axis=1),
                              "_std": scores.std(axis=1)})
     return run
-
-
-NUMPY_FORMAT = "numpy-forest"
-SPARK_FORMAT = "spark-forest-zip"
-
-
-def zip_dir(path: str) -> bytes:
-    """Bytes of a zip holding every file below ``path`` (a saved model)."""
-    import os
-    import zipfile
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(path):
-            for name in files:
-                full = os.path.join(root, name)
-                zf.write(full, os.path.relpath(full, path))
-    return buf.getvalue()
-
-
-def unzip_to(data: bytes, folder: str) -> str:
-    """Extract a zipped model into ``folder`` (created here) and return it."""
-    import os
-    import zipfile
-    os.makedirs(folder, exist_ok=True)
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        zf.extractall(folder)
-    return folder

@@ -1,58 +1,66 @@
 """Scoring with fitted forests, including the per-tree spread.
 
-A saved ``pyspark.ml`` forest stores its nodes as a Parquet table.  The leaf
-values (class-1 share of the leaf's weighted class counts, or the regression
-value) are read from it with Spark and folded into one parameter row holding
-an array per tree.  Scoring then needs a single ``transform`` with
-``leafCol`` (one leaf index per tree) and array functions: no per-tree
-transforms and no shuffle.
+``pyspark.ml`` gives the ensemble mean only.  A saved forest stores its nodes as
+a Parquet table; the leaf values read from it (class-1 share, or the regression
+value) are broadcast once per model, as Spark does with the model itself, and
+looked up by the leaf numbers that ``leafCol`` gives.
 """
 
 from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.models.forest import FEATURES_VEC, assemble, spread_columns
-from plantcast.operators.joins import attach_params
+from plantcast.models.forest import FEATURES_VEC, assemble
 
-LEAF_VALUES = "_leaf_values"
 
-
-def leaf_values(spark: SparkSession, model_path: str, classifier: bool) -> DataFrame:
-    """One row ``(_leaf_values array<array<double>>)``: per tree, the value of
-    each leaf in pre-order (the numbering of ``leafCol``)."""
+def leaf_values(spark: SparkSession, model_path: str, classifier: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(first leaf of each tree, leaf values), leaves in pre-order as ``leafCol``
+    numbers them."""
     nodes = spark.read.parquet(os.path.join(model_path, "data"))
-    leaves = nodes.where(F.col("nodeData.leftChild") < 0)
     if classifier:
         st = F.col("nodeData.impurityStats")
         total = F.aggregate(st, F.lit(0.0), lambda a, x: a + x)
         value = F.when(total > 0, F.coalesce(F.get(st, 1), F.lit(0.0)) / total).otherwise(F.lit(0.0))
     else:
         value = F.col("nodeData.prediction")
-    w = Window.partitionBy("treeID").orderBy(F.col("nodeData.id"))
-    ranked = leaves.select("treeID", (F.row_number().over(w) - 1).alias("_ord"), value.alias("_v"))
-    per_tree = ranked.groupBy("treeID").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_ord", "_v"))), lambda s: s["_v"]).alias("_vals"))
-    return per_tree.agg(F.transform(F.array_sort(F.collect_list(F.struct("treeID", "_vals"))),
-                                    lambda s: s["_vals"]).alias(LEAF_VALUES))
-
-
-def score_with_spread(model, model_path: str, df: DataFrame, features: list[str], classifier: bool,
-                      spark: SparkSession | None = None) -> DataFrame:
-    """Add ``_mean`` (ensemble score) and ``_std`` (population std of the
-    per-tree scores) to ``df``."""
-    spark = spark or df.sparkSession
-    m = model.copy()
-    m.setFeaturesCol(FEATURES_VEC).setLeafCol("_leaf").setPredictionCol("_pred")
-    if classifier:
-        m.setProbabilityCol("_prob").setRawPredictionCol("_raw")
-    scored = m.transform(assemble(df, features))
-    scored = attach_params(scored, leaf_values(spark, model_path, classifier))
-    per_tree = F.transform(vector_to_array("_leaf"), lambda leaf, t: F.col(LEAF_VALUES)[t][leaf.cast("int")])
-    out = scored.withColumn("_tree_scores", per_tree).withColumns(spread_columns(F.col("_tree_scores")))
-    drop = ["_leaf", "_pred", "_tree_scores", LEAF_VALUES, FEATURES_VEC] + (["_prob", "_raw"] if classifier else [])
-    return out.drop(*drop)
+    leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
+        "treeID", F.col("nodeData.id").alias("node"), value.alias("value")).toArrow()
+    tree, node, value = (leaves.column(i).to_numpy() for i in range(3))
+    order = np.lexsort((node, tree))
+    return np.searchsorted(tree[order], np.arange(tree.max() + 1)), value[order]
+
+
+class ForestScorer:
+    """A forest saved under ``path`` with its leaf values, loaded once and then
+    applied to any number of tables."""
+
+    def __init__(self, spark: SparkSession, path: str, classifier: bool, model=None):
+        kind = RandomForestClassificationModel if classifier else RandomForestRegressionModel
+        self.path = path
+        self.model = model or kind.load(path)
+        self._leaves = spark.sparkContext.broadcast(leaf_values(spark, path, classifier))
+
+    def score(self, df: DataFrame, features: list[str]) -> DataFrame:
+        """Add ``_mean`` (ensemble score) and ``_std`` (population standard
+        deviation of the per-tree scores) to ``df``."""
+        leaves = self._leaves
+
+        @F.pandas_udf("mean double, std double")
+        def tree_spread(leaf: pd.Series) -> pd.DataFrame:
+            first, values = leaves.value
+            scores = values[first + np.stack(leaf).astype(np.int64)] if len(leaf) else np.empty((0, 1))
+            return pd.DataFrame({"mean": scores.mean(axis=1), "std": scores.std(axis=1)})
+
+        model = self.model.copy()
+        model.setFeaturesCol(FEATURES_VEC).setLeafCol("_leaf").setPredictionCol("_pred")
+        leaf = model.transform(assemble(df, features)).select(*df.columns, vector_to_array("_leaf", "float32").alias("_leaf"))
+        return leaf.withColumn("_s", tree_spread("_leaf")).select(
+            *df.columns, F.col("_s.mean").alias("_mean"), F.col("_s.std").alias("_std"))

@@ -5,15 +5,15 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import wear_confidence, wear_status
 from plantcast.models import forest
-from plantcast.models.scoring import score_with_spread
+from plantcast.models.scoring import ForestScorer
 from plantcast.operators import wear as W
 from plantcast.operators.joins import attach_params
 from plantcast.operators.metrics import regression_metrics
@@ -54,9 +54,8 @@ def split_rows(labelled: DataFrame, test_experiment: str | None = None, seed: in
 class WearModels:
     features: list[str]
     quartiles: DataFrame
-    forest_model: RandomForestRegressionModel
-    forest_path: str
-    boosting_model: GBTRegressionModel | None
+    forest: ForestScorer
+    boosting_model: bytes | None
     threshold: float
 
 
@@ -83,14 +82,21 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     q = spark.read.parquet(os.path.join(store, "scaler"))
     train_s = W.scale_wide(train, q, features)
     n_train = train.count()
-    rf = forest.fit_regressor(train_s, features, cfg.forest_params, n_rows=n_train)
-    rf_path = os.path.join(store, "forest")
-    rf.write().overwrite().save(rf_path)
-    gbt = None
-    if cfg.use_boosting and n_train >= cfg.min_boost_rows:
-        gbt = forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train)
-        gbt.write().overwrite().save(os.path.join(store, "booster"))
-    models = WearModels(features, q, rf, rf_path, gbt, cfg.threshold)
+    booster = os.path.join(store, "booster")
+
+    def fit_booster() -> bytes | None:
+        if not cfg.use_boosting or n_train < cfg.min_boost_rows:
+            return None
+        forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train).write.mode("overwrite").parquet(booster)
+        return spark.read.parquet(booster).first()["model"]
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        boosting = pool.submit(fit_booster)
+        rf = forest.fit_regressor(train_s, features, cfg.forest_params, n_rows=n_train)
+        rf_path = os.path.join(store, "forest")
+        rf.write().overwrite().save(rf_path)
+        gbt = boosting.result()
+    models = WearModels(features, q, ForestScorer(spark, rf_path, False, rf), gbt, cfg.threshold)
     meta = {"feature_cols": features, "vb_threshold": cfg.threshold, "n_train": n_train,
             "booster": gbt is not None}
     with open(os.path.join(store, "metadata.json"), "w") as fh:
@@ -112,9 +118,9 @@ def load(spark: SparkSession, store: str) -> WearModels:
             meta = json.load(fh)
     q = spark.read.parquet(scaler)
     features = meta.get("feature_cols") or [r[0] for r in q.select("feature").collect()]
-    gbt = GBTRegressionModel.load(os.path.join(store, "booster")) if os.path.exists(os.path.join(store, "booster")) else None
-    return WearModels(features, q, RandomForestRegressionModel.load(rf_path), rf_path, gbt,
-                      float(meta.get("vb_threshold", W.WEAR_THRESHOLD)))
+    booster = os.path.join(store, "booster")
+    gbt = spark.read.parquet(booster).first()["model"] if meta.get("booster", os.path.exists(booster)) else None
+    return WearModels(features, q, ForestScorer(spark, rf_path, False), gbt, float(meta.get("vb_threshold", W.WEAR_THRESHOLD)))
 
 
 def predict_raw(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
@@ -123,12 +129,9 @@ def predict_raw(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFram
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("double"))
     scaled = W.scale_wide(rows, m.quartiles, m.features)
-    out = score_with_spread(m.forest_model, m.forest_path, scaled, m.features, False, spark)
-    out = out.withColumnRenamed("_mean", "_rf").withColumnRenamed("_std", "_rf_std")
+    out = m.forest.score(scaled, m.features).withColumnsRenamed({"_mean": "_rf", "_std": "_rf_std"})
     if m.boosting_model is not None:
-        g = m.boosting_model.copy()
-        g.setFeaturesCol(forest.FEATURES_VEC).setPredictionCol("_gbt")
-        out = g.transform(forest.assemble(out, m.features)).drop(forest.FEATURES_VEC)
+        out = out.withColumn("_gbt", forest.boosted(m.boosting_model, m.features))
     return out
 
 
@@ -165,7 +168,7 @@ def predict(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, m: WearModels, name: str = "forest") -> DataFrame:
-    rows = forest.importances(m.forest_model, m.features, name)
+    rows = forest.importances(m.forest.model, m.features, name)
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     top = df.agg(F.max("importance").alias("_max"))
     from pyspark.sql import Window

@@ -12,5 +12,5 @@ def test_second_client_keeps_the_first(spark, tmp_path):
 
     for client in ("a", "b", "b"):
         save(client)
-    assert sorted(r.client_id for r in spark.read.parquet(str(tmp_path / "thresholds")).collect()) == ["a", "b"]
+    assert sorted(r.client_id for r in spark.read.parquet(str(tmp_path / "plan")).collect()) == ["a", "b"]
     assert json.loads((tmp_path / "metadata.json").read_text())["global_models"] == {"a": "a-model", "b": "b-model"}

@@ -6,8 +6,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from plantcast.models import forest, local
-from plantcast.models.scoring import score_with_spread
+from plantcast.models import forest, local, trees
+from plantcast.models.scoring import ForestScorer
 
 
 def _toy(spark, n=400, seed=3):
@@ -25,7 +25,7 @@ def test_tree_spread_matches_forest_probability(spark, tmp_path):
     path = str(tmp_path / "rf")
     model.write().overwrite().save(path)
     model = RandomForestClassificationModel.load(path)
-    scored = score_with_spread(model, path, df, ["a", "b", "c"], True, spark)
+    scored = ForestScorer(spark, path, True).score(df, ["a", "b", "c"])
     ref = model.transform(forest.assemble(df, ["a", "b", "c"]))
     ref = ref.select("id", vector_to_array("probability")[1].alias("p"))
     j = scored.join(ref, "id").select(F.max(F.abs(F.col("_mean") - F.col("p"))).alias("d"),
@@ -51,10 +51,52 @@ def test_local_forest_constant_features():
     assert np.allclose(scores, scores[0:1, :]) and scores.min() >= 0 and scores.max() <= 1
 
 
+def test_boosting_fits_and_is_stored(spark):
+    rng = np.random.default_rng(8)
+    x = rng.uniform(-1, 1, size=(600, 3))
+    y = np.sin(3 * x[:, 0]) + x[:, 1] ** 2
+    rows = [(*map(float, r), float(v)) for r, v in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, vb double")
+    params = forest.BoostingParams(max_iter=150, max_depth=4, step_size=0.1)
+    train, test = df.limit(450), spark.createDataFrame(rows[450:], df.schema)
+    model = forest.fit_boosting(train, ["a", "b", "c"], params).first()["model"]
+    err = test.select(F.avg((forest.boosted(model, ["a", "b", "c"]) - F.col("vb")) ** 2)).first()[0]
+    assert err < 0.1 * y[450:].var()
+
+
+def test_tree_ensemble_splits_exactly():
+    """A tree over few distinct values finds the split a full search finds."""
+    X = np.array([[0.0, 5.0], [1.0, 5.0], [2.0, 7.0], [3.0, 7.0], [4.0, 5.0], [5.0, 5.0]])
+    y = np.array([0.0, 0.0, 0.0, 1.0, 1.0, 1.0])
+    data = trees.Binned(X, 16)
+    one = np.ones(6)
+    t = trees.grow(data, np.zeros(6, int), np.arange(6), one, one, y, 1, trees.Growth(1, 1, 2), np.random.default_rng(0))
+    assert t.feature[0] == 0 and t.threshold[0] == 2.5
+    assert t.scores(X)[:, 0].tolist() == y.tolist()
+    assert trees.Trees.from_bytes(t.to_bytes()).scores(X)[:, 0].tolist() == y.tolist()
+
+
+def test_wear_models_on_held_out_run(spark, tmp_path):
+    """Wear of a run that training did not see is predicted, and a reloaded
+    bundle gives every pass the same wear."""
+    from conftest import data_dir
+    from plantcast.models import wear as WM
+
+    rows = spark.read.parquet(f"{data_dir('sf0.1')}/wear_feature_sets.parquet")
+    cfg = WM.WearConfig(forest_params=forest.ForestParams(num_trees=60, max_depth=8, min_instances_per_node=2),
+                        boosting_params=forest.BoostingParams(max_iter=100, step_size=0.1))
+    models, _held, metrics = WM.fit(spark, rows, str(tmp_path / "wear"), cfg)
+    got = {r.model: r for r in metrics.collect()}
+    assert set(got) == {"forest", "boosting", "ensemble"} and all(r.r2 > 0.5 for r in got.values())
+    first = {(r.experiment, r.cut): r.vb_pred for r in WM.predict(spark, models, rows).collect()}
+    again = WM.predict(spark, WM.load(spark, str(tmp_path / "wear")), rows).collect()
+    assert first == {(r.experiment, r.cut): r.vb_pred for r in again}
+
+
 def test_event_run_tiers_and_reload(spark, tmp_path):
-    """A full run on a small log: every current component ranked once, the
-    distributed path for a large component, and the reloaded bundle
-    reproduces the run's scores."""
+    """A full run on a small log: every current component ranked once, large
+    components fitted on part of their rows, and the reloaded bundle reproduces
+    the run's scores."""
     import os
 
     from conftest import data_dir
@@ -65,7 +107,7 @@ def test_event_run_tiers_and_reload(spark, tmp_path):
     cat = spark.read.parquet(os.path.join(base, "fault_catalog.parquet"))
     cfg = EM.EventModelConfig(global_forest=forest.ForestParams(num_trees=10, max_depth=5),
                               local_forest=local.LocalForestParams(num_trees=5, max_depth=4),
-                              min_local_rows=10, max_group_rows=25)
+                              min_local_rows=10, max_local_rows=25)
     store = str(tmp_path / "bundle")
     res = EM.run(spark, raw, cat, store, "r1", cfg)
     rank = {(r.client_id, r.component_id): r for r in res.ranking.collect()}
@@ -73,8 +115,7 @@ def test_event_run_tiers_and_reload(spark, tmp_path):
     assert len(rank) == kept.count()
     assert all(0 <= r.failure_prob <= 1 and r.uncertainty >= 0 for r in rank.values())
     assert all(r.model_tier == "HEURISTIC" for r in rank.values() if r.n_events < 3)
-    formats = {r.model_format for r in EM._read_versioned(spark, os.path.join(store, "local_models")).collect()}
-    assert local.SPARK_FORMAT in formats or local.NUMPY_FORMAT in formats
+    assert "LOCAL" in {r.model_tier for r in rank.values()}
     again = {(r.client_id, r.component_id): r.failure_prob for r in EM.score(spark, raw, cat, store, "r2", cfg).ranking.collect()}
     assert again.keys() == rank.keys()
     assert all(abs(again[k] - rank[k].failure_prob) < 1e-9 for k in rank)
