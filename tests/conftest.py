@@ -1,5 +1,3 @@
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
@@ -9,11 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from plantcast.session import build_session
@@ -24,36 +17,3 @@ def spark():
     s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
-
-
-def duck(base: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in ["fault_events", "fault_catalog", "log_exports", "cut_signals", "wear_readings", "wear_feature_sets"]:
-        path = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def rows_of(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql):
-    res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    return cols, sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=repr)

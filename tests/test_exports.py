@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from plantcast.sources import exports as X
 
 

@@ -79,7 +79,7 @@ def test_tree_ensemble_splits_exactly():
 def test_wear_models_on_held_out_run(spark, tmp_path):
     """Wear of a run that training did not see is predicted, and a reloaded
     bundle gives every pass the same wear."""
-    from conftest import data_dir
+    from tables import data_dir
     from plantcast.models import wear as WM
 
     rows = spark.read.parquet(f"{data_dir('sf0.1')}/wear_feature_sets.parquet")
@@ -99,7 +99,7 @@ def test_event_run_tiers_and_reload(spark, tmp_path):
     the run's scores."""
     import os
 
-    from conftest import data_dir
+    from tables import data_dir
     from plantcast.models import events as EM
 
     base = data_dir("sf0.001")

@@ -3,7 +3,7 @@ with hot groups forced by tiny thresholds."""
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from plantcast.jobs import common
 from plantcast.operators import dims
 from plantcast.operators.history import component_history

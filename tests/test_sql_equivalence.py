@@ -4,7 +4,7 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from tables import data_dir, duck, rows_of, sql_rows
 from plantcast.jobs import events, wear
 
 PAIRS = [(mod, name) for mod in (events, wear) for name in dir(mod)
