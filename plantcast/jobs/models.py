@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plantcast.jobs.common import catalog, event_slicing, raw_events
 from plantcast.models import events as EM
+from plantcast.models import forest
 from plantcast.models import wear as WM
 from plantcast.operators import wear as W
 from plantcast.operators.splits import time_split
@@ -62,6 +63,14 @@ def global_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def event_feature_importances(spark: SparkSession, base: str) -> DataFrame:
+    """What drives each client's failure forest: its features by importance."""
+    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
+    rows = [row for client, scorer in forests.items() for row in forest.importances(scorer.model, EM.FEATURES, client)]
+    return forest.rank_importances(spark.createDataFrame(rows, "client_id string, feature string, importance double"), "client_id")
+
+
 def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
     """Per component: mean and spread of the global forest's per-tree scores
     on its latest valid event."""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantcast.models import trees
@@ -138,3 +138,13 @@ def importances(model, features: list[str], name: str) -> list[tuple[str, str, f
     """(model, feature, importance) rows from a fitted tree ensemble."""
     vec = model.featureImportances.toArray()
     return [(name, f, float(v)) for f, v in zip(features, vec)]
+
+
+def rank_importances(table: DataFrame, key: str) -> DataFrame:
+    """Features of each model (``key``) with their share of its top one and their
+    rank; a model without splits has shares of 0."""
+    model = Window.partitionBy(key)  # a row per feature
+    top = F.max("importance").over(model)
+    return table.select(
+        key, "feature", "importance", F.when(top > 0, F.col("importance") / top).otherwise(0.0).alias("share_of_max"),
+        F.row_number().over(model.orderBy(F.col("importance").desc(), "feature")).cast("int").alias("rank"))

@@ -169,11 +169,4 @@ def predict(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
 
 def importance_table(spark: SparkSession, m: WearModels, name: str = "forest") -> DataFrame:
     rows = forest.importances(m.forest.model, m.features, name)
-    df = spark.createDataFrame(rows, "model string, feature string, importance double")
-    top = df.agg(F.max("importance").alias("_max"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
-    return attach_params(df, top).select(
-        "model", "feature", "importance",
-        F.when(F.col("_max") > 0, F.col("importance") / F.col("_max")).otherwise(0.0).alias("share_of_max"),
-        F.row_number().over(w).cast("int").alias("rank"))
+    return forest.rank_importances(spark.createDataFrame(rows, "model string, feature string, importance double"), "model")

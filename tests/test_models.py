@@ -119,3 +119,10 @@ def test_event_run_tiers_and_reload(spark, tmp_path):
     again = {(r.client_id, r.component_id): r.failure_prob for r in EM.score(spark, raw, cat, store, "r2", cfg).ranking.collect()}
     assert again.keys() == rank.keys()
     assert all(abs(again[k] - rank[k].failure_prob) < 1e-9 for k in rank)
+
+
+def test_importances_ranked_per_client(spark):
+    rows = [("a", "x", 0.25), ("a", "y", 0.5), ("a", "z", 0.25), ("b", "x", 0.0), ("b", "y", 0.0)]
+    table = spark.createDataFrame(rows, "client_id string, feature string, importance double")
+    found = {(r.client_id, r.feature): (r.share_of_max, r["rank"]) for r in forest.rank_importances(table, "client_id").collect()}
+    assert found == {("a", "y"): (1.0, 1), ("a", "x"): (0.5, 2), ("a", "z"): (0.5, 3), ("b", "x"): (0.0, 1), ("b", "y"): (0.0, 2)}

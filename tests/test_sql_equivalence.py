@@ -5,11 +5,11 @@ repeated rows and repeated keys."""
 import pytest
 
 from tables import data_dir, duck, rows_of, sql_rows
-from plantcast.jobs import events, wear
+from plantcast.jobs import events, report, wear
 
-PAIRS = [(mod, name) for mod in (events, wear) for name in dir(mod)
+PAIRS = [(mod, name) for mod in (events, report, wear) for name in dir(mod)
          if name.isupper() and name.endswith("_SQL") and not name.startswith("SQL_")
-         and callable(getattr(mod, name[:-4].lower(), None))]
+         and getattr(getattr(mod, name[:-4].lower(), None), "__module__", None) == mod.__name__]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

@@ -33,3 +33,11 @@ def test_flutes_units(spark):
     df = spark.createDataFrame(rows, "experiment string, cut int, flute_1 double, flute_2 double, flute_3 double")
     got = {(r.experiment, r.cut): (r.vb, r.unit) for r in W.wear_from_flutes(df).collect()}
     assert got == {("mm", 1): (0.2, "mm"), ("um", 1): (0.12, "um"), ("um", 2): (None, "um")}
+
+
+def test_row_numbers_of_a_large_group(spark):
+    from plantcast.operators.report import number_rows
+    rows = [("a", i * 7 % 1000) for i in range(1000)] + [("b", 5), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, x int").repartition(8)
+    found = {(r.g, r.x): r.position for r in number_rows(df, ["g"], [F.col("x").desc_nulls_last()]).collect()}
+    assert found == {("a", i): 1000 - i for i in range(1000)} | {("b", 5): 1, ("b", None): 2}
