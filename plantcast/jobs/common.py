@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.operators.current import current_events, kept_events, valid_events
-from plantcast.operators.slicing import SliceSpec
 from plantcast.session import ensure_utc
 from plantcast.sources.tables import read_table
 
@@ -26,20 +24,6 @@ def raw_events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "fault_events")
 
 
-_BOUNDS: dict[tuple, int] = {}
-
-
-def event_slicing(spark: SparkSession, base: str) -> SliceSpec:
-    """Slicing settings with the fault log's row count as a bound: a
-    Parquet count is answered from file footers, and a log smaller than the
-    hot-group size cannot hold a hot component."""
-    path = os.path.join(base, "fault_events.parquet")
-    key = (spark.sparkContext.applicationId, path, os.path.getmtime(path) if os.path.exists(path) else None)
-    if key not in _BOUNDS:
-        _BOUNDS[key] = raw_events(spark, base).count()
-    return SliceSpec(row_bound=_BOUNDS[key])
-
-
 def catalog(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "fault_catalog")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import calendar_columns, risk_level
 from plantcast.functions.text import legacy_normalize_text, normalize_text
-from plantcast.jobs.common import (CORE, SQL_CATALOG, event_slicing, SQL_CURRENT, SQL_CUTOFF, SQL_KEPT, SQL_VALID, catalog, current,
+from plantcast.jobs.common import (CORE, SQL_CATALOG, SQL_CURRENT, SQL_CUTOFF, SQL_KEPT, SQL_VALID, catalog, current,
                                    cutoff_lit, kept, raw_events, valid, with_sql)
 from plantcast.operators import dims, ranking
 from plantcast.operators.current import current_events, kept_events
@@ -32,7 +32,7 @@ def history_table(spark: SparkSession, base: str, params: HistoryParams | None =
     ev = valid(spark, base, CORE if with_category else ["client_id", "component_id", "panel", "start_ts", "duration_min"])
     if with_category:
         ev = dims.attach_category(ev, catalog(spark, base))
-    return component_history(ev, params, spec=event_slicing(spark, base))
+    return component_history(ev, params)
 
 
 # ---------------------------------------------------------------- profile & plan
@@ -64,8 +64,7 @@ EVENT_PROFILE_SQL = ("SELECT client_id, n_rows, n_dropped, n_components, n_days,
 
 def event_run_plan(spark: SparkSession, base: str) -> DataFrame:
     """Per-client quality tier, strategy, tuning flag and critical threshold."""
-    return event_plan.event_run_plan(kept(spark, base, ["client_id", "duration_min"]),
-                                     row_bound=event_slicing(spark, base).row_bound)
+    return event_plan.event_run_plan(kept(spark, base, ["client_id", "duration_min"]))
 
 
 EVENT_RUN_PLAN_SQL = with_sql(SQL_CURRENT, SQL_KEPT, """
@@ -93,8 +92,7 @@ FROM q
 
 def critical_gap_calibration(spark: SparkSession, base: str) -> DataFrame:
     """Per-client history window from the spacing of critical faults."""
-    return event_plan.critical_gap_calibration(kept(spark, base, ["client_id", "duration_min"]),
-                                               spec=event_slicing(spark, base))
+    return event_plan.critical_gap_calibration(kept(spark, base, ["client_id", "duration_min"]))
 
 
 CRITICAL_GAP_CALIBRATION_SQL = with_sql(SQL_CURRENT, SQL_KEPT, """
@@ -357,7 +355,7 @@ def build_feature_table(spark: SparkSession, base: str, params: HistoryParams |
     cat = catalog(spark, base)
     ev = events if events is not None else valid(spark, base, CORE)
     ev = dims.attach_category(ev, cat)
-    h = component_history(ev, params, spec=event_slicing(spark, base))
+    h = component_history(ev, params)
     h = h.withColumns(calendar_columns(F.col("start_ts")))
     train = h.where(F.col("start_ts") < (cutoff if cutoff is not None else cutoff_lit()))
     h = dims.safe_encode(h, train, cat, ["client_id"])
@@ -519,7 +517,7 @@ FROM ca FULL OUTER JOIN cb ON ca.client_id = cb.client_id
 
 def time_split(spark: SparkSession, base: str) -> DataFrame:
     """Chronological 80/20 split of each client's valid events."""
-    return split_by_time(valid(spark, base, ["client_id"]), spec=event_slicing(spark, base)).select(
+    return split_by_time(valid(spark, base, ["client_id"])).select(
         "event_id", "client_id", "position", "split", "cutoff_ts")
 
 
@@ -537,7 +535,7 @@ SELECT event_id, client_id, position, split,
 
 def entity_split(spark: SparkSession, base: str) -> DataFrame:
     """80/20 split of the component-ordered event list of each client."""
-    return split_by_entity(valid(spark, base, ["client_id"]), spec=event_slicing(spark, base)).select(
+    return split_by_entity(valid(spark, base, ["client_id"])).select(
         "event_id", "client_id", "position", "split")
 
 
@@ -550,11 +548,10 @@ SELECT event_id, client_id, position, CASE WHEN position <= floor(0.8 * n) THEN
 
 def baseline_metrics_frame(spark: SparkSession, base: str) -> DataFrame:
     h = history_table(spark, base, with_category=False)
-    spec = event_slicing(spark, base)
-    split = split_by_time(valid(spark, base, ["client_id"]), spec=spec).select("event_id", "split")
+    split = split_by_time(valid(spark, base, ["client_id"])).select("event_id", "split")
     test = h.join(split, "event_id").where(F.col("split") == "test")
     scored = test.select("client_id", F.col("rate_crit_prev_n").alias("score"), F.col("target").alias("label"))
-    return binary_metrics(scored, ["client_id"], spec=spec)
+    return binary_metrics(scored, ["client_id"])
 
 
 def heuristic_baseline_metrics(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.jobs.common import catalog, event_slicing, raw_events
+from plantcast.jobs.common import catalog, raw_events
 from plantcast.models import events as EM
 from plantcast.models import forest
 from plantcast.models import wear as WM
@@ -23,28 +23,23 @@ from plantcast.session import scratch_path, ship_package
 from plantcast.sources.tables import read_table
 
 
-def _config(spark: SparkSession, base: str, **changes) -> EM.EventModelConfig:
-    return EM.EventModelConfig(slicing=event_slicing(spark, base), **changes)
-
-
-def _prepared(spark: SparkSession, base: str, cfg: EM.EventModelConfig, threshold_fixed: int | None = 30):
+def _prepared(spark: SparkSession, base: str, cfg: EM.EventModelConfig = EM.EventModelConfig(threshold=30)):
     """Feature rows with split, fixed threshold 30 unless told otherwise."""
     ship_package(spark)
-    cfg2 = _config(spark, base, threshold=threshold_fixed) if threshold_fixed is not None else cfg
-    kept, valid, thr, h = EM.feature_table(spark, raw_events(spark, base), catalog(spark, base), cfg2)
-    split = time_split(valid, spec=cfg2.slicing).select("event_id", "split")
+    kept, valid, thr, h = EM.feature_table(spark, raw_events(spark, base), catalog(spark, base), cfg)
+    split = time_split(valid, spec=cfg.slicing).select("event_id", "split")
     h = h.join(split, "event_id", "left")
     cat_vocab, all_cats, panel_vocab = EM.encoders(h.where(F.col("split") == "train"), catalog(spark, base))
     feats = EM.encode(h, cat_vocab, all_cats, panel_vocab)
     store = scratch_path(spark, "event_models")
     path = os.path.join(store, "features")
     feats.write.mode("overwrite").parquet(path)
-    return kept, spark.read.parquet(path), store, cfg2
+    return kept, spark.read.parquet(path), store, cfg
 
 
 def global_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Class-balanced forest per client; held-out events with probability and spread."""
-    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    kept, feats, store, cfg = _prepared(spark, base)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     forests = EM.fit_global_models(spark, train, store, cfg)
@@ -65,7 +60,7 @@ def global_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def event_feature_importances(spark: SparkSession, base: str) -> DataFrame:
     """What drives each client's failure forest: its features by importance."""
-    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    kept, feats, store, cfg = _prepared(spark, base)
     forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
     rows = [row for client, scorer in forests.items() for row in forest.importances(scorer.model, EM.FEATURES, client)]
     return forest.rank_importances(spark.createDataFrame(rows, "client_id string, feature string, importance double"), "client_id")
@@ -74,7 +69,7 @@ def event_feature_importances(spark: SparkSession, base: str) -> DataFrame:
 def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
     """Per component: mean and spread of the global forest's per-tree scores
     on its latest valid event."""
-    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    kept, feats, store, cfg = _prepared(spark, base)
     forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
     latest = EM.latest_rows(feats)
     parts = []
@@ -93,7 +88,7 @@ def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
 
 def local_component_models(spark: SparkSession, base: str) -> DataFrame:
     """One small forest per eligible component, upserted into the model table."""
-    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    kept, feats, store, cfg = _prepared(spark, base)
     new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg)
     table = EM.upsert_local_models(spark, new, os.path.join(store, "local_models"))
     return table.select("client_id", "component_id", "n_rows", "n_pos", "model")
@@ -103,8 +98,7 @@ def event_failure_run(spark: SparkSession, base: str) -> DataFrame:
     """Train per-client models and rank every component (calibrated threshold)."""
     ship_package(spark)
     store = scratch_path(spark, "event_bundles")
-    res = EM.run(spark, raw_events(spark, base), catalog(spark, base), store, uuid.uuid4().hex[:12],
-                 _config(spark, base))
+    res = EM.run(spark, raw_events(spark, base), catalog(spark, base), store, uuid.uuid4().hex[:12])
     return res.ranking
 
 
@@ -112,14 +106,13 @@ def legacy_event_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Older single global model per client, chronological split, binned risk."""
     from plantcast.models.legacy import legacy_ranking
     ship_package(spark)
-    return legacy_ranking(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "legacy"),
-                          spec=event_slicing(spark, base))
+    return legacy_ranking(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "legacy"))
 
 
 def hyperparameter_search(spark: SparkSession, base: str) -> DataFrame:
     """Random search with 3-fold cross-validation for rich clients (>= 200 rows)."""
     from plantcast.models.tuning import random_search
-    kept, feats, store, cfg = _prepared(spark, base, EM.EventModelConfig())
+    kept, feats, store, cfg = _prepared(spark, base)
     return random_search(spark, feats, kept)
 
 

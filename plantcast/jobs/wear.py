@@ -14,7 +14,6 @@ from plantcast.operators import signals as sig
 from plantcast.operators import wear
 from plantcast.operators.joins import attach_params
 from plantcast.operators.splits import loeo_split as split_loeo
-from plantcast.operators.slicing import SliceSpec
 from plantcast.operators.splits import random_split as split_random
 from plantcast.session import ensure_utc, ship_package
 from plantcast.sources.tables import read_table
@@ -136,7 +135,7 @@ FROM l, t WHERE t.k >= 2 GROUP BY experiment, t.e
 def random_split(spark: SparkSession, base: str) -> DataFrame:
     """Seeded 80/20 split of labelled passes (exact train count)."""
     rows = labelled(spark, base)
-    return split_random(rows, spec=SliceSpec(row_bound=feature_sets(spark, base).count())).select(
+    return split_random(rows).select(
         "experiment", "cut", "split")
 
 
@@ -147,7 +146,7 @@ def robust_scale(spark: SparkSession, base: str) -> DataFrame:
     test = wear.last_labelled_experiment(fs)
     train = attach_params(fs, test).where(F.col("test_experiment").isNull()
                                           | (F.col("experiment") != F.col("test_experiment")))
-    return wear.robust_scale_long(fs, train, ["experiment", "cut"], cols, row_bound=fs.count())
+    return wear.robust_scale_long(fs, train, ["experiment", "cut"], cols)
 
 
 def _unpivot_sql(keys: str) -> str:

@@ -71,14 +71,12 @@ def thresholds(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
     """(client_id, threshold) from each client's durations, or fixed."""
     if cfg.threshold is not None:
         return kept.select("client_id").distinct().withColumn("threshold", F.lit(int(cfg.threshold)))
-    bound = cfg.slicing.row_bound if cfg.slicing is not None else None
-    return calibrated_threshold(kept, ["client_id"], row_bound=bound).select("client_id", "threshold")
+    return calibrated_threshold(kept, ["client_id"]).select("client_id", "threshold")
 
 
 def client_plan(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
     """(client_id, strategy, threshold): how each client is trained."""
-    bound = cfg.slicing.row_bound if cfg.slicing is not None else None
-    plan = event_run_plan(kept, row_bound=bound).select("client_id", "strategy", "threshold")
+    plan = event_run_plan(kept).select("client_id", "strategy", "threshold")
     return plan if cfg.threshold is None else plan.withColumn("threshold", F.lit(int(cfg.threshold)))
 
 

@@ -123,32 +123,25 @@ def component_history(events: DataFrame, params: HistoryParams | None = None, mo
     only).  No task holds more than a slice plus its halo.
     """
     p = params or HistoryParams()
-    spec = (spec or SliceSpec()).derive(lookback_rows=MAX_LOOKBACK_ROWS)
-    if spec.no_hot_groups:
-        mode = "plain"
     has_category = "category" in events.columns
     base = prepare(events, p)
     horizon_us = p.horizon_days * US_PER_DAY
-    trailing_us = p.trailing_days * US_PER_DAY
+
+    def plain(rows: DataFrame) -> DataFrame:
+        framed = slicing.plain_frame(rows).withColumn("_fwd_after", F.lit(None).cast("long"))
+        return _finish(framed, p, has_category, horizon_us)
+
     if mode == "plain":
-        framed = (slicing.plain_frame(base).withColumn("_fwd_after", F.lit(None).cast("long"))
-                  .withColumn("_is_hot", F.lit(False)))
-        sliced = None
-    elif mode == "sliced":
-        base = base.withColumn("_crit_us", F.when(F.col("is_critical") == 1, F.col("start_us")))
-        sliced = slicing.assign_slices(base, GROUP, spec, keep_params=True)
-        framed = slicing.with_halo(base, GROUP, spec, forward_col="_crit_us",
-                                   sliced=sliced.drop("_t0", "_width"), time_adjacent=False).drop("_crit_us")
-    else:
+        return plain(base)
+    if mode != "sliced":
         raise ValueError(f"unknown mode {mode!r}")
-    if sliced is None:
-        return _finish(framed, p, has_category, horizon_us).drop("_is_hot")
-    # Cold and hot rows go through separate (disjoint) window stages, so no
-    # row is windowed twice; only hot rows need the as-of trailing count.
-    cold = _finish(framed.where(~F.col("_is_hot")), p, has_category, horizon_us)
-    hot = _finish(framed.where(F.col("_is_hot")), p, has_category, horizon_us).drop("n_faults_7d")
-    counts = _trailing_counts(sliced, trailing_us)
-    return cold.unionByName(hot.join(counts, "event_id", "left")).drop("_is_hot")
+    spec = (spec or SliceSpec()).derive(lookback_rows=MAX_LOOKBACK_ROWS)
+    cold, hot = slicing.split_hot(base, GROUP, spec)
+    critical_start = F.when(F.col("is_critical") == 1, F.col("start_us"))
+    framed = slicing.with_halo(hot.withColumn("_crit_us", critical_start), GROUP, spec, forward_col="_crit_us").drop("_crit_us")
+    # only hot rows need the as-of trailing count
+    sliced = _finish(framed, p, has_category, horizon_us).drop("n_faults_7d")
+    return plain(cold).unionByName(sliced.join(_trailing_counts(hot, p.trailing_days * US_PER_DAY), "event_id", "left"))
 
 
 def _finish(framed: DataFrame, p: HistoryParams, has_category: bool, horizon_us: int) -> DataFrame:
@@ -162,16 +155,16 @@ def _finish(framed: DataFrame, p: HistoryParams, has_category: bool, horizon_us:
     return out.drop(SLICE, HALO, PREV_ROWS, HALO_ROWS, "_fwd_after", "_next_crit", "_rn")
 
 
-def _trailing_counts(sliced: DataFrame, trailing_us: int) -> DataFrame:
+def _trailing_counts(hot: DataFrame, trailing_us: int) -> DataFrame:
     """(event_id, n_faults_7d) for rows of hot groups: events of the same
     component in (t - trailing, t], self excluded, from two as-of counts."""
-    rows = sliced.where("_is_hot").select(*GROUP, SLICE, "_t0", "_width", "event_id", "start_us")
+    rows = hot.select(*GROUP, SLICE, "_t0", "_width", "event_id", "start_us")
     u = F.col("start_us") - F.lit(trailing_us)
     markers = (rows.withColumn("_u", u).where(F.col("_u") >= F.col("_t0"))
                .select(*GROUP, F.floor((F.col("_u") - F.col("_t0")) / F.col("_width")).cast("long").alias(SLICE),
                        F.col("_u").alias("start_us"), "event_id", F.lit(True).alias("_marker")))
     real = rows.select(*GROUP, SLICE, "start_us", "event_id", F.lit(False).alias("_marker"))
-    both = real.unionByName(markers).join(slicing.dense_prev_rows(sliced, GROUP), [*GROUP, SLICE], "left")
+    both = real.unionByName(markers).join(slicing.dense_prev_rows(hot, GROUP), [*GROUP, SLICE], "left")
     w = Window.partitionBy(*GROUP, SLICE).orderBy("start_us").rangeBetween(Window.unboundedPreceding, 0)
     both = both.withColumn("_le", F.col(PREV_ROWS) + F.sum((~F.col("_marker")).cast("long")).over(w))
     le_t = both.where(~F.col("_marker")).select("event_id", F.col("_le").alias("_le_t"))

@@ -25,10 +25,9 @@ def binary_metrics(scored: DataFrame, by: list[str], score: str = "score", label
     being sorted in one task."""
     grouped = scored.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("long").alias("_pos"),
-        F.sum(1 - F.col(label)).cast("long").alias("_neg"))
-    grouped = running_totals(grouped, by, score, ["_pos", "_neg"], spec)
+        F.sum(1 - F.col(label)).cast("long").alias("_neg")).checkpoint()  # read three times
     totals = grouped.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    g = grouped.join(totals, by, "left")
+    g = running_totals(grouped, by, score, ["_pos", "_neg"], spec).join(totals, by, "left")
     neg_below = F.col("_cum__neg") - F.col("_neg")
     pos_above = F.col("_P") - (F.col("_cum__pos") - F.col("_pos"))
     all_above = (F.col("_P") + F.col("_N")) - (F.col("_cum__pos") + F.col("_cum__neg") - F.col("_pos") - F.col("_neg"))

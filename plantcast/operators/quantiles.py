@@ -1,80 +1,38 @@
 """Exact quantiles without holding a whole group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here a quantile sketch (``percentile_approx``, rank error
-at most n / accuracy) first brackets each wanted rank; the bracket is widened
-by one distinct value on each side, which makes it hold the wanted order
-statistics for every group size.  Only the values inside the bracket are
-counted and ranked, using the exact count of rows below it.  Linear
-interpolation between the order statistics around (n - 1) q gives the same
-value as ``percentile``.
+aggregation buffer.  Here values are counted first, which is combined before the
+shuffle, and running totals over the distinct values, split where a group has
+very many, tell which of them hold the wanted ranks.  Linear interpolation
+between the order statistics around (n - 1) q gives the same value as
+``percentile``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.operators.joins import attach_params
+from plantcast.operators.joins import join_small
+from plantcast.operators.slicing import SliceSpec, running_totals
 
 
-def _join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
-    return left.join(right, by) if by else attach_params(left, right, "inner")
-
-
-# Inputs proven to hold at most this many rows use Spark's one-aggregate
-# ``percentile`` (its buffer then holds at most this many values).
-DIRECT_MAX_ROWS = 2_000_000
-
-
-def exact_percentiles(df: DataFrame, by: list[str], value: str, qs: list[float],
-                      accuracy: int = 100_000, prefix: str = "p", row_bound: int | None = None) -> DataFrame:
+def exact_percentiles(df: DataFrame, by: list[str], value: str, qs: list[float], prefix: str = "p", spec: SliceSpec | None = None) -> DataFrame:
     """(by..., n, p0, p1, ...): exact interpolated quantiles of non-null
-    ``value`` per group, for each q in ``qs``.  ``row_bound`` is an upper
-    bound on the input rows when the caller knows one."""
+    ``value`` per group, for each q in ``qs``."""
     x = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    k = len(qs)
-    if row_bound is not None and row_bound <= DIRECT_MAX_ROWS:
-        agg = x.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("n"),
-                                 F.percentile("_x", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
-        return agg.select(*by, "n", *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(k)])
-    eps = 3.0 / accuracy
-    bounds = []
-    for q in qs:
-        bounds += [max(0.0, q - eps), min(1.0, q + eps)]
-    stats = x.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", F.array(*[F.lit(b) for b in bounds]), accuracy).alias("_b"))
-    j = _join(x, stats, by)
-    ext = j.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_x") < F.col("_b")[2 * i], F.col("_x"))).alias(f"_below_{i}") for i in range(k)],
-        *[F.min(F.when(F.col("_x") > F.col("_b")[2 * i + 1], F.col("_x"))).alias(f"_above_{i}") for i in range(k)])
-    info = _join(stats, ext, by).select(
-        *by, "_n",
-        F.array(*[F.coalesce(F.col(f"_below_{i}"), F.col("_b")[2 * i]) for i in range(k)]).alias("_lo"),
-        F.array(*[F.coalesce(F.col(f"_above_{i}"), F.col("_b")[2 * i + 1]) for i in range(k)]).alias("_hi"))
-    j2 = _join(x, info, by)
-    below = j2.groupBy(*by).agg(*[F.count_if(F.col("_x") < F.col("_lo")[i]).alias(f"_r0_{i}") for i in range(k)])
-    inside = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda i: (F.col("_x") >= F.col("_lo")[i]) & (F.col("_x") <= F.col("_hi")[i]))
-    hist = (j2.select(*by, "_x", F.explode(inside).alias("_qi"))
-            .groupBy(*by, "_qi", "_x").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by, "_qi").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_cum", F.sum("_c").over(w))
-    hist = _join(hist, _join(stats.select(*by, "_n"), below, by), by)
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    r0 = F.array(*[F.col(f"_r0_{i}") for i in range(k)])[F.col("_qi")]
-    first = r0 + F.col("_cum") - F.col("_c")
-    last = r0 + F.col("_cum") - 1
-    h = (F.col("_n") - 1) * qarr[F.col("_qi")]
-    lo_r, hi_r = F.floor(h), F.ceil(h)
-    hist = hist.withColumns({"_h": h, "_is_lo": (first <= lo_r) & (lo_r <= last),
-                             "_is_hi": (first <= hi_r) & (hi_r <= last)})
-    per_q = hist.groupBy(*by, "_qi").agg(
-        F.first("_n").alias("_n"), F.first("_h").alias("_h"),
-        F.max(F.when(F.col("_is_lo"), F.col("_x"))).alias("_vlo"),
-        F.max(F.when(F.col("_is_hi"), F.col("_x"))).alias("_vhi"))
-    val = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_h") - F.floor("_h"))
-    return per_q.groupBy(*by).agg(
-        F.first("_n").cast("long").alias("n"),
-        *[F.max(F.when(F.col("_qi") == i, val)).alias(f"{prefix}{i}") for i in range(k)])
+    counts = x.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")).checkpoint()  # read three times
+    placed = join_small(running_totals(counts, by, "_x", ["_c"], spec), counts.groupBy(*by).agg(F.sum("_c").alias("_n")), by)
+    first, last = F.col("_cum__c") - F.col("_c"), F.col("_cum__c") - 1
+    found = []
+    for i, q in enumerate(qs):
+        rank = (F.col("_n") - 1) * F.lit(float(q))
+        for side, at in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            found.append(F.max(F.when((first <= at) & (at <= last), F.col("_x"))).alias(f"_{side}{i}"))
+    ranks = placed.groupBy(*by).agg(F.first("_n").cast("long").alias("n"), *found)
+
+    def between(i: int, q: float):
+        rank = (F.col("n") - 1) * F.lit(float(q))
+        return F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (rank - F.floor(rank))
+
+    return ranks.select(*by, "n", *[between(i, q).alias(f"{prefix}{i}") for i, q in enumerate(qs)])

@@ -8,19 +8,18 @@ third of the table alone.  This module splits only the *hot* groups:
 1. ``groupBy(group)`` gives per-group row count and time range (map-side
    combined).  Groups above ``hot_rows`` are hot; their number is at most
    ``total_rows / hot_rows`` so the hot table is small by construction and is
-   broadcast.
+   broadcast.  Rows of cold groups keep slice 0 and a plain window.
 2. A hot group is cut into time slices of width
-   ``max(min_width_us, span * rows_per_slice / n)``; cold groups keep slice 0.
+   ``max(min_width_us, span * rows_per_slice / n)``.
 3. Per-slice counts (again an aggregate) give every slice the number of rows
    before it (exact positions) and, for look-back windows, the list of earlier
-   slices whose rows it needs: enough whole slices to hold ``lookback_rows``
-   rows and, for callers with trailing RANGE frames no longer than
-   ``min_width_us``, the time-adjacent slice.
+   slices whose rows it needs: enough whole slices to hold ``lookback_rows`` rows.
 4. Those earlier rows are copied into the slice as *halo* rows.  The caller
    runs its window functions ``PARTITION BY group, _slice`` and drops the halo.
 
-Cold data is shuffled once, exactly like a plain window; hot data is split into
-bounded tasks.  Results are identical to the single-partition window.
+The hot table is written first (step 1 runs as a job of its own), so the rows are
+grouped once for it and the steps for hot groups cost nothing where there are
+none.  Results are identical to the single-partition window.
 """
 
 from __future__ import annotations
@@ -43,47 +42,36 @@ class SliceSpec:
     hot_rows: a group with more rows than this is split.
     rows_per_slice: target rows per slice of a hot group.
     lookback_rows: rows before a slice that its windows may read (ROWS frames).
-    min_width_us: smallest slice width (order-key units); callers that read
-        trailing RANGE frames through the halo need it at least that long.
+    min_width_us: smallest slice width (order-key units).
     """
 
     hot_rows: int = 2_000_000
     rows_per_slice: int = 500_000
     lookback_rows: int = 30
     min_width_us: int = 0
-    # An upper bound on the input's total rows, when the caller knows one
-    # (e.g. a Parquet row count from file footers).  At or below hot_rows no
-    # group can be hot, and the single-window plan is used.
-    row_bound: int | None = None
-
-    @property
-    def no_hot_groups(self) -> bool:
-        return self.row_bound is not None and self.row_bound <= self.hot_rows
 
     def derive(self, **changes) -> "SliceSpec":
         from dataclasses import replace
         return replace(self, **changes)
 
 
-def assign_slices(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us",
-                  keep_params: bool = False) -> DataFrame:
-    """Add ``_slice``: 0 for cold groups, time slice index for hot ones
-    (with ``keep_params`` also the hot group's ``_t0`` and ``_width``)."""
+def split_hot(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us") -> tuple[DataFrame, DataFrame]:
+    """(rows of cold groups, rows of hot groups with ``_slice`` and their
+    group's ``_t0`` and ``_width``)."""
     stats = (df.groupBy(*group)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_t0"), F.max(order_col).alias("_t1"))
              .where(F.col("_n") > spec.hot_rows))
     span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
     width = F.greatest(F.lit(float(spec.min_width_us)), span * spec.rows_per_slice / F.col("_n"))
-    hot = stats.select(*group, "_t0", width.alias("_width"))
-    # At most total_rows / hot_rows groups can be hot: a bounded broadcast.
-    out = df.join(F.broadcast(hot), group, "left")
-    slice_ix = F.coalesce(F.floor((F.col(order_col) - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")
-    out = out.withColumn(SLICE, slice_ix).withColumn("_is_hot", F.col("_t0").isNotNull())
-    return out if keep_params else out.drop("_t0", "_width")
+    hot = stats.select(*group, "_t0", width.alias("_width")).checkpoint()
+    if hot.isEmpty():
+        hot = hot.limit(0)  # known to be empty, so the optimizer drops all that is done for hot groups
+    hot = F.broadcast(hot)  # at most total_rows / hot_rows groups can be hot
+    index = F.floor((F.col(order_col) - F.col("_t0")) / F.col("_width")).cast("long")
+    return df.join(hot, group, "left_anti"), df.join(hot, group).withColumn(SLICE, index)
 
 
-def slice_table(sliced: DataFrame, group: list[str], spec: SliceSpec,
-                forward_col: str | None = None) -> DataFrame:
+def slice_table(sliced: DataFrame, group: list[str], forward_col: str | None = None) -> DataFrame:
     """Per (group, slice): rows, rows before it, and optionally the minimum of
     ``forward_col`` over all later slices (``_fwd_after``)."""
     aggs = [F.count(F.lit(1)).alias("_n_s")]
@@ -99,10 +87,9 @@ def slice_table(sliced: DataFrame, group: list[str], spec: SliceSpec,
     return out
 
 
-def halo_pairs(slices: DataFrame, group: list[str], spec: SliceSpec, time_adjacent: bool = True) -> DataFrame:
+def halo_pairs(slices: DataFrame, group: list[str], spec: SliceSpec) -> DataFrame:
     """(group, dst slice, src slice) for every earlier slice a slice must see:
-    enough slices to hold ``lookback_rows`` rows and, with
-    ``time_adjacent``, the slice just before (for RANGE frames)."""
+    enough slices to hold ``lookback_rows`` rows."""
     w = Window.partitionBy(*group).orderBy(SLICE)
     incl = F.col(PREV_ROWS) + F.col("_n_s")
     prev = F.collect_list(F.struct(F.col(SLICE).alias("s"), incl.alias("p"), F.col("_n_s").alias("n"))) \
@@ -110,39 +97,28 @@ def halo_pairs(slices: DataFrame, group: list[str], spec: SliceSpec, time_adjace
     cand = (slices.select(*group, F.col(SLICE).alias("_dst"), F.col(PREV_ROWS).alias("_dst_prev"), prev.alias("_prev"))
             .select(*group, "_dst", "_dst_prev", F.explode("_prev").alias("_src")))
     needed = F.col("_dst_prev") - F.col("_src.p") < spec.lookback_rows
-    if time_adjacent:
-        needed = needed | (F.col("_src.s") == F.col("_dst") - 1)
     return cand.where(needed).select(*group, "_dst", F.col("_src.s").alias("_src_slice"), F.col("_src.n").alias("_src_n"))
 
 
-def with_halo(df: DataFrame, group: list[str], spec: SliceSpec, order_col: str = "start_us",
-              forward_col: str | None = None, sliced: DataFrame | None = None,
-              time_adjacent: bool = True) -> DataFrame:
-    """Rows of ``df`` plus halo copies, each with ``_slice``, ``_halo``,
-    ``_prev_rows`` (rows of the group before the slice), ``_halo_rows`` and,
-    when asked, ``_fwd_after``.  Window over ``group + [_slice]``.  ``sliced``
-    passes rows that already carry ``_slice`` and ``_is_hot``."""
-    if spec.no_hot_groups:
-        out = plain_frame(df).withColumn("_is_hot", F.lit(False))
-        return out.withColumn("_fwd_after", F.lit(None).cast("long")) if forward_col else out
-    if sliced is None:
-        sliced = assign_slices(df, group, spec, order_col)
-    slices = slice_table(sliced, group, spec, forward_col)
-    pairs = halo_pairs(slices, group, spec, time_adjacent)
+def with_halo(hot: DataFrame, group: list[str], spec: SliceSpec, forward_col: str | None = None) -> DataFrame:
+    """Rows of hot groups (from :func:`split_hot`) plus halo copies, each with
+    ``_halo``, ``_prev_rows`` (rows of the group before the slice), ``_halo_rows``
+    and, when asked, ``_fwd_after``.  Window over ``group + [_slice]``."""
+    hot = hot.drop("_t0", "_width")
+    slices = slice_table(hot, group, forward_col)
+    pairs = halo_pairs(slices, group, spec)
     halo_counts = pairs.groupBy(*group, F.col("_dst").alias(SLICE)).agg(F.sum("_src_n").cast("long").alias(HALO_ROWS))
-    halo = (sliced.where("_is_hot")
-            .join(pairs.withColumnRenamed("_src_slice", SLICE), [*group, SLICE], "inner")
+    halo = (hot.join(pairs.withColumnRenamed("_src_slice", SLICE), [*group, SLICE], "inner")
             .withColumn(SLICE, F.col("_dst")).drop("_dst", "_src_n")
             .withColumn(HALO, F.lit(True)))
-    rows = sliced.withColumn(HALO, F.lit(False))
-    both = rows.unionByName(halo)
+    both = hot.withColumn(HALO, F.lit(False)).unionByName(halo)
     attrs = slices.join(halo_counts, [*group, SLICE], "left") \
         .withColumn(HALO_ROWS, F.coalesce(F.col(HALO_ROWS), F.lit(0)).cast("long")).drop("_n_s")
     return both.join(attrs, [*group, SLICE], "left")
 
 
 def plain_frame(df: DataFrame) -> DataFrame:
-    """The single-slice layout: what ``with_halo`` yields when no group is hot."""
+    """Rows of cold groups in the layout of :func:`with_halo`: one slice, no halo."""
     out = (df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
            .withColumn(PREV_ROWS, F.lit(0).cast("long")).withColumn(HALO_ROWS, F.lit(0).cast("long")))
     return out
@@ -153,17 +129,12 @@ def ordered_positions(df: DataFrame, group: list[str], order_cols: list[str], sp
     """1-based position of every row inside its group in ``order_cols`` order
     (the first of which must be ``order_col``), without a single-task window
     on hot groups.  No halo is needed: only the counts of earlier slices."""
-    spec = spec or SliceSpec()
-    if spec.no_hot_groups:
-        w = Window.partitionBy(*group).orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    spec = spec.derive(lookback_rows=0, min_width_us=1)
-    sliced = assign_slices(df, group, spec, order_col)
-    slices = slice_table(sliced, group, spec).drop("_n_s")
+    cold, hot = split_hot(df, group, (spec or SliceSpec()).derive(min_width_us=1), order_col)
+    earlier = slice_table(hot, group).drop("_n_s")
+    rows = cold.withColumns({SLICE: F.lit(0).cast("long"), PREV_ROWS: F.lit(0).cast("long")}).unionByName(
+        hot.drop("_t0", "_width").join(earlier, [*group, SLICE], "left"))
     w = Window.partitionBy(*group, SLICE).orderBy(*order_cols)
-    out = sliced.join(slices, [*group, SLICE], "left")
-    return (out.withColumn(name, (F.col(PREV_ROWS) + F.row_number().over(w)).cast("long"))
-            .drop(SLICE, PREV_ROWS, "_is_hot"))
+    return rows.withColumn(name, (F.col(PREV_ROWS) + F.row_number().over(w)).cast("long")).drop(SLICE, PREV_ROWS)
 
 
 def running_totals(df: DataFrame, group: list[str], order_col: str, cols: list[str],
@@ -172,26 +143,21 @@ def running_totals(df: DataFrame, group: list[str], order_col: str, cols: list[s
     including this one in ``order_col`` order (unique within a group).
     Hot groups are cut into slices of the order key; each row adds the totals
     of earlier slices to its running sum inside the slice."""
-    spec = spec or SliceSpec()
-    if spec.no_hot_groups:
-        w = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({f"_cum_{c}": F.sum(c).over(w) for c in cols})
-    spec = spec.derive(lookback_rows=0, min_width_us=0)
-    sliced = assign_slices(df, group, spec, order_col)
-    tab = sliced.groupBy(*group, SLICE).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
+    cold, hot = split_hot(df, group, spec or SliceSpec(), order_col)
+    tab = hot.groupBy(*group, SLICE).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols])
     w = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     tab = tab.select(*group, SLICE, *[F.coalesce(F.sum(f"_s_{c}").over(w), F.lit(0)).alias(f"_p_{c}") for c in cols])
-    out = sliced.join(tab, [*group, SLICE], "left")
-    wi = Window.partitionBy(*group, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = out.withColumns({f"_cum_{c}": F.col(f"_p_{c}") + F.sum(c).over(wi) for c in cols})
-    return out.drop(SLICE, "_is_hot", *[f"_p_{c}" for c in cols])
+    rows = cold.withColumns({SLICE: F.lit(0).cast("long"), **{f"_p_{c}": F.lit(0) for c in cols}}).unionByName(
+        hot.drop("_t0", "_width").join(tab, [*group, SLICE], "left"))
+    upto = Window.partitionBy(*group, SLICE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({f"_cum_{c}": F.col(f"_p_{c}") + F.sum(c).over(upto) for c in cols}).drop(SLICE, *[f"_p_{c}" for c in cols])
 
 
-def dense_prev_rows(sliced: DataFrame, group: list[str]) -> DataFrame:
+def dense_prev_rows(hot: DataFrame, group: list[str]) -> DataFrame:
     """(group, _slice, _prev_rows) for every slice index of every hot group,
     empty slices included: the number of the group's rows in earlier slices.
     At most total_rows / rows_per_slice entries per hot group."""
-    counts = sliced.where("_is_hot").groupBy(*group, SLICE).agg(F.count(F.lit(1)).alias("_n_s"))
+    counts = hot.groupBy(*group, SLICE).agg(F.count(F.lit(1)).alias("_n_s"))
     top = counts.groupBy(*group).agg(F.max(SLICE).alias("_max"))
     dense = top.select(*group, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max") + 1)).alias(SLICE))
     full = dense.join(counts, [*group, SLICE], "left").fillna(0, subset=["_n_s"])

@@ -72,7 +72,7 @@ def test_exact_percentiles_match_numpy(spark):
     rows += [("cont", float(v)) for v in rng.normal(size=501)]
     df = spark.createDataFrame(rows + [("big", None)], "g string, v double")
     qs = [0.25, 0.5, 0.7, 0.75]
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, accuracy=200).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, spec=SliceSpec(hot_rows=30, rows_per_slice=10)).collect()}
     for g in ["big", "one", "two", "cont"]:
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].n == len(vals)
