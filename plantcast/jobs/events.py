@@ -579,16 +579,7 @@ HEURISTIC_BASELINE_METRICS_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID, SQL_
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per client risk-level counts and the model's AUC band."""
     r = ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"]))
-    counts = r.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("n_components"),
-        F.count_if(F.col("risk_level") == "HIGH").alias("n_high"),
-        F.count_if(F.col("risk_level") == "MEDIUM").alias("n_medium"),
-        F.count_if(F.col("risk_level") == "LOW").alias("n_low"))
-    auc = baseline_metrics_frame(spark, base).select("client_id", "roc_auc")
-    out = counts.join(auc, "client_id", "left")
-    band = (F.when(F.col("roc_auc").isNull(), F.lit(None).cast("string")).when(F.col("roc_auc") >= 0.80, "good")
-            .when(F.col("roc_auc") >= 0.65, "fair").otherwise("low"))
-    return out.withColumn("auc_band", band)
+    return ranking.executive_summary(r, baseline_metrics_frame(spark, base).select("client_id", "roc_auc"))
 
 
 EXECUTIVE_SUMMARY_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID, SQL_CATALOG, SQL_TARGET, SQL_HEURISTIC,
@@ -605,18 +596,7 @@ def recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Per client: five most urgent high-risk components, low-confidence count,
     weak-model flag."""
     r = ranking.heuristic_ranking(kept(spark, base, ["client_id", "panel"]))
-    high = r.where(F.col("risk_level") == "HIGH")
-    top = top_k_per_group(high, ["client_id"], [F.col("failure_prob").desc(), F.col("component_id")], 5,
-                          salt_col="component_id")
-    lists = top.groupBy("client_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "component_id"))), lambda s: s["component_id"])
-        .alias("top_high"))
-    counts = r.groupBy("client_id").agg(F.count_if(F.col("confidence") == "LOW").alias("n_low_confidence"))
-    auc = baseline_metrics_frame(spark, base).select("client_id", "roc_auc")
-    out = counts.join(lists, "client_id", "left").join(auc, "client_id", "left")
-    return out.select("client_id",
-                      F.coalesce(F.col("top_high"), F.array().cast("array<string>")).alias("top_high"),
-                      "n_low_confidence", (F.col("roc_auc") < 0.65).alias("weak_model"))
+    return ranking.recommendations(r, baseline_metrics_frame(spark, base).select("client_id", "roc_auc"))
 
 
 RECOMMENDATIONS_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID, SQL_CATALOG, SQL_TARGET, SQL_HEURISTIC,

@@ -7,26 +7,33 @@ loss and cut long lineages.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.jobs.common import catalog, raw_events
+from plantcast.jobs.common import catalog, current, raw_events
 from plantcast.models import events as EM
 from plantcast.models import forest
 from plantcast.models import wear as WM
+from plantcast.models.backtest import replay
+from plantcast.models.event_report import write_report
 from plantcast.operators import wear as W
 from plantcast.operators.splits import time_split
+from plantcast.plans.event_plan import event_profile
 from plantcast.session import scratch_path, ship_package
 from plantcast.sources.tables import read_table
 
 
+BACKTEST_DATES = [dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10)]
+
+
 def _prepared(spark: SparkSession, base: str, cfg: EM.EventModelConfig = EM.EventModelConfig(threshold=30)):
     """Feature rows with split, fixed threshold 30 unless told otherwise."""
     ship_package(spark)
-    kept, valid, thr, h = EM.feature_table(spark, raw_events(spark, base), catalog(spark, base), cfg)
+    kept, valid, thr, h = EM.feature_table(current(spark, base), catalog(spark, base), cfg)
     split = time_split(valid, spec=cfg.slicing).select("event_id", "split")
     h = h.join(split, "event_id", "left")
     cat_vocab, all_cats, panel_vocab = EM.encoders(h.where(F.col("split") == "train"), catalog(spark, base))
@@ -94,12 +101,32 @@ def local_component_models(spark: SparkSession, base: str) -> DataFrame:
     return table.select("client_id", "component_id", "n_rows", "n_pos", "model")
 
 
+def _failure_run(spark: SparkSession, base: str) -> EM.EventRunResult:
+    ship_package(spark)
+    return EM.run(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "event_bundles"), uuid.uuid4().hex[:12])
+
+
 def event_failure_run(spark: SparkSession, base: str) -> DataFrame:
     """Train per-client models and rank every component (calibrated threshold)."""
+    return _failure_run(spark, base).ranking
+
+
+def event_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """How well each client's failure forest ranks later events it never saw."""
+    res = _failure_run(spark, base)
+    return res.metrics.select("client_id", EM.bundle_id(res.run_id).alias("bundle_id"), "n_test", "positive_rate", "roc_auc", "average_precision")
+
+
+def event_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run the failure analysis and store the tables of its report; one line of
+    headline figures per client."""
+    return write_report(_failure_run(spark, base), event_profile(current(spark, base)))
+
+
+def failure_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What the alerts of past quarters' runs caught in the week after each."""
     ship_package(spark)
-    store = scratch_path(spark, "event_bundles")
-    res = EM.run(spark, raw_events(spark, base), catalog(spark, base), store, uuid.uuid4().hex[:12])
-    return res.ranking
+    return replay(spark, raw_events(spark, base), catalog(spark, base), scratch_path(spark, "backtest"), BACKTEST_DATES)
 
 
 def legacy_event_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -137,6 +164,17 @@ def wear_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     return metrics
 
 
+def wear_bundle_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """What a wear bundle was trained on and how good it is, read from the bundle."""
+    rows = _wear_rows(spark, base)
+    store = scratch_path(spark, "wear_models")
+    try:
+        WM.fit(spark, rows, store)
+    except WM.CannotTrain:
+        return WM.bundle_metadata(spark, [])
+    return WM.bundle_metadata(spark, [store])
+
+
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:
     """Importance of every wear feature in the trained forest, ranked."""
     rows = _wear_rows(spark, base)

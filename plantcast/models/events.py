@@ -75,8 +75,8 @@ def thresholds(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
 
 
 def client_plan(kept: DataFrame, cfg: EventModelConfig) -> DataFrame:
-    """(client_id, strategy, threshold): how each client is trained."""
-    plan = event_run_plan(kept).select("client_id", "strategy", "threshold")
+    """How each client is trained, with the figures that decided it."""
+    plan = event_run_plan(kept)
     return plan if cfg.threshold is None else plan.withColumn("threshold", F.lit(int(cfg.threshold)))
 
 
@@ -271,13 +271,14 @@ class EventRunResult:
     status: DataFrame
     store: str
     run_id: str
+    plan: DataFrame | None = None           # of a training run, as are importances
+    importances: DataFrame | None = None
 
 
-def feature_table(spark: SparkSession, raw: DataFrame, catalog: DataFrame, cfg: EventModelConfig,
-                  thr: DataFrame | None = None):
-    cur = current_events(raw)
-    kept = kept_events(cur)
-    valid = valid_events(cur)
+def feature_table(current: DataFrame, catalog: DataFrame, cfg: EventModelConfig, thr: DataFrame | None = None):
+    """(kept events, valid events, thresholds, history features) of current events."""
+    kept = kept_events(current)
+    valid = valid_events(current)
     thr = thr if thr is not None else thresholds(kept, cfg)
     h = history_features(valid, catalog, thr, cfg)
     return kept, valid, thr, h
@@ -292,8 +293,9 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
         table.write.mode("overwrite").parquet(os.path.join(run_dir, name))
         return spark.read.parquet(os.path.join(run_dir, name))
 
-    strategies = stored(client_plan(kept_events(current_events(raw)), cfg), "strategies")
-    kept, valid, thr, h = feature_table(spark, raw, catalog, cfg, strategies.select("client_id", "threshold"))
+    current = stored(current_events(raw), "current_events")  # versions are compared once
+    strategies = stored(client_plan(kept_events(current), cfg), "strategies")
+    kept, valid, thr, h = feature_table(current, catalog, cfg, strategies.select("client_id", "threshold"))
     split = time_split(valid, cfg.train_share, spec=cfg.slicing).select("event_id", "split")
     h = join_small(h.join(split, "event_id", "left"), strategies.select("client_id", "strategy"), ["client_id"])
     cat_vocab, all_cats, panel_vocab = encoders(h.where(F.col("split") == "train"), catalog)
@@ -311,10 +313,19 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
     pri = priors(train)
     save_bundle(spark, store, plan, cat_vocab, all_cats, panel_vocab, pri, {c: m.path for c, m in forests.items()}, cfg)
 
-    metrics = stored(evaluate(spark, feats.where(F.col("split") == "test"), forests, cfg), "metrics")
-    stored(drop_counts(raw), "dropped")
+    test = feats.where((F.col("split") == "test") & (F.col("strategy") != "HEURISTIC"))
+    metrics = stored(evaluate(spark, test, forests, cfg, plan), "metrics")
+    drivers = [row for client, scorer in forests.items() for row in forest.importances(scorer.model, FEATURES, client)]
+    drivers = stored(forest.rank_importances(
+        spark.createDataFrame(drivers, "client_id string, feature string, importance double"), "client_id"), "importances")
+    stored(drop_counts(current), "dropped")
     ranking = write_ranking(rank_components(spark, kept, feats, forests, plan, local_table, pri, cfg), store, run_id)
-    return EventRunResult(ranking, metrics, stored(job_status(raw, run_id, plan), "job_status"), store, run_id)
+    return EventRunResult(ranking, metrics, stored(job_status(raw, run_id, plan), "job_status"), store, run_id, plan, drivers)
+
+
+def bundle_id(run_id: str):
+    """Column that names the bundle a run saved for a client."""
+    return F.concat_ws("/", F.lit(run_id), "client_id")
 
 
 def write_ranking(ranking: DataFrame, store: str, run_id: str) -> DataFrame:
@@ -323,23 +334,28 @@ def write_ranking(ranking: DataFrame, store: str, run_id: str) -> DataFrame:
     return ranking.sparkSession.read.schema(ranking.schema).parquet(out).select(*RANKING_COLUMNS)
 
 
-def drop_counts(raw: DataFrame) -> DataFrame:
+def drop_counts(current: DataFrame) -> DataFrame:
     """Per client: current events, rows dropped for a missing component or
     start, and rows dropped for a non-positive or missing duration."""
-    cur = current_events(raw, ["client_id", "component_id", "start_ts", "duration_min"])
     placed = F.col("component_id").isNotNull() & F.col("start_ts").isNotNull()
-    return cur.groupBy("client_id").agg(
+    return current.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_current"),
         F.count_if(~placed).alias("n_dropped_unplaced"),
         F.count_if(placed & ~F.coalesce(F.col("duration_min") > 0, F.lit(False))).alias("n_dropped_duration"))
 
 
 def evaluate(spark: SparkSession, test: DataFrame, forests: dict[str, ForestScorer],
-             cfg: EventModelConfig = EventModelConfig()) -> DataFrame:
-    """Held-out ROC-AUC, average precision, n_test and positive rate per client."""
+             cfg: EventModelConfig = EventModelConfig(), plan: DataFrame | None = None) -> DataFrame:
+    """Held-out ROC-AUC, average precision, n_test and positive rate per client.
+
+    With ``plan``, clients whose training labels were all equal count as well:
+    that label is the score of all their events."""
     parts = [scorer.score(test.where(F.col("client_id") == client), FEATURES)
              .select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
              for client, scorer in forests.items()]
+    if plan is not None:
+        constant = plan.where(F.col("only_outcome").isNotNull()).select("client_id", F.col("only_outcome").alias("score"))
+        parts.append(join_small(test, constant, ["client_id"], "inner").select("client_id", "score", F.col("target").alias("label")))
     if not parts:
         return spark.createDataFrame([], "client_id string, n_test long, positive_rate double, roc_auc double, "
                                          "average_precision double")

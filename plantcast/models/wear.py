@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -95,15 +96,47 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
         rf.write().overwrite().save(rf_path)
         gbt = boosting.result()
     models = WearModels(features, q, ForestScorer(spark, rf_path, False, rf), gbt, cfg.threshold)
-    meta = {"feature_cols": features, "vb_threshold": cfg.threshold, "n_train": n_train,
-            "booster": gbt is not None}
-    with open(os.path.join(store, "metadata.json"), "w") as fh:
-        json.dump(meta, fh, indent=1)
     held = predict_raw(spark, models, test)
-    metrics = model_metrics(held, gbt is not None, n_train)
+    model_metrics(held, gbt is not None, n_train).write.mode("overwrite").parquet(os.path.join(store, "metrics"))
+    metrics = spark.read.parquet(os.path.join(store, "metrics"))
+    save_metadata(store, models, split, metrics)
     return models, held, metrics
 
 
+def save_metadata(store: str, m: WearModels, split: DataFrame, metrics: DataFrame) -> None:
+    """Write ``metadata.json``: features, threshold, training and test runs, and
+    held-out errors.  A single run that holds both parts counts as trained on."""
+    parts = split.groupBy("experiment").agg(F.count_if(F.col("split") == "train").alias("train"), F.count("*").alias("n")).collect()  # a row per tool run
+    quality = {r.model: r for r in metrics.collect()}
+    meta = {
+        "bundle_id": uuid.uuid4().hex, "feature_cols": m.features, "vb_threshold": m.threshold, "booster": m.boosting_model is not None,
+        "train_experiments": sorted(r.experiment for r in parts if r.train or len(parts) == 1),
+        "test_experiment": next((r.experiment for r in parts if not r.train and len(parts) > 1), None),
+        "n_train": sum(r.train for r in parts), "n_test": sum(r.n - r.train for r in parts),
+    }
+    for name in ("forest", "boosting"):
+        meta |= {f"{name}_{e}": quality[name][e] if name in quality else None for e in ("rmse", "mae", "r2")}
+    both = meta["boosting_rmse"] is not None and meta["forest_rmse"] is not None
+    meta["best_model"] = "boosting" if both and meta["boosting_rmse"] < meta["forest_rmse"] else "forest"
+    with open(os.path.join(store, "metadata.json"), "w") as fh:
+        json.dump(meta, fh, indent=1)
+
+
+METADATA = ("bundle_id string, feature_cols array<string>, vb_threshold double, train_experiments array<string>, test_experiment string, "
+            "n_train long, n_test long, forest_rmse double, forest_mae double, forest_r2 double, boosting_rmse double, boosting_mae double, "
+            "boosting_r2 double, best_model string")
+
+
+def bundle_metadata(spark: SparkSession, stores: list[str]) -> DataFrame:
+    """One row per saved bundle: what it was trained on and how good it is."""
+    rows = []
+    for store in stores:
+        with open(os.path.join(store, "metadata.json")) as fh:
+            meta = json.load(fh)
+        rows.append([meta[c.split()[0]] for c in METADATA.split(", ")])
+    return spark.createDataFrame(rows, METADATA)
+
+
 def load(spark: SparkSession, store: str) -> WearModels:
     """Load a bundle: forest and scaler are required, booster and metadata optional."""
     rf_path = os.path.join(store, "forest")

@@ -74,3 +74,33 @@ def compare_summary(a: DataFrame, b: DataFrame) -> DataFrame:
     verdict = F.when(F.col("n_high_b") < 0.5 * F.col("n_high_a"), "B_FEWER_ALERTS").otherwise("SIMILAR")
     return both.withColumn("verdict", verdict).select(
         "client_id", "n_high_a", "n_high_b", "n_low_conf_a", "n_low_conf_b", "verdict")
+
+
+def executive_summary(ranking: DataFrame, auc: DataFrame) -> DataFrame:
+    """Per client: components at each risk level, and the quality band of the
+    model's ROC-AUC (``auc``: client_id, roc_auc)."""
+    counts = ranking.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_components"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("n_high"),
+        F.count_if(F.col("risk_level") == "MEDIUM").alias("n_medium"),
+        F.count_if(F.col("risk_level") == "LOW").alias("n_low"))
+    out = counts.join(auc, "client_id", "left")
+    band = (F.when(F.col("roc_auc").isNull(), F.lit(None).cast("string")).when(F.col("roc_auc") >= 0.80, "good")
+            .when(F.col("roc_auc") >= 0.65, "fair").otherwise("low"))
+    return out.withColumn("auc_band", band)
+
+
+def recommendations(ranking: DataFrame, auc: DataFrame) -> DataFrame:
+    """Per client: five most urgent high-risk components, low-confidence count,
+    weak-model flag."""
+    high = ranking.where(F.col("risk_level") == "HIGH")
+    top = top_k_per_group(high, ["client_id"], [F.col("failure_prob").desc(), F.col("component_id")], 5,
+                          salt_col="component_id")
+    lists = top.groupBy("client_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "component_id"))), lambda s: s["component_id"])
+        .alias("top_high"))
+    counts = ranking.groupBy("client_id").agg(F.count_if(F.col("confidence") == "LOW").alias("n_low_confidence"))
+    out = counts.join(lists, "client_id", "left").join(auc, "client_id", "left")
+    return out.select("client_id",
+                      F.coalesce(F.col("top_high"), F.array().cast("array<string>")).alias("top_high"),
+                      "n_low_confidence", (F.col("roc_auc") < 0.65).alias("weak_model"))
