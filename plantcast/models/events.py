@@ -44,6 +44,9 @@ FEATURES = [
 RANKING_COLUMNS = ["client_id", "component_id", "panel", "failure_prob", "uncertainty", "risk_level",
                    "confidence", "model_tier", "n_events"]
 DEFAULT_PRIOR = 0.3
+# Tables written by client hold no file, and so no schema, when no client has a row.
+LOCAL_MODELS = "component_id string, n_rows long, n_pos long, model binary, trained_at timestamp, client_id string"
+PRIORS = "dim string, value string, prior double, n long, client_id string"
 # Strategies under which components get forests of their own.
 LOCAL_STRATEGIES = ["LOCAL", "HYBRID"]
 
@@ -194,7 +197,7 @@ def _read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
     if not os.path.exists(pointer):
         return None
     with open(pointer) as fh:
-        return spark.read.parquet(os.path.join(table, fh.read().strip()))
+        return spark.read.schema(LOCAL_MODELS).parquet(os.path.join(table, fh.read().strip()))
 
 
 def _write_versioned(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -206,7 +209,7 @@ def _write_versioned(spark: SparkSession, df: DataFrame, table: str) -> DataFram
     with open(tmp, "w") as fh:
         fh.write(version)
     os.replace(tmp, os.path.join(table, "_CURRENT"))
-    return spark.read.parquet(os.path.join(table, version))
+    return spark.read.schema(LOCAL_MODELS).parquet(os.path.join(table, version))
 
 
 # ---------------------------------------------------------------- ranking
@@ -415,7 +418,7 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
     kept, feats = _encoded(spark, raw, catalog, store, plan, cfg)
     local_table = _read_versioned(spark, os.path.join(store, "local_models"))
     ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
-                              local_table, spark.read.parquet(os.path.join(store, "priors")), cfg)
+                              local_table, spark.read.schema(PRIORS).parquet(os.path.join(store, "priors")), cfg)
     clients = join_small(raw.select("client_id").distinct(), plan.select("client_id", F.lit(True).alias("_b")), ["client_id"])
     status = clients.select(F.lit(run_id).alias("run_id"), "client_id",
                             F.when(F.col("_b"), "SUCCESS").otherwise("ERROR").alias("status"),
@@ -462,6 +465,6 @@ def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, ca
                             ["client_id"], "left_semi")
     local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg), os.path.join(store, "local_models"))
     ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
-                              local_table, spark.read.parquet(os.path.join(store, "priors")), cfg)
+                              local_table, spark.read.schema(PRIORS).parquet(os.path.join(store, "priors")), cfg)
     return EventRunResult(write_ranking(ranking, store, run_id), spark.createDataFrame([], "client_id string"),
                           job_status(history_raw, run_id, plan), store, run_id)

@@ -121,6 +121,36 @@ def test_event_run_tiers_and_reload(spark, tmp_path):
     assert all(abs(again[k] - rank[k].failure_prob) < 1e-9 for k in rank)
 
 
+def test_report_of_a_run_without_models(spark, tmp_path):
+    """A log too thin to train is ranked by counts, reported, and scored again;
+    a later run leaves the tables of the first one."""
+    import datetime as dt
+
+    from plantcast.models import events as EM
+    from plantcast.models.backtest import known_at
+    from plantcast.models.event_report import write_report
+    from plantcast.operators.current import current_events
+    from plantcast.plans.event_plan import event_profile
+
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    schema = ("event_id long, client_id string, component_id string, panel string, start_ts timestamp, end_ts timestamp, "
+              "duration_min double, log_text string, ingest_ts timestamp")
+    rows = [(i, "a", f"M{i % 3}", "L1", at(1 + i), None, 10.0 * i, "jam", at(2 + i)) for i in range(8)]
+    raw = spark.createDataFrame([*rows, (0, "a", "M0", "L1", at(1), None, 99.0, "jam", at(20))], schema)
+    assert {(r.event_id, r.duration_min) for r in known_at(raw, at(5)).collect()} == {(0, 0.0), (1, 10.0), (2, 20.0)}
+
+    cat = spark.createDataFrame([("jam", "MECHANICAL", None)], "log_text string, category string, note string")
+    store, sheets = str(tmp_path / "store"), []
+    for run_id in ("r1", "r2"):
+        res = EM.run(spark, raw, cat, store, run_id)
+        sheets += write_report(res, event_profile(current_events(raw))).collect()
+    assert [(s.run_id, s.strategy, s.n_components, s.n_high, s.roc_auc) for s in sheets] == [("r1", "HEURISTIC", 3, 3, None), ("r2", "HEURISTIC", 3, 3, None)]
+    top = spark.read.parquet(f"{store}/reports/top_components")
+    assert {(r.run_id, r.n) for r in top.groupBy("run_id").agg(F.count("*").alias("n")).collect()} == {("r1", 3), ("r2", 3)}
+    assert spark.read.parquet(f"{store}/reports/warnings").where("run_id = 'r1'").count() == 3
+    assert EM.score(spark, raw, cat, store, "r3").ranking.count() == 3
+
+
 def test_importances_ranked_per_client(spark):
     rows = [("a", "x", 0.25), ("a", "y", 0.5), ("a", "z", 0.25), ("b", "x", 0.0), ("b", "y", 0.0)]
     table = spark.createDataFrame(rows, "client_id string, feature string, importance double")
