@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ def replay(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str,
     Each run sees only what was known at its date; the faults that followed are
     taken from the whole log.  A client without events before a date has no row."""
     truth = kept_events(current_events(raw)).select("client_id", "component_id", "start_ts", "duration_min")
-    out = None
-    for date in dates:
+
+    def at_date(date: dt.datetime) -> DataFrame:
         at = F.lit(date.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
         name = date.strftime("%Y%m%d")
         run = EM.run(spark, known_at(raw, at), catalog, os.path.join(store, name), name, cfg)
@@ -39,8 +41,9 @@ def replay(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str,
         counts = run.ranking.join(failed, ["client_id", "component_id"], "left").groupBy("client_id").agg(
             F.count("*").alias("n_components"), F.count("failed").alias("n_failed"),
             F.count_if(alert).alias("n_alerts"), F.count_if(alert & F.col("failed").isNotNull()).alias("n_hits"))
-        rows = join_small(counts, limits, ["client_id"]).select(
+        return join_small(counts, limits, ["client_id"]).select(
             "client_id", at.alias("cutoff"), "threshold", "n_components", "n_failed", "n_alerts", "n_hits",
             F.try_divide("n_hits", "n_alerts").alias("precision"), F.try_divide("n_hits", "n_failed").alias("recall"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+
+    with ThreadPoolExecutor(max_workers=max(1, len(dates))) as pool:
+        return reduce(DataFrame.unionByName, pool.map(at_date, dates))
