@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantcast.models import trees
 from plantcast.operators.joins import attach_params
 
 FEATURES_VEC = "_features"
@@ -43,8 +39,6 @@ class BoostingParams:
     feature_share: float = 0.8
     min_instances_per_node: int = 3
     seed: int = 42
-    # A fit takes at most about this many rows.
-    max_fit_rows: int = 50_000
 
 
 # Training rows per partition: tree learners run several jobs per tree level,
@@ -98,40 +92,23 @@ def fit_regressor(train: DataFrame, features: list[str], p: ForestParams = WEAR_
     return rf.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
 
 
-def feature_array(features: list[str]) -> Column:
-    """Numeric columns as one array (nulls as 0)."""
-    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
-
-
 def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = BoostingParams(), label: str = "vb",
-                 n_rows: int | None = None) -> DataFrame:
-    """One row ``(model binary)``: a boosted ensemble fitted in one task.
-
-    Boosting is sequential and a round on measured passes takes milliseconds,
-    far less than a Spark job.  At most about ``p.max_fit_rows`` rows go into the
-    fit, chosen by a hash of their features."""
-    n_rows = train.count() if n_rows is None else n_rows
-    rows = train.select(feature_array(features).alias("x"), F.col(label).cast("double").alias("y"))
-    buckets = 1 << 30
-    rows = rows.where(F.pmod(F.xxhash64("x"), F.lit(buckets)) < F.lit(buckets * p.max_fit_rows / max(n_rows, 1)))
-    growth = trees.Growth(p.max_depth, p.min_instances_per_node, max(1, int(p.feature_share * len(features))))
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches))
-        model = trees.fit_boosting(np.stack(pdf["x"]), pdf["y"].to_numpy(), p.max_iter, p.step_size, p.subsampling_rate,
-                                   growth, seed=p.seed)
-        yield pd.DataFrame({"model": [model.to_bytes()]})
-
-    return rows.repartition(1).sortWithinPartitions("x", "y").mapInPandas(fit, "model binary")
-
-
-def boosted(model: bytes, features: list[str]) -> Column:
-    """Prediction of a boosted ensemble."""
-    @F.pandas_udf("double")
-    def predict(x: pd.Series) -> pd.Series:
-        return pd.Series(trees.Trees.from_bytes(model).scores(np.stack(x)).sum(axis=1))
-
-    return predict(feature_array(features))
+                 n_rows: int | None = None) -> GBTRegressionModel:
+    """Boosted trees over all rows.  Each round runs a few Spark jobs, so
+    ``train`` should be a stored table."""
+    data = assemble(train, features)
+    # Spark's trees fit twice the residual (the gradient of the squared error), hence half the step
+    gbt = GBTRegressor(
+        featuresCol=FEATURES_VEC, labelCol=label, maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size / 2,
+        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=str(p.feature_share),
+        minInstancesPerNode=p.min_instances_per_node, seed=p.seed, checkpointInterval=50)
+    return gbt.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
+
+
+def boosted(model: GBTRegressionModel, df: DataFrame, features: list[str], out: str) -> DataFrame:
+    """``df`` with the prediction of a boosted ensemble as column ``out``."""
+    model = model.copy().setFeaturesCol(FEATURES_VEC).setPredictionCol(out)
+    return model.transform(assemble(df, features)).drop(FEATURES_VEC)
 
 
 def importances(model, features: list[str], name: str) -> list[tuple[str, str, float]]:

@@ -1,7 +1,7 @@
 """Small tree ensembles trained inside one task, on binned features.
 
-The learners here fit histories that are small by nature (one component's
-faults, measured tool passes), of which Spark trains many at a time.  All trees
+The learner here fits histories that are small by nature (one component's
+faults), of which Spark trains many at a time.  All trees
 of a forest grow together, one level at a time: a level costs a few histogram
 sums over its rows, whatever the number of nodes.  Splits minimise the weighted
 squared error, which for 0/1 labels ranks splits as the Gini impurity does.
@@ -174,22 +174,3 @@ def fit_forest(X: np.ndarray, y: np.ndarray, w: np.ndarray, n_trees: int, g: Gro
         n = drawn[tree, row].astype(float)
         parts.append(grow(data, tree, row, n, n * w[row], y[row], k, g, rng))
     return join_trees(parts)
-
-
-def fit_boosting(X: np.ndarray, y: np.ndarray, rounds: int, step: float, row_share: float, g: Growth,
-                 max_bins: int = 32, seed: int = 42) -> Trees:
-    """Squared-error boosting.  The prediction is the sum of the trees' values:
-    the first is the mean label, every other one corrects what is left."""
-    rng = np.random.default_rng(seed)
-    data = Binned(X, max_bins)
-    mean = float(y.mean())
-    parts = [Trees(np.array([-1], np.int32), np.zeros(1), np.array([-1]), np.array([mean]), np.zeros(1, int))]
-    left = y - mean
-    for _ in range(rounds):
-        row = np.flatnonzero(rng.random(len(y)) < row_share)
-        n = np.ones(len(row))
-        t = grow(data, np.zeros(len(row), int), row, n, n, left[row], 1, g, rng)
-        t = Trees(t.feature, t.threshold, t.child, t.value * step, t.roots)
-        left = left - t.scores(data.X)[:, 0]
-        parts.append(t)
-    return join_trees(parts)

@@ -9,6 +9,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ class WearModels:
     features: list[str]
     quartiles: DataFrame
     forest: ForestScorer
-    boosting_model: bytes | None
+    boosting_model: GBTRegressionModel | None
     threshold: float
 
 
@@ -79,15 +80,18 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     q = W.quartiles(train, features)
     q.write.mode("overwrite").parquet(os.path.join(store, "scaler"))
     q = spark.read.parquet(os.path.join(store, "scaler"))
-    train_s = W.scale_wide(train, q, features)
-    n_train = train.count()
+    train_path = os.path.join(store, "train")
+    W.scale_wide(train, q, features).select("vb", *features).write.mode("overwrite").parquet(train_path)
+    train_s = spark.read.parquet(train_path)
+    n_train = train_s.count()
     booster = os.path.join(store, "booster")
 
-    def fit_booster() -> bytes | None:
+    def fit_booster() -> GBTRegressionModel | None:
         if not cfg.use_boosting or n_train < cfg.min_boost_rows:
             return None
-        forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train).write.mode("overwrite").parquet(booster)
-        return spark.read.parquet(booster).first()["model"]
+        model = forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train)
+        model.write().overwrite().save(booster)
+        return model
 
     with ThreadPoolExecutor(max_workers=1) as pool:
         boosting = pool.submit(fit_booster)
@@ -150,7 +154,7 @@ def load(spark: SparkSession, store: str) -> WearModels:
     q = spark.read.parquet(scaler)
     features = meta.get("feature_cols") or [r[0] for r in q.select("feature").collect()]
     booster = os.path.join(store, "booster")
-    gbt = spark.read.parquet(booster).first()["model"] if meta.get("booster", os.path.exists(booster)) else None
+    gbt = GBTRegressionModel.load(booster) if meta.get("booster", os.path.exists(booster)) else None
     return WearModels(features, q, ForestScorer(spark, rf_path, False), gbt, float(meta.get("vb_threshold", W.WEAR_THRESHOLD)))
 
 
@@ -162,7 +166,7 @@ def predict_raw(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFram
     scaled = W.scale_wide(rows, m.quartiles, m.features)
     out = m.forest.score(scaled, m.features).withColumnsRenamed({"_mean": "_rf", "_std": "_rf_std"})
     if m.boosting_model is not None:
-        out = out.withColumn("_gbt", forest.boosted(m.boosting_model, m.features))
+        out = forest.boosted(m.boosting_model, out, m.features, "_gbt")
     return out
 
 

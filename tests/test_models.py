@@ -59,11 +59,20 @@ def test_boosting_fits_and_is_stored(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, vb double")
     params = forest.BoostingParams(max_iter=150, max_depth=4, step_size=0.1)
     train, test = df.limit(450), spark.createDataFrame(rows[450:], df.schema)
-    model = forest.fit_boosting(train, ["a", "b", "c"], params).first()["model"]
-    err = test.select(F.avg((forest.boosted(model, ["a", "b", "c"]) - F.col("vb")) ** 2)).first()[0]
+    model = forest.fit_boosting(train, ["a", "b", "c"], params)
+    err = forest.boosted(model, test, ["a", "b", "c"], "p").select(F.avg((F.col("p") - F.col("vb")) ** 2)).first()[0]
     assert err < 0.1 * y[450:].var()
 
 
+def test_boosting_learns_from_every_row(spark):
+    """Large groups of equal passes all count, however many rows there are."""
+    rows = spark.range(200_000).select((F.col("id") % 8).cast("double").alias("a"), (F.col("id") % 8 % 3).cast("double").alias("vb"))
+    params = forest.BoostingParams(max_iter=3, max_depth=4, step_size=1.0, subsampling_rate=1.0, feature_share=1.0)
+    model = forest.fit_boosting(rows, ["a"], params)
+    found = forest.boosted(model, rows.distinct(), ["a"], "p").collect()
+    assert len(found) == 8 and all(abs(r.p - r.vb) < 1e-6 for r in found)
+
+
 def test_tree_ensemble_splits_exactly():
     """A tree over few distinct values finds the split a full search finds."""
     X = np.array([[0.0, 5.0], [1.0, 5.0], [2.0, 7.0], [3.0, 7.0], [4.0, 5.0], [5.0, 5.0]])
