@@ -113,8 +113,9 @@ def render(turns: list[tuple[str, str]]) -> str:
 
 
 def fit_roles(labelled: DataFrame, sample: int = 2000) -> RoleModel:
-    """A model from about ``sample`` rows of ``text`` and ``roles`` and never more, picked by hash."""
-    known = labelled.filter("text IS NOT NULL")
+    """A model from about ``sample`` rows of ``text`` and ``roles`` and never more, picked by hash.
+    Transcripts with a line of unknown role (null) teach nothing."""
+    known = labelled.filter("text IS NOT NULL AND forall(roles, r -> r IS NOT NULL)")
     share = sample / max(sample, known.count())
     picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= share * (1 << 20)).limit(sample)
     return RoleModel((r.text, r.roles) for r in picked.select("text", "roles").collect())
