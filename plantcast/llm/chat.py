@@ -33,9 +33,16 @@ NAMES = {
 FEATURES = {"marker": 6, "after_blank": 2, "length": 4, "end": 3}
 
 
-def line_features(lines: list[str]) -> tuple[np.ndarray, list[str]]:
-    """FEATURES of each line, and the lines without their markers."""
-    out, bare, first, blank = [], [], None, True
+def first_name(text: str | None) -> str | None:
+    """The first name in a speaker marker that does not tell a role."""
+    names = (found[1].strip().lower() for line in (text or "").split("\n") if (found := MARKER.match(line)))
+    return next((name for name in names if name not in NAMES), None)
+
+
+def line_features(lines: list[str], first: str | None = None) -> tuple[np.ndarray, list[str]]:
+    """FEATURES of each line, and the lines without their markers.  ``first`` is
+    the first unknown name of the conversation, if earlier lines have one."""
+    out, bare, blank = [], [], True
     for line in lines:
         found = MARKER.match(line)
         name = found[1].strip().lower() if found else None
@@ -57,14 +64,15 @@ def line_features(lines: list[str]) -> tuple[np.ndarray, list[str]]:
 class RoleModel:
     """Log-probabilities of first states, next states and line features."""
 
-    def __init__(self, labelled: Iterable[tuple[str, list[str]]], prior: float = 0.5):
+    def __init__(self, labelled: Iterable[tuple], prior: float = 0.5):
         """``labelled``: a transcript and the role of each turn's lines, as
-        ``role`` at the first line of a turn and ``+role`` at the others."""
+        ``role`` at the first line of a turn and ``+role`` at the others, and
+        the first unknown name of the conversation, if it is known."""
         start, move = np.full(STATES, prior), np.full((STATES, STATES), prior)
         seen = [np.full((STATES, size), prior) for size in FEATURES.values()]
-        for text, roles in labelled:
+        for text, roles, *first in labelled:
             states = [2 * ROLES.index(r.lstrip("+")) + r.startswith("+") for r in roles]
-            features, _ = line_features(text.split("\n"))
+            features, _ = line_features(text.split("\n"), *first)
             if not states:
                 continue
             start[states[0]] += 1
@@ -94,11 +102,11 @@ class RoleModel:
             path.append(int(back[t][path[-1]]))
         return np.array(path[::-1])
 
-    def turns(self, text: str | None) -> list[tuple[str, str]]:
+    def turns(self, text: str | None, first: str | None = None) -> list[tuple[str, str]]:
         """Role and text of each turn; none for null and blank transcripts."""
         if not text or not text.strip():
             return []
-        features, lines = line_features(text.split("\n"))
+        features, lines = line_features(text.split("\n"), first)
         out: list[tuple[str, list[str]]] = []
         for state, line in zip(self.roles(features), lines):
             if state % 2 == 0:
@@ -112,26 +120,40 @@ def render(turns: list[tuple[str, str]]) -> str:
     return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
 
 
+def with_first_names(parts: DataFrame, id_col: str, part_col: str, text_col: str = "text") -> DataFrame:
+    """Parts of conversations with ``first_name``, the first unknown name of the
+    whole conversation, so that a speaker counts the same in all its parts."""
+    ship_package(parts.sparkSession)
+
+    @F.pandas_udf("string")
+    def name(text: pd.Series) -> pd.Series:
+        return text.map(first_name).astype(object)
+
+    named = parts.select(F.col(id_col).alias("_id"), F.col(part_col).alias("_part"), name(text_col).alias("_name"))
+    firsts = named.groupBy("_id").agg(F.min_by("_name", F.when(F.col("_name").isNotNull(), F.col("_part"))).alias("first_name"))
+    return parts.join(firsts.filter("first_name IS NOT NULL"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
 def fit_roles(labelled: DataFrame, sample: int = 2000) -> RoleModel:
-    """A model from about ``sample`` rows of ``text`` and ``roles`` and never more, picked by hash.
+    """A model from about ``sample`` rows of ``text``, ``roles`` and, if there, ``first_name``, and never more, picked by hash.
     Transcripts with a line of unknown role (null) teach nothing."""
     known = labelled.filter("text IS NOT NULL AND forall(roles, r -> r IS NOT NULL)")
     share = sample / max(sample, known.count())
     picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= share * (1 << 20)).limit(sample)
-    return RoleModel((r.text, r.roles) for r in picked.select("text", "roles").collect())
+    return RoleModel(picked.select("text", "roles", *(c for c in picked.columns if c == "first_name")).collect())
 
 
-def format_transcripts(transcripts: DataFrame, model: RoleModel, text_col: str = "text") -> DataFrame:
+def format_transcripts(transcripts: DataFrame, model: RoleModel, text_col: str = "text", first_col: str | None = None) -> DataFrame:
     """Transcripts with ``turns`` (role and text) and ``formatted``, instead of
-    their text.  Null and blank transcripts have no turns and an empty format."""
+    their text and ``first_col``, the first unknown name of the conversation.  Null and blank transcripts have no turns and an empty format."""
     ship_package(transcripts.sparkSession)
-    kept = [c for c in transcripts.columns if c not in (text_col, "turns", "formatted")]
+    kept = [c for c in transcripts.columns if c not in (text_col, first_col, "turns", "formatted")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            turns = [model.turns(t) for t in batch.pop("_text")]
+            turns = [model.turns(t, first) for t, first in zip(batch.pop("_text"), batch.pop("_first"))]
             yield batch.assign(turns=[[{"role": r, "text": t} for r, t in x] for x in turns], formatted=[render(x) for x in turns])
 
-    rows = transcripts.select(*kept, F.col(text_col).alias("_text"))
-    schema = "".join(f"`{c}` {t}, " for c, t in rows.dtypes if c != "_text")
+    rows = transcripts.select(*kept, F.col(text_col).alias("_text"), (F.col(first_col) if first_col else F.lit(None).cast("string")).alias("_first"))
+    schema = "".join(f"`{c}` {t}, " for c, t in rows.dtypes if c not in ("_text", "_first"))
     return rows.mapInPandas(parse, f"{schema}turns array<struct<role:string,text:string>>, formatted string")
