@@ -54,7 +54,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 def sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token pieces with their places in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer, size=2048), packing.Capacity(tokens=2048))
+    return packing.pack(packing.token_pieces(docs, tokenizer, size=2048), packing.Capacity.full(2048))
 
 
 STAGES = [

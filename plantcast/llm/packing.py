@@ -33,6 +33,12 @@ class Capacity:
     documents: int | None = None
     attention: int | None = None
 
+    @classmethod
+    def full(cls, tokens: int) -> Capacity:
+        """Limits of documents and attention that no ``tokens`` tokens exceed: they
+        help to choose a sequence and keep nothing out."""
+        return cls(tokens, tokens, tokens**2)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``size`` tokens of each document, ``end_id`` after its

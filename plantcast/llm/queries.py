@@ -63,7 +63,7 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(_read(spark, base_dir, "documents"), _vocabulary("word_bpe_49k.json"), size=2048)
-    return packing.pack(pieces, packing.Capacity(tokens=2048))
+    return packing.pack(pieces, packing.Capacity.full(2048))
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -159,3 +159,17 @@ def test_a_missing_segment_is_an_error(spark):
     rows = [("a", "response", None, None, 1, None, b"x"), ("a", "continuation", None, None, 3, 3, b"z")]
     with pytest.raises(Exception, match="segments are missing"):
         warc.assemble(spark.createDataFrame(rows, warc.RECORD)).collect()
+
+
+def test_documents_and_attention_choose_the_sequence(monkeypatch):
+    """Ready-made packing weighs all three kinds of room, and only tokens bind."""
+    from unittest.mock import MagicMock
+
+    import corpus_pipeline
+    from plantcast.llm import queries
+
+    monkeypatch.setenv("TOKENIZER_DIR", "none")
+    monkeypatch.setattr(packing, "token_pieces", MagicMock())
+    monkeypatch.setattr(packing, "pack", lambda pieces, capacity: capacity)
+    for used in (queries.packed_sequences(MagicMock(), "none"), corpus_pipeline.sequences(None, None, "none")):
+        assert (used.tokens, used.documents, used.attention) == (2048, 2048, 2048**2)
