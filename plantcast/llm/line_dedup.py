@@ -1,10 +1,9 @@
 """Line dedup: drop lines that many documents share.
 
-Line hashes are range-partitioned and sorted by document and position, so
-the occurrences of one line follow each other, and a very common line is
-spread over several tasks.  Each sorted run gives the first position of the
-line in a document; small sums over the runs give the number of documents and
-the first occurrence of all.  The result for a document is a bitmap with one
+Line hashes are range-partitioned by line and document, so a very common line
+is spread over several tasks.  A hash aggregate gives the first position of
+each line in a document; small sums over these give the number of documents
+and the first occurrence of all.  The result for a document is a bitmap with one
 bit for each line, 1 for kept, in 64-bit words; texts are not moved to make it.
 """
 
@@ -45,8 +44,8 @@ def keep_bitmaps(
         "_id", "_d1", "_d2", "_pos",
         F.when(long_enough, k1).otherwise(F.xxhash64("_d1", "_pos")).alias("_k1"), F.when(long_enough, k2).alias("_k2"),
     )
-    in_order = each.filter("_k2 IS NOT NULL").repartitionByRange("_k1", "_k2", "_id", "_d1", "_d2").sortWithinPartitions("_k1", "_k2", "_id", "_d1", "_d2", "_pos")
-    firsts = in_order.groupBy("_k1", "_k2", "_id", "_d1", "_d2").agg(F.min("_pos").alias("_pos"))
+    spread = each.filter("_k2 IS NOT NULL").repartitionByRange("_k1", "_k2", "_id", "_d1", "_d2")
+    firsts = spread.groupBy("_k1", "_k2", "_id", "_d1", "_d2").agg(F.min("_pos").alias("_pos"))
     common = (
         firsts.groupBy("_k1", "_k2")
         .agg(F.count("*").alias("n"), F.min(F.struct("_id", "_d1", "_d2", "_pos")).alias("_first"))
