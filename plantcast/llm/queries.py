@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.llm import decontaminate, fertility, language, line_dedup, packing, repeats, simhash, url_filter, warc
+from plantcast.llm import (
+    clustering, decontaminate, fertility, language, line_dedup, neighbours, packing, prefix_trie, repeats, simhash, url_filter, warc,
+)
 from plantcast.llm.storage import shared_path
 
 URL_RULES = [
@@ -79,3 +81,22 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that occur before."""
     return repeats.document_repeats(_read(spark, base_dir, "documents"), length=100)
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings in eight clusters, after ten moves of the centroids."""
+    return clustering.clusters(_read(spark, base_dir, "embeddings"), k=8, size=64, rounds=10)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings for every twentieth id."""
+    return neighbours.nearest(_read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, relax=1.25)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every sequence of first turns: who begins with it, what follows, and the
+    text that storing it once would save."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = nodes.join(prefix_trie.end_digests(ends), "node", "left")
+    return digests.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                          F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
