@@ -7,6 +7,7 @@ return an :class:`~plantcast.plans.status.Outcome` with a stable code.
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -20,7 +21,9 @@ from plantcast.plans.config import RunConfig
 from plantcast.session import ensure_utc, ship_package
 from plantcast.sources import canonical
 from plantcast.sources.exports import EVENT_HINTS, FEATURE_SUFFIXES, RAW_CHANNELS, WEAR_TARGET_HINTS
-from plantcast.sources.signal_files import validate_feature_table
+from plantcast.operators.signals import limit_arrow_batch, pass_feature_table
+from plantcast.operators.wear import wear_from_flutes
+from plantcast.sources.signal_files import is_run_tree, read_run_tree, validate_feature_table
 
 EVENTS, WEAR, UNKNOWN = "EVENTS", "WEAR", "UNKNOWN"
 
@@ -75,31 +78,58 @@ def _events(spark, df, client_id, column_map) -> tuple[DataFrame, list[str]]:
     return res.df, res.warnings
 
 
-def _wear_passes(df: DataFrame) -> tuple[DataFrame, list[str]]:
+def _source(spark: SparkSession, source) -> tuple[DataFrame, DataFrame | None, list[str]]:
+    """(rows, wear per pass, warnings); only folder trees of tool runs bring their wear along."""
+    if isinstance(source, str) and is_run_tree(spark, source):
+        tree = read_run_tree(spark, source)
+        return tree.signals, tree.wear, tree.warnings
+    df, warnings = canonical.read_source(spark, source)
+    return df, None, warnings
+
+
+def _wear_passes(df: DataFrame, wear: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """Features per pass, with its wear ``vb`` where that is known.  ``wear`` holds
+    the readings of raw signals: flutes, or ``vb`` by ``experiment`` and ``cut``."""
     if all(ch in df.columns for ch in RAW_CHANNELS):
-        from plantcast.operators.signals import pass_feature_table
-        return pass_feature_table(df), []
+        limit_arrow_batch(df.sparkSession)
+        passes = pass_feature_table(df)
+        if wear is None:
+            return passes, ["no wear readings: the passes can be scored, not trained"]
+        wear = wear if "vb" in wear.columns else wear_from_flutes(wear)
+        return passes.join(wear.select("experiment", "cut", "vb"), ["experiment", "cut"], "left"), []
     out, warnings = validate_feature_table(df)
     if out is None:
         raise SchemaInvalid("; ".join(warnings))
     return out, warnings
 
 
+def _stored(spark: SparkSession, passes: DataFrame, store: str, run_id: str) -> DataFrame:
+    """Features of raw signals are costly, and training reads them several times."""
+    path = os.path.join(store, "_runs", run_id, "pass_features")
+    passes.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, source, store: str, client_id: str | None = None, column_map: dict | None = None,
-        domain: str | None = None, config: dict | None = None, catalog: DataFrame | None = None) -> RunResult:
+        domain: str | None = None, config: dict | None = None, catalog: DataFrame | None = None,
+        wear: DataFrame | None = None) -> RunResult:
     """Train on ``source`` and report.  Inputs that match no domain are
-    treated as event logs, with a warning."""
+    treated as event logs, with a warning.
+
+    ``source`` may be a folder tree of tool runs, which is known by its wear
+    files.  Raw signals in a table need their readings in ``wear``."""
     ensure_utc(spark)
     ship_package(spark)
     cfg = RunConfig.from_dict(config or {})
-    df, warnings = canonical.read_source(spark, source)
+    df, found, warnings = _source(spark, source)
     dom = domain or detect_domain(df.columns)
     if dom == UNKNOWN:
         warnings.append("domain not recognised from the columns; treated as an event log")
         dom = EVENTS
     run_id = uuid.uuid4().hex[:12]
     if dom == WEAR:
-        passes, more = _wear_passes(df)
+        passes, more = _wear_passes(df, wear if wear is not None else found)
+        passes = _stored(spark, passes, store, run_id)
         models, _held, metrics = WM.fit(spark, passes, store, WM.WearConfig(threshold=cfg.wear_threshold, seed=cfg.seed))
         return RunResult(WEAR, run_id, store, predictions=WM.predict(spark, models, passes), metrics=metrics,
                          warnings=warnings + more)
@@ -117,10 +147,10 @@ def predict_only(spark: SparkSession, source, store: str, domain: str, client_id
     ensure_utc(spark)
     ship_package(spark)
     cfg = RunConfig.from_dict(config or {})
-    df, warnings = canonical.read_source(spark, source)
+    df, found, warnings = _source(spark, source)
     run_id = uuid.uuid4().hex[:12]
     if domain == WEAR:
-        passes, more = _wear_passes(df)
+        passes, more = _wear_passes(df, found)
         try:
             models = WM.load(spark, store)
         except FileNotFoundError as exc:
