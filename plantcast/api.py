@@ -158,6 +158,7 @@ def predict_only(spark: SparkSession, source, store: str, domain: str, client_id
         return RunResult(WEAR, run_id, store, predictions=WM.predict(spark, models, passes), warnings=warnings + more)
     if domain != EVENTS:
         raise UnknownDomain(f"domain must be {EVENTS} or {WEAR}, got {domain!r}")
+    EM.load_bundle(spark, store)  # raises where no client has one
     events, more = _events(spark, df, client_id, column_map)
     res = EM.score(spark, events, catalog if catalog is not None else _empty_catalog(spark), store, run_id,
                    _event_config(cfg))

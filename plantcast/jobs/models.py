@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantcast.jobs.common import catalog, current, raw_events
+from plantcast.jobs.common import catalog, current, kept, raw_events, valid
+from plantcast.jobs.events import event_feature_table
 from plantcast.models import events as EM
-from plantcast.models import forest
 from plantcast.models import wear as WM
 from plantcast.models.backtest import replay
 from plantcast.models.event_report import write_report
@@ -30,72 +30,49 @@ from plantcast.sources.tables import read_table
 BACKTEST_DATES = [dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10)]
 
 
-def _prepared(spark: SparkSession, base: str, cfg: EM.EventModelConfig = EM.EventModelConfig(threshold=30)):
-    """Feature rows with split, fixed threshold 30 unless told otherwise."""
+def _prepared(spark: SparkSession, base: str) -> tuple[DataFrame, str, EM.EventModelConfig]:
+    """(stored feature table with each event's split, store, settings)."""
     ship_package(spark)
-    kept, valid, thr, h = EM.feature_table(current(spark, base), catalog(spark, base), cfg)
-    split = time_split(valid, spec=cfg.slicing).select("event_id", "split")
-    h = h.join(split, "event_id", "left")
-    cat_vocab, all_cats, panel_vocab = EM.encoders(h.where(F.col("split") == "train"), catalog(spark, base))
-    feats = EM.encode(h, cat_vocab, all_cats, panel_vocab)
+    cfg = EM.EventModelConfig(threshold=30)
     store = scratch_path(spark, "event_models")
     path = os.path.join(store, "features")
-    feats.write.mode("overwrite").parquet(path)
-    return kept, spark.read.parquet(path), store, cfg
+    split = time_split(valid(spark, base, ["client_id", "start_ts"])).select("event_id", "split")
+    event_feature_table(spark, base).join(split, "event_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), store, cfg
+
+
+def _scored(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*columns, F.col("_mean").alias("failure_prob"), F.col("_std").alias("uncertainty"))
 
 
 def global_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Class-balanced forest per client; held-out events with probability and spread."""
-    kept, feats, store, cfg = _prepared(spark, base)
-    train = feats.where(F.col("split") == "train")
+    feats, store, cfg = _prepared(spark, base)
     test = feats.where(F.col("split") == "test")
-    forests = EM.fit_global_models(spark, train, store, cfg)
+    forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
     EM.evaluate(spark, test, forests, cfg).write.parquet(os.path.join(store, "metrics"))
-    parts = []
-    for client, scorer in forests.items():
-        rows = scorer.score(test.where(F.col("client_id") == client), EM.FEATURES)
-        parts.append(rows.select("event_id", "client_id", "target", F.col("_mean").alias("failure_prob"),
-                                 F.col("_std").alias("uncertainty")))
-    if not parts:
-        return spark.createDataFrame([], "event_id long, client_id string, target int, failure_prob double, "
-                                         "uncertainty double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _scored(EM.forest_scores(test, forests), "event_id", "client_id", "target")
 
 
 def event_feature_importances(spark: SparkSession, base: str) -> DataFrame:
     """What drives each client's failure forest: its features by importance."""
-    kept, feats, store, cfg = _prepared(spark, base)
-    forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
-    rows = [row for client, scorer in forests.items() for row in forest.importances(scorer.model, EM.FEATURES, client)]
-    return forest.rank_importances(spark.createDataFrame(rows, "client_id string, feature string, importance double"), "client_id")
+    feats, store, cfg = _prepared(spark, base)
+    return EM.feature_importances(EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg))
 
 
 def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
     """Per component: mean and spread of the global forest's per-tree scores
     on its latest valid event."""
-    kept, feats, store, cfg = _prepared(spark, base)
+    feats, store, cfg = _prepared(spark, base)
     forests = EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg)
-    latest = EM.latest_rows(feats)
-    parts = []
-    for client, scorer in forests.items():
-        rows = scorer.score(latest.where(F.col("client_id") == client), EM.FEATURES)
-        parts.append(rows.select("client_id", "component_id", F.col("_mean").alias("failure_prob"),
-                                 F.col("_std").alias("uncertainty")))
-    if not parts:
-        return spark.createDataFrame([], "client_id string, component_id string, failure_prob double, "
-                                         "uncertainty double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    row = F.struct("event_id", *EM.FEATURES)
+    latest = feats.groupBy("client_id", "component_id").agg(F.max_by(row, F.struct("start_ts", "event_id")).alias("l"))
+    return _scored(EM.forest_scores(latest.select("client_id", "component_id", "l.*"), forests), "client_id", "component_id")
 
 
 def local_component_models(spark: SparkSession, base: str) -> DataFrame:
     """One small forest per eligible component, upserted into the model table."""
-    kept, feats, store, cfg = _prepared(spark, base)
+    feats, store, cfg = _prepared(spark, base)
     new = EM.fit_local_models(feats.where(F.col("split") == "train"), cfg)
     table = EM.upsert_local_models(spark, new, os.path.join(store, "local_models"))
     return table.select("client_id", "component_id", "n_rows", "n_pos", "model")
@@ -139,8 +116,8 @@ def legacy_event_ranking(spark: SparkSession, base: str) -> DataFrame:
 def hyperparameter_search(spark: SparkSession, base: str) -> DataFrame:
     """Random search with 3-fold cross-validation for rich clients (>= 200 rows)."""
     from plantcast.models.tuning import random_search
-    kept, feats, store, cfg = _prepared(spark, base)
-    return random_search(spark, feats, kept)
+    feats, store, cfg = _prepared(spark, base)
+    return random_search(spark, feats, kept(spark, base))
 
 
 def text_embedding_pca(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A plan gives every client its strategy.  Clients with too little data are ranked
 by event counts.  For the others there is a class-balanced global forest
-(``pyspark.ml``, distributed), per-component local forests where the strategy
+(all clients are trained in one job), per-component local forests where the strategy
 asks for them and a component has enough two-class history (grouped
 ``applyInPandas``), and category/panel priors for components with too few
 events.  The ranking scores the latest valid event of every component with its
@@ -19,10 +19,10 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantcast.functions.scalars import calendar_columns, event_confidence, risk_level
-from plantcast.models import forest, local
-from plantcast.models.scoring import ForestScorer
+from plantcast.models import ensembles, forest, local
 from plantcast.operators import dims
 from plantcast.operators.current import current_events, kept_events, valid_events
 from plantcast.operators.history import HistoryParams, component_history
@@ -41,12 +41,13 @@ FEATURES = [
     "same_category_as_prev", "n_faults_7d", "fault_ordinal", "category_code", "panel_code",
     "recent_to_hist_ratio", "gap_median_10", "gap_acceleration",
 ]
-RANKING_COLUMNS = ["client_id", "component_id", "panel", "failure_prob", "uncertainty", "risk_level",
-                   "confidence", "model_tier", "n_events"]
+RANKING = ("client_id string, component_id string, panel string, failure_prob double, uncertainty double, risk_level string, "
+           "confidence string, model_tier string, n_events long")
+RANKING_COLUMNS = [c.split()[0] for c in RANKING.split(", ")]
 DEFAULT_PRIOR = 0.3
 # Tables written by client hold no file, and so no schema, when no client has a row.
 LOCAL_MODELS = "component_id string, n_rows long, n_pos long, model binary, trained_at timestamp, client_id string"
-PRIORS = "dim string, value string, prior double, n long, client_id string"
+GLOBAL_MODELS = f"{ensembles.MODEL}, client_id string"
 # Strategies under which components get forests of their own.
 LOCAL_STRATEGIES = ["LOCAL", "HYBRID"]
 
@@ -61,7 +62,6 @@ class EventModelConfig:
     heuristic_below: int = 3
     global_forest: forest.ForestParams = field(default_factory=lambda: forest.FAILURE_FOREST)
     local_forest: local.LocalForestParams = field(default_factory=local.LocalForestParams)
-    parallel_fits: int = 8
     # A component's forest is fitted on at most about this many of its rows.
     max_local_rows: int = 100_000
     # How hot components are split for windows (see operators.slicing).
@@ -127,27 +127,28 @@ def prior_score(rows: DataFrame, pri: DataFrame, panel_col: str = "panel") -> Da
 
 # ---------------------------------------------------------------- training
 
-def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig) -> dict[str, ForestScorer]:
-    """Fit and save one forest per client with two target classes.  Fits of
-    different clients run as concurrent Spark jobs."""
-    classes = train.groupBy("client_id").agg(F.count_distinct("target").alias("k"), F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r["client_id"]: r["n"] for r in classes if r["k"] >= 2}
-    clients = sorted(sizes)
+def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig) -> DataFrame:
+    """Fit and save the forests of all clients with two target classes; models of
+    clients that are not among them stay in the store."""
+    classes = train.groupBy("client_id").agg(F.min("target").alias("lo"), F.max("target").alias("hi")).where("lo < hi")
+    rows = join_small(train, classes.select("client_id"), ["client_id"], "left_semi")
+    models = ensembles.fit_forests(rows, ["client_id"], ["event_id"], FEATURES, F.col("target"), cfg.global_forest, balanced=True)
+    _put_by_client(models, os.path.join(store, "global_models"))
+    trained = train.select("client_id").distinct()
+    return join_small(load_global_models(spark, store), trained, ["client_id"], "left_semi")
 
-    def fit(client: str) -> tuple[str, ForestScorer]:
-        rows = train.where(F.col("client_id") == client).withColumn("label", F.col("target").cast("double"))
-        model = forest.fit_classifier(rows, FEATURES, cfg.global_forest, n_rows=sizes[client])
-        path = os.path.join(store, f"client_id={client}", "global_model")
-        model.write().overwrite().save(path)
-        return client, ForestScorer(spark, path, True, model)
 
-    with ThreadPoolExecutor(max_workers=max(1, cfg.parallel_fits)) as pool:
-        return dict(pool.map(fit, clients))
+def load_global_models(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(GLOBAL_MODELS).parquet(os.path.join(store, "global_models"))
 
 
-def load_global_models(spark: SparkSession, paths: dict[str, str], cfg: EventModelConfig) -> dict[str, ForestScorer]:
-    with ThreadPoolExecutor(max_workers=max(1, cfg.parallel_fits)) as pool:
-        return dict(zip(paths, pool.map(lambda path: ForestScorer(spark, path, True), paths.values())))
+def _put_by_client(table: DataFrame, path: str) -> None:
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("client_id").parquet(path))
+
+
+def forest_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows of clients with a forest, with its ``_mean`` score and the spread ``_std`` of its trees."""
+    return rows.join(ensembles.score(rows, models, ["client_id"], ["event_id"], FEATURES), "event_id")
 
 
 def single_outcomes(train: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ def latest_rows(feats: DataFrame) -> DataFrame:
     return agg.select(*GROUP, "n_events", *[F.col(f"l.{c}").alias(c) for c in cols])
 
 
-def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, forests: dict[str, ForestScorer],
+def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, forests: DataFrame | None,
                     plan: DataFrame, local_models: DataFrame | None, pri: DataFrame, cfg: EventModelConfig) -> DataFrame:
     """One ranked row per component of the current events of planned clients."""
     kept = join_small(kept, plan.select("client_id", "strategy", "only_outcome"), ["client_id"], "inner")
@@ -235,7 +236,7 @@ def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, fore
         *GROUP, "strategy", "only_outcome", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         F.col("k.panel").alias("panel"),
         F.when(F.col("event_id").isNotNull(), F.col("_valid_panel")).otherwise(F.col("k.panel")).alias("_score_panel"),
-        F.coalesce("category", F.lit(dims.DEFAULT_CATEGORY)).alias("category"), "event_id", *FEATURES)
+        F.coalesce("category", F.lit(dims.DEFAULT_CATEGORY)).alias("category"), "event_id", *FEATURES).checkpoint()
     few = F.col("n_events") < cfg.heuristic_below
     enough = comps.where(~few)
     parts = [prior_score(comps.where(few), pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC"))]
@@ -248,11 +249,12 @@ def rank_components(spark: SparkSession, kept: DataFrame, feats: DataFrame, fore
         enough = enough.where(~is_local).drop("model")
     one = F.col("only_outcome").isNotNull()
     parts.append(enough.where(one).withColumns({"_mean": F.col("only_outcome"), "_std": F.lit(0.0), "model_tier": F.lit("GLOBAL")}))
-    for client, scorer in forests.items():
-        rows = enough.where(~one & (F.col("client_id") == client))
-        parts.append(scorer.score(rows, FEATURES).withColumn("model_tier", F.lit("GLOBAL")))
-    # a client that had no training rows has no model: priors rank it
-    rest = enough.where(~one & ~F.col("client_id").isin(list(forests)))
+    rest = enough.where(~one)
+    if forests is not None:
+        modelled = forests.select("client_id").distinct()
+        parts.append(forest_scores(join_small(rest, modelled, ["client_id"], "left_semi"), forests).withColumn("model_tier", F.lit("GLOBAL")))
+        # a client that had no training rows has no model: priors rank it
+        rest = join_small(rest, modelled, ["client_id"], "left_anti")
     parts.append(prior_score(rest, pri, "_score_panel").withColumn("model_tier", F.lit("HEURISTIC")))
     cols = [*GROUP, "panel", "n_events", "_mean", "_std", "model_tier"]
     ranked = parts[0].select(cols)
@@ -301,6 +303,7 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
     kept, valid, thr, h = feature_table(current, catalog, cfg, strategies.select("client_id", "threshold"))
     split = time_split(valid, cfg.train_share, spec=cfg.slicing).select("event_id", "split")
     h = join_small(h.join(split, "event_id", "left"), strategies.select("client_id", "strategy"), ["client_id"])
+    h = stored(h, "history")  # windows are computed once, then read for vocabularies and features
     cat_vocab, all_cats, panel_vocab = encoders(h.where(F.col("split") == "train"), catalog)
     feats = stored(encode(h, cat_vocab, all_cats, panel_vocab), "features")
     train = feats.where((F.col("split") == "train") & (F.col("strategy") != "HEURISTIC"))
@@ -314,18 +317,21 @@ def run(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run
         forests = fit_global_models(spark, train, store, cfg)
         local_table = fitting.result()
     pri = priors(train)
-    save_bundle(spark, store, plan, cat_vocab, all_cats, panel_vocab, pri, {c: m.path for c, m in forests.items()}, cfg)
+    save_bundle(spark, store, plan, cat_vocab, all_cats, panel_vocab, pri, cfg)
 
     test = feats.where((F.col("split") == "test") & (F.col("strategy") != "HEURISTIC"))
     metrics = stored(evaluate(spark, test, forests, cfg, plan), "metrics")
-    drivers = [row for client, scorer in forests.items() for row in forest.importances(scorer.model, FEATURES, client)]
-    drivers = stored(forest.rank_importances(
-        spark.createDataFrame(drivers, "client_id string, feature string, importance double"), "client_id"), "importances")
+    drivers = stored(feature_importances(forests), "importances")
     stored(drop_counts(current), "dropped")
     ranking = write_ranking(rank_components(spark, kept, feats, forests, plan, local_table, pri, cfg), store, run_id)
     return EventRunResult(ranking, metrics, stored(job_status(raw, run_id, plan), "job_status"), store, run_id, plan, drivers)
 
 
+def feature_importances(forests: DataFrame) -> DataFrame:
+    """Features of each client's forest, ranked by importance."""
+    return forest.rank_importances(ensembles.importances(forests, ["client_id"], FEATURES), "client_id")
+
+
 def bundle_id(run_id: str):
     """Column that names the bundle a run saved for a client."""
     return F.concat_ws("/", F.lit(run_id), "client_id")
@@ -347,24 +353,16 @@ def drop_counts(current: DataFrame) -> DataFrame:
         F.count_if(placed & ~F.coalesce(F.col("duration_min") > 0, F.lit(False))).alias("n_dropped_duration"))
 
 
-def evaluate(spark: SparkSession, test: DataFrame, forests: dict[str, ForestScorer],
+def evaluate(spark: SparkSession, test: DataFrame, forests: DataFrame,
              cfg: EventModelConfig = EventModelConfig(), plan: DataFrame | None = None) -> DataFrame:
     """Held-out ROC-AUC, average precision, n_test and positive rate per client.
 
     With ``plan``, clients whose training labels were all equal count as well:
     that label is the score of all their events."""
-    parts = [scorer.score(test.where(F.col("client_id") == client), FEATURES)
-             .select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
-             for client, scorer in forests.items()]
+    scored = forest_scores(test, forests).select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
     if plan is not None:
         constant = plan.where(F.col("only_outcome").isNotNull()).select("client_id", F.col("only_outcome").alias("score"))
-        parts.append(join_small(test, constant, ["client_id"], "inner").select("client_id", "score", F.col("target").alias("label")))
-    if not parts:
-        return spark.createDataFrame([], "client_id string, n_test long, positive_rate double, roc_auc double, "
-                                         "average_precision double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+        scored = scored.unionByName(join_small(test, constant, ["client_id"], "inner").select("client_id", "score", F.col("target").alias("label")))
     return binary_metrics(scored, ["client_id"], spec=cfg.slicing)
 
 
@@ -380,31 +378,36 @@ def job_status(raw: DataFrame, run_id: str, plan: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- bundle
 
+BUNDLE = ("plan", "category_vocabulary", "panel_vocabulary", "priors")
+
+
 def save_bundle(spark: SparkSession, store: str, plan: DataFrame, cat_vocab: DataFrame, all_cats: DataFrame,
-                panel_vocab: DataFrame, pri: DataFrame, paths: dict[str, str], cfg: EventModelConfig) -> None:
-    """Bundle tables under ``store``: plan, encoders and priors
-    (partitioned by client), plus metadata listing the global models.
+                panel_vocab: DataFrame, pri: DataFrame, cfg: EventModelConfig) -> None:
+    """Bundle tables under ``store`` beside the models: plan, encoders and priors
+    (partitioned by client), and metadata with their schemas.
 
     Clients that an earlier run stored there and this one does not train keep theirs."""
-    def put(table: DataFrame, name: str) -> None:
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("client_id").parquet(os.path.join(store, name)))
-
-    path = os.path.join(store, "metadata.json")
-    if os.path.exists(path):
-        with open(path) as fh:
-            paths = {**json.load(fh)["global_models"], **paths}
-    put(plan, "plan")
-    put(cat_vocab, "category_vocabulary")
+    tables = dict(zip(BUNDLE, (plan, cat_vocab, panel_vocab, pri)))
+    for name, table in tables.items():
+        _put_by_client(table, os.path.join(store, name))
     all_cats.write.mode("overwrite").parquet(os.path.join(store, "known_categories"))
-    put(panel_vocab, "panel_vocabulary")
-    put(pri, "priors")
-    meta = {"features": FEATURES, "global_models": paths, "horizon_days": cfg.horizon_days,
-            "n_window": cfg.n_window, "min_local_rows": cfg.min_local_rows}
-    with open(path, "w") as fh:
+    meta = {"features": FEATURES, "horizon_days": cfg.horizon_days, "n_window": cfg.n_window, "min_local_rows": cfg.min_local_rows,
+            "schemas": {name: table.schema.jsonValue() for name, table in tables.items()}}
+    with open(os.path.join(store, "metadata.json"), "w") as fh:
         json.dump(meta, fh, indent=1)
 
 
+def load_bundle(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The tables of a bundle; client ids keep the form they were saved in."""
+    path = os.path.join(store, "metadata.json")
+    if not os.path.exists(path):
+        raise BundleNotFound(f"no model bundle under {store}")
+    with open(path) as fh:
+        schemas = json.load(fh)["schemas"]
+    tables = {name: spark.read.schema(T.StructType.fromJson(schemas[name])).parquet(os.path.join(store, name)) for name in BUNDLE}
+    return tables | {"known_categories": spark.read.parquet(os.path.join(store, "known_categories"))}
+
+
 class BundleNotFound(Exception):
     code = "MODEL_NOT_FOUND"
 
@@ -412,13 +415,17 @@ class BundleNotFound(Exception):
 def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, run_id: str,
           cfg: EventModelConfig = EventModelConfig()) -> EventRunResult:
     """Rank new fault data with the saved bundles, without training.
-    Clients without a bundle get an ERROR status and no ranking rows."""
-    meta = _metadata(store)
-    plan = spark.read.parquet(os.path.join(store, "plan"))
-    kept, feats = _encoded(spark, raw, catalog, store, plan, cfg)
+    Clients without a bundle get an ERROR status and no ranking rows; so do all
+    clients where the store holds no bundle at all."""
+    try:
+        bundle = load_bundle(spark, store)
+    except BundleNotFound:
+        status = raw.select(F.lit(run_id).alias("run_id"), "client_id", F.lit("ERROR").alias("status"), F.lit(BundleNotFound.code).alias("code")).distinct()
+        return EventRunResult(spark.createDataFrame([], RANKING), spark.createDataFrame([], "client_id string"), status, store, run_id)
+    plan = bundle["plan"]
+    kept, feats = _encoded(raw, catalog, bundle, cfg)
     local_table = _read_versioned(spark, os.path.join(store, "local_models"))
-    ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
-                              local_table, spark.read.schema(PRIORS).parquet(os.path.join(store, "priors")), cfg)
+    ranking = rank_components(spark, kept, feats, load_global_models(spark, store), plan, local_table, bundle["priors"], cfg)
     clients = join_small(raw.select("client_id").distinct(), plan.select("client_id", F.lit(True).alias("_b")), ["client_id"])
     status = clients.select(F.lit(run_id).alias("run_id"), "client_id",
                             F.when(F.col("_b"), "SUCCESS").otherwise("ERROR").alias("status"),
@@ -427,22 +434,13 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
                           store, run_id)
 
 
-def _metadata(store: str) -> dict:
-    path = os.path.join(store, "metadata.json")
-    if not os.path.exists(path):
-        raise BundleNotFound(f"no model bundle under {store}")
-    with open(path) as fh:
-        return json.load(fh)
-
-
-def _encoded(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, plan: DataFrame,
-             cfg: EventModelConfig) -> tuple[DataFrame, DataFrame]:
+def _encoded(raw: DataFrame, catalog: DataFrame, bundle: dict[str, DataFrame], cfg: EventModelConfig) -> tuple[DataFrame, DataFrame]:
     """(kept events, features of valid events) of the clients with a bundle,
     encoded with it."""
+    plan = bundle["plan"]
     cur = join_small(current_events(raw), plan.select("client_id"), ["client_id"], "left_semi")
     h = history_features(valid_events(cur), catalog, plan.select("client_id", "threshold"), cfg)
-    saved = [spark.read.parquet(os.path.join(store, t)) for t in ("category_vocabulary", "known_categories", "panel_vocabulary")]
-    return kept_events(cur), encode(h, *saved)
+    return kept_events(cur), encode(h, bundle["category_vocabulary"], bundle["known_categories"], bundle["panel_vocabulary"])
 
 
 def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, catalog: DataFrame, store: str,
@@ -454,9 +452,9 @@ def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, ca
     includes the batch), so windows are complete; only components with at
     least ``min_local_rows`` batch rows and both outcomes are refitted.
     """
-    meta = _metadata(store)
-    plan = spark.read.parquet(os.path.join(store, "plan"))
-    kept, feats = _encoded(spark, history_raw, catalog, store, plan, cfg)
+    bundle = load_bundle(spark, store)
+    plan = bundle["plan"]
+    kept, feats = _encoded(history_raw, catalog, bundle, cfg)
     path = os.path.join(store, "_runs", run_id, "features")
     feats.write.mode("overwrite").parquet(path)
     feats = spark.read.parquet(path)
@@ -464,7 +462,6 @@ def update(spark: SparkSession, history_raw: DataFrame, batch_raw: DataFrame, ca
     batch_rows = join_small(batch_rows, plan.where(F.col("strategy").isin(LOCAL_STRATEGIES)).select("client_id"),
                             ["client_id"], "left_semi")
     local_table = upsert_local_models(spark, fit_local_models(batch_rows, cfg), os.path.join(store, "local_models"))
-    ranking = rank_components(spark, kept, feats, load_global_models(spark, meta["global_models"], cfg), plan,
-                              local_table, spark.read.schema(PRIORS).parquet(os.path.join(store, "priors")), cfg)
+    ranking = rank_components(spark, kept, feats, load_global_models(spark, store), plan, local_table, bundle["priors"], cfg)
     return EventRunResult(write_ranking(ranking, store, run_id), spark.createDataFrame([], "client_id string"),
                           job_status(history_raw, run_id, plan), store, run_id)

@@ -1,19 +1,12 @@
-"""Distributed forests (``pyspark.ml``) and the boosted wear regressor."""
+"""Settings of the tree ensembles, and their importances ranked."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantcast.operators.joins import attach_params
-
-FEATURES_VEC = "_features"
-
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -26,7 +19,6 @@ class ForestParams:
 
 
 FAILURE_FOREST = ForestParams()
-LOCAL_FOREST = ForestParams(num_trees=100, max_depth=15, min_instances_per_node=3)
 WEAR_FOREST = ForestParams(num_trees=300, max_depth=10, min_instances_per_node=2)
 
 
@@ -38,85 +30,11 @@ class BoostingParams:
     subsampling_rate: float = 0.8
     feature_share: float = 0.8
     min_instances_per_node: int = 3
+    l1: float = 0.0
+    l2: float = 1.0
     seed: int = 42
 
 
-# Training rows per partition: tree learners run several jobs per tree level,
-# so small inputs train fastest on few partitions; large ones spread out.
-ROWS_PER_TRAIN_PARTITION = 200_000
-
-
-def training_input(data: DataFrame, n_rows: int | None) -> DataFrame:
-    """Repartition training rows to ceil(n / ROWS_PER_TRAIN_PARTITION)
-    partitions when the row count is known."""
-    if n_rows is None:
-        return data
-    return data.repartition(max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION)))
-
-
-def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    """Feature vector from numeric columns (nulls as 0)."""
-    filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
-    return VectorAssembler(inputCols=features, outputCol=FEATURES_VEC).transform(filled)
-
-
-def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """weight = n / (2 * n_class): both classes carry equal total weight."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))
-    total = counts.agg(F.sum("_n_class").alias("_n"))
-    w = attach_params(counts, total).select(label, (F.col("_n") / (2.0 * F.col("_n_class"))).alias("_weight"))
-    return df.join(F.broadcast(w), label, "left")
-
-
-def fit_classifier(train: DataFrame, features: list[str], p: ForestParams = FAILURE_FOREST,
-                   label: str = "label", weighted: bool = True, n_rows: int | None = None) -> RandomForestClassificationModel:
-    data = assemble(train, features)
-    if weighted:
-        data = balanced_weights(data, label)
-    rf = RandomForestClassifier(
-        featuresCol=FEATURES_VEC, labelCol=label, numTrees=p.num_trees, maxDepth=p.max_depth,
-        minInstancesPerNode=p.min_instances_per_node, featureSubsetStrategy=p.feature_subset, seed=p.seed,
-        maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
-    if weighted:
-        rf = rf.setWeightCol("_weight")
-    return rf.fit(training_input(data.select(FEATURES_VEC, label, *(["_weight"] if weighted else [])), n_rows))
-
-
-def fit_regressor(train: DataFrame, features: list[str], p: ForestParams = WEAR_FOREST,
-                  label: str = "vb", n_rows: int | None = None) -> RandomForestRegressionModel:
-    data = assemble(train, features)
-    rf = RandomForestRegressor(
-        featuresCol=FEATURES_VEC, labelCol=label, numTrees=p.num_trees, maxDepth=p.max_depth,
-        minInstancesPerNode=p.min_instances_per_node, featureSubsetStrategy=p.feature_subset, seed=p.seed,
-        maxBins=p.max_bins, cacheNodeIds=True, checkpointInterval=10)
-    return rf.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
-
-
-def fit_boosting(train: DataFrame, features: list[str], p: BoostingParams = BoostingParams(), label: str = "vb",
-                 n_rows: int | None = None) -> GBTRegressionModel:
-    """Boosted trees over all rows.  Each round runs a few Spark jobs, so
-    ``train`` should be a stored table."""
-    data = assemble(train, features)
-    # Spark's trees fit twice the residual (the gradient of the squared error), hence half the step
-    gbt = GBTRegressor(
-        featuresCol=FEATURES_VEC, labelCol=label, maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size / 2,
-        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=str(p.feature_share),
-        minInstancesPerNode=p.min_instances_per_node, seed=p.seed, checkpointInterval=50)
-    return gbt.fit(training_input(data.select(FEATURES_VEC, label), n_rows))
-
-
-def boosted(model: GBTRegressionModel, df: DataFrame, features: list[str], out: str) -> DataFrame:
-    """``df`` with the prediction of a boosted ensemble as column ``out``."""
-    model = model.copy().setFeaturesCol(FEATURES_VEC).setPredictionCol(out)
-    return model.transform(assemble(df, features)).drop(FEATURES_VEC)
-
-
-def importances(model, features: list[str], name: str) -> list[tuple[str, str, float]]:
-    """(model, feature, importance) rows from a fitted tree ensemble."""
-    vec = model.featureImportances.toArray()
-    return [(name, f, float(v)) for f, v in zip(features, vec)]
-
-
 def rank_importances(table: DataFrame, key: str) -> DataFrame:
     """Features of each model (``key``) with their share of its top one and their
     rank; a model without splits has shares of 0."""

@@ -26,10 +26,8 @@ class LocalForestParams:
 
 def fit_forest(X: np.ndarray, y: np.ndarray, p: LocalForestParams = LocalForestParams()) -> bytes:
     """Bootstrap forest with balanced class weights, serialized to bytes."""
-    n, pos = len(y), y.sum()
-    weight = np.where(y == 1, n / (2.0 * max(pos, 1)), n / (2.0 * max(n - pos, 1)))
     growth = trees.Growth(p.max_depth, p.min_leaf, max(1, int(np.sqrt(X.shape[1]))))
-    return trees.fit_forest(X, y, weight, p.num_trees, growth, seed=p.seed).to_bytes()
+    return trees.fit_forest(X, y, p.num_trees, growth, balanced=True, seed=p.seed).to_bytes()
 
 
 def tree_scores(model: bytes, X: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
-"""Small tree ensembles trained inside one task, on binned features.
+"""Tree ensembles trained inside one task, on binned features.
 
-The learner here fits histories that are small by nature (one component's
-faults), of which Spark trains many at a time.  All trees
+Spark trains many of them at a time: one per component, or one per part of a
+larger table (see :mod:`plantcast.models.ensembles`).  All trees
 of a forest grow together, one level at a time: a level costs a few histogram
 sums over its rows, whatever the number of nodes.  Splits minimise the weighted
 squared error, which for 0/1 labels ranks splits as the Gini impurity does.
@@ -10,7 +10,7 @@ squared error, which for 0/1 labels ranks splits as the Gini impurity does.
 from __future__ import annotations
 
 import io
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -23,6 +23,20 @@ class Growth:
     max_depth: int
     min_leaf: int
     features_per_split: int
+    l1: float = 0.0     # penalties on the value of a leaf
+    l2: float = 0.0
+
+    def value(self, w: np.ndarray, wy: np.ndarray) -> np.ndarray:
+        """Value of a node from its weight and weighted sum of labels."""
+        return self._held(wy) / np.maximum(w + self.l2, 1e-300)
+
+    def fit(self, w: np.ndarray, wy: np.ndarray) -> np.ndarray:
+        """By how much a node's value lowers the squared error."""
+        held = self._held(wy)
+        return held * held / np.maximum(w + self.l2, 1e-300)
+
+    def _held(self, wy: np.ndarray) -> np.ndarray:
+        return np.sign(wy) * np.maximum(np.abs(wy) - self.l1, 0) if self.l1 else wy
 
 
 @dataclass(frozen=True)
@@ -33,6 +47,7 @@ class Trees:
     threshold: np.ndarray
     child: np.ndarray
     value: np.ndarray
+    gain: np.ndarray      # fall of the squared error by the node's split
     roots: np.ndarray
 
     def scores(self, X: np.ndarray) -> np.ndarray:
@@ -56,13 +71,33 @@ class Trees:
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
         np.savez_compressed(buf, feature=self.feature, threshold=self.threshold, child=self.child, value=self.value,
-                            roots=self.roots)
+                            gain=self.gain, roots=self.roots)
         return buf.getvalue()
 
     @staticmethod
     def from_bytes(data: bytes) -> Trees:
         with np.load(io.BytesIO(data)) as z:
-            return Trees(**{k: z[k] for k in ("feature", "threshold", "child", "value", "roots")})
+            return Trees(**{k: z[k] for k in ("feature", "threshold", "child", "value", "gain", "roots")})
+
+    def importances(self, n_features: int) -> np.ndarray:
+        """Share of each feature in a tree's gains, summed over the trees that split."""
+        tree = np.empty(len(self.feature), np.int64)
+        tree[self.roots] = np.arange(len(self.roots))
+        for inner in _levels(self):
+            for side in (0, 1):
+                tree[self.child[inner] + side] = tree[inner]
+        split = self.feature >= 0
+        gains = np.bincount(tree[split] * n_features + self.feature[split], self.gain[split], len(self.roots) * n_features).reshape(-1, n_features)
+        total = gains.sum(axis=1, keepdims=True)
+        return (gains / np.where(total > 0, total, 1)).sum(axis=0)
+
+
+def _levels(trees: Trees):
+    """Split nodes, from the roots down."""
+    at = trees.roots
+    while len(at := at[trees.feature[at] >= 0]):
+        yield at
+        at = np.concatenate([trees.child[at], trees.child[at] + 1])
 
 
 def join_trees(parts: list[Trees]) -> Trees:
@@ -70,7 +105,7 @@ def join_trees(parts: list[Trees]) -> Trees:
     start = np.cumsum([0] + [len(p.feature) for p in parts[:-1]])
     return Trees(np.concatenate([p.feature for p in parts]), np.concatenate([p.threshold for p in parts]),
                  np.concatenate([p.child + s for p, s in zip(parts, start)]), np.concatenate([p.value for p in parts]),
-                 np.concatenate([p.roots + s for p, s in zip(parts, start)]))
+                 np.concatenate([p.gain for p in parts]), np.concatenate([p.roots + s for p, s in zip(parts, start)]))
 
 
 class Binned:
@@ -93,12 +128,12 @@ class Binned:
         self.bins = int(self.codes.max(initial=0)) + 1
 
 
-def _best_splits(data: Binned, node: np.ndarray, n_nodes: int, row: np.ndarray, n: np.ndarray, w: np.ndarray,
-                 wy: np.ndarray, g: Growth, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """(feature or -1, bin) of each node's best split; entries are sorted by node."""
+def _best_splits(data: Binned, node: np.ndarray, n_nodes: int, row: np.ndarray, n: np.ndarray, wy: np.ndarray,
+                 mix: tuple[float, float], g: Growth, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(feature or -1, bin, gain) of each node's best split; entries are sorted by node."""
     n_feat = data.codes.shape[1]
     m = min(g.features_per_split, n_feat)
-    feature, cut = np.full(n_nodes, -1, np.int32), np.zeros(n_nodes, np.int32)
+    feature, cut, gains = np.full(n_nodes, -1, np.int32), np.zeros(n_nodes, np.int32), np.zeros(n_nodes)
     ends = np.searchsorted(node, np.arange(n_nodes), side="right")
     lo = 0
     while lo < n_nodes:
@@ -108,63 +143,78 @@ def _best_splits(data: Binned, node: np.ndarray, n_nodes: int, row: np.ndarray,
         part, k = slice(first, ends[hi - 1]), hi - lo
         at = node[part] - lo
         tried = np.argpartition(rng.random((k, n_feat)), m - 1, axis=1)[:, :m]
-        cell = (at[:, None] * m + np.arange(m)) * data.bins + data.codes[row[part, None], tried[at]]
+        cell = ((at[:, None] * m + np.arange(m)) * data.bins + data.codes[row[part, None], tried[at]]).ravel()
 
         def left_sums(v: np.ndarray) -> np.ndarray:
-            sums = np.bincount(cell.ravel(), np.repeat(v[part], m), k * m * data.bins)
+            sums = np.bincount(cell, np.repeat(v[part], m), k * m * data.bins)
             return sums.reshape(k, m, data.bins).cumsum(axis=2)
 
         rows_l, wy_l = left_sums(n), left_sums(wy)
-        w_l = rows_l if w is n else left_sums(w)
-        rows_all, w_all, wy_all = rows_l[:, :, -1:], w_l[:, :, -1:], wy_l[:, :, -1:]
-        allowed = (rows_l >= g.min_leaf) & (rows_all - rows_l >= g.min_leaf)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = wy_l ** 2 / w_l + (wy_all - wy_l) ** 2 / (w_all - w_l) - wy_all ** 2 / w_all
-        gain = np.where(allowed, gain, -1.0).reshape(k, -1)
-        best = gain.argmax(axis=1)
-        found = gain[np.arange(k), best] > 1e-12
-        feature[lo:hi] = np.where(found, tried[np.arange(k), best // data.bins], -1)
+        rows_r, wy_r = rows_l[:, :, -1:] - rows_l, wy_l[:, :, -1:] - wy_l
+        gain = g.fit(_weight(mix, rows_l, wy_l), wy_l) + g.fit(_weight(mix, rows_r, wy_r), wy_r)
+        gain[(rows_l < g.min_leaf) | (rows_r < g.min_leaf)] = -np.inf
+        best = gain.reshape(k, -1).argmax(axis=1)
+        place = np.arange(k)
+        whole = g.fit(_weight(mix, rows_l[:, 0, -1], wy_l[:, 0, -1]), wy_l[:, 0, -1])
+        won = gain.reshape(k, -1)[place, best] - whole
+        found = won > 1e-12
+        feature[lo:hi] = np.where(found, tried[place, best // data.bins], -1)
         cut[lo:hi] = best % data.bins
+        gains[lo:hi] = np.where(found, won, 0)
         lo = hi
-    return feature, cut
+    return feature, cut, gains
+
 
+def _weight(mix: tuple[float, float], n: np.ndarray, wy: np.ndarray) -> np.ndarray:
+    return n if mix == (1.0, 0.0) else mix[0] * n + mix[1] * wy
 
-def grow(data: Binned, tree: np.ndarray, row: np.ndarray, n: np.ndarray, w: np.ndarray, y: np.ndarray, n_trees: int,
-         g: Growth, rng: np.random.Generator) -> Trees:
-    """Grow ``n_trees`` trees from entries (tree, row, times drawn, weight,
-    label), sorted by tree."""
-    node, wy = tree, w * y
+
+def grow(data: Binned, tree: np.ndarray, row: np.ndarray, n: np.ndarray, wy: np.ndarray, n_trees: int, g: Growth,
+         rng: np.random.Generator, mix: tuple[float, float] = (1.0, 0.0)) -> Trees:
+    """Grow ``n_trees`` trees from entries (tree, row, times drawn, weighted
+    label), sorted by tree.
+
+    The weight of entries is ``mix[0] * n + mix[1] * wy``, which covers equal
+    weights and one weight per value of a 0/1 label."""
+    node, y = tree, wy / n
     levels = []
     start, count = 0, n_trees
     for depth in range(g.max_depth + 1):
-        w_node = np.bincount(node, w, count)
-        value = np.bincount(node, wy, count) / np.where(w_node > 0, w_node, 1.0)
-        if depth < g.max_depth and len(node):
-            feature, cut = _best_splits(data, node, count, row, n, w, wy, g, rng)
-        else:
-            feature, cut = np.full(count, -1, np.int32), np.zeros(count, np.int32)
+        rows, total = np.bincount(node, n, count), np.bincount(node, wy, count)
+        value = g.value(_weight(mix, rows, total), total)
+        feature, cut, gain = np.full(count, -1, np.int32), np.zeros(count, np.int32), np.zeros(count)
+        if depth < g.max_depth:
+            # nodes that are large enough, and whose labels differ
+            mean = total / np.maximum(rows, 1)
+            mixed = np.bincount(node, np.abs(y - mean[node]), count) > 1e-12
+            still = np.flatnonzero(mixed & (rows >= 2 * g.min_leaf))
+            place = np.full(count, -1)
+            place[still] = np.arange(len(still))
+            stay = np.flatnonzero(place[node] >= 0)
+            node, row, n, wy, y = node[stay], row[stay], n[stay], wy[stay], y[stay]
+            feature[still], cut[still], gain[still] = _best_splits(data, place[node], len(still), row, n, wy, mix, g, rng)
         split = feature >= 0
         below = 2 * (np.cumsum(split) - 1)
         levels.append((feature, np.where(split, data.cuts[feature, np.minimum(cut, data.cuts.shape[1] - 1)], 0.0),
-                       np.where(split, start + count + below, -1), value))
+                       np.where(split, start + count + below, -1), value, gain))
         if not split.any():
             break
         going = np.flatnonzero(split[node])
         to = below[node[going]] + (data.codes[row[going], feature[node[going]]] > cut[node[going]])
         order = np.argsort(to, kind="stable")
         going, node = going[order], to[order]
-        row, wy, n, w = row[going], wy[going], n[going], (None if w is n else w[going])
-        w = n if w is None else w
+        row, n, wy, y = row[going], n[going], wy[going], y[going]
         start, count = start + count, 2 * int(split.sum())
-    feature, threshold, child, value = (np.concatenate(c) for c in zip(*levels))
-    return Trees(feature, threshold, child, value, np.arange(n_trees))
+    return Trees(*(np.concatenate(c) for c in zip(*levels)), np.arange(n_trees))
 
 
-def fit_forest(X: np.ndarray, y: np.ndarray, w: np.ndarray, n_trees: int, g: Growth, max_bins: int = 64,
-               seed: int = 42) -> Trees:
-    """Bootstrap forest; ``w`` weighs the rows."""
+def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int, g: Growth, balanced: bool = False, max_bins: int = 32, seed=42) -> Trees:
+    """Bootstrap forest.  ``balanced``: both values of a 0/1 label weigh the same in all."""
     rng = np.random.default_rng(seed)
     data = Binned(X, max_bins)
+    ones, zeros = (max(y.sum(), 1), max(len(y) - y.sum(), 1)) if balanced else (1, 1)
+    w1, w0 = (len(y) / (2 * ones), len(y) / (2 * zeros)) if balanced else (1.0, 1.0)
+    mix = (w0, 1 - w0 / w1)
     parts = []
     block = max(1, MAX_CELLS // len(y))
     for first in range(0, n_trees, block):
@@ -172,5 +222,25 @@ def fit_forest(X: np.ndarray, y: np.ndarray, w: np.ndarray, n_trees: int, g: Gro
         drawn = rng.multinomial(len(y), np.full(len(y), 1.0 / len(y)), size=k)
         tree, row = np.nonzero(drawn)
         n = drawn[tree, row].astype(float)
-        parts.append(grow(data, tree, row, n, n * w[row], y[row], k, g, rng))
+        parts.append(grow(data, tree, row, n, n * w1 * y[row], k, g, rng, mix))
+    forest = join_trees(parts)
+    return replace(forest, value=np.clip(forest.value, 0, 1)) if balanced else forest  # rounding
+
+
+def fit_boosting(X: np.ndarray, y: np.ndarray, rounds: int, g: Growth, step: float, row_share: float = 1.0,
+                 max_bins: int = 32, seed=42) -> Trees:
+    """Trees whose values add up to the prediction: each one fits what the
+    earlier ones leave over, on a fresh draw of the rows."""
+    rng = np.random.default_rng(seed)
+    data = Binned(X, max_bins)
+    start = y.mean()
+    left = y - start
+    parts = []
+    for _ in range(rounds):
+        row = np.flatnonzero(rng.random(len(y)) < row_share) if row_share < 1 else np.arange(len(y))
+        tree = grow(data, np.zeros(len(row), np.int64), row, np.ones(len(row)), left[row], 1, g, rng)
+        tree = replace(tree, value=step * tree.value)
+        left = left - tree.scores(data.X)[:, 0]
+        parts.append(tree)
+    parts[0] = replace(parts[0], value=parts[0].value + start)
     return join_trees(parts)

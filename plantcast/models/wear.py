@@ -6,16 +6,13 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantcast.functions.scalars import wear_confidence, wear_status
-from plantcast.models import forest
-from plantcast.models.scoring import ForestScorer
+from plantcast.models import ensembles, forest
 from plantcast.operators import wear as W
 from plantcast.operators.joins import attach_params
 from plantcast.operators.metrics import regression_metrics
@@ -50,12 +47,25 @@ def split_rows(labelled: DataFrame, test_experiment: str | None = None, seed: in
     return random_split(labelled, seed)
 
 
+# All passes share one model; a pass is known by run, number and features, as tables may repeat one.
+GROUP = ["_model"]
+ROW = ["_model", "experiment", "cut", "_content"]
+
+
+def _named(rows: DataFrame, features: list[str]) -> DataFrame:
+    return rows.withColumns({"_model": F.lit("wear"), "_content": F.xxhash64(*features)})
+
+
+def _ensemble(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return spark.read.schema(f"_model string, {ensembles.MODEL}").parquet(os.path.join(store, name))
+
+
 @dataclass
 class WearModels:
     features: list[str]
     quartiles: DataFrame
-    forest: ForestScorer
-    boosting_model: GBTRegressionModel | None
+    forest: DataFrame
+    boosting: DataFrame | None
     threshold: float
 
 
@@ -81,26 +91,20 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     q.write.mode("overwrite").parquet(os.path.join(store, "scaler"))
     q = spark.read.parquet(os.path.join(store, "scaler"))
     train_path = os.path.join(store, "train")
-    W.scale_wide(train, q, features).select("vb", *features).write.mode("overwrite").parquet(train_path)
+    W.scale_wide(_named(train, features), q, features).select(*ROW, "vb", *features).write.mode("overwrite").parquet(train_path)
     train_s = spark.read.parquet(train_path)
     n_train = train_s.count()
-    booster = os.path.join(store, "booster")
 
-    def fit_booster() -> GBTRegressionModel | None:
-        if not cfg.use_boosting or n_train < cfg.min_boost_rows:
-            return None
-        model = forest.fit_boosting(train_s, features, cfg.boosting_params, n_rows=n_train)
-        model.write().overwrite().save(booster)
-        return model
-
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        boosting = pool.submit(fit_booster)
-        rf = forest.fit_regressor(train_s, features, cfg.forest_params, n_rows=n_train)
-        rf_path = os.path.join(store, "forest")
-        rf.write().overwrite().save(rf_path)
-        gbt = boosting.result()
-    models = WearModels(features, q, ForestScorer(spark, rf_path, False, rf), gbt, cfg.threshold)
-    held = predict_raw(spark, models, test)
+    def saved(model: DataFrame, name: str) -> DataFrame:
+        model.write.mode("overwrite").parquet(os.path.join(store, name))
+        return _ensemble(spark, store, name)
+
+    rf = saved(ensembles.fit_forests(train_s, GROUP, ROW[1:], features, F.col("vb"), cfg.forest_params), "forest")
+    gbt = None
+    if cfg.use_boosting and n_train >= cfg.min_boost_rows:
+        gbt = saved(ensembles.fit_boosting(train_s, GROUP, ROW[1:], features, F.col("vb"), cfg.boosting_params), "booster")
+    models = WearModels(features, q, rf, gbt, cfg.threshold)
+    held = predict_raw(spark, models, test).drop(*features).checkpoint()
     model_metrics(held, gbt is not None, n_train).write.mode("overwrite").parquet(os.path.join(store, "metrics"))
     metrics = spark.read.parquet(os.path.join(store, "metrics"))
     save_metadata(store, models, split, metrics)
@@ -113,7 +117,7 @@ def save_metadata(store: str, m: WearModels, split: DataFrame, metrics: DataFram
     parts = split.groupBy("experiment").agg(F.count_if(F.col("split") == "train").alias("train"), F.count("*").alias("n")).collect()  # a row per tool run
     quality = {r.model: r for r in metrics.collect()}
     meta = {
-        "bundle_id": uuid.uuid4().hex, "feature_cols": m.features, "vb_threshold": m.threshold, "booster": m.boosting_model is not None,
+        "bundle_id": uuid.uuid4().hex, "feature_cols": m.features, "vb_threshold": m.threshold, "booster": m.boosting is not None,
         "train_experiments": sorted(r.experiment for r in parts if r.train or len(parts) == 1),
         "test_experiment": next((r.experiment for r in parts if not r.train and len(parts) > 1), None),
         "n_train": sum(r.train for r in parts), "n_test": sum(r.n - r.train for r in parts),
@@ -154,8 +158,8 @@ def load(spark: SparkSession, store: str) -> WearModels:
     q = spark.read.parquet(scaler)
     features = meta.get("feature_cols") or [r[0] for r in q.select("feature").collect()]
     booster = os.path.join(store, "booster")
-    gbt = GBTRegressionModel.load(booster) if meta.get("booster", os.path.exists(booster)) else None
-    return WearModels(features, q, ForestScorer(spark, rf_path, False), gbt, float(meta.get("vb_threshold", W.WEAR_THRESHOLD)))
+    gbt = _ensemble(spark, store, "booster") if meta.get("booster", os.path.exists(booster)) else None
+    return WearModels(features, q, _ensemble(spark, store, "forest"), gbt, float(meta.get("vb_threshold", W.WEAR_THRESHOLD)))
 
 
 def predict_raw(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
@@ -163,11 +167,13 @@ def predict_raw(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFram
     for c in m.features:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("double"))
-    scaled = W.scale_wide(rows, m.quartiles, m.features)
-    out = m.forest.score(scaled, m.features).withColumnsRenamed({"_mean": "_rf", "_std": "_rf_std"})
-    if m.boosting_model is not None:
-        out = forest.boosted(m.boosting_model, out, m.features, "_gbt")
-    return out
+    named = _named(rows, m.features)
+    scaled = W.scale_wide(named, m.quartiles, m.features).select(*ROW, *m.features).dropDuplicates(ROW).checkpoint()
+    key = ROW[1:]
+    said = ensembles.score(scaled, m.forest, GROUP, key, m.features).withColumnsRenamed({"_mean": "_rf", "_std": "_rf_std"})
+    if m.boosting is not None:
+        said = said.join(ensembles.score(scaled, m.boosting, GROUP, key, m.features, boosted=True).select(*key, F.col("_mean").alias("_gbt")), key)
+    return named.join(said, key).drop("_model", "_content")
 
 
 def model_metrics(held: DataFrame, has_boosting: bool, n_train: int) -> DataFrame:
@@ -186,7 +192,7 @@ def model_metrics(held: DataFrame, has_boosting: bool, n_train: int) -> DataFram
 def predict(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
     """Per pass: ensemble wear, uncertainty, status, confidence and RUL."""
     raw = predict_raw(spark, m, rows)
-    if m.boosting_model is not None:
+    if m.boosting is not None:
         pred = (F.col("_rf") + F.col("_gbt")) / 2
         unc = F.col("_rf_std") + 0.5 * F.abs(F.col("_rf") - F.col("_gbt"))
         tier = F.lit("ENSEMBLE")
@@ -203,5 +209,5 @@ def predict(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, m: WearModels, name: str = "forest") -> DataFrame:
-    rows = forest.importances(m.forest.model, m.features, name)
-    return forest.rank_importances(spark.createDataFrame(rows, "model string, feature string, importance double"), "model")
+    shares = ensembles.importances(m.forest, GROUP, m.features)
+    return forest.rank_importances(shares.select(F.lit(name).alias("model"), "feature", "importance"), "model")

@@ -1,13 +1,11 @@
-"""Model laws: the per-tree spread reproduces the forest's own probability,
-the compact local forest learns, tiers and ranges hold."""
+"""Model laws: scores and spread are those of the trees however rows and trees
+are dealt, the compact local forest learns, tiers and ranges hold."""
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
+import pytest
 from pyspark.sql import functions as F
 
-from plantcast.models import forest, local, trees
-from plantcast.models.scoring import ForestScorer
+from plantcast.models import ensembles, forest, local, trees
 
 
 def _toy(spark, n=400, seed=3):
@@ -18,19 +16,32 @@ def _toy(spark, n=400, seed=3):
     return spark.createDataFrame(rows, "id long, a double, b double, c double, target int")
 
 
-def test_tree_spread_matches_forest_probability(spark, tmp_path):
-    df = _toy(spark).withColumn("label", F.col("target").cast("double"))
+@pytest.mark.parametrize("block_rows, parts", [(1000, 8), (90, 8), (10, 38)])
+def test_scores_and_spread_are_those_of_the_trees(spark, block_rows, parts):
+    """Two clients in one job; whatever the blocks, 25 trees or one per block learn from every row."""
+    names = ["a", "b", "c"]
+    rows = _toy(spark).withColumn("client", F.when(F.col("id") < 20, "x").otherwise("y"))
     params = forest.ForestParams(num_trees=25, max_depth=6, min_instances_per_node=3)
-    model = forest.fit_classifier(df, ["a", "b", "c"], params)
-    path = str(tmp_path / "rf")
-    model.write().overwrite().save(path)
-    model = RandomForestClassificationModel.load(path)
-    scored = ForestScorer(spark, path, True).score(df, ["a", "b", "c"])
-    ref = model.transform(forest.assemble(df, ["a", "b", "c"]))
-    ref = ref.select("id", vector_to_array("probability")[1].alias("p"))
-    j = scored.join(ref, "id").select(F.max(F.abs(F.col("_mean") - F.col("p"))).alias("d"),
-                                      F.max("_std").alias("s"), F.min("_std").alias("s0")).collect()[0]
-    assert j.d < 1e-9 and 0 <= j.s0 and j.s <= 0.5
+    models = ensembles.fit_forests(rows, ["client"], ["id"], names, F.col("target"), params, balanced=True, block_rows=block_rows).persist()
+    found = {r.id: r for r in ensembles.score(rows, models, ["client"], ["id"], names, chunk_rows=70).collect()}
+    own = {c: [trees.Trees.from_bytes(m.trees) for m in models.where(F.col("client") == c).collect()] for c in "xy"}
+    assert len(own["y"]) == parts and sum(len(t.roots) for t in own["y"]) == max(25, parts)
+    learned = models.where("client = 'y'").groupBy("part").agg(F.max("n_rows").alias("n")).agg(F.sum("n")).first()[0]
+    assert learned >= 380  # all rows of the client
+    right = 0
+    for r in rows.collect():
+        said = np.concatenate([t.scores(np.array([[r.a, r.b, r.c]]))[0] for t in own[r.client]])
+        assert found[r.id]["_mean"] == pytest.approx(said.mean()) and found[r.id]["_std"] == pytest.approx(said.std(), abs=1e-6)
+        right += (said.mean() > 0.5) == r.target
+    assert right > 0.85 * 400 or block_rows == 10
+
+
+def test_importances_add_up(spark):
+    rows = _toy(spark).withColumns({"client": F.lit("x"), "same": F.lit(1.0)})
+    names = ["a", "b", "c", "same"]
+    models = ensembles.fit_forests(rows, ["client"], ["id"], names, F.col("target"), forest.ForestParams(num_trees=20, max_depth=5))
+    found = {r.feature: r.importance for r in ensembles.importances(models, ["client"], names).collect()}
+    assert sum(found.values()) == pytest.approx(1) and found["same"] == 0 and max(found, key=found.get) == "a"
 
 
 def test_local_forest_learns_and_scores():
@@ -51,26 +62,30 @@ def test_local_forest_constant_features():
     assert np.allclose(scores, scores[0:1, :]) and scores.min() >= 0 and scores.max() <= 1
 
 
-def test_boosting_fits_and_is_stored(spark):
+def _boosted(rows, test, features, params, **options):
+    rows, test = (t.withColumn("all", F.lit(1)) for t in (rows, test))
+    models = ensembles.fit_boosting(rows, ["all"], ["id"], features, F.col("vb"), params, **options)
+    return test.join(ensembles.score(test, models, ["all"], ["id"], features, boosted=True), "id")
+
+
+@pytest.mark.parametrize("block_rows", [1000, 200])
+def test_boosting_fits(spark, block_rows):
     rng = np.random.default_rng(8)
     x = rng.uniform(-1, 1, size=(600, 3))
     y = np.sin(3 * x[:, 0]) + x[:, 1] ** 2
-    rows = [(*map(float, r), float(v)) for r, v in zip(x, y)]
-    df = spark.createDataFrame(rows, "a double, b double, c double, vb double")
+    rows = [(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, vb double")
     params = forest.BoostingParams(max_iter=150, max_depth=4, step_size=0.1)
-    train, test = df.limit(450), spark.createDataFrame(rows[450:], df.schema)
-    model = forest.fit_boosting(train, ["a", "b", "c"], params)
-    err = forest.boosted(model, test, ["a", "b", "c"], "p").select(F.avg((F.col("p") - F.col("vb")) ** 2)).first()[0]
-    assert err < 0.1 * y[450:].var()
+    scored = _boosted(df.where("id < 450"), df.where("id >= 450"), ["a", "b", "c"], params, block_rows=block_rows)
+    assert scored.select(F.avg((F.col("_mean") - F.col("vb")) ** 2)).first()[0] < 0.1 * y[450:].var()
 
 
 def test_boosting_learns_from_every_row(spark):
     """Large groups of equal passes all count, however many rows there are."""
-    rows = spark.range(200_000).select((F.col("id") % 8).cast("double").alias("a"), (F.col("id") % 8 % 3).cast("double").alias("vb"))
-    params = forest.BoostingParams(max_iter=3, max_depth=4, step_size=1.0, subsampling_rate=1.0, feature_share=1.0)
-    model = forest.fit_boosting(rows, ["a"], params)
-    found = forest.boosted(model, rows.distinct(), ["a"], "p").collect()
-    assert len(found) == 8 and all(abs(r.p - r.vb) < 1e-6 for r in found)
+    rows = spark.range(200_000).select("id", (F.col("id") % 8).cast("double").alias("a"), (F.col("id") % 8 % 3).cast("double").alias("vb"))
+    params = forest.BoostingParams(max_iter=3, max_depth=4, step_size=1.0, subsampling_rate=1.0, feature_share=1.0, l2=0.0)
+    found = _boosted(rows, rows.where("id < 8"), ["a"], params).collect()
+    assert len(found) == 8 and all(abs(r["_mean"] - r.vb) < 1e-6 for r in found)
 
 
 def test_tree_ensemble_splits_exactly():
@@ -79,7 +94,7 @@ def test_tree_ensemble_splits_exactly():
     y = np.array([0.0, 0.0, 0.0, 1.0, 1.0, 1.0])
     data = trees.Binned(X, 16)
     one = np.ones(6)
-    t = trees.grow(data, np.zeros(6, int), np.arange(6), one, one, y, 1, trees.Growth(1, 1, 2), np.random.default_rng(0))
+    t = trees.grow(data, np.zeros(6, int), np.arange(6), one, y, 1, trees.Growth(1, 1, 2), np.random.default_rng(0))
     assert t.feature[0] == 0 and t.threshold[0] == 2.5
     assert t.scores(X)[:, 0].tolist() == y.tolist()
     assert trees.Trees.from_bytes(t.to_bytes()).scores(X)[:, 0].tolist() == y.tolist()
@@ -165,3 +180,26 @@ def test_importances_ranked_per_client(spark):
     table = spark.createDataFrame(rows, "client_id string, feature string, importance double")
     found = {(r.client_id, r.feature): (r.share_of_max, r["rank"]) for r in forest.rank_importances(table, "client_id").collect()}
     assert found == {("a", "y"): (1.0, 1), ("a", "x"): (0.5, 2), ("a", "z"): (0.5, 3), ("b", "x"): (0.0, 1), ("b", "y"): (0.0, 2)}
+
+
+def test_legacy_models_rank_new_data(spark, tmp_path):
+    """Saved models score their training data alike; a client with one event is
+    ranked, one without a model is reported."""
+    from tables import data_dir
+    from plantcast.models import legacy
+
+    base = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{base}/fault_events.parquet")
+    cat = spark.read.parquet(f"{base}/fault_catalog.parquet")
+    first = raw.where("end_ts > start_ts AND component_id IS NOT NULL").orderBy("event_id").limit(1)
+    alone = first.withColumns({"client_id": F.lit("007"), "event_id": F.lit(-1).cast("long")})
+    store = str(tmp_path / "legacy")
+    rank = legacy.legacy_ranking(spark, raw.unionByName(alone), cat, store, p=forest.ForestParams(num_trees=10, max_depth=5)).collect()
+    assert [r.failure_prob for r in rank if r.client_id == "007"] == [legacy.NO_HISTORY]
+    assert len(rank) == legacy.legacy_events(raw).select("client_id", "component_id").distinct().count() + 1
+    stranger = alone.withColumns({"client_id": F.lit("new"), "event_id": F.lit(-2).cast("long")})
+    again, status = legacy.legacy_score(spark, raw.unionByName(alone).unionByName(stranger), cat, store, "r2")
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in rank}
+    assert {(r.client_id, r.code) for r in status.where("status = 'ERROR'").collect()} == {("new", "MODEL_NOT_FOUND")}
+    nothing, status = legacy.legacy_score(spark, raw, cat, str(tmp_path / "none"), "r3")
+    assert nothing.count() == 0 and status.where("status = 'ERROR'").count() == raw.select("client_id").distinct().count()
