@@ -137,7 +137,10 @@ def _wear_rows(spark: SparkSession, base: str) -> DataFrame:
 def wear_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Forest, boosting and their mean on the held-out experiment."""
     rows = _wear_rows(spark, base)
-    _models, _held, metrics = WM.fit(spark, rows, scratch_path(spark, "wear_models"))
+    try:
+        _models, _held, metrics = WM.fit(spark, rows, scratch_path(spark, "wear_models"), WM.WearConfig(min_train=1))
+    except WM.CannotTrain:
+        return spark.createDataFrame([], "model string, n_train long, n_test long, rmse double, mae double, r2 double, best boolean")
     return metrics
 
 
@@ -162,8 +165,7 @@ def feature_importances(spark: SparkSession, base: str) -> DataFrame:
 def tool_wear_run_from_features(spark: SparkSession, base: str) -> DataFrame:
     """Train on the pre-extracted feature table and predict every pass."""
     rows = _wear_rows(spark, base)
-    models, _held, _metrics = WM.fit(spark, rows, scratch_path(spark, "wear_models"))
-    return WM.predict(spark, models, rows)
+    return WM.run(spark, rows, scratch_path(spark, "wear_models")).predictions
 
 
 def tool_wear_run_from_signals(spark: SparkSession, base: str) -> DataFrame:
@@ -178,10 +180,4 @@ def tool_wear_run_from_signals(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(store, "pass_features")
     passes.write.mode("overwrite").parquet(path)
     passes = spark.read.parquet(path)
-    try:
-        models, _held, _metrics = WM.fit(spark, passes, store)
-    except WM.CannotTrain:
-        return spark.createDataFrame([], ", ".join([
-            "experiment string", "cut int", "vb_pred double", "uncertainty double", "model_tier string",
-            "vb double", "wear_status string", "confidence string", "rul_cuts long", "rul_status string"]))
-    return WM.predict(spark, models, passes)
+    return WM.run(spark, passes, store).predictions

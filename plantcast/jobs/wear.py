@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from plantcast.operators import signals as sig
 from plantcast.operators import wear
-from plantcast.operators.joins import attach_params
 from plantcast.operators.splits import loeo_split as split_loeo
 from plantcast.operators.splits import random_split as split_random
 from plantcast.session import ensure_utc, ship_package
@@ -143,10 +142,7 @@ def robust_scale(spark: SparkSession, base: str) -> DataFrame:
     """Every wear feature scaled by the training split's median and IQR."""
     fs = feature_sets(spark, base)
     cols = wear.feature_columns(fs)
-    test = wear.last_labelled_experiment(fs)
-    train = attach_params(fs, test).where(F.col("test_experiment").isNull()
-                                          | (F.col("experiment") != F.col("test_experiment")))
-    return wear.robust_scale_long(fs, train, ["experiment", "cut"], cols)
+    return wear.robust_scale_long(fs, wear.training_rows(fs), ["experiment", "cut"], cols)
 
 
 def _unpivot_sql(keys: str) -> str:
@@ -157,7 +153,7 @@ def _unpivot_sql(keys: str) -> str:
 
 ROBUST_SCALE_SQL = f"""
 WITH l AS ({_unpivot_sql('experiment, cut')}),
-t AS (SELECT max(experiment) AS e FROM wear_feature_sets WHERE vb IS NOT NULL),
+t AS (SELECT CASE WHEN count(DISTINCT experiment) >= 2 THEN max(experiment) END AS e FROM wear_feature_sets WHERE vb IS NOT NULL),
 q AS (SELECT feature, quantile_cont(value, 0.5) AS q50,
   quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
   FROM l, t WHERE t.e IS NULL OR l.experiment <> t.e GROUP BY feature)
@@ -170,10 +166,7 @@ def approx_robust_scale(spark: SparkSession, base: str) -> DataFrame:
     """Approximate training quartiles of every wear feature (rank error 1e-5 n)."""
     fs = feature_sets(spark, base)
     cols = wear.feature_columns(fs)
-    test = wear.last_labelled_experiment(fs)
-    train = attach_params(fs, test).where(F.col("test_experiment").isNull()
-                                          | (F.col("experiment") != F.col("test_experiment")))
-    return wear.quartiles(train, cols, exact=False)
+    return wear.quartiles(wear.training_rows(fs), cols, exact=False)
 
 
 def wear_target_range_check(spark: SparkSession, base: str) -> DataFrame:

@@ -18,8 +18,9 @@ from plantcast.operators.joins import attach_params
 from plantcast.operators.metrics import regression_metrics
 from plantcast.operators.splits import random_split
 
-RESULT_COLUMNS = ["experiment", "cut", "vb_pred", "uncertainty", "model_tier", "vb", "wear_status", "confidence",
-                  "rul_cuts", "rul_status"]
+RESULT = ("experiment string, cut int, vb_pred double, uncertainty double, model_tier string, vb double, wear_status string, "
+          "confidence string, rul_cuts long, rul_status string")
+RESULT_COLUMNS = [c.split()[0] for c in RESULT.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,8 @@ def fit(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = Wear
     W.scale_wide(_named(train, features), q, features).select(*ROW, "vb", *features).write.mode("overwrite").parquet(train_path)
     train_s = spark.read.parquet(train_path)
     n_train = train_s.count()
+    if not n_train:
+        raise CannotTrain("no training passes")
 
     def saved(model: DataFrame, name: str) -> DataFrame:
         model.write.mode("overwrite").parquet(os.path.join(store, name))
@@ -208,6 +211,46 @@ def predict(spark: SparkSession, m: WearModels, rows: DataFrame) -> DataFrame:
     return out.select(*RESULT_COLUMNS)
 
 
+@dataclass
+class WearRun:
+    """``status``: one row with ``status``, ``code`` and ``warnings``, stored with the bundle."""
+    predictions: DataFrame
+    status: DataFrame
+    metrics: DataFrame | None = None
+
+
+def _finished(spark: SparkSession, store: str, predictions: DataFrame, warnings: list[str], code: str | None = None,
+              metrics: DataFrame | None = None) -> WearRun:
+    state = "ERROR" if code else "WARNING" if warnings else "SUCCESS"
+    path = os.path.join(store, "status")
+    spark.createDataFrame([(state, code, warnings)], "status string, code string, warnings array<string>").write.mode("overwrite").parquet(path)
+    return WearRun(predictions, spark.read.parquet(path), metrics)
+
+
+def run(spark: SparkSession, rows: DataFrame, store: str, cfg: WearConfig = WearConfig()) -> WearRun:
+    """Train on the labelled passes and predict all.  Where that cannot be done,
+    the status says why and there are no predictions."""
+    try:
+        models, _held, metrics = fit(spark, rows, store, cfg)
+    except CannotTrain as exc:
+        return _finished(spark, store, spark.createDataFrame([], RESULT), [str(exc)], exc.code)
+    split = spark.read.parquet(os.path.join(store, "split"))
+    worst = {r["split"]: r.vb for r in split.groupBy("split").agg(F.max("vb").alias("vb")).collect()}
+    warnings = []
+    if worst.get("test", 0) > worst["train"]:
+        warnings.append(f"held-out wear reaches {worst['test']:g} mm, training wear only {worst['train']:g}: the models extrapolate")
+    return _finished(spark, store, predict(spark, models, rows), warnings, metrics=metrics)
+
+
+def score(spark: SparkSession, rows: DataFrame, store: str, run_store: str) -> WearRun:
+    """Predict with the bundle in ``store``; the status goes to ``run_store``."""
+    try:
+        models = load(spark, store)
+    except FileNotFoundError as exc:
+        return _finished(spark, run_store, spark.createDataFrame([], RESULT), [str(exc)], "MODEL_NOT_FOUND")
+    return _finished(spark, run_store, predict(spark, models, rows), [])
+
+
 def importance_table(spark: SparkSession, m: WearModels, name: str = "forest") -> DataFrame:
     shares = ensembles.importances(m.forest, GROUP, m.features)
     return forest.rank_importances(shares.select(F.lit(name).alias("model"), "feature", "importance"), "model")

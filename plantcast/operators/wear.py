@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.scalars import wear_status
 from plantcast.operators.joins import attach_params, join_small
 from plantcast.operators.quantiles import exact_percentiles
+from plantcast.operators.splits import held_out_experiment
 
 CHANNELS = ["fx", "fy", "fz", "vx", "vy", "vz", "ae"]
 STATS = ["mean", "std", "rms", "peak", "p2p", "crest", "kurtosis", "skewness", "shape", "impulse",
@@ -96,9 +97,11 @@ def wear_run_plan(features: DataFrame, threshold: float = WEAR_THRESHOLD) -> Dat
                       "vb_min", "vb_max", "n_worn", (F.col("n_rows") < 60).alias("warn_rows"))
 
 
-def last_labelled_experiment(features: DataFrame) -> DataFrame:
-    """One row ``(test_experiment)``: the greatest experiment with a label."""
-    return features.where(F.col("vb").isNotNull()).agg(F.max("experiment").alias("test_experiment"))
+def training_rows(features: DataFrame) -> DataFrame:
+    """All rows but those of the held-out experiment; with fewer than two labelled
+    experiments nothing is held out."""
+    test = held_out_experiment(features.where(F.col("vb").isNotNull()))
+    return features.join(F.broadcast(test), F.col("experiment") == F.col("test_experiment"), "left_anti")  # one row
 
 
 def target_range_check(features: DataFrame) -> DataFrame:
@@ -159,10 +162,8 @@ def robust_scale_long(df: DataFrame, train: DataFrame, keys: list[str], cols: li
 
 
 def scale_wide(df: DataFrame, q: DataFrame, cols: list[str]) -> DataFrame:
-    """Scale feature columns in place with a (feature, q50, iqr) table; the
-    133-row table is turned into one parameter row and attached."""
-    params = q.agg(*[F.max(F.when(F.col("feature") == c, F.struct("q50", "iqr"))).alias(f"_q_{c}") for c in cols])
-    out = attach_params(df, params)
-    return out.withColumns({
-        c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.col(f"_q_{c}.q50")) / F.col(f"_q_{c}.iqr")
-        for c in cols}).drop(*[f"_q_{c}" for c in cols])
+    """Scale feature columns in place with a (feature, q50, iqr) table, which has
+    a row per feature and becomes part of the expressions."""
+    by = {r["feature"]: (r["q50"], r["iqr"]) for r in q.select("feature", "q50", "iqr").collect()}
+    centre = lambda c: F.lit(by[c][0]).cast("double")
+    return df.withColumns({c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - centre(c)) / F.lit(by[c][1]) for c in cols})

@@ -41,3 +41,28 @@ def test_row_numbers_of_a_large_group(spark):
     df = spark.createDataFrame(rows, "g string, x int").repartition(8)
     found = {(r.g, r.x): r.position for r in number_rows(df, ["g"], [F.col("x").desc_nulls_last()]).collect()}
     assert found == {("a", i): 1000 - i for i in range(1000)} | {("b", 5): 1, ("b", None): 2}
+
+
+def test_quartiles_of_training_rows(spark):
+    """One labelled run: nothing is held out.  Two: the last one is."""
+    import numpy as np
+    import pytest
+    rng = np.random.default_rng(3)
+    rows = [(run, cut, float(rng.normal()), 0.1 if run in "ab" else None) for run in "abc" for cut in range(9)]
+    df = spark.createDataFrame(rows, "experiment string, cut int, fx_mean double, vb double")
+    for table, kept in ((df.where("experiment <> 'b'"), "ac"), (df, "ac")):
+        q25, q50, q75 = np.quantile([x for run, _, x, _ in rows if run in kept], [0.25, 0.5, 0.75])
+        train = W.training_rows(table)
+        found = {(r.experiment, r.cut): r.scaled for r in W.robust_scale_long(table, train, ["experiment", "cut"], ["fx_mean"]).collect()}
+        assert len(found) == table.count()
+        assert all(found[run, cut] == pytest.approx((x - q50) / (q75 - q25)) for run, cut, x, _ in rows if (run, cut) in found)
+
+
+def test_wear_run_without_labels_and_score_without_bundle(spark, tmp_path):
+    from plantcast.models import wear as WM
+    rows = spark.createDataFrame([("a", i, 1.0, None) for i in range(12)], "experiment string, cut int, fx_mean double, vb double")
+    rows = rows.select("*", *[F.lit(0.0).alias(c) for c in W.FEATURES if c != "fx_mean"])
+    res = WM.run(spark, rows, str(tmp_path / "store"))
+    assert res.predictions.count() == 0 and res.status.first()[:2] == ("ERROR", "INSUFFICIENT_DATA")
+    res = WM.score(spark, rows, str(tmp_path / "store"), str(tmp_path / "run"))
+    assert res.predictions.count() == 0 and res.status.first()[:2] == ("ERROR", "MODEL_NOT_FOUND")
