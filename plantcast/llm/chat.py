@@ -39,10 +39,10 @@ def first_name(text: str | None) -> str | None:
     return next((name for name in names if name not in NAMES), None)
 
 
-def line_features(lines: list[str], first: str | None = None) -> tuple[np.ndarray, list[str]]:
-    """FEATURES of each line, and the lines without their markers.  ``first`` is
-    the first unknown name of the conversation, if earlier lines have one."""
-    out, bare, blank = [], [], True
+def line_features(lines: list[str], first: str | None = None) -> np.ndarray:
+    """FEATURES of each line.  ``first`` is the first unknown name of the
+    conversation, if earlier lines have one."""
+    out, blank = [], True
     for line in lines:
         found = MARKER.match(line)
         name = found[1].strip().lower() if found else None
@@ -56,9 +56,20 @@ def line_features(lines: list[str], first: str | None = None) -> tuple[np.ndarra
             marker = 4 if name == first else 5
         end = 0 if text.rstrip().endswith("?") else 1 if text.rstrip().endswith((".", "!", ":")) else 2
         out.append((marker, int(blank), min(3, len(text) // 80), end))
-        bare.append(text)
         blank = not line.strip()
-    return np.array(out, int).reshape(-1, len(FEATURES)), bare
+    return np.array(out, int).reshape(-1, len(FEATURES))
+
+
+def without_markers(starts: list[str]) -> list[str]:
+    """First lines of turns without the names of their speakers.
+
+    A word with a colon is a speaker where it names a role, begins several
+    turns, or where each of several turns begins with one; else it is text."""
+    found = [MARKER.match(line) for line in starts]
+    names = [m[1].strip().lower() if m else None for m in found]
+    listed = len(starts) > 1 and all(found)
+    speaks = [name is not None and (listed or name in NAMES or names.count(name) > 1) for name in names]
+    return [line[m.end() :] if speaker else line for line, m, speaker in zip(starts, found, speaks)]
 
 
 class RoleModel:
@@ -72,7 +83,7 @@ class RoleModel:
         seen = [np.full((STATES, size), prior) for size in FEATURES.values()]
         for text, roles, *first in labelled:
             states = [2 * ROLES.index(r.lstrip("+")) + r.startswith("+") for r in roles]
-            features, _ = line_features(text.split("\n"), *first)
+            features = line_features(text.split("\n"), *first)
             if not states:
                 continue
             start[states[0]] += 1
@@ -106,18 +117,22 @@ class RoleModel:
         """Role and text of each turn; none for null and blank transcripts."""
         if not text or not text.strip():
             return []
-        features, lines = line_features(text.split("\n"), first)
-        out: list[tuple[str, list[str]]] = []
-        for state, line in zip(self.roles(features), lines):
-            if state % 2 == 0:
-                out.append((ROLES[state // 2], []))
-            out[-1][1].append(line)
+        lines = text.split("\n")
+        states = self.roles(line_features(lines, first))
+        out = [(ROLES[state // 2], []) for state in states if state % 2 == 0]
+        starts = iter(without_markers([line for state, line in zip(states, lines) if state % 2 == 0]))
+        turn = -1
+        for state, line in zip(states, lines):
+            turn += state % 2 == 0
+            out[turn][1].append(line if state % 2 else next(starts))
         return [(role, "\n".join(part).strip()) for role, part in out]
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """Turns in one canonical format."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """Turns in one canonical format.  A text cannot end its turn: each ``<|`` in
+    it gets a backslash between, and those with backslashes one more."""
+    escaped = lambda text: re.sub(r"<(\\*)\|", r"<\\\1|", text)
+    return "".join(f"<|{role}|>\n{escaped(text)}\n<|end|>\n" for role, text in turns)
 
 
 def with_first_names(parts: DataFrame, id_col: str, part_col: str, text_col: str = "text") -> DataFrame:
@@ -131,7 +146,7 @@ def with_first_names(parts: DataFrame, id_col: str, part_col: str, text_col: str
 
     named = parts.select(F.col(id_col).alias("_id"), F.col(part_col).alias("_part"), name(text_col).alias("_name"))
     firsts = named.groupBy("_id").agg(F.min_by("_name", F.when(F.col("_name").isNotNull(), F.col("_part"))).alias("first_name"))
-    return parts.join(firsts.filter("first_name IS NOT NULL"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+    return parts.drop("first_name").join(firsts.filter("first_name IS NOT NULL"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 def fit_roles(labelled: DataFrame, sample: int = 2000) -> RoleModel:

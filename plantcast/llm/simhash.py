@@ -131,10 +131,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id come after all others, and rows that repeat an id
-    leave one of them.  The columns stay as they are."""
-    # numbers above any real id, so that texts without one still have a group
-    spare = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), spare))
+    Documents without an id come after all others.  Different texts with one id
+    are different documents; equal rows leave one.  The columns stay as they are."""
+    number = F.col(id_col).cast("long")
+    keyed = docs.withColumn("_key", F.struct(number.isNull().alias("last"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text")))
     chosen = near_duplicates(keyed, id_col="_key", text_col=text_col, **options).select(F.col("component_id").alias("_key")).distinct()
     return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -77,16 +77,19 @@ def write_pages(pages: DataFrame, path: str, min_bytes: int = 0, segment_bytes:
     """Write columns ``page_id``, ``url`` and ``html`` (null: empty) as archives.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
-    the smallest id is stored and the others refer to it.  Rows that repeat an
-    id and its payload are alike.  A file holds at most ``records_per_file``
+    the smallest id is stored and the others refer to it.  Every row has a
+    record of its own, also where rows repeat an id; of equal rows each is
+    stored.  A file holds at most ``records_per_file``
     records of at most ``segment_bytes`` bytes each."""
     ship_package(pages.sparkSession)
     html = F.coalesce("html", F.lit("")).cast("binary")
-    each = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"), F.sha1(html).alias("sha1"))
-    firsts = each.groupBy("sha1").agg(F.min("page_id").alias("first"))
-    alone = (F.octet_length("payload") < min_bytes) | F.col("page_id").eqNullSafe(F.col("first"))
+    each = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"), F.sha1(html).alias("sha1"))
+    order = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")
+    firsts = each.groupBy("sha1").agg(F.min(order).alias("first"))
+    alone = (F.octet_length("payload") < min_bytes) | F.col("page_id").eqNullSafe(F.col("first.page_id"))
+    name = lambda page, row: F.concat_ws(":", F.coalesce(page.cast("string"), F.lit("null")), row)
     rows = each.join(firsts, "sha1").select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("null")).alias("name"), "url", F.coalesce(F.col("first").cast("string"), F.lit("null")).alias("first"), "sha1",
+        name(F.col("page_id"), F.col("row")).alias("name"), "url", name(F.col("first.page_id"), F.col("first.row")).alias("first"), "sha1",
         F.when(alone, F.col("payload")).alias("payload"),
     )
 
@@ -170,8 +173,8 @@ def archive_round_trip(pages: DataFrame, path: str, **options) -> DataFrame:
     """Write pages to ``path``, read them back, and describe each record."""
     write_pages(pages, path, **options)
     found = assemble(read_records(pages.sparkSession, path)).drop("payload")
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
-    stored = found.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"))
-    return found.join(stored, "refers_to", "left").select(
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+):", 1).try_cast("long")
+    stored = found.filter("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("stored_bytes"))
+    return found.join(stored, "payload_digest", "left").select(
         page("record_id").alias("page_id"), F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"),
     )

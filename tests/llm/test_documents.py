@@ -109,6 +109,12 @@ def components(prints):
     return name
 
 
+def test_texts_that_share_an_id_stay_apart(docs):
+    texts = ["the river runs slowly under the old stone bridge", "bright morning light fills the quiet winter garden"]
+    kept = simhash.keep_one(docs([(1, texts[0]), (1, texts[1]), (2, texts[0]), (None, texts[1])])).collect()
+    assert sorted(map(tuple, kept)) == sorted((1, t) for t in texts)
+
+
 @pytest.mark.parametrize("bucket_size", [1024, 2])
 def test_near_duplicate_groups(docs, bucket_size):
     rows = dict(TEXTS) | {100 + i: f"{prose(9, 400)} {'x' * (i % 7)} {prose(i // 5, 3)}" for i in range(60)}

@@ -28,9 +28,9 @@ def test_each_stage(spark, folder):
         assert docs.columns == columns and {(r.accepted, r.n_hit) for r in docs.collect()} == {("own", 1.5)}
         ids.append(sorted(r.doc_id if r.doc_id is not None else -1 for r in docs.collect()))
     language, lines, near, clean = ids
-    assert language == lines == [-1, *range(40), *range(50, 65), 80]
-    assert near == [-1, *range(40), 50, 51, 80]  # the first copy, and one of those left empty by it
-    assert clean == [-1, *range(40), 50, 51]
+    assert language == [-1, *range(40), *range(50, 65), 80]
+    assert lines == near == [-1, *range(40), 50, 80]  # the first copy holds the only text of all
+    assert clean == [-1, *range(40), 50]
 
 
 def test_no_documents(spark, folder, tmp_path):
