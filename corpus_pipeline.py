@@ -35,8 +35,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def first_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of lines that ten or more documents share, only the first one stays, so
-    a text with many copies is still there once."""
-    done = line_dedup.drop_common_lines(_aside(docs), min_docs=10, keep_first=True)
+    a text with many copies is still there once.  Documents left without text go."""
+    done = line_dedup.drop_common_lines(_aside(docs), min_docs=10, keep_first=True).filter(F.col("text").rlike(r"\S"))
     return _back(done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
