@@ -35,7 +35,7 @@ SCORE_ROWS = 20_000      # rows that are scored together
 MODEL = "part int, n_rows long, trees binary, importance array<double>"
 
 
-def _subset(share: str, n: int) -> int:
+def features_tried(share: str, n: int) -> int:
     """Features tried per split: 'sqrt', 'log2' or a share of all."""
     tried = {"sqrt": np.sqrt(n), "log2": np.log2(n)}
     return max(1, int(np.ceil(tried[share] if share in tried else float(share) * n)))
@@ -75,7 +75,7 @@ def _fit(rows: DataFrame, group: list[str], row_id: list[str], features: list[st
 def fit_forests(rows: DataFrame, group: list[str], row_id: list[str], features: list[str], label: Column, p: ForestParams,
                 balanced: bool = False, block_rows: int = BLOCK_ROWS, spread: int = SPREAD) -> DataFrame:
     """A forest per group.  ``balanced``: both values of a 0/1 label weigh the same."""
-    growth = trees.Growth(p.max_depth, p.min_instances_per_node, _subset(p.feature_subset, len(features)))
+    growth = trees.Growth(p.max_depth, p.min_instances_per_node, features_tried(p.feature_subset, len(features)))
     learn = lambda X, y, n_trees, part: trees.fit_forest(X, y, n_trees, growth, balanced, p.max_bins, seed=[p.seed, part])
     return _fit(rows, group, row_id, features, label, p.num_trees, block_rows, spread, learn)
 
@@ -84,7 +84,7 @@ def fit_boosting(rows: DataFrame, group: list[str], row_id: list[str], features:
                  block_rows: int = BOOST_ROWS) -> DataFrame:
     """Boosted trees per group; the blocks of a large group boost on their own,
     and their predictions are averaged."""
-    growth = trees.Growth(p.max_depth, p.min_instances_per_node, _subset(str(p.feature_share), len(features)), p.l1, p.l2)
+    growth = trees.Growth(p.max_depth, p.min_instances_per_node, features_tried(str(p.feature_share), len(features)), p.l1, p.l2)
     learn = lambda X, y, n_trees, part: trees.fit_boosting(X, y, p.max_iter, growth, p.step_size, p.subsampling_rate, seed=[p.seed, part])
     return _fit(rows, group, row_id, features, label, 1, block_rows, 1, learn)
 

@@ -1,8 +1,9 @@
 """Random search over forest settings with k-fold cross-validation.
 
-Only clients whose plan asks for tuning (rich or moderate data with at least
-200 rows) are searched.  Each search is a ``CrossValidator`` over a seeded
-random draw of parameter maps; folds and maps are fitted in parallel.
+Only clients whose plan asks for tuning and that have enough training rows of
+both outcomes are searched.  All clients and settings are fitted in one job: a
+task has one setting and one block of a client's rows, of which it holds out one
+fold after another.  Blocks of a large client are averaged by their rows.
 """
 
 from __future__ import annotations
@@ -10,59 +11,71 @@ from __future__ import annotations
 import itertools
 import random
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantcast.models import forest
+from plantcast.models import ensembles, trees
 from plantcast.models.events import FEATURES
 from plantcast.plans.event_plan import event_run_plan
+from plantcast.session import ship_package
 
 SEARCH_SPACE = {
-    "numTrees": [20, 50, 100],
-    "maxDepth": [5, 10, 15, 20],
-    "minInstancesPerNode": [1, 3, 5, 10],
-    "featureSubsetStrategy": ["sqrt", "log2", "0.5"],
+    "num_trees": [20, 50, 100],
+    "max_depth": [5, 10, 15, 20],
+    "min_instances_per_node": [1, 3, 5, 10],
+    "feature_subset": ["sqrt", "log2", "0.5"],
 }
+MIN_ROWS = 200
 
 
-def sample_param_maps(rf: RandomForestClassifier, n_draws: int = 10, seed: int = 42) -> list[dict]:
-    names = list(SEARCH_SPACE)
-    combos = list(itertools.product(*[SEARCH_SPACE[n] for n in names]))
-    picked = random.Random(seed).sample(combos, min(n_draws, len(combos)))
-    grid = []
-    for combo in picked:
-        b = ParamGridBuilder()
-        for name, value in zip(names, combo):
-            b = b.addGrid(rf.getParam(name), [value])
-        grid.extend(b.build())
-    return grid
+def draws(n: int = 10, seed: int = 42) -> list[tuple]:
+    """Different settings from SEARCH_SPACE, in its order of names."""
+    every = list(itertools.product(*SEARCH_SPACE.values()))
+    return random.Random(seed).sample(every, min(n, len(every)))
+
+
+def roc_auc(score: np.ndarray, label: np.ndarray) -> float:
+    """Chance that a positive row scores higher than a negative one, ties half; nan without either."""
+    ones = label.sum()
+    if not 0 < ones < len(label):
+        return float("nan")
+    ranks = pd.Series(score).rank().to_numpy()
+    return float((ranks[label == 1].sum() - ones * (ones + 1) / 2) / (ones * (len(label) - ones)))
 
 
 def random_search(spark: SparkSession, feats: DataFrame, kept: DataFrame, n_draws: int = 10, folds: int = 3,
-                  seed: int = 42) -> DataFrame:
-    """(client_id, draw, numTrees, maxDepth, minInstancesPerNode,
-    featureSubsetStrategy, mean_auc, best) per searched client."""
-    plan = event_run_plan(kept).where(F.col("tune")).select("client_id").collect()
-    rows = []
-    train = feats.where(F.col("split") == "train").withColumn("label", F.col("target").cast("double"))
-    for r in sorted(plan, key=lambda x: x["client_id"]):
-        client = r["client_id"]
-        data = forest.balanced_weights(forest.assemble(train.where(F.col("client_id") == client), FEATURES))
-        if data.select("label").distinct().count() < 2:
-            continue
-        rf = RandomForestClassifier(featuresCol=forest.FEATURES_VEC, labelCol="label", weightCol="_weight", seed=seed)
-        maps = sample_param_maps(rf, n_draws, seed)
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, numFolds=folds, seed=seed, parallelism=4,
-                            evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", weightCol="_weight"))
-        model = cv.fit(data.select(forest.FEATURES_VEC, "label", "_weight"))
-        best = max(range(len(maps)), key=lambda i: model.avgMetrics[i])
-        for i, pm in enumerate(maps):
-            vals = {p.name: v for p, v in pm.items()}
-            rows.append((client, i + 1, int(vals["numTrees"]), int(vals["maxDepth"]), int(vals["minInstancesPerNode"]),
-                         str(vals["featureSubsetStrategy"]), float(model.avgMetrics[i]), i == best))
-    schema = ("client_id string, draw int, num_trees int, max_depth int, min_instances_per_node int, "
-              "feature_subset string, mean_auc double, best boolean")
-    return spark.createDataFrame(rows, schema)
+                  seed: int = 42, block_rows: int = ensembles.BLOCK_ROWS) -> DataFrame:
+    """(client_id, draw, num_trees, max_depth, min_instances_per_node,
+    feature_subset, mean_auc, best) per searched client."""
+    ship_package(spark)
+    settings = draws(n_draws, seed)
+    train = feats.where(F.col("split") == "train")
+    sizes = train.groupBy("client_id").agg(F.count("*").alias("_n"), F.min("target").alias("_lo"), F.max("target").alias("_hi"))
+    tuned = event_run_plan(kept).where("tune").select("client_id")
+    sizes = sizes.where((F.col("_n") >= MIN_ROWS) & (F.col("_lo") < F.col("_hi"))).join(tuned, "client_id").select("client_id", F.ceil(F.col("_n") / block_rows).alias("_blocks"))
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
+    rows = train.join(sizes, "client_id").select(
+        "client_id", "event_id", "target", *values, F.pmod(F.xxhash64("event_id"), "_blocks").alias("block"),
+        F.pmod(F.xxhash64("event_id", F.lit(seed)), F.lit(folds)).alias("fold"), F.explode(F.sequence(F.lit(1), F.lit(len(settings)))).alias("draw"))
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("event_id")
+        X, y, fold = pdf[FEATURES].to_numpy(np.float64), pdf["target"].to_numpy(np.float64), pdf["fold"].to_numpy()
+        n_trees, depth, leaf, subset = settings[int(pdf["draw"].iloc[0]) - 1]
+        growth = trees.Growth(depth, leaf, ensembles.features_tried(subset, len(FEATURES)))
+        found = []
+        for held in range(folds):
+            rest = fold != held
+            if 0 < y[rest].sum() < rest.sum():
+                model = trees.fit_forest(X[rest], y[rest], n_trees, growth, balanced=True, seed=seed)
+                found.append(roc_auc(model.scores(X[~rest]).mean(axis=1), y[~rest]))
+        found = [x for x in found if x == x]
+        return pdf[["client_id", "draw"]].head(1).assign(auc=float(np.mean(found)) if found else None, n=len(pdf))
+
+    parts = rows.groupBy("client_id", "draw", "block").applyInPandas(search, "client_id string, draw int, auc double, n long")
+    scored = parts.where("auc IS NOT NULL").groupBy("client_id", "draw").agg((F.sum(F.col("auc") * F.col("n")) / F.sum("n")).alias("mean_auc"))
+    names = spark.createDataFrame([(i, *s) for i, s in enumerate(settings, 1)], "draw int, num_trees int, max_depth int, min_instances_per_node int, feature_subset string")
+    first = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("mean_auc"), "draw"))  # a row per draw
+    return scored.join(names, "draw").select("client_id", "draw", *SEARCH_SPACE, "mean_auc", (first == 1).alias("best"))

@@ -203,3 +203,24 @@ def test_legacy_models_rank_new_data(spark, tmp_path):
     assert {(r.client_id, r.code) for r in status.where("status = 'ERROR'").collect()} == {("new", "MODEL_NOT_FOUND")}
     nothing, status = legacy.legacy_score(spark, raw, cat, str(tmp_path / "none"), "r3")
     assert nothing.count() == 0 and status.where("status = 'ERROR'").count() == raw.select("client_id").distinct().count()
+
+
+def test_search_finds_settings_for_each_client(spark):
+    """Clients are searched in one job; the held-out score is the area under the ROC curve."""
+    from plantcast.models import events as EM
+    from plantcast.models import tuning
+
+    rng = np.random.default_rng(4)
+    score, label = rng.integers(0, 9, 60), rng.integers(0, 2, 60)
+    pairs = [(a > b) + (a == b) / 2 for a in score[label == 1] for b in score[label == 0]]
+    assert tuning.roc_auc(score, label) == pytest.approx(np.mean(pairs))
+
+    # made-up faults: a long one follows whenever the hour is past noon
+    rows = [(c * 10_000 + i, "ab"[c], f"M{i % 12}", i, int(i % 24 >= 12)) for c in range(2) for i in range(900)]
+    table = spark.createDataFrame(rows, "event_id long, client_id string, component_id string, h int, target int")
+    start = "timestamp'2025-01-01' + make_dt_interval(0, h * 9)"
+    kept = table.selectExpr("*", f"{start} AS start_ts", "IF(target = 1, 90D, 5D) AS duration_min", "'L1' AS panel", "'jam' AS log_text", f"{start} AS end_ts")
+    feats = table.select("*", F.lit("train").alias("split"), *[(F.col("h") % 24 if c == "hour" else F.lit(0)).alias(c) for c in EM.FEATURES])
+    found = tuning.random_search(spark, feats, kept, n_draws=3, block_rows=500).collect()
+    assert {(r.client_id, r.draw) for r in found} == {(c, d) for c in "ab" for d in (1, 2, 3)}
+    assert all(r.mean_auc > 0.95 for r in found) and sum(r.best for r in found) == 2
