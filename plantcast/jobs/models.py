@@ -120,6 +120,14 @@ def hyperparameter_search(spark: SparkSession, base: str) -> DataFrame:
     return random_search(spark, feats, kept(spark, base))
 
 
+def tuned_failure_training(spark: SparkSession, base: str) -> DataFrame:
+    """Whether searched settings beat the defaults on later events; the tuned
+    forest becomes the client's model."""
+    from plantcast.models.tuning import compare_with_defaults
+    feats, store, cfg = _prepared(spark, base)
+    return compare_with_defaults(spark, feats, kept(spark, base), store, cfg)
+
+
 def text_embedding_pca(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalized texts embedded and reduced to <= 15 components."""
     from plantcast.models.text import embed_texts

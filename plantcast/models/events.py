@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,9 @@ class EventModelConfig:
     # How hot components are split for windows (see operators.slicing).
     slicing: SliceSpec | None = None
 
+    def derive(self, **changes) -> EventModelConfig:
+        return replace(self, **changes)
+
 
 # ---------------------------------------------------------------- features
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantcast.models import ensembles, trees
+from plantcast.models import events as EM
 from plantcast.models.events import FEATURES
+from plantcast.models.forest import ForestParams
 from plantcast.plans.event_plan import event_run_plan
 from plantcast.session import ship_package
 
@@ -79,3 +81,46 @@ def random_search(spark: SparkSession, feats: DataFrame, kept: DataFrame, n_draw
     names = spark.createDataFrame([(i, *s) for i, s in enumerate(settings, 1)], "draw int, num_trees int, max_depth int, min_instances_per_node int, feature_subset string")
     first = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("mean_auc"), "draw"))  # a row per draw
     return scored.join(names, "draw").select("client_id", "draw", *SEARCH_SPACE, "mean_auc", (first == 1).alias("best"))
+
+
+def _params(p: ForestParams):
+    """The settings in use, name to value as text."""
+    return F.create_map(*[F.lit(x) for name in SEARCH_SPACE for x in (name, str(getattr(p, name)))])
+
+
+def fit_tuned(spark: SparkSession, train: DataFrame, found: DataFrame, store: str, cfg: EM.EventModelConfig) -> DataFrame:
+    """Fits each searched client's forest with its best settings and saves it as
+    the client's global model; returns ``client_id`` and ``params``.
+
+    There is a job for each setting that won somewhere, not for each client."""
+    best = found.where("best").select("client_id", *SEARCH_SPACE).checkpoint()
+    used = None
+    for row in best.select(*SEARCH_SPACE).distinct().collect():  # at most a row per draw
+        p = ForestParams(**row.asDict(), seed=cfg.global_forest.seed)
+        own = best.where(" AND ".join(f"{name} = '{value}'" for name, value in row.asDict().items())).select("client_id")
+        EM.fit_global_models(spark, train.join(own, "client_id", "left_semi"), store, cfg.derive(global_forest=p))
+        named = own.withColumn("params", _params(p))
+        used = named if used is None else used.unionByName(named)
+    return used if used is not None else spark.createDataFrame([], "client_id string, params map<string,string>")
+
+
+def compare_with_defaults(spark: SparkSession, feats: DataFrame, kept: DataFrame, store: str, cfg: EM.EventModelConfig, **options) -> DataFrame:
+    """Two rows per searched client, ``settings`` default and tuned: held-out
+    quality of its forest.  The tuned forest stays in ``store``."""
+    found = random_search(spark, feats, kept, seed=cfg.global_forest.seed, **options).checkpoint()
+    rows = feats.join(found.select("client_id").distinct(), "client_id", "left_semi")
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    n_train = train.groupBy("client_id").agg(F.count("*").alias("n_train"))
+    out = []
+    for settings in ("default", "tuned"):  # the second one replaces the models of the first
+        if settings == "default":
+            models = EM.fit_global_models(spark, train, store, cfg)
+            used = found.select("client_id").distinct().withColumn("params", _params(cfg.global_forest))
+        else:
+            used = fit_tuned(spark, train, found, store, cfg)
+            models = EM.load_global_models(spark, store)
+        quality = EM.evaluate(spark, test, models, cfg).checkpoint()
+        out.append(used.join(quality, "client_id").join(n_train, "client_id").select(
+            "client_id", F.lit(settings).alias("settings"), "params", "n_train", F.col("n_test").cast("long").alias("n_test"),
+            "positive_rate", "roc_auc", "average_precision"))
+    return out[0].unionByName(out[1])
