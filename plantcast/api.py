@@ -12,7 +12,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantcast.models import events as EM
 from plantcast.models import wear as WM

@@ -116,8 +116,8 @@ def read_run_tree(spark: SparkSession, folder: str, max_samples: int = MAX_SAMPL
 
     A wear file names the passes that count; without one all do, unlabelled.
     Pass files that cannot be used are listed with the reason; empty ones are
-    no passes and not listed.  All files are
-    parsed once, into a table in the shared folder."""
+    no passes and not listed.  All files are parsed once, into a table in the
+    shared folder."""
     limit_arrow_batch(spark)
     path = scratch_path(spark, "signal_files")
     files = _files(spark, folder, "*.csv").where(~F.endswith("path", F.lit(WEAR_SUFFIX)))
