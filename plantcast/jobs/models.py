@@ -20,6 +20,8 @@ from plantcast.models import events as EM
 from plantcast.models import wear as WM
 from plantcast.models.backtest import replay
 from plantcast.models.event_report import write_report
+from plantcast.models.text import embed_texts, normalized
+from plantcast.models.text_lift import compare_text_features
 from plantcast.operators import wear as W
 from plantcast.operators.splits import time_split
 from plantcast.plans.event_plan import event_profile
@@ -130,8 +132,16 @@ def tuned_failure_training(spark: SparkSession, base: str) -> DataFrame:
 
 def text_embedding_pca(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalized texts embedded and reduced to <= 15 components."""
-    from plantcast.models.text import embed_texts
-    return embed_texts(spark, raw_events(spark, base))
+    ship_package(spark)
+    return embed_texts(spark, raw_events(spark, base), scratch_path(spark, "text_models"))
+
+
+def text_feature_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Whether fault comments help to foresee critical faults: each plant's forest
+    with and without them, on later events."""
+    feats, store, cfg = _prepared(spark, base)
+    comments = valid(spark, base, ["log_text"]).select("event_id", normalized())
+    return compare_text_features(spark, feats.join(comments, "event_id"), store, cfg)
 
 
 # ---------------------------------------------------------------- wear

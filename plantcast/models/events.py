@@ -130,12 +130,12 @@ def prior_score(rows: DataFrame, pri: DataFrame, panel_col: str = "panel") -> Da
 
 # ---------------------------------------------------------------- training
 
-def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig) -> DataFrame:
+def fit_global_models(spark: SparkSession, train: DataFrame, store: str, cfg: EventModelConfig, features: list[str] = FEATURES) -> DataFrame:
     """Fit and save the forests of all clients with two target classes; models of
     clients that are not among them stay in the store."""
     classes = train.groupBy("client_id").agg(F.min("target").alias("lo"), F.max("target").alias("hi")).where("lo < hi")
     rows = join_small(train, classes.select("client_id"), ["client_id"], "left_semi")
-    models = ensembles.fit_forests(rows, ["client_id"], ["event_id"], FEATURES, F.col("target"), cfg.global_forest, balanced=True)
+    models = ensembles.fit_forests(rows, ["client_id"], ["event_id"], features, F.col("target"), cfg.global_forest, balanced=True)
     _put_by_client(models, os.path.join(store, "global_models"))
     trained = train.select("client_id").distinct()
     return join_small(load_global_models(spark, store), trained, ["client_id"], "left_semi")
@@ -149,9 +149,9 @@ def _put_by_client(table: DataFrame, path: str) -> None:
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("client_id").parquet(path))
 
 
-def forest_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
+def forest_scores(rows: DataFrame, models: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Rows of clients with a forest, with its ``_mean`` score and the spread ``_std`` of its trees."""
-    return rows.join(ensembles.score(rows, models, ["client_id"], ["event_id"], FEATURES), "event_id")
+    return rows.join(ensembles.score(rows, models, ["client_id"], ["event_id"], features), "event_id")
 
 
 def single_outcomes(train: DataFrame) -> DataFrame:
@@ -357,12 +357,12 @@ def drop_counts(current: DataFrame) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, test: DataFrame, forests: DataFrame,
-             cfg: EventModelConfig = EventModelConfig(), plan: DataFrame | None = None) -> DataFrame:
+             cfg: EventModelConfig = EventModelConfig(), plan: DataFrame | None = None, features: list[str] = FEATURES) -> DataFrame:
     """Held-out ROC-AUC, average precision, n_test and positive rate per client.
 
     With ``plan``, clients whose training labels were all equal count as well:
     that label is the score of all their events."""
-    scored = forest_scores(test, forests).select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
+    scored = forest_scores(test, forests, features).select("client_id", F.col("_mean").alias("score"), F.col("target").alias("label"))
     if plan is not None:
         constant = plan.where(F.col("only_outcome").isNotNull()).select("client_id", F.col("only_outcome").alias("score"))
         scored = scored.unionByName(join_small(test, constant, ["client_id"], "inner").select("client_id", "score", F.col("target").alias("label")))
