@@ -109,6 +109,17 @@ def _stored(spark: SparkSession, passes: DataFrame, store: str, run_id: str) ->
     return spark.read.parquet(path)
 
 
+def _keep_rejected(spark: SparkSession, source, store: str, run_id: str) -> list[str]:
+    """Store the lines that a delimited source lost, for the user to mend."""
+    rejected = canonical.rejected_lines(spark, source)
+    if rejected is None:
+        return []
+    path = os.path.join(store, "_runs", run_id, "rejected_lines")
+    rejected.write.parquet(path)
+    n = spark.read.schema(rejected.schema).parquet(path).count()
+    return [f"{n} lines left out, kept in {path}"] if n else []
+
+
 def run(spark: SparkSession, source, store: str, client_id: str | None = None, column_map: dict | None = None,
         domain: str | None = None, config: dict | None = None, catalog: DataFrame | None = None,
         wear: DataFrame | None = None) -> RunResult:
@@ -133,6 +144,7 @@ def run(spark: SparkSession, source, store: str, client_id: str | None = None, c
         return RunResult(WEAR, run_id, store, predictions=WM.predict(spark, models, passes), metrics=metrics,
                          warnings=warnings + more)
     events, more = _events(spark, df, client_id, column_map)
+    more += _keep_rejected(spark, source, store, run_id)
     res = EM.run(spark, events, catalog if catalog is not None else _empty_catalog(spark), store, run_id,
                  _event_config(cfg))
     return RunResult(EVENTS, run_id, store, ranking=res.ranking, metrics=res.metrics, status=res.status,

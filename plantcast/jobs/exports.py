@@ -31,6 +31,12 @@ def export_parse_report(spark: SparkSession, base: str) -> DataFrame:
     return report
 
 
+def export_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and records that did not become events, with the reason, so that
+    they can be mended and loaded again."""
+    return exports.rejected_lines(log_lines(spark, base))
+
+
 def json_export_flatten(spark: SparkSession, base: str) -> DataFrame:
     """One flat row per record of every JSON export."""
     ship_package(spark)

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantcast.sources.exports import DELIMITERS, MANDATORY_ROLES, ROLES, TIMESTAMP_FORMATS, WRAPPER_KEYS, assign_roles
+from plantcast.sources.exports import (
+    DELIMITERS, MANDATORY_ROLES, ROLES, TIMESTAMP_FORMATS, WRAPPER_KEYS, assign_roles, split_fields, unquote,
+)
 
 CANONICAL = {"start": "start_ts", "end": "end_ts", "component": "component_id", "text": "log_text",
              "panel": "panel", "duration": "duration_min"}
@@ -59,15 +61,49 @@ def read_source(spark: SparkSession, source, fmt: str | None = None) -> tuple[Da
         raw = spark.read.option("multiLine", True).json(path)
         for key in WRAPPER_KEYS:
             if key in raw.columns and isinstance(raw.schema[key].dataType, T.ArrayType):
-                return raw.select(F.explode(key).alias("_r")).select("_r.*"), warnings
-        return raw, warnings
+                raw = raw.select(F.explode(key).alias("_r")).select("_r.*")
+                break
+        return flattened(raw), warnings
     if suffix not in ("csv", "txt"):
         warnings.append(f"unknown file type '{suffix}', read as delimited text")
+    names, rows = _delimited(spark, path)
+    fields = [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names)]
+    return rows.where(F.size("fields") == len(names)).select(*fields), warnings
+
+
+def _delimited(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Column names of a text file or folder, and ``line`` and ``fields`` of all
+    lines but headers and empty ones."""
     head = [r[0] for r in spark.read.text(path).limit(SNIFF_LINES).collect()]
     sep = sniff_delimiter(head)
-    df = (spark.read.option("header", True).option("sep", sep).option("mode", "DROPMALFORMED")
-          .option("encoding", "UTF-8").csv(path))
-    return df, warnings
+    header = next((line for line in head if line.strip()), "")
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    lines = lines.where((F.trim("line") != "") & (F.col("line") != header))
+    return names, lines.withColumn("fields", F.transform(split_fields(F.col("line"), F.lit(sep)), unquote))
+
+
+def rejected_lines(spark: SparkSession, source) -> DataFrame | None:
+    """(file_name, line, reason) of lines that :func:`read_source` leaves out of a
+    delimited file; None for sources of other kinds."""
+    if isinstance(source, DataFrame) or str(source).lower().endswith((".parquet", ".pq", ".json")):
+        return None
+    names, rows = _delimited(spark, str(source))
+    return rows.where(F.size("fields") != len(names)).select("file_name", "line", F.lit("FIELD_COUNT").alias("reason"))
+
+
+def flattened(df: DataFrame) -> DataFrame:
+    """Fields of nested objects as columns with dotted names, at any depth."""
+    def leaves(kind: T.StructType, column, prefix: str) -> list[Column]:
+        out = []
+        for f in kind:
+            value, name = column(f.name), prefix + f.name
+            if isinstance(f.dataType, T.StructType):
+                out += leaves(f.dataType, value.getField, name + ".")
+            else:
+                out.append(value.alias(name))
+        return out
+    return df.select(*leaves(df.schema, named, ""))
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -90,6 +126,11 @@ def infer_roles(columns: list[str], column_map: dict[str, str] | None = None) ->
     return roles
 
 
+def named(column: str) -> Column:
+    """The column of that name, dots and all."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, duration_unit: str = "minutes",
                  client_id: str | None = None) -> Canonical:
     """Rename to canonical columns, coerce timestamps and durations.
@@ -109,15 +150,15 @@ def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, durati
     def ts(name: str) -> Column:
         kind = df.schema[name].dataType
         if isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            return F.col(name).cast("timestamp")
-        return parse_timestamp(F.col(name))
+            return named(name).cast("timestamp")
+        return parse_timestamp(named(name))
     start = ts(roles["start"])
     end = ts(roles["end"]) if roles["end"] else F.lit(None).cast("timestamp")
     scale = {"minutes": 1.0, "seconds": 1 / 60.0, "hours": 60.0}[duration_unit]
     if roles["duration"] and isinstance(df.schema[roles["duration"]].dataType, T.NumericType):
-        duration = F.col(roles["duration"]).cast("double") * scale
+        duration = named(roles["duration"]).cast("double") * scale
     elif roles["duration"]:
-        text = F.regexp_replace(F.col(roles["duration"]).cast("string"), ",", ".")
+        text = F.regexp_replace(named(roles["duration"]).cast("string"), ",", ".")
         duration = F.coalesce(text.try_cast("double"), F.lit(0.0)) * scale
     elif roles["end"]:
         duration = (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
@@ -125,12 +166,12 @@ def canonicalize(df: DataFrame, column_map: dict[str, str] | None = None, durati
         duration = F.lit(1.0)
         warnings.append("no duration or end column: every event counts 1 minute")
     cols = {
-        "event_id": F.col("event_id") if "event_id" in df.columns else F.xxhash64(*[F.col(c) for c in df.columns]),
+        "event_id": F.col("event_id") if "event_id" in df.columns else F.xxhash64(*map(named, df.columns)),
         "client_id": F.col("client_id") if "client_id" in df.columns else F.lit(client_id),
-        "component_id": F.col(roles["component"]).cast("string"),
-        "panel": F.col(roles["panel"]).cast("string") if roles["panel"] else F.lit(DEFAULT_PANEL),
+        "component_id": named(roles["component"]).cast("string"),
+        "panel": named(roles["panel"]).cast("string") if roles["panel"] else F.lit(DEFAULT_PANEL),
         "start_ts": start, "end_ts": end, "duration_min": duration.cast("double"),
-        "log_text": F.col(roles["text"]).cast("string") if roles["text"] else F.lit(DEFAULT_TEXT),
+        "log_text": named(roles["text"]).cast("string") if roles["text"] else F.lit(DEFAULT_TEXT),
         # without arrival times every row is its only version
         "ingest_ts": F.col("ingest_ts") if "ingest_ts" in df.columns else F.lit("1970-01-01 00:00:00").cast("timestamp"),
     }

@@ -79,12 +79,13 @@ def role_indices(names: Column) -> Column:
 
 
 def _split_quoted(line: Column, delim: str) -> Column:
-    """Split on ``delim``; a field may be enclosed in double quotes and then
-    hold the delimiter.  Lines without quotes take a plain split; others are
-    tokenized by a linear (possessive) pattern, never a backtracking one."""
+    """Split on ``delim``; a field may be enclosed in double quotes, with blanks
+    around them, and then hold the delimiter.  Other quotes are plain characters.
+    Lines without quotes take a plain split; others are tokenized by a linear
+    (possessive) pattern, never a backtracking one."""
     esc = "\\" + delim if delim == "|" else delim
     # every field, an empty first one too, follows a delimiter once one is put before the line
-    token = f'{esc}("(?:[^"]|"")*+"|[^{esc}"]*+)'
+    token = f'{esc}( *+"(?:[^"]|"")*+" *+(?={esc}|$)|[^{esc}]*+)'
     quoted = F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(token), 1)
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, esc, -1))
 
@@ -97,7 +98,7 @@ def split_fields(line: Column, delim: Column) -> Column:
     return out
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'^\s*"(.*)"\s*$', "$1")
     return F.regexp_replace(inner, '""', '"')
 
@@ -126,7 +127,7 @@ def header_table(lines: DataFrame) -> DataFrame:
         delim = F.when(c == best, F.lit(d)) if delim is None else delim.when(c == best, F.lit(d))
     first_record = F.coalesce(*[F.get_json_object("doc", f"$.{k}[0]") for k in ["records"] + [k for k in WRAPPER_KEYS if k != "records"]])
     json_names = F.json_object_keys(first_record)
-    csv_names = F.transform(split_fields(F.col("header"), delim), _unquote)
+    csv_names = F.transform(split_fields(F.col("header"), delim), unquote)
     out = first.select(
         "export_id", "file_name", "header",
         F.when(is_json, "json").otherwise("csv").alias("format"),
@@ -158,20 +159,67 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def _canonical(rows: DataFrame) -> DataFrame:
-    """Rows with ``f_<role>`` text fields -> canonical event columns."""
+    """Add the canonical event columns to rows with ``f_<role>`` text fields."""
     def txt(role):
         return F.trim(F.col(f"f_{role}"))
     start = parse_timestamp(txt("start"))
     end = parse_timestamp(txt("end"))
-    dur_text = F.regexp_replace(txt("duration"), ",", ".")
-    by_column = F.coalesce(F.col("_dur_text").try_cast("double"), F.lit(0.0))
+    by_column = F.coalesce(F.regexp_replace(txt("duration"), ",", ".").try_cast("double"), F.lit(0.0))
     by_times = (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
-    out = rows.withColumn("_dur_text", dur_text).select(
-        "export_id", F.col("line_no").cast("int").alias("line_no"), txt("component").alias("component_id"),
-        start.alias("start_ts"), end.alias("end_ts"),
+    return rows.select(
+        "export_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "line", "element", "reason",
+        txt("component").alias("component_id"), start.alias("start_ts"), end.alias("end_ts"),
         F.when(F.col("r.ix_duration").isNotNull(), by_column).otherwise(by_times).alias("duration_min"),
         txt("text").alias("log_text"), txt("panel").alias("panel"))
-    return out
+
+
+EVENT_FIELDS = ["component_id", "start_ts", "end_ts", "duration_min", "log_text", "panel"]
+# Why a line is no event, besides UNKNOWN_SCHEMA (the whole file) and NO_START.
+MALFORMED = ["EMPTY", "COMMENT", "FIELD_COUNT"]
+
+
+def parsed_exports(lines: DataFrame) -> DataFrame:
+    """Everything in the export files but the headers of valid ones, each once:
+    canonical event columns, and ``reason`` where it is not an event.
+
+    ``line`` is the text line of a csv file or of any file without the mandatory
+    columns; ``element`` is the JSON text of a record of a json file, whose
+    position counts as its ``line_no``."""
+    h = header_table(lines).select("export_id", "format", "delimiter", "names", "r", "valid")
+    no_text = F.lit(None).cast("string")
+    invalid = lines.join(h.where(~F.col("valid")).select("export_id"), "export_id").select(
+        "export_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "line", no_text.alias("element"), F.lit("UNKNOWN_SCHEMA").alias("reason"))
+
+    csv = lines.join(h.where((F.col("format") == "csv") & F.col("valid")), "export_id")
+    csv = csv.join(lines.groupBy("export_id").agg(F.min("line_no").alias("_first")), "export_id").where(F.col("line_no") > F.col("_first"))
+    csv = csv.withColumn("fields", F.transform(split_fields(F.col("line"), F.col("delimiter")), unquote))
+    reason = (F.when(F.col("line") == "", "EMPTY").when(F.col("line").startswith("#"), "COMMENT")
+              .when(F.size("fields") != F.size("names"), "FIELD_COUNT"))
+    csv = csv.withColumns({"element": no_text, "reason": reason, **{
+        f"f_{r}": F.when(reason.isNull(), F.get("fields", F.col(f"r.ix_{r}"))) for r in ROLES}})
+
+    json_h = h.where((F.col("format") == "json") & F.col("valid"))
+    docs = json_documents(lines, json_h.select("export_id")).join(json_h, "export_id").join(
+        lines.groupBy("export_id").agg(F.first("file_name").alias("file_name")), "export_id")
+    keys = ["records"] + [k for k in WRAPPER_KEYS if k != "records"]
+    texts = F.from_json(F.coalesce(*[F.get_json_object("doc", f"$.{k}") for k in keys]), "array<string>")
+    # text of a record that is a string looks like any other; its variant does not
+    values = F.coalesce(*[F.try_variant_get(F.try_parse_json("doc"), f"$.{k}", "array<variant>") for k in keys])
+    both = F.arrays_zip(texts.alias("text"), values.alias("value"))
+    recs = docs.select("export_id", "file_name", "names", "r", F.posexplode(both).alias("pos", "rec"))
+    recs = recs.withColumn("element", F.coalesce(F.to_json("rec.value"), F.col("rec.text"), F.lit("null")))
+    recs = recs.withColumn("fields", F.when(F.col("element").startswith("{"), F.from_json("rec.text", "map<string,string>")))
+    recs = recs.withColumns({"line_no": F.col("pos") + 1, "line": no_text, "reason": no_text, **{
+        f"f_{r}": F.when(F.col(f"r.ix_{r}").isNotNull(), F.element_at("fields", F.get("names", F.col(f"r.ix_{r}")))) for r in ROLES}})
+
+    rows = _canonical(csv).unionByName(_canonical(recs))
+    no_start = F.when(F.col("start_ts").isNull(), "NO_START")
+    return rows.withColumn("reason", F.coalesce("reason", no_start)).unionByName(invalid, allowMissingColumns=True)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """All that did not become an event, as it stands in the file, with the reason."""
+    return parsed_exports(lines).where(F.col("reason").isNotNull()).select("export_id", "file_name", "line_no", "line", "element", "reason")
 
 
 def canonical_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,48 +229,17 @@ def canonical_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     report row per export with its status, missing roles, malformed-line count
     and rows dropped for an unparseable start.
     """
-    h = header_table(lines).select("export_id", "format", "delimiter", "names", "r", "valid")
-    # csv: data lines after the header
-    csv_h = h.where((F.col("format") == "csv") & F.col("valid"))
-    data = lines.join(csv_h.select("export_id", "delimiter", "names", "r"), "export_id", "inner")
-    first_no = lines.groupBy("export_id").agg(F.min("line_no").alias("_first"))
-    data = data.join(first_no, "export_id").where(F.col("line_no") > F.col("_first"))
-    fields = F.transform(split_fields(F.col("line"), F.col("delimiter")), _unquote)
-    data = data.withColumn("fields", fields)
-    malformed = ((F.trim(F.col("line")) == "") | F.col("line").startswith("#")
-                 | (F.size("fields") != F.size("names")))
-    data = data.withColumn("_malformed", malformed)
-    good = data.where(~F.col("_malformed"))
-    for r in ROLES:
-        good = good.withColumn(f"f_{r}", F.when(F.col(f"r.ix_{r}").isNotNull(), F.col("fields")[F.col(f"r.ix_{r}")]))
-    csv_events = _canonical(good)
-    # json: one row per record of the wrapper array
-    json_h = h.where((F.col("format") == "json") & F.col("valid"))
-    docs = json_documents(lines, json_h.select("export_id")).join(json_h.select("export_id", "names", "r"), "export_id")
-    recs = F.coalesce(*[F.from_json(F.get_json_object("doc", f"$.{k}"), "array<map<string,string>>")
-                        for k in ["records"] + [k for k in WRAPPER_KEYS if k != "records"]])
-    jrows = docs.select("export_id", "names", "r", F.posexplode(recs).alias("pos", "rec"))
-    jrows = jrows.withColumn("line_no", F.col("pos") + 1)
-    for r in ROLES:
-        jrows = jrows.withColumn(f"f_{r}", F.when(F.col(f"r.ix_{r}").isNotNull(),
-                                                  F.element_at(F.col("rec"), F.col("names")[F.col(f"r.ix_{r}")])))
-    jrows = jrows.withColumn("_malformed", F.lit(False))
-    json_events = _canonical(jrows)
-    events_all = csv_events.unionByName(json_events)
-    events = events_all.where(F.col("start_ts").isNotNull())
-    # report
-    bad = data.groupBy("export_id").agg(F.count_if("_malformed").alias("n_malformed"))
-    no_start = events_all.groupBy("export_id").agg(F.count_if(F.col("start_ts").isNull()).alias("n_null_start"),
-                                                   F.count(F.lit(1)).alias("n_parsed"))
-    missing = F.filter(F.array(*[F.when(F.col(f"r.ix_{r}").isNull(), F.lit(r)) for r in MANDATORY_ROLES]),
-                       lambda x: x.isNotNull())
-    report = (h.select("export_id", "valid", missing.alias("missing_roles"))
-              .join(bad, "export_id", "left").join(no_start, "export_id", "left")
+    parsed = parsed_exports(lines)
+    events = parsed.where(F.col("reason").isNull()).select("export_id", "line_no", *EVENT_FIELDS)
+    reason = F.coalesce("reason", F.lit(""))
+    counts = parsed.where(reason != "UNKNOWN_SCHEMA").groupBy("export_id").agg(
+        F.count_if(reason.isin(MALFORMED)).alias("n_malformed"), F.count_if(reason == "NO_START").alias("n_null_start"),
+        F.count_if(~reason.isin(MALFORMED)).alias("n_parsed"))
+    missing = F.filter(F.array(*[F.when(F.col(f"r.ix_{r}").isNull(), F.lit(r)) for r in MANDATORY_ROLES]), lambda x: x.isNotNull())
+    report = (header_table(lines).select("export_id", "valid", missing.alias("missing_roles")).join(counts, "export_id", "left")
               .select("export_id", F.when(F.col("valid"), "SUCCESS").otherwise("ERROR").alias("status"),
                       F.when(~F.col("valid"), "SCHEMA_INVALID").alias("code"), "missing_roles",
-                      F.coalesce("n_malformed", F.lit(0)).alias("n_malformed"),
-                      F.coalesce("n_null_start", F.lit(0)).alias("n_null_start"),
-                      F.coalesce("n_parsed", F.lit(0)).alias("n_parsed")))
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_malformed", "n_null_start", "n_parsed")]))
     return events, report
 
 

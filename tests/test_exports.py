@@ -75,3 +75,21 @@ def test_routing_rules(spark):
               "ev": spark.createDataFrame([], "Fecha_Inicio string")}
     got = {r.source: r.domain for r in X.route_tables(spark, tables, lines).collect()}
     assert got == {"raw": "WEAR", "feat": "WEAR", "ev": "EVENTS", "x.csv": "UNKNOWN"}
+
+
+def test_rejected_and_kept_are_the_whole_file(spark):
+    # made-up files: every kind of rejected line, quotes in odd places, records that are no objects
+    csv = ["start,component,text", '2025-01-02 03:04:05, "M, 1" ,x', '2025-01-02 03:04:06,M2,5" pipe', "", "#note,a,b", "  ", "a,b,c,d", ",M3,x",
+           '2025-01-02 03:04:07,M4,"say ""hi"" now"']
+    records = [{"start": "2025-01-03 01:02:03", "component": 7.1}, {"start": None, "component": "M"}, 12345678901234567890.5, 5, "{text}", None, {"n": {"a": [1, 2]}}]
+    doc = '{"records": ' + json.dumps(records) + "}"
+    bad = ["when,reading", "", "#x"]
+    lines = _lines(spark, [("a.csv", csv), ("b.json", [doc[:30], doc[30:]]), ("c.csv", bad)])
+    events = {(r.export_id, r.line_no): (r.component_id, r.log_text) for r in X.canonical_events(lines)[0].collect()}
+    assert events == {(1, 2): ("M, 1", "x"), (1, 3): ("M2", '5" pipe'), (1, 9): ("M4", 'say "hi" now'), (2, 1): ("7.1", None)}
+    rejected = {(r.export_id, r.line_no): r for r in X.rejected_lines(lines).collect()}
+    assert {k[1]: r.reason for k, r in rejected.items() if k[0] == 1} == {
+        4: "EMPTY", 5: "COMMENT", 6: "FIELD_COUNT", 7: "FIELD_COUNT", 8: "NO_START"}
+    assert all(r.line == (csv if k[0] == 1 else bad)[k[1] - 1] and r.element is None for k, r in rejected.items() if k[0] != 2)
+    assert {k[1]: json.loads(r.element) for k, r in rejected.items() if k[0] == 2} == dict(enumerate(records[1:], start=2))
+    assert [rejected[3, i].reason for i in (1, 2, 3)] == ["UNKNOWN_SCHEMA"] * 3

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tables import data_dir
-from plantcast.sources.canonical import canonicalize, read_source
+from plantcast.sources.canonical import canonicalize, read_source, rejected_lines
 
 
 def test_csv_semicolon_decimal_comma(spark, tmp_path):
@@ -40,3 +40,22 @@ def test_canonical_table_passes_through(spark):
     a = raw.select("event_id", "start_ts", "duration_min", "panel")
     b = res.df.select("event_id", "start_ts", "duration_min", "panel")
     assert a.exceptAll(b).count() == 0
+
+
+def test_lines_with_other_field_counts_are_kept_apart(spark, tmp_path):
+    path = tmp_path / "log.csv"  # made-up lines, two of them damaged
+    path.write_text("start,address,text\n2025-01-02 03:04:05,M1,x\n2025-01-02 03:04:05,M2\na,b,c,d\n2025-01-02 03:04:06,M3,\n")
+    df, _ = read_source(spark, str(path))
+    assert sorted(r.address for r in df.select("address").collect()) == ["M1", "M3"]
+    assert {tuple(r) for r in rejected_lines(spark, str(path)).collect()} == {
+        ("log.csv", "2025-01-02 03:04:05,M2", "FIELD_COUNT"), ("log.csv", "a,b,c,d", "FIELD_COUNT")}
+    assert rejected_lines(spark, df) is None
+
+
+def test_nested_json_gets_dotted_names(spark, tmp_path):
+    path = tmp_path / "log.json"
+    path.write_text(json.dumps({"data": [{"event": {"start": "2025-01-03 01:02:03", "where": {"address": "M1", "line": "L2"}}, "n.o": 1}]}))
+    df, _ = read_source(spark, str(path))
+    assert sorted(df.columns) == ["event.start", "event.where.address", "event.where.line", "n.o"]
+    row = canonicalize(df).df.first()
+    assert (row.component_id, row.panel, row.start_ts.year) == ("M1", "L2", 2025)
