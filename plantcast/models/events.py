@@ -426,9 +426,7 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
         status = raw.select(F.lit(run_id).alias("run_id"), "client_id", F.lit("ERROR").alias("status"), F.lit(BundleNotFound.code).alias("code")).distinct()
         return EventRunResult(spark.createDataFrame([], RANKING), spark.createDataFrame([], "client_id string"), status, store, run_id)
     plan = bundle["plan"]
-    kept, feats = _encoded(raw, catalog, bundle, cfg)
-    local_table = _read_versioned(spark, os.path.join(store, "local_models"))
-    ranking = rank_components(spark, kept, feats, load_global_models(spark, store), plan, local_table, bundle["priors"], cfg)
+    ranking = rank_with_bundle(spark, raw, catalog, bundle, store, cfg)
     clients = join_small(raw.select("client_id").distinct(), plan.select("client_id", F.lit(True).alias("_b")), ["client_id"])
     status = clients.select(F.lit(run_id).alias("run_id"), "client_id",
                             F.when(F.col("_b"), "SUCCESS").otherwise("ERROR").alias("status"),
@@ -437,6 +435,14 @@ def score(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: str, r
                           store, run_id)
 
 
+def rank_with_bundle(spark: SparkSession, raw: DataFrame, catalog: DataFrame, bundle: dict[str, DataFrame], store: str,
+                     cfg: EventModelConfig = EventModelConfig()) -> DataFrame:
+    """Components of ``raw`` whose client has a bundle, ranked by its saved models."""
+    kept, feats = _encoded(raw, catalog, bundle, cfg)
+    local_table = _read_versioned(spark, os.path.join(store, "local_models"))
+    return rank_components(spark, kept, feats, load_global_models(spark, store), bundle["plan"], local_table, bundle["priors"], cfg)
+
+
 def _encoded(raw: DataFrame, catalog: DataFrame, bundle: dict[str, DataFrame], cfg: EventModelConfig) -> tuple[DataFrame, DataFrame]:
     """(kept events, features of valid events) of the clients with a bundle,
     encoded with it."""
