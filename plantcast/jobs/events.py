@@ -14,7 +14,7 @@ from plantcast.functions.scalars import calendar_columns, risk_level
 from plantcast.functions.text import legacy_normalize_text, normalize_text
 from plantcast.jobs.common import (CORE, SQL_CATALOG, SQL_CURRENT, SQL_CUTOFF, SQL_KEPT, SQL_VALID, catalog, current,
                                    cutoff_lit, kept, raw_events, valid, with_sql)
-from plantcast.operators import dims, ranking
+from plantcast.operators import dims, ranking, reliability
 from plantcast.operators.current import current_events, kept_events
 from plantcast.operators.history import HistoryParams, component_history
 from plantcast.operators.joins import join_small
@@ -609,3 +609,20 @@ SELECT c.client_id,
 FROM (SELECT client_id, count(*) FILTER (WHERE confidence = 'LOW') AS n_low_confidence FROM hr GROUP BY 1) c
 LEFT JOIN bm USING (client_id)
 """
+
+
+def component_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Outages, downtime, repair time and availability of every component."""
+    return reliability.component_reliability(valid(spark, base, ["client_id"]))
+
+
+COMPONENT_RELIABILITY_SQL = with_sql(SQL_CURRENT, SQL_KEPT, SQL_VALID, """
+f AS (SELECT client_id, component_id, t AS a, t + CAST(round(duration_min * 60000000) AS BIGINT) AS b FROM val),
+r AS (SELECT *, max(b) OVER (PARTITION BY client_id, component_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM f),
+o AS (SELECT client_id, max(b) - min(a) AS seen FROM f GROUP BY 1),
+c AS (SELECT client_id, component_id, count(*) AS n_faults, count(*) FILTER (WHERE reach IS NULL OR a > reach) AS n_outages,
+  CAST(sum(greatest(b - greatest(a, coalesce(reach, a)), 0)) AS BIGINT) AS down FROM r GROUP BY 1, 2)""".lstrip()) + """
+SELECT client_id, component_id, n_faults, n_outages, down / 60000000 AS downtime_min, down / 60000000 / n_outages AS mttr_min,
+  (seen - down) / 3600000000 / n_outages AS mtbf_hours, 1 - down / seen AS availability
+FROM c JOIN o USING (client_id)
+"""

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from plantcast.jobs.common import catalog, current, kept, raw_events, valid
 from plantcast.jobs.events import event_feature_table
+from plantcast.jobs.exports import log_lines
 from plantcast.models import events as EM
 from plantcast.models import wear as WM
 from plantcast.models.backtest import replay
 from plantcast.models.event_report import write_report
+from plantcast.models.export_run import run_exports
 from plantcast.models.text import embed_texts, normalized
 from plantcast.models.text_lift import compare_text_features
 from plantcast.operators import wear as W
+from plantcast.operators.drift import feature_drift
 from plantcast.operators.splits import time_split
 from plantcast.plans.event_plan import event_profile
 from plantcast.session import scratch_path, ship_package
@@ -62,6 +65,12 @@ def event_feature_importances(spark: SparkSession, base: str) -> DataFrame:
     return EM.feature_importances(EM.fit_global_models(spark, feats.where(F.col("split") == "train"), store, cfg))
 
 
+def event_feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each input of the failure model has moved since training."""
+    feats, _store, _cfg = _prepared(spark, base)
+    return feature_drift(feats, EM.FEATURES)
+
+
 def forest_uncertainty(spark: SparkSession, base: str) -> DataFrame:
     """Per component: mean and spread of the global forest's per-tree scores
     on its latest valid event."""
@@ -90,6 +99,13 @@ def event_failure_run(spark: SparkSession, base: str) -> DataFrame:
     return _failure_run(spark, base).ranking
 
 
+def export_failure_run(spark: SparkSession, base: str) -> DataFrame:
+    """The failure analysis on every raw export file, whatever state the others are in."""
+    ship_package(spark)
+    ranking, _outcomes = run_exports(spark, log_lines(spark, base), catalog(spark, base), scratch_path(spark, "export_runs"), uuid.uuid4().hex[:12])
+    return ranking
+
+
 def event_model_metrics(spark: SparkSession, base: str) -> DataFrame:
     """How well each client's failure forest ranks later events it never saw."""
     res = _failure_run(spark, base)

@@ -62,6 +62,7 @@ def test_ingest_restart_same_result(spark, tmp_path):
     cur = {r.event_id: r for r in a_cur.collect()}
     assert cur[5].duration_min == 45.0 and 7 not in cur and a_q.count() == 1
     assert a_cur.count() == 59
+    assert [r.event_id for r in spark.read.parquet(os.path.join(two, "store", "quarantine")).collect()] == [7]
 
 
 def test_window_counts_match_batch_definition(spark, tmp_path):
