@@ -36,6 +36,33 @@ def test_scores_and_spread_are_those_of_the_trees(spark, block_rows, parts):
     assert right > 0.85 * 400 or block_rows == 10
 
 
+def test_every_chunk_of_a_group_gets_its_models(spark):
+    models = spark.createDataFrame([("x", 1), ("x", 2), ("y", 3)], "client string, model int")
+    sizes = spark.createDataFrame([("x", 3), ("y", 1)], "client string, _chunks long")
+    found = {tuple(r) for r in ensembles.for_chunks(models, sizes, ["client"]).collect()}
+    assert found == {("x", m, c) for m in (1, 2) for c in range(3)} | {("y", 3, 0)}
+
+
+def test_trees_do_not_depend_on_how_many_nodes_are_compared_at_a_time(monkeypatch):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(3000, 6))
+    y = (X[:, 0] + rng.normal(size=3000) > 0).astype(float)
+    grown = []
+    for cells in (64, 1 << 20):
+        monkeypatch.setattr(trees, "SPLIT_CELLS", cells)
+        grown.append(trees.fit_forest(X, y, 5, trees.Growth(8, 3, 3), balanced=True))
+    assert all(np.array_equal(getattr(grown[0], f), getattr(grown[1], f)) for f in ("feature", "threshold", "child", "value"))
+
+
+@pytest.mark.parametrize("n_trees, blocks", [(20, 1), (20, 3), (20, 50)])
+def test_searched_forests_deal_their_trees_to_the_blocks(n_trees, blocks):
+    """A row is not learned by all trees of a large client, but by those of its block."""
+    from plantcast.models.tuning import trees_of_block
+
+    dealt = [trees_of_block(n_trees, blocks, block) for block in range(blocks)]
+    assert sum(dealt) == max(n_trees, blocks) and max(dealt) - min(dealt) <= 1
+
+
 def test_importances_add_up(spark):
     rows = _toy(spark).withColumns({"client": F.lit("x"), "same": F.lit(1.0)})
     names = ["a", "b", "c", "same"]
