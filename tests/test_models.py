@@ -36,6 +36,16 @@ def test_scores_and_spread_are_those_of_the_trees(spark, block_rows, parts):
     assert right > 0.85 * 400 or block_rows == 10
 
 
+def test_wide_rows_are_learned_in_smaller_blocks(spark, monkeypatch):
+    """A task holds a bounded number of values, and all rows still count."""
+    monkeypatch.setattr(ensembles, "BLOCK_VALUES", 300)
+    params = forest.ForestParams(num_trees=10, max_depth=4)
+    rows = _toy(spark).withColumn("client", F.lit("x"))
+    models = ensembles.fit_forests(rows, ["client"], ["id"], ["a", "b", "c"], F.col("target"), params)
+    sizes = [r.n_rows for r in models.select("n_rows").collect()]
+    assert max(sizes) < 150 and sum(sizes) >= 400
+
+
 def test_every_chunk_of_a_group_gets_its_models(spark):
     models = spark.createDataFrame([("x", 1), ("x", 2), ("y", 3)], "client string, model int")
     sizes = spark.createDataFrame([("x", 3), ("y", 1)], "client string, _chunks long")
