@@ -1,6 +1,8 @@
 """Model laws: scores and spread are those of the trees however rows and trees
 are dealt, the compact local forest learns, tiers and ranges hold."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -261,3 +263,32 @@ def test_search_finds_settings_for_each_client(spark):
     found = tuning.random_search(spark, feats, kept, n_draws=3, block_rows=500).collect()
     assert {(r.client_id, r.draw) for r in found} == {(c, d) for c in "ab" for d in (1, 2, 3)}
     assert all(r.mean_auc > 0.95 for r in found) and sum(r.best for r in found) == 2
+
+
+def test_small_groups_are_learned_side_by_side(spark):
+    """Groups with few rows do not all go to one task: learning takes long whatever their size in bytes."""
+    rows = _toy(spark).withColumn("client", F.col("id") % 8)
+    params = forest.ForestParams(num_trees=8, max_depth=3)
+    models = ensembles.fit_forests(rows, ["client"], ["id"], ["a", "b", "c"], F.col("target"), params)
+    assert models.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_memory_of_a_forest_is_bounded():
+    """More trees over many rows grow one after the other."""
+    rng = np.random.default_rng(1)
+    X = rng.normal(size=(40_000, 4))
+    y = (X[:, 0] + rng.normal(size=40_000) > 0).astype(float)
+    tracemalloc.start()
+    trees.fit_forest(X, y, 40, trees.Growth(3, 3, 2), balanced=True)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80e6
+
+
+def test_few_rows_go_down_all_trees_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(500, 3))
+    forest_ = trees.fit_forest(X, (X[:, 0] > 0).astype(float), 30, trees.Growth(6, 2, 2))
+    whole = forest_.scores(X)
+    monkeypatch.setattr(trees, "SCORE_ROWS", 64)
+    assert np.array_equal(whole, forest_.scores(X)) and np.array_equal(whole[7:8], forest_.scores(X[7:8]))
