@@ -4,6 +4,7 @@ are dealt, the compact local forest learns, tiers and ranges hold."""
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -292,3 +293,15 @@ def test_few_rows_go_down_all_trees_together(monkeypatch):
     whole = forest_.scores(X)
     monkeypatch.setattr(trees, "SCORE_ROWS", 64)
     assert np.array_equal(whole, forest_.scores(X)) and np.array_equal(whole[7:8], forest_.scores(X[7:8]))
+
+
+def test_component_models_score_rows_without_grouping():
+    """Each row meets its own model; a batch holds many components."""
+    rng = np.random.default_rng(7)
+    X = rng.normal(size=(60, 3))
+    models = [local.fit_forest(X, (X[:, i] > 0).astype(float), local.LocalForestParams(num_trees=9)) for i in (0, 1)]
+    batch = pa.record_batch([pa.array([5, 6]), pa.array([X[3], X[4]]), pa.array(models)], ["event_id", "x", "model"])
+    found = next(local.score_rows(iter([batch]))).to_pylist()
+    for row, (event, x, model) in zip(found, [(5, X[3], models[0]), (6, X[4], models[1])]):
+        said = local.tree_scores(model, x[None])
+        assert row == {"event_id": event, "_mean": said.mean(), "_std": said.std()}
