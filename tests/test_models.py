@@ -305,3 +305,22 @@ def test_component_models_score_rows_without_grouping():
     for row, (event, x, model) in zip(found, [(5, X[3], models[0]), (6, X[4], models[1])]):
         said = local.tree_scores(model, x[None])
         assert row == {"event_id": event, "_mean": said.mean(), "_std": said.std()}
+
+
+def test_component_models_are_fitted_once_when_they_replace_others(spark, tmp_path):
+    from plantcast.models import events as EM
+
+    fitted = spark.sparkContext.accumulator(0)
+
+    def fit(batches):
+        for batch in batches:
+            fitted.add(batch.num_rows)
+            yield batch
+
+    schema = "client_id string, component_id string, n_rows long, n_pos long, model binary"
+    old, new = (spark.createDataFrame(rows, schema) for rows in (
+        [("x", "a", 9, 1, b"old"), ("x", "b", 9, 1, b"old")], [("x", "b", 9, 1, b"new"), ("x", "c", 9, 1, b"new")]))
+    EM.upsert_local_models(spark, old, str(tmp_path))
+    table = EM.upsert_local_models(spark, new.mapInArrow(fit, schema), str(tmp_path))
+    assert {(r.component_id, bytes(r.model)) for r in table.collect()} == {("a", b"old"), ("b", b"new"), ("c", b"new")}
+    assert fitted.value == 2
