@@ -7,7 +7,7 @@ from tables import data_dir
 from plantcast.jobs import common
 from plantcast.operators import dims
 from plantcast.operators.history import component_history
-from plantcast.operators.slicing import SliceSpec
+from plantcast.operators.slicing import SLICE, SliceSpec, split_hot
 from plantcast.operators.splits import entity_split, random_split, time_split
 from plantcast.operators.topk import top_k_per_group
 from plantcast.plans.event_plan import critical_gap_calibration
@@ -99,3 +99,11 @@ def test_binary_metrics_sliced_match_brute_force(spark):
         ap += (rec - prev) * label[sel].mean()
         prev = rec
     assert abs(r.roc_auc - auc) < 1e-9 and abs(r.average_precision - ap) < 1e-9 and r.n_test == 400
+
+
+def test_windows_of_large_components_are_split_by_default(spark):
+    """A component of 600,000 events is too much for the windows of one task."""
+    events = spark.range(600_000).select(F.lit("c").alias("component_id"), F.col("id").alias("start_us"))
+    cold, hot = split_hot(events, ["component_id"], SliceSpec())
+    sizes = [r["count"] for r in hot.groupBy(SLICE).count().collect()]
+    assert cold.isEmpty() and sum(sizes) == 600_000 and max(sizes) <= 250_001
