@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tables import data_dir
 from plantcast.models import ensembles, forest, local, trees
 
 
@@ -324,3 +325,27 @@ def test_component_models_are_fitted_once_when_they_replace_others(spark, tmp_pa
     table = EM.upsert_local_models(spark, new.mapInArrow(fit, schema), str(tmp_path))
     assert {(r.component_id, bytes(r.model)) for r in table.collect()} == {("a", b"old"), ("b", b"new"), ("c", b"new")}
     assert fitted.value == 2
+
+
+def test_rows_end_at_the_leaf_of_a_plain_walk():
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(400, 3))
+    X[0], X[1, 1] = np.inf, np.nan
+    grown = trees.fit_forest(np.nan_to_num(X), rng.random(400), 5, trees.Growth(11, 1, 2))
+
+    def walk(x, at):
+        while grown.feature[at] >= 0:
+            at = grown.child[at] + (x[grown.feature[at]] > grown.threshold[at])
+        return grown.value[at]
+
+    assert grown.scores(X).tolist() == [[walk(x, root) for root in grown.roots] for x in np.nan_to_num(X)]
+
+
+def test_held_out_events_are_scored_once(spark, monkeypatch):
+    from plantcast.jobs import models as jobs
+
+    calls = []
+    score = ensembles.score
+    monkeypatch.setattr(ensembles, "score", lambda *args, **options: calls.append(1) or score(*args, **options))
+    assert not jobs.global_failure_classifier(spark, data_dir("sf0.001")).isEmpty()
+    assert len(calls) == 1
