@@ -349,3 +349,15 @@ def test_held_out_events_are_scored_once(spark, monkeypatch):
     monkeypatch.setattr(ensembles, "score", lambda *args, **options: calls.append(1) or score(*args, **options))
     assert not jobs.global_failure_classifier(spark, data_dir("sf0.001")).isEmpty()
     assert len(calls) == 1
+
+
+def test_large_chunks_are_scored_in_pieces(spark):
+    """One chunk of more rows than are added up at a time."""
+    n = ensembles.SUM_ROWS + 1000
+    rows = _toy(spark, n)
+    models = ensembles.fit_forests(rows.withColumn("all", F.lit(1)).where("id < 500"), ["all"], ["id"], ["a", "b", "c"], F.col("target"),
+                                   forest.ForestParams(num_trees=6, max_depth=4)).persist()
+    own = trees.join_trees([trees.Trees.from_bytes(m.trees) for m in models.collect()])
+    found = ensembles.score(rows.withColumn("all", F.lit(1)), models, ["all"], ["id"], ["a", "b", "c"]).orderBy("id").toPandas()
+    said = own.scores(np.array([r[1:4] for r in rows.orderBy("id").collect()]))
+    assert len(found) == n and np.allclose(found["_mean"], said.mean(axis=1)) and np.allclose(found["_std"], said.std(axis=1))
