@@ -246,6 +246,21 @@ def test_legacy_models_rank_new_data(spark, tmp_path):
     assert nothing.count() == 0 and status.where("status = 'ERROR'").count() == raw.select("client_id").distinct().count()
 
 
+def _histories(table, capsys):
+    """How often the plan of a table works out the history of its events: a step
+    for small components and one for large ones each time."""
+    capsys.readouterr()
+    table.explain()
+    return capsys.readouterr().out.count("Generate inline(") / 2
+
+
+def test_feature_table_works_out_the_history_once(spark, capsys):
+    from tables import data_dir
+    from plantcast.jobs.events import event_feature_table
+
+    assert _histories(event_feature_table(spark, data_dir("sf0.001")), capsys) == 1
+
+
 def test_search_finds_settings_for_each_client(spark):
     """Clients are searched in one job; the held-out score is the area under the ROC curve."""
     from plantcast.models import events as EM
